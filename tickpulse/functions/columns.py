@@ -1,7 +1,9 @@
-"""The argument convention of this package: a column may be given by its name."""
+"""Small conveniences for building expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,3 +12,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once per row however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

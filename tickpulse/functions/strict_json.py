@@ -10,13 +10,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructType, TimestampType
 
-from tickpulse.functions.columns import ColumnOrName
+from tickpulse.functions.columns import ColumnOrName, let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
+# JSON values that are certainly of a column's kind: text without escapes, and numbers that cannot overflow.
+_PLAIN_VALUES = {
+    StringType(): r'"[^"\\\x00-\x1f]*+"',
+    IntegerType(): r"-?(?:0|[1-9]\d{0,8}+)",
+    DoubleType(): r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,20}+)?",
+}
+
+
+def is_plain_object(text: ColumnOrName, schema: StructType) -> Column:
+    """Whether ``text`` is an object of exactly the schema's keys, in order, with nulls or plain values.
+
+    Such text is valid beyond doubt, and this one match costs a fraction of a strict parse.
+    """
+    members = (f'"{field.name}": ?(?:{_PLAIN_VALUES[field.dataType]}|null)' for field in schema)
+    return F.rlike(text, F.lit(r"\A\{" + ", ?".join(members) + r"\}\z"))
+
 
 def object_fields(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """A struct with one variant per key, null for an absent key; null unless ``text`` is one JSON object.
@@ -31,8 +47,7 @@ def object_fields(text: ColumnOrName, keys: Sequence[str]) -> Column:
     def sole_object(values: Column) -> Column:
         return F.when(F.get(values, 1)[keys[0]].try_cast("long") == checksum, F.get(values, 0))
 
-    # A one-element transform names the parse result, so that it is computed once.
-    return F.transform(F.array(F.from_json(framed, f"array<struct<{fields}>>", _STANDARD_JSON)), sole_object)[0]
+    return let(F.from_json(framed, f"array<struct<{fields}>>", _STANDARD_JSON), sole_object)
 
 
 def iso_instant(text: Column) -> Column:
@@ -42,16 +57,14 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), instant)
 
 
-def typed_value(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type`` if it was sent as that kind of JSON value, else null. Nothing is coerced."""
+def is_kind_of(value: Column, data_type: DataType) -> Column:
+    """Whether a variant was sent as the kind of JSON value that ``data_type`` is written as."""
     kind = F.schema_of_variant(value)
     match data_type:
-        case StringType():
-            return F.when(kind == "STRING", value.try_cast("string"))
+        case StringType() | TimestampType():
+            return kind == "STRING"
         case IntegerType():
-            return F.when(kind == "BIGINT", value.try_cast("int"))
+            return kind == "BIGINT"
         case DoubleType():
-            return F.when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), value.try_cast("double"))
-        case TimestampType():
-            return iso_instant(value.try_cast("string"))
+            return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
     raise TypeError(f"No JSON kind corresponds to {data_type.simpleString()}.")

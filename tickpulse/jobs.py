@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         alerts.stream_volume_spikes,
         alerts.stream_ai_event_alerts,
         final_bars.stream_final_bars,
+        final_bars.stream_topic_bars,
         ingest.ingest_trade_stream,
         ingest.ingest_resume_after_stop,
         ingest.ingest_rejected_messages,

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickpulse.functions.columns import ColumnOrName
-from tickpulse.functions.strict_json import object_fields, typed_value
+from tickpulse.functions.columns import ColumnOrName, let
+from tickpulse.functions.strict_json import is_kind_of, object_fields
 from tickpulse.operators.joins import without_keys
 from tickpulse.sources.tables import read_table
 
 
 def outlet_name(source: ColumnOrName) -> Column:
     """The string under ``name`` in a source's JSON object; null if it is broken or has none."""
-    fields = F.array(object_fields(source, ["name"]))
-    return F.transform(fields, lambda outlet: typed_value(outlet["name"], StringType()))[0]
+    sent = object_fields(source, ["name"])["name"]
+    return let(sent, lambda name: F.when(is_kind_of(name, StringType()), name.cast("string")))
 
 
 def extract_headlines(landings: DataFrame) -> DataFrame:

@@ -103,7 +103,9 @@ def news_view(min_confidence: float = MIN_CONFIDENCE) -> StagingView:
 
 def prices_view(seconds: int = MINUTE) -> StagingView:
     start = f"timestamp_seconds({_periods('event_timestamp', seconds)} * {seconds})"
+    # Date and hour are constant within a bar; as measures they keep the grouping key, which is sorted on, short.
     measures = {
+        **_calendar("price", "bar_timestamp"),
         "open": f"min({TICK_ORDER}).price",
         "high": "max(price)",
         "low": "min(price)",
@@ -112,8 +114,7 @@ def prices_view(seconds: int = MINUTE) -> StagingView:
         "vwap": "try_divide(sum(price * volume), sum(volume))",
         "trade_count": "count(*)",
     }
-    columns = {"ticker": "upper(ticker)", "bar_timestamp": start, **_calendar("price", start)}
-    return StagingView("raw_trades", IS_PRICED, columns, measures)
+    return StagingView("raw_trades", IS_PRICED, {"ticker": "upper(ticker)", "bar_timestamp": start}, measures)
 
 
 def clean_trades(raw_trades: DataFrame) -> DataFrame:

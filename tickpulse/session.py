@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join partition even if a later step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming jobs run the same plans in every batch; the default of 100 classes would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

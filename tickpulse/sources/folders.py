@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,8 +24,10 @@ class Folder:
         return self._files.exists(self._hadoop_path(self._root, name))
 
     def names(self) -> list[str]:
+        """The entries of the folder, but for those that a leading underscore marks as hidden."""
         entries = self._files.listStatus(self._root) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(name for name in names if not name.startswith("_"))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._root, name))
@@ -36,7 +38,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a new file. It gets its name only once it is whole."""
-        draft = self._hadoop_path(self._root, f"{name}.draft")
+        draft = self._hadoop_path(self._root, f"_{name}.draft")
         stream = self._files.create(draft, True)
         try:
             stream.write(text.encode())

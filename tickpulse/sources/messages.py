@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickpulse.functions.clock import MICROS_PER_SECOND
-from tickpulse.functions.strict_json import object_fields, typed_value
+from tickpulse.functions.columns import let
+from tickpulse.functions.strict_json import is_kind_of, is_plain_object, iso_instant, object_fields
 from tickpulse.schemas import REJECTED_MESSAGES, TRADE_EVENT
 
+# The trade columns as a message carries them: the time is text.
+WIRE_FORMAT = StructType([*TRADE_EVENT.fields[:-1], StructField("event_timestamp", StringType())])
+
 
 def decode_trades(messages: DataFrame) -> DataFrame:
     """Add the typed trade columns to each message, and ``reason`` and ``field_name`` to invalid ones.
@@ -18,23 +23,29 @@ def decode_trades(messages: DataFrame) -> DataFrame:
     ``bad_value`` that applies, and ``field_name`` the first column that it applies to. Values stay as
     sent, and extra keys are ignored.
     """
-    sent = F.col("sent")
-    # Filters cannot move below a generator, so no later filter makes Spark parse a payload twice.
-    parsed = messages.withColumn("sent", F.explode(F.array(object_fields("payload", TRADE_EVENT.names))))
-    values = [typed_value(sent[field.name], field.dataType).alias(field.name) for field in TRADE_EVENT]
-    typed = parsed.select("*", F.inline(F.array(F.struct(*values))))
-
-    missing = F.coalesce(*(F.when(sent[name].isNull(), name) for name in TRADE_EVENT.names))
-    mistyped = F.coalesce(
-        *(F.when(F.isnull(name) & ~F.is_variant_null(sent[name]), name) for name in TRADE_EVENT.names)
-    )
-    reason = (
-        F.when(sent.isNull(), "not_object")
-        .when(missing.isNotNull(), "missing_key")
-        .when(mistyped.isNotNull(), "bad_value")
+    # Filters cannot move below the two generators, so no later filter makes Spark parse a payload again.
+    trades = messages.select("*", F.inline(F.array(F.from_json("payload", WIRE_FORMAT))))
+    timed = trades.withColumn("event_timestamp", iso_instant(F.col("event_timestamp")))
+    is_clearly_valid = F.isnotnull("event_timestamp") & is_plain_object("payload", WIRE_FORMAT)
+    verdict = F.when(~is_clearly_valid, let(object_fields("payload", TRADE_EVENT.names), _first_fault))
+    return timed.select("*", F.inline(F.array(verdict)))
+
+
+def _first_fault(sent: Column) -> Column:
+    """A struct of ``reason`` and ``field_name`` from the fields as sent and the columns as read; null if sound."""
+
+    def fault(reason: str, field_name: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).alias("field_name"))
+
+    def is_sound(field: StructField) -> Column:
+        value = sent[field.name]
+        return F.is_variant_null(value) | (F.isnotnull(field.name) & is_kind_of(value, field.dataType))
+
+    return F.coalesce(
+        F.when(sent.isNull(), fault("not_object")),
+        *(F.when(sent[name].isNull(), fault("missing_key", name)) for name in TRADE_EVENT.names),
+        *(F.when(~is_sound(field), fault("bad_value", field.name)) for field in TRADE_EVENT),
     )
-    field_name = F.when(sent.isNotNull(), F.coalesce(missing, mistyped))
-    return typed.withColumns({"reason": reason, "field_name": field_name}).drop("sent")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

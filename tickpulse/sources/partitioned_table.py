@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class PartitionedTable:
 
     def partitions(self) -> list[str | None]:
         prefix = f"{self.partition_by}="
-        names = Folder(self.spark, self.path).names()
+        names = self._folder.names()
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return [None if value == _NULL_PARTITION else value for value in values]
 
@@ -73,9 +74,7 @@ class PartitionedTable:
 
     def has_any_load(self) -> bool:
         # Only a later load creates the staging folder, which spares listing a long history of notes.
-        return Folder(self.spark, self._staged.path).exists() or any(
-            not name.endswith(".draft") for name in self._loads.names()
-        )
+        return self._staged._folder.exists() or bool(self._loads.names())
 
     def create(self, rows: DataFrame) -> None:
         """Give a new table its first content; a table that has taken any load stays as it is."""
@@ -96,7 +95,7 @@ class PartitionedTable:
                 partitions = touched()
                 self._staged.overwrite(revise(self.read(partitions)))
                 note = {"load": load, "partitions": None if partitions is None else list(partitions)}
-                Folder(self.spark, self._staged.path).write_text(_STAGED_NOTE, json.dumps(note))
+                self._staged._folder.write_text(_STAGED_NOTE, json.dumps(note))
                 self._publish_staged()
             else:
                 self.overwrite(revise(self.read([])))
@@ -128,15 +127,19 @@ class PartitionedTable:
         with cached(rows.select(*self._names)) as new:
             return self.update(load, lambda: find_touched(new), lambda old: combine(old.unionByName(new)))
 
-    @property
+    @cached_property
     def _names(self) -> list[str]:
         return StructType.fromDDL(self.columns).names
 
-    @property
+    @cached_property
     def _staged(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.path}.staged", self.columns, self.partition_by)
 
-    @property
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
     def _loads(self) -> Folder:
         return Folder(self.spark, f"{self.path}.loads")
 
@@ -148,7 +151,7 @@ class PartitionedTable:
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
     def _publish_staged(self) -> None:
-        staging = Folder(self.spark, self._staged.path)
+        staging = self._staged._folder
         note = json.loads(staging.read_text(_STAGED_NOTE)) if staging.has(_STAGED_NOTE) else None
         if note is None or self._loads.has(note["load"]):
             return

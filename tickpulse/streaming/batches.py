@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickpulse.sources.tables import stream_table
+from tickpulse.workspace import job_folder
+
 BATCH_SECONDS = 10
 
 
@@ -43,3 +47,39 @@ def run_to_end(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+class StreamingJob(ABC):
+    """A job over the input tables named in ``reads``, with a folder of its own for tables and progress.
+
+    Started again with the same folder, it resumes where it stopped.
+    """
+
+    reads: tuple[str, ...] = ("raw_trades",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        self.spark = spark
+        self.folder = job_folder(spark, folder)
+
+    @abstractmethod
+    def start(self, *streams: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> list[StreamingQuery]:
+        """Start the job on one stream for each table of ``reads``."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's table as of the last batch."""
+
+    def run(self, data_dir: str, every_seconds: int | None = BATCH_SECONDS, files_per_batch: int | None = None) -> None:
+        """Follow the tables of a data folder until the job is stopped."""
+        streams = [stream_table(self.spark, data_dir, name, files_per_batch) for name in self.reads]
+        run_to_end(*self.start(*streams, every_seconds=every_seconds))
+
+    def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """Work off all input that has arrived, stop, and return the table."""
+        self.run(data_dir, None, files_per_batch)
+        return self.read()
+
+    def start_appending(self, name: str, rows: DataFrame, every_seconds: int | None) -> StreamingQuery:
+        """Append a stream to the table ``name`` through Spark's exactly-once file sink."""
+        writer = stream_writer(rows, f"{self.folder}/checkpoint/{name}", every_seconds)
+        return writer.format("parquet").start(f"{self.folder}/{name}")

@@ -10,9 +10,9 @@ from tickpulse.functions.clock import MINUTE, floor_time, shift_time
 from tickpulse.operators.bars import bar_measures, bar_values
 from tickpulse.plans.staging import IS_PRICED, on_timeline, priced_trades
 from tickpulse.schemas import RAW_TRADES
+from tickpulse.sources.messages import accepted, decode_trades
 from tickpulse.sources.tables import stream_table
-from tickpulse.streaming.batches import BATCH_SECONDS, run_to_end, stream_writer
-from tickpulse.workspace import job_folder
+from tickpulse.streaming.batches import BATCH_SECONDS, StreamingJob
 
 GRACE_MINUTES = 10
 
@@ -28,7 +28,7 @@ def windowed_bars(trades: DataFrame) -> DataFrame:
     return minutes.select("ticker", F.col("window.start").alias("bar_timestamp"), *bar_values())
 
 
-class FinalBars:
+class FinalBars(StreamingJob):
     """Appends each bar once its deadline has passed, and trades that missed theirs to a side table.
 
     A minute's deadline is ``grace_minutes`` after its end, by the clock of ``ingested_at``. Input must
@@ -36,8 +36,7 @@ class FinalBars:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, grace_minutes: int = GRACE_MINUTES) -> None:
-        self.spark = spark
-        self.folder = job_folder(spark, folder)
+        super().__init__(spark, folder)
         self.grace_minutes = grace_minutes
 
     def bars(self, raw_trades: DataFrame) -> DataFrame:
@@ -60,22 +59,9 @@ class FinalBars:
     def late_trades(self, raw_trades: DataFrame) -> DataFrame:
         return on_timeline(priced_trades(raw_trades)).where(~self._is_on_time())
 
-    def start(
-        self, data_dir: str, every_seconds: int | None = BATCH_SECONDS, files_per_batch: int | None = None
-    ) -> list[StreamingQuery]:
-        raw_trades = stream_table(self.spark, data_dir, "raw_trades", files_per_batch)
+    def start(self, raw_trades: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> list[StreamingQuery]:
         outputs = {"final_bars": self.bars(raw_trades), "late_trades": self.late_trades(raw_trades)}
-        return [
-            stream_writer(rows, f"{self.folder}/checkpoint/{name}", every_seconds)
-            .format("parquet")
-            .start(f"{self.folder}/{name}")
-            for name, rows in outputs.items()
-        ]
-
-    def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Work off all input that has arrived, stop, and return the finished bars."""
-        run_to_end(*self.start(data_dir, None, files_per_batch))
-        return self.read()
+        return [self.start_appending(name, rows, every_seconds) for name, rows in outputs.items()]
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(BAR_COLUMNS).parquet(f"{self.folder}/final_bars")
@@ -88,6 +74,36 @@ class FinalBars:
         return F.col("ingested_at") < deadline
 
 
+class TopicBars(StreamingJob):
+    """Finished bars straight from the trade topic, without waiting for the raw table.
+
+    Retries of a trade count once. A bar is emitted when a trade from ``grace_minutes`` after its end has
+    been seen, and trades for it that come later still are dropped; the batch bars remain the full truth.
+    """
+
+    reads = ("trade_messages",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, grace_minutes: int = GRACE_MINUTES) -> None:
+        super().__init__(spark, folder)
+        self.grace_minutes = grace_minutes
+
+    def start(self, messages: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> list[StreamingQuery]:
+        ticks = (
+            on_timeline(priced_trades(accepted(decode_trades(messages))))
+            .select("ticker", "event_timestamp", "trade_id", "price", "volume")
+            .withWatermark("event_timestamp", f"{self.grace_minutes} minutes")
+        )
+        return [self.start_appending("topic_bars", windowed_bars(ticks.dropDuplicates()), every_seconds)]
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(BAR_COLUMNS).parquet(f"{self.folder}/topic_bars")
+
+
+def stream_topic_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Emit finished one-minute bars straight from the trade topic, counting retried messages once."""
+    return TopicBars(spark, folder).catch_up(data_dir)
+
+
 def stream_final_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Emit each one-minute bar once, ten minutes after it ends, and set later trades aside."""
     return FinalBars(spark, folder).catch_up(data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpulse.operators.joins import without_keys
-from tickpulse.schemas import INGESTED_TRADES, REJECTED_MESSAGES, TRADE_MESSAGES
+from tickpulse.schemas import INGESTED_TRADES, MESSAGE_POSITION, REJECTED_MESSAGES, TRADE_MESSAGES
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.messages import accepted, decode_trades, encode_trade, rejected, without_accepted_payloads
 from tickpulse.sources.tables import read_table, rewrite_table, stream_table, with_ingested_at
@@ -26,6 +26,14 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/rejected_messages", REJECTED_MESSAGES)
 
 
+def without_retries(decoded: DataFrame, minutes: int) -> DataFrame:
+    """Drop repeats of a trade id from a stream, remembering each id for only that long by the broker's clock."""
+    # Invalid messages and those without an id are told apart by their position, so that all of them stay.
+    position = F.when(F.isnotnull("reason") | F.isnull("trade_id"), F.struct(*MESSAGE_POSITION.names))
+    keyed = decoded.withColumn("position", position).withWatermark("appended_at", f"{minutes} minutes")
+    return keyed.dropDuplicatesWithinWatermark(["trade_id", "position"]).drop("position")
+
+
 @dataclass(frozen=True)
 class TradeIngest:
     """Appends each valid message to ``trades`` and each invalid one to ``quarantine``, exactly once.
@@ -44,9 +52,14 @@ class TradeIngest:
         trades = AppendTable(spark, target or f"{folder}/raw_trades", INGESTED_TRADES)
         return cls(trades, quarantine_table(spark, folder), f"{folder}/checkpoint")
 
-    def start(self, messages: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> StreamingQuery:
-        decoded = with_ingested_at(without_accepted_payloads(decode_trades(messages)))
-        return start_batches(decoded, self.write, self.checkpoint, every_seconds)
+    def start(
+        self, messages: DataFrame, every_seconds: int | None = BATCH_SECONDS, retry_minutes: int | None = None
+    ) -> StreamingQuery:
+        """Keep ingesting a stream. Given ``retry_minutes``, a trade id sent again within them is stored once."""
+        decoded = without_accepted_payloads(decode_trades(messages))
+        if retry_minutes:
+            decoded = without_retries(decoded, retry_minutes)
+        return start_batches(with_ingested_at(decoded), self.write, self.checkpoint, every_seconds)
 
     def write(self, decoded: DataFrame, load: str) -> None:
         with cached(decoded):

@@ -7,26 +7,18 @@ stored table that they touch. Memory stays flat, and the table always equals a r
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpulse.sources.partitioned_table import PartitionedTable, Partitions
-from tickpulse.sources.tables import stream_table
-from tickpulse.streaming.batches import BATCH_SECONDS, run_to_end, start_batches
-from tickpulse.workspace import job_folder
+from tickpulse.streaming.batches import BATCH_SECONDS, StreamingJob, start_batches
 
 
-class LiveTable(ABC):
-    """A streaming job with its tables and its progress under ``folder``; started again, it resumes."""
-
-    reads: tuple[str, ...] = ("raw_trades",)
-
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = spark
-        self.folder = job_folder(spark, folder)
+class LiveTable(StreamingJob):
+    """A streaming job that folds each batch into stored tables."""
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -36,20 +28,8 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame, load: str) -> None:
         """Bring the stored tables up to date with a batch. A repeated load must change nothing."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The table as of the last batch."""
-
-    def start(
-        self, data_dir: str, every_seconds: int | None = BATCH_SECONDS, files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        streams = [stream_table(self.spark, data_dir, name, files_per_batch) for name in self.reads]
-        return start_batches(self.prepare(*streams), self.apply, f"{self.folder}/checkpoint", every_seconds)
-
-    def catch_up(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Work off all input that has arrived, stop, and return the table."""
-        run_to_end(self.start(data_dir, None, files_per_batch))
-        return self.read()
+    def start(self, *streams: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> list[StreamingQuery]:
+        return [start_batches(self.prepare(*streams), self.apply, f"{self.folder}/checkpoint", every_seconds)]
 
     def table(self, name: str, columns: str, partition_by: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", columns, partition_by)
