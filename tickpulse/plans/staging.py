@@ -40,7 +40,8 @@ class StagingView:
 
     def sql(self, table: str) -> str:
         outputs = ", ".join(_aliased({**self.columns, **self.measures}))
-        return f"SELECT {outputs} FROM {table} WHERE {self.condition}{' GROUP BY ALL' if self.measures else ''}"
+        grouping = f" GROUP BY {', '.join(self.columns.values())}" if self.measures else ""
+        return f"SELECT {outputs} FROM {table} WHERE {self.condition}{grouping}"
 
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:
@@ -105,7 +106,7 @@ def prices_view(seconds: int = MINUTE) -> StagingView:
     start = f"timestamp_seconds({_periods('event_timestamp', seconds)} * {seconds})"
     # Date and hour are constant within a bar; as measures they keep the grouping key, which is sorted on, short.
     measures = {
-        **_calendar("price", "bar_timestamp"),
+        **_calendar("price", start),
         "open": f"min({TICK_ORDER}).price",
         "high": "max(price)",
         "low": "min(price)",
