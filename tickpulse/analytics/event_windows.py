@@ -4,69 +4,77 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.functions.arithmetic import pct_change, sum_where
+from tickpulse.functions.arithmetic import pct_change
 from tickpulse.functions.clock import HOUR, MINUTE, floor_time, shift_time
-from tickpulse.operators.asof import last_price_at, totals_at
+from tickpulse.operators.asof import with_last_price, with_totals_before
 from tickpulse.plans.inputs import load_bars, load_news, load_ticks, load_trades
 from tickpulse.plans.marts import hourly_bars
-from tickpulse.plans.staging import distinct_articles, on_timeline
+from tickpulse.plans.staging import ARTICLE_KEY, on_timeline
 
 HORIZON_MINUTES = (5, 15, 60, 240)
 
-_ARTICLE = ["article_id", "ticker", "published_at"]
 
-
-def _probes(articles: DataFrame, minutes: Sequence[int]) -> DataFrame:
-    """One row per article and offset, with the ``instant`` that many ``minutes`` after its publication."""
-    offsets = articles.withColumn("minutes", F.explode(F.lit(sorted(set(minutes)))))
+def _probes(news: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """One row per dated news row and offset, with the ``instant`` that many ``minutes`` after publication."""
+    offsets = news.select(*ARTICLE_KEY).dropna().withColumn("minutes", F.explode(F.lit(list(minutes))))
     return offsets.withColumn("instant", shift_time("published_at", F.col("minutes") * MINUTE))
 
 
-def horizon_prices(
-    articles: DataFrame, ticks: DataFrame, horizon_minutes: Sequence[int] = HORIZON_MINUTES, max_age_minutes: int = 30
+def _at_offset(minutes: int, name: str) -> Column:
+    """Aggregate over an article's probes: what the one at that offset found. Repeated scorings all agree."""
+    return F.max(F.when(F.col("minutes") == minutes, F.col(name)))
+
+
+def last_prices_after(
+    news: DataFrame, ticks: DataFrame, horizon_minutes: Sequence[int] = HORIZON_MINUTES, max_age_minutes: int = 30
 ) -> DataFrame:
     """Each article's last traded price at publication and at each horizon, and its change since publication."""
-    probes = _probes(articles, [0, *horizon_minutes])
-    base = F.max(F.when(F.col("minutes") == 0, F.col("price"))).over(Window.partitionBy(*_ARTICLE))
-    return (
-        probes.join(last_price_at(probes, ticks, max_age_minutes * MINUTE), ["ticker", "instant"])
-        .withColumn("base", base)
-        .select(
-            *_ARTICLE,
-            F.col("minutes").alias("horizon_minutes"),
-            *("price", "price_time"),
-            pct_change("base", "price").alias("pct_change"),
+
+    def horizon(minutes: int) -> Column:
+        return F.struct(
+            F.lit(minutes).alias("horizon_minutes"),
+            _at_offset(minutes, "price").alias("price"),
+            _at_offset(minutes, "price_time").alias("price_time"),
+            pct_change(_at_offset(0, "price"), _at_offset(minutes, "price")).alias("pct_change"),
         )
+
+    offsets = sorted({0, *horizon_minutes})
+    return (
+        with_last_price(_probes(news, offsets), ticks, max_age_minutes * MINUTE)
+        .groupBy(*ARTICLE_KEY)
+        .agg(F.array(*map(horizon, offsets)).alias("horizons"))
+        .select(*ARTICLE_KEY, F.inline("horizons"))
     )
 
 
-def volume_reaction(articles: DataFrame, trades: DataFrame, window_minutes: int = 15) -> DataFrame:
+def volume_reaction(news: DataFrame, trades: DataFrame, window_minutes: int = 15) -> DataFrame:
     """Each article's ticker's trades and volume in the minutes before its publication and from it on."""
     measures = {
         "trades": F.lit(1),
         "shares": F.col("volume"),
         "algo_shares": F.when(F.col("trader_type") == "algo", F.col("volume")),
     }
-    probes = _probes(articles, [-window_minutes, 0, window_minutes])
 
-    def between(measure: str, start: int, end: int) -> Column:
-        return sum_where(F.col("minutes") == end, measure) - sum_where(F.col("minutes") == start, measure)
+    def before(measure: str) -> Column:
+        return _at_offset(0, measure) - _at_offset(-window_minutes, measure)
+
+    def after(measure: str) -> Column:
+        return _at_offset(window_minutes, measure) - _at_offset(0, measure)
 
-    before, after = (-window_minutes, 0), (0, window_minutes)
     return (
-        probes.join(totals_at(probes, on_timeline(trades), measures), ["ticker", "instant"])
-        .groupBy(*_ARTICLE)
+        with_totals_before(_probes(news, [-window_minutes, 0, window_minutes]), on_timeline(trades), measures)
+        .groupBy(*ARTICLE_KEY)
         .agg(
-            between("trades", *before).alias("trades_before"),
-            between("trades", *after).alias("trades_after"),
-            between("shares", *before).alias("volume_before"),
-            between("shares", *after).alias("volume_after"),
-            between("algo_shares", *after).alias("algo_volume_after"),
+            before("trades").alias("trades_before"),
+            after("trades").alias("trades_after"),
+            before("shares").alias("volume_before"),
+            after("shares").alias("volume_after"),
+            after("algo_shares").alias("algo_volume_after"),
+            F.try_divide(after("shares"), before("shares")).alias("volume_ratio"),
         )
-        .withColumn("volume_ratio", F.try_divide("volume_after", "volume_before"))
     )
 
 
@@ -90,7 +98,8 @@ def attribute_spikes(bars: DataFrame, news: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("articles"), F.min("best").alias("best"))
     )
     return spikes.join(explanations, hour, "left").select(
-        *(*hour, "hour_volume"),
+        *hour,
+        "hour_volume",
         F.zeroifnull("articles").alias("articles"),
         "best.article_id",
         (-F.col("best.doubt")).alias("sentiment_score"),
@@ -100,12 +109,12 @@ def attribute_spikes(bars: DataFrame, news: DataFrame) -> DataFrame:
 
 def price_at_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each article its ticker's last traded price at several horizons, also where that minute had no trade."""
-    return horizon_prices(distinct_articles(load_news(spark, data_dir)), load_ticks(spark, data_dir))
+    return last_prices_after(load_news(spark, data_dir), load_ticks(spark, data_dir))
 
 
 def news_volume_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare trading in the 15 minutes before and after each article, and show the algorithmic part."""
-    return volume_reaction(distinct_articles(load_news(spark, data_dir)), load_trades(spark, data_dir))
+    return volume_reaction(load_news(spark, data_dir), load_trades(spark, data_dir))
 
 
 def spike_news_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from tickpulse.functions.signals import is_directional, sentiment_correct
 from tickpulse.functions.statistics import correlation, slope, weighted_mean, weighted_stddev
 from tickpulse.market import MARKET_TICKER
 from tickpulse.operators.bars import BAR_KEY, look_ahead
-from tickpulse.operators.running import by_day, greatest_before
+from tickpulse.operators.running import GREATEST, accumulate_before, by_day
 from tickpulse.plans.inputs import load_closes, load_news
-from tickpulse.plans.marts import HORIZON_HOURS, ai_news, is_major_event, join_at_publication, with_horizon_prices
+from tickpulse.plans.marts import HORIZON_HOURS, ai_news, horizon_prices, is_major_event
 from tickpulse.plans.staging import clean_news
 from tickpulse.sources.tables import read_table
 from tickpulse.workspace import checkpointed
@@ -30,9 +30,11 @@ ABNORMAL_RETURN_MINUTES = (5, 15, 60, 240)
 SWEEP_PERCENTS = (30, 40, 50, 60, 70, 80, 90)
 
 
-def _per_minute(news: DataFrame, *dimensions: ColumnOrName) -> DataFrame:
-    minute = floor_time("published_at", MINUTE).alias("published_at")
-    return news.groupBy("ticker", minute, *dimensions).agg(F.count("*").alias("articles"))
+def _priced_minutes(news: DataFrame, prices: DataFrame, *dimensions: ColumnOrName) -> DataFrame:
+    """The number of ``articles`` per ticker, minute of publication and dimensions, with that minute's prices."""
+    minute = floor_time("published_at", MINUTE).alias("bar_timestamp")
+    counts = news.groupBy("ticker", minute, *dimensions).agg(F.count("*").alias("articles"))
+    return counts.join(prices, list(BAR_KEY), "left")
 
 
 def _calls_and_hits(hours: int) -> tuple[Column, Column]:
@@ -50,7 +52,7 @@ def drops_by_sentiment(news: DataFrame, closes: DataFrame, horizon_hours: Sequen
     ]
     drops = sum_where(F.col("later") < F.col("price_at_news"), "articles")
     return (
-        with_horizon_prices(_per_minute(news, "sentiment"), closes, horizon_hours)
+        _priced_minutes(news, horizon_prices(closes, horizon_hours), "sentiment")
         .select("*", F.inline(F.array(*horizons)))
         .dropna(subset=["price_at_news", "later"])
         .withColumn("change", pct_change("price_at_news", "later"))
@@ -68,7 +70,7 @@ def sentiment_sensitivity(news: DataFrame, closes: DataFrame, min_articles: int
     """Per ticker, how the next hour's change follows polarity, ranked by the size of the correlation."""
     fit = ("sentiment_numeric", "change", "articles")
     tickers = (
-        with_horizon_prices(_per_minute(news, "sentiment_numeric"), closes, [1])
+        _priced_minutes(news, horizon_prices(closes, [1]), "sentiment_numeric")
         .dropna(subset=["price_at_news", "price_1hr_later"])
         .withColumn("change", pct_change("price_at_news", "price_1hr_later"))
         .groupBy("ticker")
@@ -112,7 +114,7 @@ def source_hit_rates(news: DataFrame, closes: DataFrame, horizon_hours: Sequence
             hits.alias(f"hits_{hours}hr"),
             percent(hits, calls).alias(f"hit_pct_{hours}hr"),
         ]
-    priced = with_horizon_prices(_per_minute(news, "news_source", "sentiment"), closes, horizon_hours)
+    priced = _priced_minutes(news, horizon_prices(closes, horizon_hours), "news_source", "sentiment")
     return priced.groupBy("news_source").agg(F.sum("articles").alias("articles"), *scores)
 
 
@@ -120,11 +122,12 @@ def threshold_sweep(scored_news: DataFrame, closes: DataFrame, percents: Sequenc
     """For each confidence cut-off, the news that staging would keep and how often it is right an hour later."""
     cut_offs = F.lit(list(percents))
     passed = F.filter(cut_offs, lambda cut_off: F.col("sentiment_score") >= cut_off / 100).alias("passed")
-    news = _per_minute(clean_news(scored_news, min(percents) / 100), "sentiment", passed)
-    no_news = scored_news.sparkSession.range(1, numPartitions=1).select(cut_offs.alias("passed"), F.lit(0).alias("articles"))
+    news = clean_news(scored_news, min(percents) / 100)
+    # A row of no articles that passes every cut-off keeps all of them in the report.
+    no_news = news.sparkSession.range(1, numPartitions=1).select(cut_offs.alias("passed"), F.lit(0).alias("articles"))
     calls, hits = _calls_and_hits(1)
     return (
-        with_horizon_prices(news, closes, [1])
+        _priced_minutes(news, horizon_prices(closes, [1]), "sentiment", passed)
         .unionByName(no_news, allowMissingColumns=True)
         .withColumn("threshold_pct", F.explode("passed"))
         .groupBy("threshold_pct")
@@ -141,7 +144,7 @@ def with_market_close(closes: DataFrame, market_ticker: str = MARKET_TICKER) ->
     """Add ``market_close``: the market ticker's latest close at or before each bar's minute, however old."""
     quote = F.when(F.col("ticker") == market_ticker, F.struct("bar_timestamp", "close"))
     minutes = closes.groupBy("bar_timestamp").agg(F.max(quote).alias("quote"))
-    carried = greatest_before(minutes, [], "bar_timestamp", ["quote"], [by_day])
+    carried = accumulate_before(minutes, [], "bar_timestamp", {"quote": GREATEST}, [by_day])
     market_close = F.coalesce("quote", "quote_before")["close"].alias("market_close")
     return closes.join(carried.select("bar_timestamp", market_close), "bar_timestamp")
 
@@ -165,7 +168,7 @@ def abnormal_returns(
         return F.struct(F.lit(minutes).alias("horizon_minutes"), excess.alias("excess"))
 
     return (
-        join_at_publication(_per_minute(news, "sentiment"), look_ahead(bars, **lookups), "inner")
+        _priced_minutes(news, look_ahead(bars, **lookups), "sentiment")
         .select("sentiment", "articles", F.inline(F.array(*map(at_horizon, horizon_minutes))))
         .where(F.isnotnull("excess"))
         .groupBy("horizon_minutes", "sentiment")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickpulse.functions.arithmetic import pct_change, percent
 from tickpulse.functions.clock import MINUTE, seconds_between, shift_time, utc_date
-from tickpulse.functions.signals import net_volume, traded_value
+from tickpulse.functions.signals import net_volume
 from tickpulse.functions.statistics import correlation, slope
 from tickpulse.operators.bars import closing_prices, look_ahead, roll_up
-from tickpulse.operators.running import by_day, by_instant_block, decayed_sums, totals_before
+from tickpulse.operators.running import TOTAL, accumulate_before, accumulate_over_time, by_day, decayed_sums
 from tickpulse.plans.inputs import load_closes, load_ticks, load_trades
 from tickpulse.plans.staging import on_timeline, price_bars
 from tickpulse.workspace import checkpointed
@@ -43,17 +43,15 @@ def fill_gaps(bars: DataFrame) -> DataFrame:
 
 
 def with_running_vwap(trades: DataFrame) -> DataFrame:
-    """Add the ticker's volume and VWAP so far that date, counting all trades of the same instant.
-
-    The running sums are taken over distinct instants in short blocks, and then joined back to the trades.
-    """
-    instant = ["ticker", "trade_date", "event_timestamp"]
-    instants = trades.groupBy(*instant).agg(F.sum("volume").alias("shares"), traded_value().alias("value"))
-    totals = totals_before(instants, instant[:2], "event_timestamp", ["shares", "value"], [by_instant_block])
-    volume = F.col("shares_before") + F.col("shares")
-    vwap = F.try_divide(F.col("value_before") + F.col("value"), volume)
-    running = totals.select(*instant, volume.alias("running_volume"), vwap.alias("running_vwap"))
-    return trades.join(running, instant).withColumn("price_to_vwap", F.try_divide("price", "running_vwap"))
+    """Add the ticker's volume and VWAP so far that date, counting all trades of the same instant."""
+    sums = {"running_volume": F.col("volume"), "running_value": F.col("trade_value")}
+    vwap = F.try_divide("running_value", "running_volume")
+    day = ["ticker", "trade_date"]
+    return (
+        accumulate_over_time(trades.withColumns(sums), day, "event_timestamp", dict.fromkeys(sums, TOTAL))
+        .withColumns({"running_vwap": vwap, "price_to_vwap": F.try_divide("price", vwap)})
+        .drop("running_value")
+    )
 
 
 def daily_risk(closes: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def ema_signals(closes: DataFrame, fast_span: int = 12, slow_span: int = 26, mar
     """
     weights = {"ema_fast": 2 / (fast_span + 1), "ema_slow": 2 / (slow_span + 1)}
     bars = checkpointed(closes.select("ticker", "bar_timestamp", "close", F.lit(1).alias("bars")))
-    numbered = totals_before(bars, ["ticker"], "bar_timestamp", ["bars"], [by_day])
+    numbered = accumulate_before(bars, ["ticker"], "bar_timestamp", {"bars": TOTAL}, [by_day]).fillna(0, "bars_before")
     is_first = F.col("bars_before") == 0
     terms = {name: F.col("close") * F.when(is_first, 1.0).otherwise(weight) for name, weight in weights.items()}
     decays = {name: 1 - weight for name, weight in weights.items()}

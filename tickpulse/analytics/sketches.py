@@ -12,6 +12,8 @@ from tickpulse.plans.staging import on_timeline
 
 LATENCY_QUANTILES = {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
 
+_MERGE_BRANCHES = 1024
+
 
 def latency_quantiles(trades: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Latency quantiles per ticker and date, and per ticker with a null date, within a guaranteed rank error."""
@@ -47,23 +49,25 @@ def distinct_traders(trades: DataFrame, days: int = 3, precision_bits: int = 14)
     )
 
 
-def heavy_traders(trades: DataFrame, min_share: float = 0.005, error: float = 0.001, shards: int = 16) -> DataFrame:
+def heavy_traders(trades: DataFrame, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
     """Every trader with ``min_share`` of all trades, and none that falls short of it by more than ``error``.
 
-    Traders are hashed into shards with one frequent-items sketch each. Such a sketch never underestimates,
-    and overestimates by at most 3.5 times its stream's length divided by its size.
+    Each task sends on one frequent-items sketch, and these are merged in two levels. Such a sketch never
+    underestimates, and overestimates by at most 3.5 times the number of trades divided by its size.
     """
     size = math.ceil(3.5 / error)
     # No more than this many traders can reach the share, even with the largest overestimate.
     candidates = math.ceil(1 / (min_share - error))
-    per_shard = (
-        trades.where(F.isnotnull("trader_id"))
-        .groupBy(F.pmod(F.xxhash64("trader_id"), F.lit(shards)))
-        .agg(F.count("*").alias("trades"), F.expr(f"approx_top_k(trader_id, {candidates}, {size})").alias("top"))
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(trader_id, {size})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {candidates})")
     return (
-        per_shard.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("trades").alias("total_trades"))
-        .select(F.inline("top").alias("trader_id", "estimated_trades"), "total_trades")
+        trades.where(F.isnotnull("trader_id"))
+        .groupBy(F.spark_partition_id() % _MERGE_BRANCHES)
+        .agg(F.count("*").alias("trades"), sketch.alias("sketch"))
+        # Unlike a global aggregate, one constant group gives no row when there is no sketch to merge.
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("trades").alias("total_trades"))
+        .select(F.inline("leaders").alias("trader_id", "estimated_trades"), "total_trades")
         .where(F.col("estimated_trades") / F.col("total_trades") >= min_share)
     )
 

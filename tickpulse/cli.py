@@ -14,6 +14,7 @@ from tickpulse.learning.headline_classifier import LearnedClassifier
 from tickpulse.news.classifiers import BatchModelClassifier, Classifier, LexiconClassifier, onnx_model
 from tickpulse.news.scoring import POLL_SECONDS, HeadlineScorer
 from tickpulse.operators.keywords import KeywordMatcher
+from tickpulse.plans.refresh import refresh_end_to_end
 from tickpulse.plans.warehouse import MODELS, Warehouse
 from tickpulse.quality.column_tests import run_data_tests
 from tickpulse.quality.freshness import check_source_freshness
@@ -81,6 +82,13 @@ def build(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def refresh(spark: SparkSession, options: Namespace) -> int:
+    """Run the whole flow once: ingest, score, build and test."""
+    health = refresh_end_to_end(spark, options.data, options.folder, _classifier(spark, options))
+    print(f"Ticker health covers {health.count()} ticker-hours.")
+    return 0
+
+
 def test(spark: SparkSession, options: Namespace) -> int:
     """Run the column tests on the staging models; exit with 1 if any fails."""
     return _show_statuses(run_data_tests(spark, options.data), failing="fail")
@@ -137,6 +145,11 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_data(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of the input tables, each named <table>.parquet")
 
@@ -169,6 +182,7 @@ def _add_scoring(parser: ArgumentParser) -> None:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickpulse", description="Market trade and news sentiment analytics on Spark.")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as key=value")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable[[SparkSession, Namespace], int]) -> ArgumentParser:
@@ -198,6 +212,11 @@ def build_parser() -> ArgumentParser:
     _add_folder(building)
     building.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, help="these and what they read")
 
+    refreshing = command(refresh)
+    _add_data(refreshing)
+    _add_folder(refreshing)
+    _add_classifier(refreshing, required=False)
+
     _add_data(command(test))
 
     checking = command(freshness)
@@ -221,4 +240,5 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
-    return options.action(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
+    return options.action(spark, options)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import HOUR, market_session, period_start
-from tickpulse.operators.running import totals_before
+from tickpulse.operators.running import TOTAL, accumulate_before
 from tickpulse.plans.inputs import load_news, load_trades
 from tickpulse.plans.marts import ticker_sentiment, trade_activity
 from tickpulse.plans.staging import on_timeline
@@ -15,25 +17,39 @@ from tickpulse.workspace import checkpointed
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
-# All traits are logarithms. No spread counts as less than this, so a trait that is nearly always the same,
-# such as the news of a quiet ticker, has to move by a large factor before it stands out.
-_MIN_SPREAD = 0.4
+# No trait's usual spread counts as less than this, so one that hardly ever varies cannot stand out by a trifle.
+_MIN_SPREAD = 0.25
+
+# Roughly the variance of the logarithm of a single trade's size or latency.
+_TRADE_VARIANCE = 2.0
+
+
+class Trait(NamedTuple):
+    """A logarithmic measure of an hour, and the variance that chance alone gives it with so few events."""
+
+    value: Column
+    noise: Column
+
+
+def _traits() -> dict[str, Trait]:
+    trades = F.col("total_trades")
+    articles = F.zeroifnull("total_articles")
 
+    def log_odds(pro: Column, contra: Column) -> Trait:
+        return Trait(F.log((pro + 1) / (contra + 1)), 1 / (pro + 1) + 1 / (contra + 1))
 
-def _traits() -> dict[str, Column]:
-    def log_odds(share: str) -> Column:
-        # One more trade on each side keeps an hour with a single trade from looking extreme.
-        having = F.col(share) / 100 * F.col("total_trades")
-        return F.log((having + 1) / (F.col("total_trades") - having + 1))
+    def share_of_trades(percentage: str) -> Trait:
+        having = F.col(percentage) / 100 * trades
+        return log_odds(having, trades - having)
 
     return {
-        "volume": F.log("total_volume"),
-        "price_range": F.log1p(1000 * F.col("price_range") / F.col("vwap")),
-        "order_mix": log_odds("market_order_pct"),
-        "algo_share": log_odds("algo_pct"),
-        "latency": F.asinh("avg_latency_ms"),
-        "news_count": F.log1p(F.zeroifnull("total_articles")),
-        "news_tone": F.log1p(F.zeroifnull("positive_count")) - F.log1p(F.zeroifnull("negative_count")),
+        "volume": Trait(F.log("total_volume"), _TRADE_VARIANCE / trades),
+        "price_range": Trait(F.log1p(1000 * F.col("price_range") / F.col("vwap")), 1 / trades),
+        "order_mix": share_of_trades("market_order_pct"),
+        "algo_share": share_of_trades("algo_pct"),
+        "latency": Trait(F.asinh("avg_latency_ms"), _TRADE_VARIANCE / trades),
+        "news_count": Trait(F.log1p(articles), 1 / (articles + 1)),
+        "news_tone": log_odds(F.zeroifnull("positive_count"), F.zeroifnull("negative_count")),
     }
 
 
@@ -50,7 +66,10 @@ def hourly_traits(trades: DataFrame, news: DataFrame) -> DataFrame:
             market_session(hour_start).alias("market_session"),
             *("total_trades", "total_volume"),
             F.zeroifnull("total_articles").alias("total_articles"),
-            *(trait.alias(name) for name, trait in _traits().items()),
+            *(
+                F.struct(trait.value.alias("value"), trait.noise.alias("noise")).alias(name)
+                for name, trait in _traits().items()
+            ),
         )
     )
 
@@ -59,21 +78,22 @@ def rank_anomalies(hours: DataFrame, min_baseline_hours: int = 6, threshold: flo
     """Score and rank the rows of :func:`hourly_traits` against their ticker's hours in the same market session.
 
     Each trait is measured from its median in units of its quartile spread, which the anomalies themselves
-    cannot inflate. ``anomaly_score`` is the length of that vector, and ``main_cause`` its largest part.
-    Hours with too short a baseline keep a null score and rank.
+    cannot inflate, widened by the hour's own noise. ``anomaly_score`` is the length of that vector, and
+    ``main_cause`` its largest part. Hours with too short a baseline keep a null score and rank.
     """
     hours = checkpointed(hours)
     traits = list(_traits())
     peers = ["ticker", "market_session"]
     baselines = hours.groupBy(*peers).agg(
         F.count("*").alias("baseline_hours"),
-        *(F.percentile(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in traits),
+        *(F.percentile(f"{name}.value", [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in traits),
     )
 
     def deviation(name: str) -> Column:
         usual = F.col(f"usual_{name}")
         spread = F.greatest((usual[2] - usual[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
-        return F.when(F.col("baseline_hours") >= min_baseline_hours, F.zeroifnull((F.col(name) - usual[1]) / spread))
+        distance = (F.col(f"{name}.value") - usual[1]) / F.sqrt(spread**2 + F.col(f"{name}.noise"))
+        return F.when(F.col("baseline_hours") >= min_baseline_hours, F.zeroifnull(distance))
 
     score = F.round(F.sqrt(sum(F.col(name) ** 2 for name in traits)), 4)
     cause = F.greatest(
@@ -98,8 +118,8 @@ def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each distinct score, highest first, without ordering all hours in one task."""
     counts = scored.where(F.isnotnull("anomaly_score")).groupBy("anomaly_score").agg(F.count("*").alias("hours"))
     ordered = counts.withColumn("descent", -F.col("anomaly_score"))
-    ahead = totals_before(ordered, [], "descent", ["hours"], [F.floor])
-    return ahead.select("anomaly_score", (F.col("hours_before") + 1).alias("anomaly_rank"))
+    ahead = accumulate_before(ordered, [], "descent", {"hours": TOTAL}, [F.floor])
+    return ahead.select("anomaly_score", (F.zeroifnull("hours_before") + 1).alias("anomaly_rank"))
 
 
 def anomalous_ticker_hours(spark: SparkSession, data_dir: str) -> DataFrame:

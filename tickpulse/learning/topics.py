@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.pipeline import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,10 +17,11 @@ from tickpulse.operators.versions import last_version
 from tickpulse.plans.inputs import load_news
 from tickpulse.workspace import checkpointed
 
+TOPICS = 24
 VOCABULARY_SIZE = 20_000
 NAME_TERMS = 5
 
-_WORDINGS_PER_TASK = 250_000
+_WORDINGS_PER_TASK = 50_000
 
 
 def with_terms(articles: DataFrame) -> DataFrame:
@@ -30,10 +31,10 @@ def with_terms(articles: DataFrame) -> DataFrame:
     return articles.withColumn("terms", F.sort_array(F.array_except(words, stop_words)))
 
 
-def with_topics(articles: DataFrame, topics: int = 12, min_wordings: int = 3) -> DataFrame:
+def with_topics(articles: DataFrame, topics: int = TOPICS, min_wordings: int = 3) -> DataFrame:
     """Add a ``topic`` number and its leading ``topic_terms`` to stored rows that have ``terms``.
 
-    A headline is too short to mix topics, so topics are k-means clusters of unit TF-IDF vectors. They are
+    A headline is too short to mix topics, so topics are clusters of TF-IDF vectors by cosine. They are
     learned from distinct wordings, which keeps a story that ran everywhere from becoming a topic by
     itself. Headlines with no word in the vocabulary get a null topic.
     """
@@ -55,26 +56,28 @@ def with_topics(articles: DataFrame, topics: int = 12, min_wordings: int = 3) ->
     vectorizer = PipelineModel(
         [
             CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
+            ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features"),
         ]
     )
+    has_known_word = F.size(F.unwrap_udt("counts")["values"]) > 0
     # The starts are drawn per partition, so a layout fixed by the data makes the topics repeatable.
     laid_out = wordings.repartition(math.ceil(total / _WORDINGS_PER_TASK), "terms").sortWithinPartitions("terms")
-    clusters = KMeans(k=topics, seed=0, maxIter=20).fit(vectorizer.transform(laid_out))
+    kmeans = KMeans(k=topics, distanceMeasure="cosine", seed=0, maxIter=10)
+    clusters = kmeans.fit(vectorizer.transform(laid_out).where(has_known_word))
 
     def name(centre: np.ndarray) -> str:
         leading = np.argsort(-centre.round(12), kind="stable")[:NAME_TERMS]
         return " ".join(vocabulary[index] for index in leading if centre[index] > 0)
 
-    has_known_word = F.size(F.unwrap_udt("counts")["values"]) > 0
-    topic = F.when(has_known_word, F.col("prediction"))
     names = F.lit([name(centre) for centre in clusters.clusterCenters()])
-    assigned = clusters.transform(vectorizer.transform(articles))
-    return assigned.select(*articles.columns, topic.alias("topic")).withColumn("topic_terms", F.get(names, "topic"))
+    vectors = vectorizer.transform(articles)
+    assigned = clusters.transform(vectors.where(has_known_word)).select(
+        *articles.columns, F.col("prediction").alias("topic"), F.get(names, "prediction").alias("topic_terms")
+    )
+    return assigned.unionByName(vectors.where(~has_known_word).select(*articles.columns), allowMissingColumns=True)
 
 
-def daily_topics(news: DataFrame, topics: int = 12) -> DataFrame:
+def daily_topics(news: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Per topic and date of publication: articles, their share of the day's, and their sentiment.
 
     Each article counts once, by its latest scoring.

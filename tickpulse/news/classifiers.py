@@ -8,7 +8,8 @@ Every scoring job accepts one.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickpulse.functions.text import words
+from tickpulse.operators.skew import lookup
 from tickpulse.schemas import SCORED_NEWS
 
 Classifier = Callable[[DataFrame], DataFrame]
@@ -24,6 +26,9 @@ Classifier = Callable[[DataFrame], DataFrame]
 # Gives the labels and probabilities for a list of headlines.
 BatchModel = Callable[[list[str]], tuple[Sequence[str], Sequence[float]]]
 
+# A pretrained model: the path of its folder, or the contents of its files by name.
+ModelFiles = str | Mapping[str, bytes]
+
 # The input limit of the language models that score headlines, which the word-list stand-in shares.
 MODEL_INPUT_TOKENS = 512
 
@@ -70,14 +75,14 @@ class LexiconClassifier:
             .groupBy("digest")
             .agg(F.sum("weight").alias("total_weight"))
         )
-        return articles.withColumn("digest", F.sha2("headline", 256)).join(totals, "digest", "left")
+        return lookup(articles.withColumn("digest", F.sha2("headline", 256)), totals, ["digest"])
 
 
 class BatchModelClassifier:
     """Runs any Python model over Arrow batches. ``load_model`` is called once per Python worker.
 
     Inference costs far more than a shuffle, and stories land many times, so each distinct headline is
-    scored once.
+    scored once. Headlines of like length share a batch, which saves a language model most of its padding.
     """
 
     def __init__(self, load_model: Callable[[], BatchModel], batch_size: int = 64) -> None:
@@ -91,37 +96,40 @@ class BatchModelClassifier:
             return predict
 
         verdict = StructType([SCORED_NEWS["sentiment"], SCORED_NEWS["sentiment_score"]])
-        self._predict = predict_batch_udf(load, return_type=verdict, batch_size=batch_size)
+        # Marked like this, the call is neither repeated nor parted from the sort before it by the optimizer.
+        self._predict = predict_batch_udf(load, return_type=verdict, batch_size=batch_size).asNondeterministic()
 
     def __call__(self, articles: DataFrame) -> DataFrame:
         # Sized by bytes, the few megabytes of many headlines would go to one task, so the count is explicit.
         spark = articles.sparkSession
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         headlines = articles.select("headline").distinct().repartition(tasks, F.xxhash64("headline"))
-        verdicts = headlines.select("headline", self._predict("headline").alias("verdict"))
-        return articles.join(verdicts, "headline").select(*articles.columns, "verdict.*")
+        verdicts = headlines.sortWithinPartitions(F.length("headline")).withColumn("verdict", self._predict("headline"))
+        return lookup(articles, verdicts, ["headline"]).select(*articles.columns, "verdict.*")
 
 
-def onnx_model(model_dir: str, max_tokens: int = MODEL_INPUT_TOKENS) -> Callable[[], BatchModel]:
+def onnx_model(model: ModelFiles, max_tokens: int = MODEL_INPUT_TOKENS) -> Callable[[], BatchModel]:
     """A loader for a pretrained sequence classifier that was exported to ONNX.
 
-    ``model_dir`` must be readable on the executors, by a shared mount or ``--archives``. It holds
-    ``model.onnx``, ``tokenizer.json`` and a ``config.json`` whose ``id2label`` names the outputs.
+    Its files are ``model.onnx``, ``tokenizer.json`` and a ``config.json`` whose ``id2label`` names the
+    outputs. A folder must be readable on the executors, by a shared mount or ``--archives``.
     """
 
+    def read(name: str) -> bytes:
+        return Path(model, name).read_bytes() if isinstance(model, str) else model[name]
+
     def load() -> BatchModel:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        with open(f"{model_dir}/config.json", encoding="utf-8") as file:
-            config = json.load(file)
-        tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
+        config = json.loads(read("config.json"))
+        tokenizer = Tokenizer.from_buffer(read("tokenizer.json"))
         tokenizer.enable_truncation(max_tokens)
-        tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
+        tokenizer.enable_padding(pad_id=config.get("pad_token_id") or 0)
         # Spark already runs one task per core.
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", options)
+        session = onnxruntime.InferenceSession(read("model.onnx"), options)
         encoding_fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
         def predict(headlines: list[str]) -> tuple[Sequence[str], Sequence[float]]:

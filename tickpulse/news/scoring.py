@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpulse.news.classifiers import BatchModelClassifier, Classifier, LexiconClassifier, classify, onnx_model
+from tickpulse.news.classifiers import BatchModelClassifier, Classifier, LexiconClassifier, ModelFiles, classify, onnx_model
 from tickpulse.news.headlines import extract_headlines, landed_articles, new_articles
 from tickpulse.news.tickers import with_ticker
 from tickpulse.operators.keywords import KeywordMatcher
@@ -104,7 +104,7 @@ def rescore_news_history(
     )
 
 
-def pretrained_headline_sentiment(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Label every landed headline with the pretrained language model in ``model_dir``; none is shipped."""
-    labelled = classify(landed_articles(spark, data_dir), BatchModelClassifier(onnx_model(model_dir)))
+def pretrained_headline_sentiment(spark: SparkSession, data_dir: str, model: ModelFiles) -> DataFrame:
+    """Label every landed headline with a pretrained language model, which the caller supplies."""
+    labelled = classify(landed_articles(spark, data_dir), BatchModelClassifier(onnx_model(model)))
     return labelled.select("article_id", "headline", "sentiment", "sentiment_score")

@@ -1,7 +1,7 @@
-"""As-of joins of events against a ticker's trades.
+"""As-of joins of probes, rows with a non-null ``ticker`` and ``instant``, against that ticker's trades.
 
-Events and trades are merged into one timeline with a row per distinct instant, and a running aggregate
-hands each event what came before it. The work is linear in both sides; no event meets a list of trades.
+Probes and trades are merged into one timeline, and a running aggregate hands each probe what came before
+it. The work is linear in both sides; no probe meets a list of trades.
 """
 
 from __future__ import annotations
@@ -13,48 +13,32 @@ from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import seconds_between
 from tickpulse.operators.bars import TICK_ORDER
-from tickpulse.operators.running import by_day, by_instant_block, greatest_before, totals_before
+from tickpulse.operators.running import GREATEST, TOTAL, Accumulation, accumulate_over_time
 
-_BLOCKS = (by_instant_block, by_day)
 
-
-def _timeline(probes: DataFrame, trades: DataFrame, *values: Column) -> DataFrame:
-    trade_rows = trades.select("ticker", F.col("event_timestamp").alias("instant"), *values)
-    probe_rows = probes.select("ticker", "instant", F.lit(True).alias("is_probe"))
-    return trade_rows.unionByName(probe_rows, allowMissingColumns=True)
-
-
-def last_price_at(probes: DataFrame, trades: DataFrame, max_age_seconds: int) -> DataFrame:
-    """``price`` and ``price_time`` of the last trade at or before each distinct (ticker, instant).
+def with_last_price(probes: DataFrame, trades: DataFrame, max_age_seconds: int) -> DataFrame:
+    """Add ``price`` and ``price_time`` of the last trade at or before each probe.
 
     Both are null if there is no such trade, or if it is older than ``max_age_seconds``.
     """
-    instants = (
-        _timeline(probes, trades, F.expr(TICK_ORDER).alias("tick"))
-        .groupBy("ticker", "instant")
-        .agg(F.max("tick").dropFields("trade_id").alias("tick"), F.max("is_probe").alias("is_probe"))
-    )
-    tick = F.coalesce("tick", "tick_before")
-    recent = F.when(seconds_between(tick["event_timestamp"], "instant") <= max_age_seconds, tick)
-    return (
-        greatest_before(instants, ["ticker"], "instant", ["tick"], _BLOCKS)
-        .where("is_probe")
-        .select("ticker", "instant", recent["price"].alias("price"), recent["event_timestamp"].alias("price_time"))
-    )
-
-
-def totals_at(probes: DataFrame, trades: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Each named measure summed over all trades strictly before each distinct (ticker, instant).
+    found = _as_of(probes, trades, F.col("event_timestamp"), {"tick": F.expr(TICK_ORDER)}, GREATEST)
+    recent = F.when(seconds_between("tick.event_timestamp", "instant") <= max_age_seconds, F.col("tick"))
+    return found.withColumns({"price": recent["price"], "price_time": recent["event_timestamp"]}).drop("tick")
+
+
+def with_totals_before(probes: DataFrame, trades: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Add each named measure, summed over all trades strictly before the probe and 0 if there are none.
 
     The sum over any range of time is the difference of the totals at its two ends.
     """
-    instants = (
-        _timeline(probes, trades, *(value.alias(name) for name, value in measures.items()))
-        .groupBy("ticker", "instant")
-        .agg(*(F.sum(name).alias(name) for name in measures), F.max("is_probe").alias("is_probe"))
-    )
-    return (
-        totals_before(instants, ["ticker"], "instant", list(measures), _BLOCKS)
-        .where("is_probe")
-        .select("ticker", "instant", *(F.col(f"{name}_before").alias(name) for name in measures))
-    )
+    next_instant = F.timestamp_micros(F.unix_micros("event_timestamp") + 1)
+    return _as_of(probes, trades, next_instant, measures, TOTAL).fillna(0, list(measures))
+
+
+def _as_of(
+    probes: DataFrame, trades: DataFrame, visible_from: Column, measures: Mapping[str, Column], how: Accumulation
+) -> DataFrame:
+    events = trades.withColumns({"instant": visible_from, **measures}).select("ticker", "instant", *measures)
+    timeline = events.unionByName(probes.withColumn("is_probe", F.lit(True)), allowMissingColumns=True)
+    accumulated = accumulate_over_time(timeline, ["ticker"], "instant", dict.fromkeys(measures, how))
+    return accumulated.where("is_probe").select(*probes.columns, *measures)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import MINUTE, floor_time, shift_time, utc_date
@@ -25,6 +25,9 @@ MERGEABLE_BAR_COLUMNS = (
 )
 BAR_KEY = ("ticker", "bar_timestamp")
 
+# Spark sorts a task's trades to aggregate whole ticks. They are stored nearly in time order, so time leads.
+BAR_GROUPING = ("bar_timestamp", "ticker")
+
 
 def last_tick() -> Column:
     """Aggregate: the time, id and price of the last trade."""
@@ -57,15 +60,18 @@ def bar_values() -> list[Column]:
     ]
 
 
+def _periods(trades: DataFrame, seconds: int) -> GroupedData:
+    return trades.withColumn("bar_timestamp", floor_time("event_timestamp", seconds)).groupBy(*BAR_GROUPING)
+
+
 def mergeable_bars(trades: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """One mergeable bar per ticker and period with trades."""
-    periods = trades.groupBy("ticker", floor_time("event_timestamp", seconds).alias("bar_timestamp"))
-    return periods.agg(*bar_measures()).withColumn("price_date", utc_date("bar_timestamp"))
+    return _periods(trades, seconds).agg(*bar_measures()).withColumn("price_date", utc_date("bar_timestamp"))
 
 
 def merge_bars(parts: DataFrame, *other_measures: Column) -> DataFrame:
     """Combine mergeable bars that cover different trades of the same ticker and period."""
-    return parts.groupBy(*BAR_KEY, "price_date").agg(
+    return parts.groupBy(*BAR_GROUPING, "price_date").agg(
         *(F.min(name).alias(name) for name in ("first_tick", "low")),
         *(F.max(name).alias(name) for name in ("last_tick", "high")),
         *(F.sum(name).alias(name) for name in ("total_volume", "traded_value", "trade_count")),
@@ -75,8 +81,7 @@ def merge_bars(parts: DataFrame, *other_measures: Column) -> DataFrame:
 
 def closing_prices(trades: DataFrame, seconds: int = MINUTE, *other_measures: Column) -> DataFrame:
     """``ticker``, ``bar_timestamp`` and ``close`` for each period with trades."""
-    periods = trades.groupBy("ticker", floor_time("event_timestamp", seconds).alias("bar_timestamp"))
-    return periods.agg(last_tick()["price"].alias("close"), *other_measures)
+    return _periods(trades, seconds).agg(last_tick()["price"].alias("close"), *other_measures)
 
 
 def roll_up(minute_bars: DataFrame, widths_minutes: Sequence[int]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickpulse.functions.columns import ColumnOrName
+from tickpulse.operators.skew import lookup
 
 MAX_BROADCAST_RULES = 200_000
 
@@ -100,5 +101,5 @@ class KeywordMatcher:
             .groupBy("digest")
             .agg(F.sort_array(F.collect_list(F.struct("rule_id", "ticker", "whole_word"))).alias("hits"))
         )
-        matched = rows.withColumn("digest", F.sha2(lowered, 256)).join(hits, "digest", "left")
+        matched = lookup(rows.withColumn("digest", F.sha2(lowered, 256)), hits, ["digest"])
         return matched.select(*rows.columns, F.coalesce("hits", no_hits).alias("hits"))

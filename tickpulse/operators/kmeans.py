@@ -1,93 +1,87 @@
-"""K-means with starts that depend on the data alone.
+"""K-means for points of two or three standardised coordinates, with starts that depend on the data alone.
 
-MLlib draws its starts per partition, so its clusters change with the layout of the input. Here each
-coordinate gives one start, the means of the points cut into equal parts along it, and the best outcome
-of Lloyd's iterations wins. One aggregation per iteration serves all starts, and only centres are collected.
+MLlib draws its starts per partition, so its clusters change with the layout of the input. Here Spark first
+counts the points on a fixed grid. Starts are tried on that bounded summary, and the best outcome is refined
+over all points, which then takes a pass or two and not dozens.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpulse.operators.percentiles import with_ranks
+MAX_ITERATIONS = 200
 
-Centres = list[tuple[float, ...]]
+# The grid has 129 cells along each coordinate. The outermost ones take all that lies further out.
+_CELLS_PER_DEVIATION = 16
+_GRID_DEVIATIONS = 4
 
-# Points are expected in standard deviations; this is the grid on which they are cut into parts.
-_START_DECIMALS = 4
+# Rounding keeps the order of summation from deciding between equally good outcomes.
+_DECIMALS = 10
 
 
-def nearest_centre(columns: Sequence[str], centres: Centres) -> Column:
+def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's index as ``cluster``."""
 
-    def candidate(index: int, centre: tuple[float, ...]) -> Column:
+    def candidate(index: int, centre: list[float]) -> Column:
         distance = sum((F.col(name) - value) ** 2 for name, value in zip(columns, centre, strict=True))
         return F.struct(distance.alias("distance"), F.lit(index).alias("cluster"))
 
-    return F.array_min(F.array(*(candidate(index, centre) for index, centre in enumerate(centres))))
+    return F.array_min(F.array(*(candidate(index, centre) for index, centre in enumerate(centres.tolist()))))
 
 
-def fit_centres(
-    points: DataFrame, columns: Sequence[str], k: int, tolerance: float = 1e-4, max_iterations: int = 100
-) -> Centres:
-    """``k`` centres for a non-empty, stored set of points; fewer if there are fewer distinct points."""
-    runs = _starts(points, columns, k)
-    for _ in range(max_iterations):
-        outcomes = _assign(points, columns, runs)
-        moved = [_next_centres(clusters, columns, k) for clusters in outcomes]
-        if all(_has_settled(old, new, tolerance) for old, new in zip(runs, moved, strict=True)):
+def fit_centres(points: DataFrame, columns: Sequence[str], k: int, tolerance: float = 1e-3) -> np.ndarray:
+    """``k`` centres in ascending order for a non-empty, stored set of points; fewer if fewer points differ."""
+    centres = _fit_on_grid(points, columns, k)
+    for _ in range(MAX_ITERATIONS):
+        moved = _cluster_means(points, columns, centres, k)
+        if moved.shape == centres.shape and np.abs(moved - centres).max() <= tolerance:
             break
-        runs = moved
-    # Rounding keeps the order of summation from choosing between runs that ended in the same place.
-    costs = [float(f"{sum(cluster.cost for cluster in clusters):.9e}") for clusters in outcomes]
-    return sorted(runs[costs.index(min(costs))])
+        centres = moved
+    return centres
 
 
-def _by_start(clusters: DataFrame) -> list[list[Row]]:
-    rows = sorted(clusters.collect(), key=lambda row: (row.start, row.cluster))
-    return [list(run) for _, run in groupby(rows, key=lambda row: row.start)]
-
-
-def _starts(points: DataFrame, columns: Sequence[str], k: int) -> list[Centres]:
-    grid = F.array(*(F.round(name, _START_DECIMALS) for name in columns))
-    slices = (
-        points.select(*columns, F.posexplode(grid).alias("start", "position"))
-        .groupBy("start", "position")
-        .agg(F.count("*").alias("frequency"), *(F.sum(name).alias(name) for name in columns))
-    )
-    part = F.floor(F.col("values_below") * k / F.col("group_values"))
-    parts = (
-        with_ranks(slices, ["start"], "position")
-        .groupBy("start", part.alias("cluster"))
-        .agg(*((F.sum(name) / F.sum("frequency")).alias(name) for name in columns))
+def _cluster_means(points: DataFrame, columns: Sequence[str], centres: np.ndarray, k: int) -> np.ndarray:
+    """One of Lloyd's iterations. If a cluster is missing, the point farthest from its centre founds it."""
+    clusters = (
+        points.withColumn("nearest", nearest_centre(columns, centres))
+        .groupBy("nearest.cluster")
+        .agg(F.array(*map(F.avg, columns)).alias("mean"), F.max(F.array("nearest.distance", *columns)).alias("edge"))
+        .collect()
     )
-    return [[tuple(part[name] for name in columns) for part in run] for run in _by_start(parts)]
-
-
-def _assign(points: DataFrame, columns: Sequence[str], runs: list[Centres]) -> list[list[Row]]:
-    nearest = F.array(*(nearest_centre(columns, centres) for centres in runs))
-    return _by_start(
-        points.select(*columns, F.posexplode(nearest).alias("start", "nearest"))
-        .groupBy("start", F.col("nearest.cluster"))
-        .agg(
-            *(F.avg(name).alias(name) for name in columns),
-            F.sum("nearest.distance").alias("cost"),
-            F.max(F.struct("nearest.distance", *columns)).alias("farthest"),
-        )
-    )
-
-
-def _next_centres(clusters: list[Row], columns: Sequence[str], k: int) -> Centres:
-    """The clusters' means. If one went empty, the point farthest from its centre founds a new one."""
-    means = [tuple(cluster[name] for name in columns) for cluster in clusters]
-    distance, *farthest = max(cluster.farthest for cluster in clusters)
-    return [*means, tuple(farthest)] if len(means) < k and distance > 1e-24 else means
-
-
-def _has_settled(old: Centres, new: Centres, tolerance: float) -> bool:
-    return len(old) == len(new) and all(math.dist(a, b) <= tolerance for a, b in zip(old, new, strict=True))
+    means = [cluster.mean for cluster in clusters]
+    distance, *farthest = max(cluster.edge for cluster in clusters)
+    if len(means) < k and distance > 10 ** (-2 * _DECIMALS):
+        means.append(farthest)
+    return np.unique(np.round(means, _DECIMALS), axis=0)
+
+
+def _fit_on_grid(points: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:
+    """The best centres for the grid's cells, from starts that cut them into equal parts along each coordinate."""
+    edge = F.lit(_GRID_DEVIATIONS)
+    cell = [F.floor(F.greatest(-edge, F.least(edge, name)) * _CELLS_PER_DEVIATION) for name in columns]
+    summary = points.groupBy(*cell).agg(F.array(*map(F.avg, columns), F.count("*")).alias("summary"))
+    cells = np.unique(np.round([row.summary for row in summary.select("summary").collect()], _DECIMALS), axis=0)
+    positions, weights = cells[:, :-1], cells[:, -1]
+
+    outcomes = []
+    for order in np.argsort(positions, axis=0, kind="stable").T:
+        parts = np.empty(len(order), int)
+        parts[order] = (np.cumsum(weights[order]) - weights[order] / 2) * k // weights.sum()
+        outcomes.append(_settle(positions, weights, parts))
+    return min(outcomes, key=lambda outcome: outcome[0])[1]
+
+
+def _settle(positions: np.ndarray, weights: np.ndarray, clusters: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean squared distance and the centres at which Lloyd's iterations over weighted cells end."""
+    for _ in range(MAX_ITERATIONS):
+        centres = np.array([np.average(positions, 0, weights * (clusters == one)) for one in np.unique(clusters)])
+        distances = ((positions[:, None] - centres) ** 2).sum(axis=2)
+        if np.array_equal(clusters, distances.argmin(axis=1)):
+            break
+        clusters = distances.argmin(axis=1)
+    cost = np.average(distances.min(axis=1), weights=weights)
+    return cost.round(_DECIMALS), np.unique(centres.round(_DECIMALS), axis=0)

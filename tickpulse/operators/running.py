@@ -3,83 +3,149 @@
 A window partitioned by ticker alone sends a hot ticker to a single task. Here the ordered rows of a key
 are cut into blocks. Each block runs its own window, and what earlier blocks contribute is carried in
 from a running aggregate over one summary row per block, which may be cut into coarser blocks in turn.
+Keys and positions must not be null.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickpulse.functions.clock import DAY, floor_time
-from tickpulse.operators.joins import join_on_groups
+from tickpulse.functions.clock import DAY, HOUR, floor_time
+from tickpulse.operators.skew import MIN_PIECE_ROWS, CrowdedKeys, own_piece
 
 # Maps a position to its block. It must never decrease as the position grows.
 Blocking = Callable[[Column], Column]
 
-# Ten seconds hold at most ten million distinct instants, and a day holds 8,640 such blocks.
-INSTANT_BLOCK_SECONDS = 10
-
 # Decay within one block stays above 1e-100, and four whole blocks of it underflow a double to zero.
 _BLOCK_DECAY_DIGITS = 100
 _BLOCKS_TO_UNDERFLOW = 4
 
 
-def by_instant_block(instant: Column) -> Column:
-    return floor_time(instant, INSTANT_BLOCK_SECONDS)
+@dataclass(frozen=True)
+class Accumulation:
+    """An aggregate, and how to combine two of its results, either of which may be null."""
+
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+TOTAL = Accumulation(F.sum, lambda one, other: F.coalesce(one + other, one, other))
+GREATEST = Accumulation(F.max, F.greatest)
 
 
 def by_day(instant: Column) -> Column:
     return floor_time(instant, DAY)
 
 
-def totals_before(
-    rows: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str], blocks: Sequence[Blocking]
-) -> DataFrame:
-    """Add ``<measure>_before``, the sum over the key's earlier rows. Rows are unique by keys and order."""
+def by_hour(instant: Column) -> Column:
+    return floor_time(instant, HOUR)
 
-    def add(carried: Column, local: Column) -> Column:
-        return F.coalesce(carried + local, carried, local)
 
-    totals = _scan(rows, keys, order, measures, blocks, F.sum, add)
-    return totals.withColumns({f"{name}_before": F.zeroifnull(f"{name}_before") for name in measures})
+def by_second(instant: Column) -> Column:
+    return floor_time(instant, 1)
 
 
-def greatest_before(
-    rows: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str], blocks: Sequence[Blocking]
-) -> DataFrame:
-    """Add ``<measure>_before``, the greatest non-null value of the key's earlier rows, else null."""
-    return _scan(rows, keys, order, measures, blocks, F.max, F.greatest)
+def by_instant(instant: Column) -> Column:
+    return instant
 
 
-def _scan(
+def accumulate_before(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    measures: Sequence[str],
+    measures: Mapping[str, Accumulation],
     blocks: Sequence[Blocking],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    def over_earlier(name: str, *partition: str) -> Column:
+    """Add ``<measure>_before``, accumulated over the key's earlier rows and null if there are none.
+
+    Rows are unique by keys and order, so ``blocks``, finest first, bound the rows that meet in one task.
+    """
+
+    def over_earlier(*partition: str) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return aggregate(name).over(window)
+        return {f"{name}_before": how.aggregate(name).over(window) for name, how in measures.items()}
 
     if not blocks:
-        return rows.withColumns({f"{name}_before": over_earlier(name, *keys) for name in measures})
+        return rows.withColumns(over_earlier(*keys))
 
     block = f"{order}_block"
     blocked = rows.withColumn(block, blocks[0](F.col(order)))
-    summaries = blocked.groupBy(*keys, block).agg(*(aggregate(name).alias(name) for name in measures))
-    carried = _scan(summaries, keys, block, measures, blocks[1:], aggregate, combine).select(
-        *keys, block, *(F.col(f"{name}_before").alias(f"{name}_carried") for name in measures)
+    carried = _block_summaries(blocked, keys, block, measures, blocks[1:])
+    before = {
+        f"{name}_before": how.combine(F.col(f"{name}_carried"), F.col(f"{name}_before"))
+        for name, how in measures.items()
+    }
+    local = blocked.withColumns(over_earlier(*keys, block))
+    return local.join(carried, [*keys, block]).withColumns(before).select(*rows.columns, *before)
+
+
+def accumulate_over_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    instant: str,
+    measures: Mapping[str, Accumulation],
+    min_piece_rows: int = MIN_PIECE_ROWS,
+) -> DataFrame:
+    """Replace each measure by its accumulation over the key's rows up to and including the row's instant.
+
+    Rows may bunch up in any way, and are shuffled once. Blocks are hours; a crowded hour is cut into seconds
+    and a crowded second into instants. The rows of a crowded instant all get the same result from its
+    summary, so they are spread over several tasks.
+    """
+    block = [*keys, "block"]
+    is_crowded = F.col("pieces") > 1
+    blocked = rows.withColumns({"block": by_hour(F.col(instant)), "was_cut": F.lit(False)})
+    crowded = CrowdedKeys.find(blocked, block, min_piece_rows)
+    cut_blockings = []
+    for coarse, fine in pairwise((by_hour, by_second, by_instant)):
+        if not crowded:
+            break
+        cut = {"block": F.when(is_crowded, fine(F.col(instant))).otherwise(F.col("block")), "was_cut": is_crowded}
+        blocked = crowded.with_pieces(blocked).withColumns(cut).drop("pieces")
+        crowded = CrowdedKeys.find(blocked, block, min_piece_rows)
+        cut_blockings.insert(0, coarse)
+
+    summaries = _block_summaries(blocked, keys, "block", measures, cut_blockings)
+    is_spread = F.lit(False)
+    if crowded:
+        is_spread = F.col("was_cut") & is_crowded
+        blocked = crowded.with_pieces(blocked).withColumn("piece", F.when(is_spread, own_piece()).otherwise(0))
+        summaries = crowded.replicate(summaries)
+        block = [*block, "piece"]
+
+    def accumulated(name: str, how: Accumulation) -> Column:
+        local = F.when(is_spread, F.col(f"{name}_in_block")).otherwise(F.col(name))
+        return how.combine(F.col(f"{name}_carried"), local)
+
+    so_far = Window.partitionBy(*block).orderBy(instant)
+    return (
+        blocked.withColumns({name: how.aggregate(name).over(so_far) for name, how in measures.items()})
+        .join(summaries, block)
+        .withColumns({name: accumulated(name, how) for name, how in measures.items()})
+        .select(*rows.columns)
     )
-    local = blocked.withColumns({f"{name}_before": over_earlier(name, *keys, block) for name in measures})
-    return join_on_groups(local, carried, [*keys, block]).select(
-        *rows.columns,
-        *(combine(F.col(f"{name}_carried"), F.col(f"{name}_before")).alias(f"{name}_before") for name in measures),
+
+
+def _block_summaries(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: str,
+    measures: Mapping[str, Accumulation],
+    coarser_blocks: Sequence[Blocking],
+) -> DataFrame:
+    """One row per block, with each measure over its own rows (``_in_block``) and all earlier (``_carried``)."""
+    summaries = rows.groupBy(*keys, block).agg(*(how.aggregate(name).alias(name) for name, how in measures.items()))
+    return accumulate_before(summaries, keys, block, measures, coarser_blocks).select(
+        *keys,
+        block,
+        *(F.col(name).alias(f"{name}_in_block") for name in measures),
+        *(F.col(f"{name}_before").alias(f"{name}_carried") for name in measures),
     )
 
 

@@ -8,9 +8,7 @@ from tickpulse.plans.warehouse import Warehouse
 
 
 def build_model(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> DataFrame:
-    warehouse = Warehouse.over(spark, data_dir, folder)
-    warehouse.build([name])
-    return warehouse.model(name)
+    return Warehouse.over(spark, data_dir, folder).build([name])[name]
 
 
 def build_all_models(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from tickpulse.functions.signals import action_volume, is_ai_news, sentiment_cor
 from tickpulse.functions.text import contains_any
 from tickpulse.operators.bars import BAR_KEY, look_ahead, roll_up
 from tickpulse.operators.percentiles import ranked_percentile, with_ranks
+from tickpulse.operators.skew import lookup
 
 HORIZON_HOURS = (1, 4)
 SPIKE_FACTOR = 2.0
@@ -71,32 +72,32 @@ def trade_activity(trades: DataFrame) -> DataFrame:
 
 
 def join_at_publication(news: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
-    """Join each article with the row of ``prices`` for its ticker and minute of publication."""
+    """Join each article with the row of ``prices`` for its ticker and minute of publication.
+
+    Breaking news can put any number of articles into one minute, so such minutes are salted.
+    """
     keyed = news.withColumn("bar_timestamp", floor_time("published_at", MINUTE))
-    return keyed.join(prices, list(BAR_KEY), how).drop("bar_timestamp")
+    return lookup(keyed, prices, BAR_KEY, how).drop("bar_timestamp")
 
 
-def with_horizon_prices(
-    news: DataFrame, bars: DataFrame, horizon_hours: Sequence[int] = HORIZON_HOURS, **at_news: str
-) -> DataFrame:
-    """Add ``price_at_news`` and ``price_<n>hr_later``, the closes of exactly those minutes, else null.
+def horizon_prices(bars: DataFrame, horizon_hours: Sequence[int] = HORIZON_HOURS, **at_news: str) -> DataFrame:
+    """Per ticker and minute, ``price_at_news`` and ``price_<n>hr_later``: the closes of exactly those minutes.
 
-    Further keywords name more columns to take from the bar at publication.
+    Further keywords name more columns to take from the minute's own bar.
     """
-    prices = look_ahead(
+    return look_ahead(
         bars,
         price_at_news=("close", 0),
         **{name: (column, 0) for name, column in at_news.items()},
         **{f"price_{hours}hr_later": ("close", hours * HOUR) for hours in horizon_hours},
     )
-    return join_at_publication(news, prices)
 
 
 def stock_sentiment(news: DataFrame, bars: DataFrame, horizon_hours: Sequence[int] = HORIZON_HOURS) -> DataFrame:
     """Each article's sentiment against its ticker's price at publication and some hours later."""
     later = {f"{hours}hr": f"price_{hours}hr_later" for hours in horizon_hours}
-    priced = with_horizon_prices(news, bars, horizon_hours, vwap_at_news="vwap", volume_at_news="total_volume")
-    return priced.select(
+    prices = horizon_prices(bars, horizon_hours, vwap_at_news="vwap", volume_at_news="total_volume")
+    return join_at_publication(news, prices).select(
         *("article_id", "ticker", "headline", "news_source"),
         *("sentiment", "sentiment_score", "sentiment_numeric"),
         *("published_at", "news_date", "news_hour"),

@@ -12,7 +12,7 @@ from tickpulse.sources.append_table import working_copy
 from tickpulse.sources.tables import read_table, rewrite_table, stream_table
 from tickpulse.streaming.batches import run_to_end
 from tickpulse.streaming.ingest import TradeIngest, quarantine_table
-from tickpulse.workspace import job_folder
+from tickpulse.workspace import in_parallel, job_folder
 
 
 def refresh_end_to_end(
@@ -25,19 +25,21 @@ def refresh_end_to_end(
     done, so after a stop at any point the job is simply run again with the same folder.
     """
     folder = job_folder(spark, folder)
-    trades = working_copy(spark, data_dir, "raw_trades", folder)
-    news = working_copy(spark, data_dir, "scored_news", folder)
 
-    already_stored = read_table(spark, data_dir, "raw_trades")
-    ingest = TradeIngest(trades, quarantine_table(spark, folder), f"{folder}/checkpoint", already_stored)
-    ingesting = ingest.start(stream_table(spark, data_dir, "trade_messages"), every_seconds=None)
-    try:
+    def ingest_trades() -> str:
+        trades = working_copy(spark, data_dir, "raw_trades", folder)
+        already_stored = read_table(spark, data_dir, "raw_trades")
+        ingest = TradeIngest(trades, quarantine_table(spark, folder), f"{folder}/checkpoint", already_stored)
+        run_to_end(ingest.start(stream_table(spark, data_dir, "trade_messages"), every_seconds=None))
+        return trades.path
+
+    def score_headlines() -> str:
+        news = working_copy(spark, data_dir, "scored_news", folder)
         scorer = HeadlineScorer(news, classifier or stand_in_classifier(spark, data_dir))
         scorer.score(read_table(spark, data_dir, "landed_headlines"))
-    finally:
-        run_to_end(ingesting)
+        return news.path
 
-    warehouse = Warehouse(spark, {"raw_trades": trades.path, "scored_news": news.path}, folder)
-    warehouse.build()
-    rewrite_table(run_tests({name: warehouse.model(name) for name in VIEWS}), folder, "data_test_report")
-    return warehouse.model("mart_ticker_health")
+    trades_path, news_path = in_parallel(spark, ingest_trades, score_headlines)
+    models = Warehouse(spark, {"raw_trades": trades_path, "scored_news": news_path}, folder).build()
+    rewrite_table(run_tests(models), folder, "data_test_report")
+    return models["mart_ticker_health"]

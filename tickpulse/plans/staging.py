@@ -8,44 +8,43 @@ from epoch seconds so that the time zone of whoever reads the view does not matt
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import DAY, HOUR, MINUTE
-from tickpulse.operators.bars import TICK_ORDER
+from tickpulse.operators.bars import BAR_GROUPING, TICK_ORDER
 from tickpulse.schemas import INPUT_TABLES, RAW_TRADES
 from tickpulse.sources.tables import conform
 
 MIN_CONFIDENCE = 0.5
 IS_PRICED = "price > 0 AND volume > 0"
 IS_IDENTIFIED = "trade_id IS NOT NULL AND ticker IS NOT NULL"
+ARTICLE_KEY = ("article_id", "ticker", "published_at")
 
 
 @dataclass(frozen=True)
 class StagingView:
-    """The rows of one input table that meet a condition, projected or, given measures, grouped."""
+    """The rows of one input table that meet a condition, projected or, given ``group_by``, aggregated."""
 
     source: str
     condition: str
     columns: Mapping[str, str]
-    measures: Mapping[str, str] = field(default_factory=dict)
+    group_by: tuple[str, ...] = ()
 
     def over(self, raw: DataFrame) -> DataFrame:
         kept = conform(raw, INPUT_TABLES[self.source]).where(self.condition)
-        if not self.measures:
-            return kept.selectExpr(*_aliased(self.columns))
-        return kept.groupBy(*map(F.expr, _aliased(self.columns))).agg(*map(F.expr, _aliased(self.measures)))
+        outputs = {name: F.expr(expression).alias(name) for name, expression in self.columns.items()}
+        if not self.group_by:
+            return kept.select(*outputs.values())
+        keys = [outputs.pop(name) for name in self.group_by]
+        return kept.groupBy(*keys).agg(*outputs.values()).select(*self.columns)
 
     def sql(self, table: str) -> str:
-        outputs = ", ".join(_aliased({**self.columns, **self.measures}))
-        grouping = f" GROUP BY {', '.join(self.columns.values())}" if self.measures else ""
-        return f"SELECT {outputs} FROM {table} WHERE {self.condition}{grouping}"
-
-
-def _aliased(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+        outputs = ", ".join(f"{expression} AS {name}" for name, expression in self.columns.items())
+        keys = ", ".join(self.columns[name] for name in self.group_by)
+        return f"SELECT {outputs} FROM {table} WHERE {self.condition}" + (f" GROUP BY {keys}" if keys else "")
 
 
 def _unchanged(*names: str) -> dict[str, str]:
@@ -104,8 +103,9 @@ def news_view(min_confidence: float = MIN_CONFIDENCE) -> StagingView:
 
 def prices_view(seconds: int = MINUTE) -> StagingView:
     start = f"timestamp_seconds({_periods('event_timestamp', seconds)} * {seconds})"
-    # Date and hour are constant within a bar; as measures they keep the grouping key, which is sorted on, short.
-    measures = {
+    columns = {
+        "ticker": "upper(ticker)",
+        "bar_timestamp": start,
         **_calendar("price", start),
         "open": f"min({TICK_ORDER}).price",
         "high": "max(price)",
@@ -115,7 +115,7 @@ def prices_view(seconds: int = MINUTE) -> StagingView:
         "vwap": "try_divide(sum(price * volume), sum(volume))",
         "trade_count": "count(*)",
     }
-    return StagingView("raw_trades", IS_PRICED, {"ticker": "upper(ticker)", "bar_timestamp": start}, measures)
+    return StagingView("raw_trades", IS_PRICED, columns, group_by=BAR_GROUPING)
 
 
 def clean_trades(raw_trades: DataFrame) -> DataFrame:
@@ -146,4 +146,4 @@ def on_timeline(trades: DataFrame) -> DataFrame:
 
 def distinct_articles(news: DataFrame) -> DataFrame:
     """Each (article_id, ticker, published_at) without nulls once, however often it was scored."""
-    return news.select("article_id", "ticker", "published_at").dropna().distinct()
+    return news.select(*ARTICLE_KEY).dropna().distinct()

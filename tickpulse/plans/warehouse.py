@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,16 @@ from tickpulse.plans import marts, staging
 from tickpulse.schemas import INPUT_TABLES
 from tickpulse.sources.folders import Folder
 from tickpulse.sources.tables import table_path
-from tickpulse.workspace import cached, job_folder
+from tickpulse.workspace import cached, in_parallel, job_folder
 
 
 @dataclass(frozen=True)
 class Mart:
+    """A table built from staging views. Only one that grows with the events needs ``partition_by``."""
+
     build: Callable[..., DataFrame]
     reads: tuple[str, ...]
+    partition_by: str | None = None
 
 
 VIEWS = {
@@ -31,7 +34,7 @@ VIEWS = {
 
 MARTS = {
     "mart_trade_activity": Mart(marts.trade_activity, ("stg_trades",)),
-    "mart_stock_sentiment": Mart(marts.stock_sentiment, ("stg_news", "stg_prices")),
+    "mart_stock_sentiment": Mart(marts.stock_sentiment, ("stg_news", "stg_prices"), partition_by="news_date"),
     "mart_ticker_health": Mart(marts.ticker_health, ("stg_prices", "stg_news")),
     "mart_ai_sector_pulse": Mart(marts.ai_sector_pulse, ("stg_news", "stg_prices")),
 }
@@ -61,8 +64,8 @@ class Warehouse:
         sources = {view.source: table_path(data_dir, view.source) for view in VIEWS.values()}
         return cls(spark, sources, job_folder(spark, folder))
 
-    def build(self, select: Iterable[str] = MODELS) -> list[str]:
-        """Build the selected models after those that they read, and return the names of all that were built."""
+    def build(self, select: Iterable[str] = MODELS) -> dict[str, DataFrame]:
+        """Build the selected models after those that they read, and return all that were built, by name."""
         selected = set(select)
         if unknown := selected - set(MODELS):
             raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}.")
@@ -72,27 +75,25 @@ class Warehouse:
 
         for source in dict.fromkeys(VIEWS[name].source for name in views):
             self._declare_source(source)
-        for name in views:
-            self._publish_view(name)
+        built = {name: self._publish_view(name) for name in views}
         with ExitStack() as caches:
-            inputs = {name: self.model(name) for name in set(reads)}
-            for name, rows in inputs.items():
+            for name in views:
                 # An aggregated view is small and costly, so marts that share it compute it once.
-                if VIEWS[name].measures and reads.count(name) > 1:
-                    caches.enter_context(cached(rows))
-            for name in tables:
-                self.write_mart(name, MARTS[name].build(*(inputs[view] for view in MARTS[name].reads)))
-        return [*views, *tables]
+                if VIEWS[name].group_by and reads.count(name) > 1:
+                    caches.enter_context(cached(self.model(name)))
+            written = in_parallel(self.spark, *(partial(self._build_mart, name) for name in tables))
+        return built | dict(zip(tables, written, strict=True))
 
     def model(self, name: str) -> DataFrame:
         return self.spark.table(f"{_schema_of(name)}.{name}")
 
-    def write_mart(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_mart(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store rows as the table ``marts.<name>``, in place of its previous build, and read them back."""
         self._create_schema("marts")
         path = self._absolute(f"{self.folder}/marts/{name}")
-        rows.write.saveAsTable(f"marts.{name}", format="parquet", mode="overwrite", path=path)
-        return self.model(name)
+        laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
+        laid_out.write.saveAsTable(f"marts.{name}", "parquet", "overwrite", partition_by, path=path)
+        return self.model(name).select(*rows.columns)
 
     def report(self, models: Iterable[str] = MODELS) -> DataFrame:
         """One row per model: where it lives, in what form, and the row count read back from the catalog."""
@@ -126,7 +127,12 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE sources.{name} SET LOCATION {location}")
         self.spark.catalog.refreshTable(f"sources.{name}")
 
-    def _publish_view(self, name: str) -> None:
+    def _publish_view(self, name: str) -> DataFrame:
         self._create_schema("staging")
         view = VIEWS[name]
         self.spark.sql(f"CREATE OR REPLACE VIEW staging.{name} AS {view.sql(f'sources.{view.source}')}")
+        return self.model(name)
+
+    def _build_mart(self, name: str) -> DataFrame:
+        mart = MARTS[name]
+        return self.write_mart(name, mart.build(*map(self.model, mart.reads)), mart.partition_by)

@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unattended jobs open no web port unless asked to.
+    "spark.ui.enabled": "false",
+    # Spark then removes its own checkpoint files once no plan refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the legacy INT96 encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join partition even if a later step then needs its own shuffle.

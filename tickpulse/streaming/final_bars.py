@@ -11,7 +11,6 @@ from tickpulse.operators.bars import bar_measures, bar_values
 from tickpulse.plans.staging import IS_PRICED, on_timeline, priced_trades
 from tickpulse.schemas import RAW_TRADES
 from tickpulse.sources.messages import accepted, decode_trades
-from tickpulse.sources.tables import stream_table
 from tickpulse.streaming.batches import BATCH_SECONDS, StreamingJob
 
 GRACE_MINUTES = 10
@@ -22,9 +21,14 @@ BAR_COLUMNS = (
 )
 
 
+def with_minute(trades: DataFrame) -> DataFrame:
+    """Add each trade's one-minute ``window``, which takes over the watermark of ``event_timestamp``."""
+    return trades.withColumn("window", F.window("event_timestamp", "1 minute")).withMetadata("event_timestamp", {})
+
+
 def windowed_bars(trades: DataFrame) -> DataFrame:
-    """One-minute bars of a stream whose ``event_timestamp`` carries a watermark."""
-    minutes = trades.groupBy("ticker", F.window("event_timestamp", "1 minute")).agg(*bar_measures())
+    """One bar per ticker and ``window``."""
+    minutes = trades.groupBy("ticker", "window").agg(*bar_measures())
     return minutes.select("ticker", F.col("window.start").alias("bar_timestamp"), *bar_values())
 
 
@@ -54,7 +58,7 @@ class FinalBars(StreamingJob):
         events = trades.unionByName(loads, allowMissingColumns=True).withWatermark("event_timestamp", delay)
         clocked = events.unionByName(loads.withWatermark("event_timestamp", delay), allowMissingColumns=True)
         # Load times form bars without trades. A filter on the count cannot be pushed below the watermarks.
-        return windowed_bars(clocked).where(F.col("trade_count") > 0)
+        return windowed_bars(with_minute(clocked)).where(F.col("trade_count") > 0)
 
     def late_trades(self, raw_trades: DataFrame) -> DataFrame:
         return on_timeline(priced_trades(raw_trades)).where(~self._is_on_time())
@@ -93,7 +97,9 @@ class TopicBars(StreamingJob):
             .select("ticker", "event_timestamp", "trade_id", "price", "volume")
             .withWatermark("event_timestamp", f"{self.grace_minutes} minutes")
         )
-        return [self.start_appending("topic_bars", windowed_bars(ticks.dropDuplicates()), every_seconds)]
+        # Unlike dropDuplicates, an aggregate merges a storm of retries in each task before it is shuffled.
+        distinct_ticks = with_minute(ticks).groupBy("window", *ticks.columns).count()
+        return [self.start_appending("topic_bars", windowed_bars(distinct_ticks), every_seconds)]
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(BAR_COLUMNS).parquet(f"{self.folder}/topic_bars")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpulse.operators.joins import without_keys
+from tickpulse.operators.skew import lookup
 from tickpulse.schemas import INGESTED_TRADES, MESSAGE_POSITION, REJECTED_MESSAGES, TRADE_MESSAGES
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.messages import accepted, decode_trades, encode_trade, rejected, without_accepted_payloads
@@ -65,9 +65,7 @@ class TradeIngest:
         with cached(decoded):
             trades = accepted(decoded)
             if self.already_stored is not None:
-                # Null ids match nothing, and would all meet in one partition of the join.
-                unseen = without_keys(trades.where(F.isnotnull("trade_id")), self.already_stored, ["trade_id"])
-                trades = unseen.unionByName(trades.where(F.isnull("trade_id")))
+                trades = lookup(trades, self.already_stored.select("trade_id").distinct(), ["trade_id"], "left_anti")
             self.trades.append(load, trades)
             self.quarantine.append(load, rejected(decoded))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickpulse.functions.arithmetic import pct_change
 from tickpulse.functions.signals import sentiment_correct
 from tickpulse.operators.bars import BAR_KEY, MERGEABLE_BAR_COLUMNS, bar_values, merge_bars, mergeable_bars
-from tickpulse.plans.marts import with_horizon_prices
+from tickpulse.plans.marts import horizon_prices, join_at_publication
 from tickpulse.plans.staging import clean_news, on_timeline, priced_trades
 from tickpulse.streaming.live_table import LiveTable, with_neighbours
 
@@ -47,7 +47,7 @@ class NewsPriceMoves(LiveTable):
         dates = None if None in (news_dates, bar_dates) else {*news_dates, *with_neighbours(bar_dates, -1)}
         bars = self.bars.read(with_neighbours(dates, 1)).select(*BAR_KEY, *bar_values())
         prices = ["price_at_news", "price_1hr_later"]
-        priced = with_horizon_prices(self.articles.read(dates), bars, [1]).dropna(subset=prices)
+        priced = join_at_publication(self.articles.read(dates), horizon_prices(bars, [1]).dropna(), "inner")
         verdict = {"pct_change_1hr": pct_change(*prices), "sentiment_correct_1hr": sentiment_correct(*prices)}
         self.moves.replace(load, dates, priced.withColumns(verdict))
 

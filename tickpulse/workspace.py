@@ -1,4 +1,4 @@
-"""Shared storage for job outputs and intermediate results.
+"""Where jobs keep their outputs and intermediate results, and how they run their steps.
 
 Everything lives under the folder that the cluster names in ``spark.checkpoint.dir``, so that it
 outlives any executor.
@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,3 +56,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps together, so that none leaves the cluster idle while its last tasks finish.
+
+    Returns their results in order. All steps come to their end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
