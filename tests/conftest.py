@@ -1,30 +1,43 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, settings
 
+from tests.odd_tables import odd_tables
 from tests.support import DataFolder
 from tickpulse.session import build_session
 
+# Every example runs Spark jobs, so there are few of them and no time limit.
+settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
-        "spark.ui.enabled": "false",
+    overrides = {
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # No result may depend on the session's zone, so the tests use one with a half-hour offset and a
         # clock change inside the week of the data.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tickpulse-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("tickpulse-tests", "local[*]", overrides)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return DataFolder(tmp_path_factory.mktemp("odd")).add(**odd_tables())
+
+
 @pytest.fixture
 def data(tmp_path) -> DataFolder:
     return DataFolder(tmp_path / "data")

@@ -19,7 +19,14 @@ HEADLINES = [
     "",
     "filler " * 511 + "beats sinks nvidia",
 ]
-SOURCES = ['{"name": "Wire"}', '{"id": 1, "name": "B\\u00f6rse"}', '{"name": 5}', '{"Name": "x"}', '{"name": "cu', "[]"]
+SOURCES = [
+    '{"name": "Wire"}',
+    '{"id": 1, "name": "B\\u00f6rse"}',
+    '{"name": 5}',
+    '{"Name": "x"}',
+    '{"name": "cu',
+    "[]",
+]
 KEYWORDS = [(7, "TSLA", "ev"), (3, "NVDA", "nvidia"), (4, "NVDX", "nvidia"), (9, "NVDA", "vid"), (1, "SPY", "s&p")]
 TERMS = [("beats", 100), ("misses", -101), ("sinks", -99_000), ("said", 5)]
 

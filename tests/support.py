@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -164,10 +168,39 @@ def assert_matches_sql(actual: DataFrame, job: str, data_dir: str) -> int:
         return [str(field.type).partition("[")[0] for field in table.schema]
 
     got, expected = actual.toArrow(), run_sql(portable_sql(job), data_dir)
-    unstated = [name for name in ("ingested_at", "payload") if name in set(got.column_names) - set(expected.column_names)]
+    # SQL cannot state the time of a write, or how a payload spells its numbers.
+    unstated = sorted({"ingested_at", "payload"} & (set(got.column_names) - set(expected.column_names)))
     assert all(got[name].null_count == 0 for name in unstated)
     got = got.drop_columns(unstated)
     assert got.column_names == expected.column_names
     assert types(got) == types(expected)
     assert_same_rows(got, expected)
     return got.num_rows
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below a folder. Spark names every file afresh, so a rewrite changes this set."""
+    return {str(path) for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def crash_in(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to die of a staged failure just before, or just after, that call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def failing(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise RuntimeError("staged crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+        patch.setattr(owner, method, failing)
+        yield

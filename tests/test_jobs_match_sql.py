@@ -1,22 +1,32 @@
-"""Every job whose result SQL can state is held to that SQL, on the given tables and on odd ones."""
+"""Every job whose result SQL can state is held to that SQL, on the given tables, on odd ones and on empty ones."""
 
 from __future__ import annotations
 
 import pytest
 
-from tests.odd_tables import odd_tables
-from tests.support import DataFolder, assert_matches_sql, given_tables
+from tests.support import assert_matches_sql, given_tables, plan_of
 from tickpulse.jobs import JOBS
 from tickpulse.portable_sql import jobs_with_sql
+from tickpulse.schemas import INPUT_TABLES
 
-
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> str:
-    return DataFolder(tmp_path_factory.mktemp("odd")).add(**odd_tables())
+# Operators whose work is quadratic, or is done in Python row by row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("tables", ["given", "odd"])
 @pytest.mark.parametrize("job", jobs_with_sql())
 def test_job_matches_its_sql(spark, odd_dir, job, tables):
     data_dir = given_tables() if tables == "given" else odd_dir
-    assert assert_matches_sql(JOBS[job](spark, data_dir), job, data_dir) > 0
+    result = JOBS[job](spark, data_dir)
+    assert assert_matches_sql(result, job, data_dir) > 0
+    plan = plan_of(result)
+    assert [operator for operator in UNSCALABLE if operator in plan] == []
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_job_copes_with_empty_tables(spark, data, job):
+    result = JOBS[job](spark, data.add(**dict.fromkeys(INPUT_TABLES, ())))
+    if job in jobs_with_sql():
+        assert_matches_sql(result, job, data.path)
+    else:
+        assert result.collect() == []

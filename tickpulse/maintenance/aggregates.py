@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import on_utc_date, utc_midnight
+from tickpulse.maintenance.increments import Increment
 from tickpulse.operators.bars import BAR_KEY, MERGEABLE_BAR_COLUMNS, bar_values, merge_bars, mergeable_bars
 from tickpulse.plans.marts import trade_activity
 from tickpulse.plans.staging import clean_trades, on_timeline, priced_trades
@@ -19,23 +20,28 @@ from tickpulse.workspace import job_folder
 
 
 class BarTable:
-    """Stored one-minute bars that take one load of trades per day, in date order.
+    """Stored one-minute bars that take in trades load by load.
 
     Bars are stored in mergeable form, so a late trade corrects its bar without old trades being read.
-    Each bar notes the last load that touched it and how many trades that brought.
+    Each bar notes the last date on which a load touched it, and how many trades that date brought.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = f"load_date date, new_trades bigint, {MERGEABLE_BAR_COLUMNS}"
         self.table = PartitionedTable(spark, path, columns, "price_date")
 
-    def upsert(self, raw_trades: DataFrame, load_date: date) -> None:
-        """Apply the load of a date; applying it again changes nothing."""
-        loaded = mergeable_bars(priced_trades(raw_trades)).withColumns(
-            {"load_date": F.lit(load_date), "new_trades": F.col("trade_count")}
+    def upsert(self, raw_trades: DataFrame, through: datetime) -> None:
+        """Take in the trades loaded up to that UTC time; doing so again changes nothing."""
+        increment = Increment.missing_from(self.table, through)
+        if increment is None:
+            return
+        loaded = mergeable_bars(priced_trades(increment.of(raw_trades))).withColumns(
+            {"load_date": F.lit(through.date()), "new_trades": F.col("trade_count")}
         )
-        last_load = [F.max("load_date").alias("load_date"), F.max_by("new_trades", "load_date").alias("new_trades")]
-        self.table.fold(str(load_date), loaded, lambda parts: merge_bars(parts, *last_load))
+        of_this_date = F.sum(F.when(F.col("load_date") == through.date(), F.col("new_trades")))
+        new_trades = F.coalesce(of_this_date, F.max("new_trades")).alias("new_trades")
+        load_date = F.max("load_date").alias("load_date")
+        self.table.fold(increment.name, loaded, lambda parts: merge_bars(parts, load_date, new_trades))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*BAR_KEY, *bar_values())
@@ -47,43 +53,52 @@ class BarTable:
         return touched.select(*BAR_KEY, change.alias("change_type"), "new_trades", *bar_values())
 
 
-def refresh_activity(table: PartitionedTable, trades: DataFrame, loaded_after: datetime) -> DataFrame:
-    """Rebuild the dates of a stored activity table on which trades loaded after that time fall.
+def refresh_activity(table: PartitionedTable, trades: DataFrame, through: datetime) -> None:
+    """Bring a stored activity table up to the dated trades that were loaded by that time.
 
-    An exact percentile cannot be patched, so those dates are computed again, from a scan that skips the
-    others. Returns their rows with each hour's number of ``new_trades``.
+    An exact percentile cannot be patched, so the dates on which new trades fall are computed again, from a
+    scan that skips the others.
     """
-    hour = ["ticker", "trade_date", "trade_hour"]
-    new_trades = trades.where(F.col("ingested_at") > loaded_after)
-    dates = table.partitions_of(new_trades)
-    if dates:
+    increment = Increment.missing_from(table, through)
+    if increment is None:
+        return
+    needed, dates = increment.with_history(trades), None
+    if increment.after is not None:
+        dates = table.partitions_of(increment.of(trades))
         on_dates = (on_utc_date("event_timestamp", date.fromisoformat(day)) for day in dates)
-        table.overwrite_partitions(trade_activity(trades.where(reduce(operator.or_, on_dates))))
-    new_counts = new_trades.groupBy(*hour).agg(F.count("*").alias("new_trades"))
-    return table.read(dates).join(new_counts, hour, "left").fillna(0, ["new_trades"])
+        needed = needed.where(reduce(operator.or_, on_dates, F.lit(False)))
+    table.update(increment.name, lambda: dates, lambda _: trade_activity(needed))
 
 
 def upsert_late_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the latest day's load to the bars stored before it, and list the bars that it adds or corrects."""
     raw_trades = read_table(spark, data_dir, "raw_trades")
-    load_date = last_load_time(raw_trades).date()
-    in_load = F.col("ingested_at") >= utc_midnight(load_date)
+    last_load = last_load_time(raw_trades)
     bars = BarTable(spark, f"{job_folder(spark, folder)}/minute_bars")
-    if not bars.table.has_any_load():
-        bars.upsert(raw_trades.where(~in_load), load_date - timedelta(days=1))
-    bars.upsert(raw_trades.where(in_load), load_date)
-    return bars.changes(load_date)
+    bars.upsert(raw_trades, through=utc_midnight(last_load.date()) - timedelta.resolution)
+    bars.upsert(raw_trades, through=last_load)
+    return bars.changes(last_load.date())
 
 
 def refresh_changed_activity(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Refresh the stored hourly trade activity for only those dates that the latest hour's load touched."""
+    """Refresh the stored hourly trade activity for only those dates that the latest hour's load touched.
+
+    Returns the rows of those dates, with each hour's number of ``new_trades``.
+    """
     raw_trades = read_table(spark, data_dir, "raw_trades")
-    loaded_after = last_load_time(raw_trades) - timedelta(hours=1)
+    last_load = last_load_time(raw_trades)
+    last_hour = Increment(last_load - timedelta(hours=1), last_load)
     trades = on_timeline(clean_trades(raw_trades))
-    earlier = trade_activity(trades.where(F.col("ingested_at") <= loaded_after))
     path = f"{job_folder(spark, folder)}/trade_activity"
-    table = PartitionedTable(spark, path, earlier.schema.toDDL(), "trade_date")
-    table.create(earlier)
-    return refresh_activity(table, trades, loaded_after).select(
-        "ticker", "trade_date", "trade_hour", "total_trades", "total_volume", "vwap", "p95_latency_ms", "new_trades"
+    table = PartitionedTable(spark, path, trade_activity(trades).schema.toDDL(), "trade_date")
+    refresh_activity(table, trades, last_hour.after)
+    refresh_activity(table, trades, last_hour.through)
+
+    hour = ["ticker", "trade_date", "trade_hour"]
+    new_trades = last_hour.of(trades)
+    return (
+        table.read(table.partitions_of(new_trades))
+        .join(new_trades.groupBy(*hour).agg(F.count("*").alias("new_trades")), hour, "left")
+        .fillna(0, ["new_trades"])
+        .select(*hour, "total_trades", "total_volume", "vwap", "p95_latency_ms", "new_trades")
     )

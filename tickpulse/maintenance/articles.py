@@ -8,17 +8,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.functions.clock import HOUR, on_utc_date, utc_date
+from tickpulse.functions.clock import HOUR, utc_date
+from tickpulse.maintenance.increments import Increment
 from tickpulse.news.tickers import with_ticker, with_winning_rule
 from tickpulse.operators.bars import closing_prices, look_ahead
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.operators.versions import last_version
 from tickpulse.plans.marts import HORIZON_HOURS, join_at_publication
-from tickpulse.plans.staging import clean_news, distinct_articles, on_timeline, priced_trades
+from tickpulse.plans.staging import ARTICLE_KEY, clean_news, distinct_articles, on_timeline, priced_trades
 from tickpulse.schemas import SCORED_NEWS
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.partitioned_table import PartitionedTable, Partitions
-from tickpulse.sources.tables import last_load_time, read_table, rewrite_table
+from tickpulse.sources.tables import last_load_of_each_date, last_load_time, read_table, rewrite_table
 from tickpulse.workspace import job_folder, new_load_name
 
 
@@ -76,8 +77,9 @@ def upsert_latest_news(spark: SparkSession, data_dir: str, folder: str | None =
     scorings = read_table(spark, data_dir, "scored_news")
     rewrite_table(scorings.where(F.isnull("article_id")), folder, "news_without_id")
     latest = LatestNewsTable(spark, f"{folder}/latest_news")
-    for (load_date,) in sorted(scorings.select(utc_date("ingested_at")).distinct().collect()):
-        latest.upsert(str(load_date), scorings.where(on_utc_date("ingested_at", load_date)))
+    for through in last_load_of_each_date(scorings):
+        if batch := Increment.missing_from(latest.table, through):
+            latest.upsert(batch.name, batch.of(scorings))
     return latest.read()
 
 
@@ -113,8 +115,6 @@ def remap_news_tickers(spark: SparkSession, data_dir: str, folder: str | None =
 class ArticlePriceTable:
     """Each stored article's closes at publication and at later horizons, filed by date of publication."""
 
-    _ARTICLE = ("article_id", "ticker", "published_at")
-
     def __init__(self, spark: SparkSession, folder: str, horizon_hours: Sequence[int] = (0, *HORIZON_HOURS)) -> None:
         self.folder = folder
         self.horizons = {f"price_{hours}hr": hours for hours in horizon_hours}
@@ -134,7 +134,7 @@ class ArticlePriceTable:
         revised = changed.withColumns({name: F.col(f"new_{name}") for name in self.horizons})
 
         def swap_in(stored: DataFrame) -> DataFrame:
-            return stored.join(changed, list(self._ARTICLE), "left_anti").unionByName(revised.select(*stored.columns))
+            return stored.join(changed, list(ARTICLE_KEY), "left_anti").unionByName(revised.select(*stored.columns))
 
         self.table.update(new_load_name(), lambda: self.table.partitions_of(changed), swap_in)
         pairs = [
@@ -146,7 +146,7 @@ class ArticlePriceTable:
             for name, hours in self.horizons.items()
         ]
         return (
-            changed.select(*self._ARTICLE, F.inline(F.array(*pairs)))
+            changed.select(*ARTICLE_KEY, F.inline(F.array(*pairs)))
             .where(~F.col("old_price").eqNullSafe(F.col("new_price")))
             .withColumn("change_type", F.when(F.isnull("old_price"), "filled").otherwise("corrected"))
         )

@@ -2,7 +2,7 @@
 
 MLlib draws its starts per partition, so its clusters change with the layout of the input. Here Spark first
 counts the points on a fixed grid. Starts are tried on that bounded summary, and the best outcome is refined
-over all points, which then takes a pass or two and not dozens.
+over all points, which then takes a few passes and not dozens.
 """
 
 from __future__ import annotations
@@ -33,30 +33,45 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*(candidate(index, centre) for index, centre in enumerate(centres.tolist()))))
 
 
-def fit_centres(points: DataFrame, columns: Sequence[str], k: int, tolerance: float = 1e-3) -> np.ndarray:
-    """``k`` centres in ascending order for a non-empty, stored set of points; fewer if fewer points differ."""
-    centres = _fit_on_grid(points, columns, k)
+def fit_centres(points: DataFrame, columns: Sequence[str], k: int, tolerance: float = 0.002) -> np.ndarray:
+    """``k`` centres in ascending order for a non-empty, stored set of points; fewer if fewer points differ.
+
+    Refinement ends once an iteration moves no more than the share ``tolerance`` of points to another cluster.
+    """
+    previous, centres = None, _fit_on_grid(points, columns, k)
     for _ in range(MAX_ITERATIONS):
-        moved = _cluster_means(points, columns, centres, k)
-        if moved.shape == centres.shape and np.abs(moved - centres).max() <= tolerance:
+        means, moved_share = _iterate(points, columns, k, centres, previous)
+        if moved_share <= tolerance and len(means) == len(centres) == len(previous):
             break
-        centres = moved
+        previous, centres = centres, means
     return centres
 
 
-def _cluster_means(points: DataFrame, columns: Sequence[str], centres: np.ndarray, k: int) -> np.ndarray:
-    """One of Lloyd's iterations. If a cluster is missing, the point farthest from its centre founds it."""
+def _iterate(
+    points: DataFrame, columns: Sequence[str], k: int, centres: np.ndarray, previous: np.ndarray | None
+) -> tuple[np.ndarray, float]:
+    """The means of the clusters, and the share of points that the ``previous`` centres had in another one.
+
+    If a cluster is missing, the point farthest from its centre founds it.
+    """
+    earlier_cluster = F.lit(-1) if previous is None else nearest_centre(columns, previous)["cluster"]
     clusters = (
         points.withColumn("nearest", nearest_centre(columns, centres))
         .groupBy("nearest.cluster")
-        .agg(F.array(*map(F.avg, columns)).alias("mean"), F.max(F.array("nearest.distance", *columns)).alias("edge"))
+        .agg(
+            F.array(*map(F.avg, columns)).alias("mean"),
+            F.max(F.array("nearest.distance", *columns)).alias("edge"),
+            F.count_if(F.col("nearest.cluster") != earlier_cluster).alias("moved"),
+            F.count("*").alias("size"),
+        )
         .collect()
     )
     means = [cluster.mean for cluster in clusters]
     distance, *farthest = max(cluster.edge for cluster in clusters)
     if len(means) < k and distance > 10 ** (-2 * _DECIMALS):
         means.append(farthest)
-    return np.unique(np.round(means, _DECIMALS), axis=0)
+    moved_share = sum(cluster.moved for cluster in clusters) / sum(cluster.size for cluster in clusters)
+    return np.unique(np.round(means, _DECIMALS), axis=0), moved_share
 
 
 def _fit_on_grid(points: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:

@@ -72,6 +72,11 @@ class PartitionedTable:
         self._publish_staged()
         return self._loads.has(load)
 
+    def loads(self) -> list[str]:
+        """The names of all loads for which :meth:`has_load` holds."""
+        self._publish_staged()
+        return self._loads.names()
+
     def has_any_load(self) -> bool:
         # Only a later load creates the staging folder, which spares listing a long history of notes.
         return self._staged._folder.exists() or bool(self._loads.names())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickpulse.functions.clock import EPOCH
+from tickpulse.functions.clock import EPOCH, utc_date
 from tickpulse.schemas import INPUT_TABLES
 
 
@@ -64,3 +64,9 @@ def last_load_time(raw: DataFrame) -> datetime:
     """The greatest ``ingested_at`` of a raw table; the epoch if it is empty."""
     micros = raw.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
     return EPOCH + timedelta(microseconds=micros or 0)
+
+
+def last_load_of_each_date(raw: DataFrame) -> list[datetime]:
+    """The greatest ``ingested_at`` of each UTC date on which a raw table was loaded, in order."""
+    dates = raw.groupBy(utc_date("ingested_at")).agg(F.unix_micros(F.max("ingested_at"))).collect()
+    return sorted(EPOCH + timedelta(microseconds=micros) for _, micros in dates)

@@ -27,10 +27,13 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def without_retries(decoded: DataFrame, minutes: int) -> DataFrame:
-    """Drop repeats of a trade id from a stream, remembering each id for only that long by the broker's clock."""
+    """Drop repeats of a trade id from a stamped stream, remembering each id for only that long.
+
+    The clock is that of the writes. By the broker's, a lagging partition's messages would be dropped as late.
+    """
     # Invalid messages and those without an id are told apart by their position, so that all of them stay.
     position = F.when(F.isnotnull("reason") | F.isnull("trade_id"), F.struct(*MESSAGE_POSITION.names))
-    keyed = decoded.withColumn("position", position).withWatermark("appended_at", f"{minutes} minutes")
+    keyed = decoded.withColumn("position", position).withWatermark("ingested_at", f"{minutes} minutes")
     return keyed.dropDuplicatesWithinWatermark(["trade_id", "position"]).drop("position")
 
 
@@ -56,10 +59,10 @@ class TradeIngest:
         self, messages: DataFrame, every_seconds: int | None = BATCH_SECONDS, retry_minutes: int | None = None
     ) -> StreamingQuery:
         """Keep ingesting a stream. Given ``retry_minutes``, a trade id sent again within them is stored once."""
-        decoded = without_accepted_payloads(decode_trades(messages))
+        decoded = with_ingested_at(without_accepted_payloads(decode_trades(messages)))
         if retry_minutes:
             decoded = without_retries(decoded, retry_minutes)
-        return start_batches(with_ingested_at(decoded), self.write, self.checkpoint, every_seconds)
+        return start_batches(decoded, self.write, self.checkpoint, every_seconds)
 
     def write(self, decoded: DataFrame, load: str) -> None:
         with cached(decoded):
