@@ -56,12 +56,13 @@ def test_the_first_ticker_with_a_keyword_wins_even_inside_a_word(spark):
     titles = [("Tesla and Apple",), ("every day",), ("Federal Reserve",), ("MACHINE",), ("nothing",), ("",)]
     expected = ["AAPL", "TSLA", "SPY", "AAPL", "GENERAL", "GENERAL"]
     assert evaluate(spark, "title string", titles, map_ticker("title")) == expected
-    assert evaluate(spark, "title string", [("a.c",), ("abc",)], map_ticker("title", {"X": ["A.C"]})) == ["X", "GENERAL"]
+    by_own_keywords = map_ticker("title", {"X": ["A.C"]})
+    assert evaluate(spark, "title string", [("a.c",), ("abc",)], by_own_keywords) == ["X", "GENERAL"]
 
 
 def test_outlet_name_needs_a_string_in_a_whole_object(spark):
     # Made-up sources, most of them broken on purpose.
-    broken = ['{"name": 5}', '{"name": null}', '{"Name": "x"}', '{"name": "x", "id', '[{"name": "x"}]', '{"name": "x"} y']
+    broken = ['{"name": 5}', '{"name": null}', '{"Name": "x"}', '{"name": "x", ', '[{"name": "x"}]', '{"name": "x"} y']
     sources = [(text,) for text in ['{"id": null, "name": "B\\u00f6rse"}', '{"name": ""}', *broken, "", None]]
     assert evaluate(spark, "source string", sources, outlet_name("source")) == ["Börse", "", *[None] * 8]
 
@@ -70,9 +71,9 @@ def test_weighted_statistics_equal_those_of_the_repeated_rows(spark):
     rows = [(1.0, 2.5, 3), (-1.0, 0.25, 1), (0.0, -4.0, 2)]
     xs, ys = zip(*((x, y) for x, y, weight in rows for _ in range(weight)), strict=True)
     measures = [weighted_mean("y", "w"), weighted_stddev("y", "w"), correlation("x", "y", "w"), slope("x", "y", "w")]
-    assert tuple(frame(spark, "x double, y double, w bigint", rows).agg(*measures).first()) == pytest.approx(
-        (statistics.mean(ys), statistics.stdev(ys), statistics.correlation(xs, ys), statistics.linear_regression(xs, ys)[0])
-    )
+    found = frame(spark, "x double, y double, w bigint", rows).agg(*measures).first()
+    fit = (statistics.correlation(xs, ys), statistics.linear_regression(xs, ys).slope)
+    assert tuple(found) == pytest.approx((statistics.mean(ys), statistics.stdev(ys), *fit))
 
 
 def test_a_constant_has_no_correlation_and_no_spread(spark):

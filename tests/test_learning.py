@@ -62,8 +62,8 @@ def test_the_direction_model_is_the_minimum_of_its_loss(spark, data_dir):
     key = ["ticker", "hour_start"]
     following = hours.assign(hour_start=hours.hour_start - timedelta(hours=1), next_close=hours.close)
     moods = table("FROM news", data_dir).groupby(key).polarity.mean().rename("avg_sentiment")
-    examples = hours.merge(following[[*key, "next_close"]]).join(moods, key).fillna({"avg_sentiment": 0}).sort_values(key)
-    examples = examples.eval("net_buy_share = net_volume / hour_volume").eval("went_up = next_close > close")
+    examples = hours.merge(following[[*key, "next_close"]]).join(moods, key).fillna({"avg_sentiment": 0})
+    examples = examples.sort_values(key).eval("net_buy_share = net_volume / hour_volume\nwent_up = next_close > close")
     held_out = (examples.hour_start.dt.date == examples.hour_start.max().date()).to_numpy()
 
     inputs = np.column_stack([np.ones(len(examples)), examples[FEATURES]])
@@ -140,7 +140,7 @@ def test_a_single_kind_of_example_is_enough_to_train_on(spark, data):
 
 def test_planted_topics_are_found_and_followed_by_day(spark, data):
     # Made-up headlines: each theme with many different firms.
-    themes = [("06", "recalls faulty brakes", "negative"), ("07", "wins harbour contract", "positive")]
+    themes = [("06", "recalls faulty brakes", "negative"), ("07", "wins harbour tender", "positive")]
     themes += [("07", "names finance chief", "neutral")]
     firms = [first + second for first in "bcdfg" for second in "xyz"]
     news = [
@@ -152,7 +152,7 @@ def test_planted_topics_are_found_and_followed_by_day(spark, data):
     assert values(found, "topic_terms", "articles", "avg_sentiment", "day_share_pct") == [
         ("brakes faulty recalls", 15, -1.0, 100.0),
         ("chief finance names", 15, 0.0, 50.0),
-        ("contract harbour wins", 15, 1.0, 50.0),
+        ("harbour tender wins", 15, 1.0, 50.0),
     ]
 
 

@@ -46,7 +46,8 @@ def test_layout_and_extra_keys_do_not_matter(spark):
 
 
 def test_values_stay_as_sent(spark):
-    odd = {"ticker": ' n"v\\dä\n', "price": -1e-7, "volume": -(2**31), "bid": 7, "action": None, "event_timestamp": None}
+    odd = {"ticker": ' n"v\\dä\n', "price": -1e-7, "volume": -(2**31), "bid": 7}
+    odd |= {"action": None, "event_timestamp": None}
     (row,) = decode(spark, payload(**odd))
     assert {name: row[name] for name in [*odd, "reason"]} == odd | {"reason": None}
 

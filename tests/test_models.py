@@ -58,7 +58,8 @@ def test_polarity_reads_the_label_as_stored(spark):
 
 def test_a_bar_sums_up_its_minute(spark):
     ticks = [("10:00:40", 9.0, 1), ("10:00:05", 10.0, 1), ("10:00:59.999999", 11.0, 6), ("10:00:20", 14.0, 2)]
-    bars = bars_of(spark, *(trade(time, price=price, volume=volume) for time, price, volume in ticks), trade("10:01:00"))
+    minute = [trade(time, price=price, volume=volume) for time, price, volume in ticks]
+    bars = bars_of(spark, *minute, trade("10:01:00"))
     assert values(bars, "bar_timestamp", *BAR_VALUES) == [
         (at("10:00:00"), 10.0, 14.0, 9.0, 11.0, 10, 11.3, 4),
         (at("10:01:00"), 10.0, 10.0, 10.0, 10.0, 1, 10.0, 1),
@@ -97,7 +98,8 @@ def test_bars_merge_and_roll_up_to_those_built_in_one_go(spark, early, late):
     assert sum(bar["total_volume"] for bar in rows) == priced_volume
 
     first, second = (mergeable_bars(priced_trades(frame(spark, "raw_trades", part))) for part in (early, late))
-    assert_same_rows(merge_bars(first.union(second)).select(*BAR_KEY, *bar_values()), bars.select(*BAR_KEY, *BAR_VALUES))
+    merged = merge_bars(first.union(second))
+    assert_same_rows(merged.select(*BAR_KEY, *bar_values()), bars.select(*BAR_KEY, *BAR_VALUES))
     hours = roll_up(bars, [60]).withColumnRenamed("bar_start", "bar_timestamp")
     assert_same_rows(hours.select(*BAR_KEY, *BAR_VALUES), price_bars(whole, HOUR).select(*BAR_KEY, *BAR_VALUES))
 

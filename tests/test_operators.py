@@ -22,7 +22,8 @@ from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.operators.kmeans import fit_centres
 from tickpulse.operators.percentiles import select_percentiles
 from tickpulse.operators.running import GREATEST, TOTAL, accumulate_before, accumulate_over_time, decayed_sums
-from tickpulse.operators.skew import CrowdedKeys, lookup, own_piece
+from tickpulse.operators.skew import PIECES_PER_TASK, CrowdedKeys, lookup, own_piece
+from tickpulse.session import shuffle_tasks
 
 
 @pytest.fixture
@@ -37,9 +38,9 @@ def test_a_crowded_key_is_spread_evenly_and_others_are_left_whole(spark):
     assert values(spread.where("key != -1").select("piece").distinct(), "piece") == [0]
 
 
-def test_the_number_of_crowded_keys_is_bounded_by_their_share(spark, monkeypatch):
-    monkeypatch.setattr("tickpulse.operators.skew.MAX_CROWDED_KEYS", 10)
-    rows = spark.range(1000).selectExpr("if(id < 250, -1, id % 50) AS key")
+def test_only_keys_with_a_large_share_count_as_crowded_however_many_rows_the_others_have(spark):
+    all_pieces = PIECES_PER_TASK * shuffle_tasks(spark)
+    rows = spark.range(100 * all_pieces).selectExpr("if(id < 250, -1, id DIV 100) AS key")
     assert CrowdedKeys.find(rows, ["key"], min_piece_rows=1).sizes["pieces"].to_pylist() == [3]
 
 
@@ -90,7 +91,8 @@ def test_decayed_sums_follow_the_recurrence_across_blocks_and_long_silences(spar
     steps = sorted({*range(-400, 400), *chance.sample(range(400, 9000), 50), 10**6})
     rows = [("key", step, *[chance.uniform(1, 9)] * 2) for step in steps]
     decays = {"fast": 0.5, "slow": 0.99}
-    summed = decayed_sums(frame(spark, "key string, step bigint, fast double, slow double", rows), ["key"], "step", decays)
+    series = frame(spark, "key string, step bigint, fast double, slow double", rows)
+    summed = decayed_sums(series, ["key"], "step", decays)
     for name, decay in decays.items():
         expected = [sum(value * decay ** (now - step) for _, step, value, _ in rows if step <= now) for now in steps]
         assert [total for _, total in values(summed, "step", name)] == pytest.approx(expected, rel=1e-11)

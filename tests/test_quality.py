@@ -32,7 +32,7 @@ def test_an_age_equal_to_a_limit_does_not_exceed_it(spark):
 
 def test_a_source_that_was_never_loaded_is_in_error(spark, data):
     report = check_source_freshness(spark, data.path, now=None)
-    assert values(report, "source_name", "age_seconds", "status") == [("news", None, "error"), ("trades", None, "error")]
+    assert values(report, "max_loaded_at", "age_seconds", "status") == [(None, None, "error")] * 2
 
 
 def test_breaches_are_found_within_and_between_dates(spark):

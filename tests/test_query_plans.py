@@ -20,7 +20,8 @@ def job_plan(spark, job: str, mode: str = "simple") -> str:
 
 
 def columns_read(formatted_plan: str) -> set[str]:
-    return {name for schema in re.findall(r"ReadSchema: (.*)", formatted_plan) for name in re.findall(r"(\w+):", schema)}
+    schemas = re.findall(r"ReadSchema: (.*)", formatted_plan)
+    return {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
 
 
 def test_bars_read_five_columns_filter_in_the_scan_and_shuffle_once_after_aggregating(spark):

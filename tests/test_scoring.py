@@ -11,12 +11,16 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import HEADLINES, TERMS
-from tests.support import article, assert_same_rows, crash_in, frame, landing, values
+from tests.support import article, assert_same_rows, at, crash_in, frame, landing, values
 from tickpulse.news.classifiers import BatchModelClassifier, LexiconClassifier, classify, onnx_model
+from tickpulse.news.headlines import extract_headlines
 from tickpulse.news.scoring import poll_headline_scoring, rescore_news_history, score_new_headlines
+from tickpulse.schemas import LANDED_HEADLINES
 from tickpulse.sources.append_table import AppendTable
+from tickpulse.sources.tables import read_files
 
 
 def headlines(spark, *texts: str):
@@ -27,6 +31,20 @@ def always_negative(articles):
     return articles.selectExpr("*", "'negative' AS sentiment", "0.987654D AS sentiment_score")
 
 
+@pytest.mark.parametrize("file_format", ["json", "orc", "csv"])
+def test_headlines_may_land_in_other_formats(spark, tmp_path, file_format):
+    landings = frame(spark, "landed_headlines", [landing("one", 'A "big",\nbold bid', publishedat=at("10:00:00"))])
+    path = f"{tmp_path}/headlines.{file_format}"
+    landings.write.save(path, file_format, header=True, escape='"')
+    assert_same_rows(read_files(spark, path, LANDED_HEADLINES), landings)
+
+
+def test_the_source_may_be_a_struct_or_a_variant(spark):
+    landings = frame(spark, "landed_headlines", [landing("one", "Apple"), landing("two", "Pear", source=None)])
+    for source in (F.from_json("source", "id string, name string"), F.parse_json("source")):
+        assert values(extract_headlines(landings.withColumn("source", source)), "source") == [None, "Wire"]
+
+
 def test_the_word_list_scores_by_softmax_and_reads_as_far_as_a_model_would(spark):
     texts = headlines(spark, "beats", "BEATS-beats", "misses", "sinks", "x " * 512 + "sinks")
     scored = classify(texts, LexiconClassifier(frame(spark, "sentiment_terms", TERMS)))

@@ -22,7 +22,9 @@ def hourly_returns(hourly_closes: DataFrame) -> DataFrame:
 def return_correlations(returns: DataFrame, min_shared_hours: int = 5) -> DataFrame:
     """The correlation of each pair of tickers over the hours in which both have a return."""
     series = returns.where(F.isnotnull("log_return")).select(
-        F.col("ticker").alias("name"), period_number("bar_timestamp", HOUR).alias("step"), F.col("log_return").alias("value")
+        F.col("ticker").alias("name"),
+        period_number("bar_timestamp", HOUR).alias("step"),
+        F.col("log_return").alias("value"),
     )
     return pairwise_correlations(series, min_shared_hours).toDF("ticker_a", "ticker_b", "shared_hours", "correlation")
 

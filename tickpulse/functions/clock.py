@@ -69,6 +69,11 @@ def local_date(instant: ColumnOrName, zone: str = EXCHANGE_ZONE) -> Column:
     return utc_date(F.from_utc_timestamp(instant, zone))
 
 
+def local_minute(instant: ColumnOrName, zone: str = EXCHANGE_ZONE) -> Column:
+    """The time on the wall clock in ``zone``, as minutes after midnight."""
+    return F.pmod(period_number(F.from_utc_timestamp(instant, zone), MINUTE), F.lit(DAY // MINUTE))
+
+
 def market_session(instant: ColumnOrName, zone: str = EXCHANGE_ZONE) -> Column:
     """The session by the wall clock in ``zone``: pre_market from 4:00, regular 9:00 to 16:00, else after_hours."""
     hour = utc_hour(F.from_utc_timestamp(instant, zone))

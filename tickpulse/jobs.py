@@ -6,9 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickpulse.analytics import comovement, event_windows, news_impact, price_series, sentiment, sketches, trading
+from tickpulse.analytics import (
+    backtest,
+    comovement,
+    event_windows,
+    news_impact,
+    price_series,
+    sentiment,
+    sketches,
+    trading,
+)
 from tickpulse.learning import anomalies, direction, headline_classifier, topics, traders
-from tickpulse.maintenance import aggregates, articles, trades
+from tickpulse.maintenance import aggregates, articles, repairs, trades
 from tickpulse.news import headlines, scoring, tickers
 from tickpulse.plans import build, refresh
 from tickpulse.quality import column_tests, freshness, outliers, reconcile
@@ -43,6 +52,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         unique_trades.stream_unique_trades,
         headlines.collapse_relanded_stories,
         headlines.landed_articles,
+        headlines.outlet_lead_times,
         headlines.unscored_articles,
         scoring.score_new_headlines,
         scoring.poll_headline_scoring,
@@ -55,6 +65,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         articles.upsert_latest_news,
         articles.backfill_matured_horizons,
         articles.remap_news_tickers,
+        repairs.repair_rejected_messages,
         trades.merge_topic_into_trades,
         trades.compact_raw_trades,
         column_tests.run_data_tests,
@@ -64,7 +75,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         freshness.ingest_lag_by_hour,
         outliers.outlier_price_trades,
         reconcile.reconcile_topic_and_table,
+        reconcile.topic_backlog,
         reconcile.reconcile_bars_and_activity,
+        backtest.sentiment_signal_backtest,
         comovement.ticker_return_correlations,
         comovement.comovement_groups,
         event_windows.price_at_horizons,
@@ -91,6 +104,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         sketches.approx_distinct_traders,
         sketches.approx_heavy_traders,
         trading.label_market_sessions,
+        trading.intraday_volume_profile,
+        trading.quick_reversals,
         trading.trader_type_mix,
         trading.execution_quality,
         trading.top_traders_per_ticker,

@@ -54,7 +54,7 @@ def _traits() -> dict[str, Trait]:
 
 
 def hourly_traits(trades: DataFrame, news: DataFrame) -> DataFrame:
-    """One row per ticker and hour with trades: its market session, a few totals and the traits to judge."""
+    """One row per ticker and hour with trades: its market session, a few totals and the traits to score."""
     sentiment = ticker_sentiment(news).withColumnsRenamed({"news_date": "trade_date", "news_hour": "trade_hour"})
     hour_start = period_start(F.unix_date("trade_date").cast("long") * 24 + F.col("trade_hour"), HOUR)
     return (

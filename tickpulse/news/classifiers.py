@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tickpulse.functions.text import words
 from tickpulse.operators.skew import lookup
 from tickpulse.schemas import SCORED_NEWS
+from tickpulse.session import shuffle_tasks
 
 Classifier = Callable[[DataFrame], DataFrame]
 
@@ -101,8 +102,7 @@ class BatchModelClassifier:
 
     def __call__(self, articles: DataFrame) -> DataFrame:
         # Sized by bytes, the few megabytes of many headlines would go to one task, so the count is explicit.
-        spark = articles.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = shuffle_tasks(articles.sparkSession)
         headlines = articles.select("headline").distinct().repartition(tasks, F.xxhash64("headline"))
         verdicts = headlines.sortWithinPartitions(F.length("headline")).withColumn("verdict", self._predict("headline"))
         return lookup(articles, verdicts, ["headline"]).select(*articles.columns, "verdict.*")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tickpulse.functions.arithmetic import percent
+from tickpulse.functions.clock import MINUTE, seconds_between, utc_date
 from tickpulse.functions.columns import ColumnOrName, let
 from tickpulse.functions.strict_json import is_kind_of, object_fields
 from tickpulse.operators.joins import without_keys
@@ -19,11 +21,15 @@ def outlet_name(source: ColumnOrName) -> Column:
 
 
 def extract_headlines(landings: DataFrame) -> DataFrame:
-    """The landings that have a title, under the column names of the news table."""
+    """The landings that have a title, under the column names of the news table.
+
+    ``source`` may be JSON text, a struct or a variant.
+    """
+    source = "source" if isinstance(landings.schema["source"].dataType, StringType) else F.to_json("source")
     return landings.where(F.isnotnull("title")).select(
         F.col("raw_id").alias("article_id"),
         F.col("title").alias("headline"),
-        outlet_name("source").alias("source"),
+        outlet_name(source).alias("source"),
         F.col("publishedat").alias("published_at"),
         "extracted_at",
     )
@@ -49,6 +55,31 @@ def collapse_stories(articles: DataFrame) -> DataFrame:
     )
 
 
+def lead_times(articles: DataFrame) -> DataFrame:
+    """Per outlet, how many of its stories others ran too, how often it was first, and its mean delay.
+
+    A story is a headline, whatever its case, on one date. The window sees one row per outlet that ran it.
+    """
+    outlets = Window.partitionBy("story", "news_date")
+    delay = seconds_between(F.min("ran_at").over(outlets), "ran_at") / MINUTE
+    firsts = F.count_if(F.col("delay") == 0)
+    return (
+        articles.withColumn("story", F.nullif(F.lower(F.trim("headline")), F.lit("")))
+        .groupBy("story", utc_date("published_at").alias("news_date"), F.col("source").alias("news_source"))
+        .agg(F.min("published_at").alias("ran_at"))
+        .dropna()
+        .withColumn("delay", F.when(F.count("*").over(outlets) > 1, delay))
+        .groupBy("news_source")
+        .agg(
+            F.count("*").alias("stories"),
+            F.count("delay").alias("shared_stories"),
+            firsts.alias("first_to_publish"),
+            percent(firsts, F.count("delay")).alias("first_pct"),
+            F.avg("delay").alias("avg_delay_minutes"),
+        )
+    )
+
+
 def landed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed headlines with their outlet's name, ready for scoring."""
     return extract_headlines(read_table(spark, data_dir, "landed_headlines"))
@@ -62,3 +93,8 @@ def unscored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_relanded_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse headlines that landed again under new ids, so that article counts are not inflated."""
     return collapse_stories(landed_articles(spark, data_dir))
+
+
+def outlet_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which outlets break the stories that several run, and how far the others trail."""
+    return lead_times(landed_articles(spark, data_dir))

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpulse.news.classifiers import BatchModelClassifier, Classifier, LexiconClassifier, ModelFiles, classify, onnx_model
+from tickpulse.news.classifiers import (
+    BatchModelClassifier,
+    Classifier,
+    LexiconClassifier,
+    ModelFiles,
+    classify,
+    onnx_model,
+)
 from tickpulse.news.headlines import extract_headlines, landed_articles, new_articles
 from tickpulse.news.tickers import with_ticker
 from tickpulse.operators.keywords import KeywordMatcher

@@ -60,13 +60,15 @@ def bar_values() -> list[Column]:
     ]
 
 
-def _periods(trades: DataFrame, seconds: int) -> GroupedData:
-    return trades.withColumn("bar_timestamp", floor_time("event_timestamp", seconds)).groupBy(*BAR_GROUPING)
+def _periods(trades: DataFrame, seconds: int, *other_keys: str) -> GroupedData:
+    timed = trades.withColumn("bar_timestamp", floor_time("event_timestamp", seconds))
+    return timed.groupBy(*BAR_GROUPING, *other_keys)
 
 
-def mergeable_bars(trades: DataFrame, seconds: int = MINUTE) -> DataFrame:
-    """One mergeable bar per ticker and period with trades."""
-    return _periods(trades, seconds).agg(*bar_measures()).withColumn("price_date", utc_date("bar_timestamp"))
+def mergeable_bars(trades: DataFrame, *other_keys: str) -> DataFrame:
+    """One mergeable bar per ticker and minute with trades."""
+    bars = _periods(trades, MINUTE, *other_keys).agg(*bar_measures())
+    return bars.withColumn("price_date", utc_date("bar_timestamp"))
 
 
 def merge_bars(parts: DataFrame, *other_measures: Column) -> DataFrame:

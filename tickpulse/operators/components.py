@@ -24,10 +24,6 @@ def component_roots(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on the least node of its neighbourhood."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
@@ -43,5 +39,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    neighbourhoods = _both_ways(edges).groupBy("centre").agg(F.min("neighbour").alias("least"), F.count("*").alias("size"))
+    both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
+    neighbourhoods = both_ways.groupBy("centre").agg(F.min("neighbour").alias("least"), F.count("*").alias("size"))
     return neighbourhoods.where("least < centre AND size > 1").isEmpty()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import DAY, HOUR, floor_time
 from tickpulse.operators.skew import MIN_PIECE_ROWS, CrowdedKeys, own_piece
+from tickpulse.workspace import checkpointed
 
 # Maps a position to its block. It must never decrease as the position grows.
 Blocking = Callable[[Column], Column]
@@ -65,6 +66,7 @@ def accumulate_before(
     """Add ``<measure>_before``, accumulated over the key's earlier rows and null if there are none.
 
     Rows are unique by keys and order, so ``blocks``, finest first, bound the rows that meet in one task.
+    Given any, the rows are read twice.
     """
 
     def over_earlier(*partition: str) -> dict[str, Column]:
@@ -141,6 +143,8 @@ def _block_summaries(
 ) -> DataFrame:
     """One row per block, with each measure over its own rows (``_in_block``) and all earlier (``_carried``)."""
     summaries = rows.groupBy(*keys, block).agg(*(how.aggregate(name).alias(name) for name, how in measures.items()))
+    if coarser_blocks:
+        summaries = checkpointed(summaries)
     return accumulate_before(summaries, keys, block, measures, coarser_blocks).select(
         *keys,
         block,

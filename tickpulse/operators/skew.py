@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickpulse.session import shuffle_tasks
+
 MIN_PIECE_ROWS = 20_000
-MAX_CROWDED_KEYS = 100_000
+PIECES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -29,11 +31,12 @@ class CrowdedKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str], min_piece_rows: int = MIN_PIECE_ROWS) -> CrowdedKeys:
         """Count the keys of ``rows``, in a job that reads no other column.
 
-        A piece holds at least one part in ``MAX_CROWDED_KEYS`` of all rows, so fewer keys than that can
-        exceed it. What is collected and broadcast thus stays near a megabyte for any input.
+        A piece is a fixed part of a task's fair share of all rows. So whatever the input, fewer than
+        ``PIECES_PER_TASK`` keys per task can exceed it, and only those are collected and broadcast.
         """
         counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-        piece_rows = counts.agg(F.greatest(F.sum("count") / MAX_CROWDED_KEYS, F.lit(min_piece_rows))).scalar()
+        all_pieces = PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
+        piece_rows = counts.agg(F.greatest(F.sum("count") / all_pieces, F.lit(min_piece_rows))).scalar()
         sizes = counts.select("key_hash", F.ceil(F.col("count") / piece_rows).cast("int").alias("pieces"))
         return cls(keys, sizes.where("pieces > 1").toArrow())
 

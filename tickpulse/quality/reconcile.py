@@ -57,6 +57,25 @@ def topic_discrepancies(messages: DataFrame, raw_trades: DataFrame) -> DataFrame
     return trades.select("trade_id", "messages", "table_rows", status.alias("status")).where(F.isnotnull("status"))
 
 
+def partition_backlog(messages: DataFrame, raw_trades: DataFrame) -> DataFrame:
+    """Per partition of the topic: its offsets, the gaps in them, and what was sent after the table's last load."""
+    last_load = raw_trades.agg(F.max("ingested_at")).scalar()
+    is_pending = F.col("is_pending")
+    return (
+        messages.withColumn("is_pending", F.coalesce(F.col("appended_at") > last_load, F.lit(True)))
+        .groupBy("log_partition")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+            (F.max("log_offset") - F.min("log_offset") + 1 - F.count("*")).alias("missing_offsets"),
+            F.count_if(is_pending).alias("pending_messages"),
+            F.min(F.when(is_pending, F.col("log_offset"))).alias("first_pending_offset"),
+            F.min(F.when(is_pending, F.col("appended_at"))).alias("pending_since"),
+        )
+    )
+
+
 def bar_activity_gaps(raw_trades: DataFrame) -> DataFrame:
     """The ticker-hours in which bars hold trades that hourly activity drops for lack of an id or a ticker."""
     in_activity = F.expr(IS_IDENTIFIED)
@@ -80,6 +99,12 @@ def reconcile_topic_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_discrepancies(messages, read_table(spark, data_dir, "raw_trades"))
 
 
+def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the ingest trails each partition of the topic, without reading any payload."""
+    messages = read_table(spark, data_dir, "trade_messages")
+    return partition_backlog(messages, read_table(spark, data_dir, "raw_trades"))
+
+
 def reconcile_bars_and_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours in which price bars and the trade activity mart disagree."""
     return bar_activity_gaps(read_table(spark, data_dir, "raw_trades"))

@@ -29,3 +29,9 @@ def build_session(
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a large shuffle; at least one for each core."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +12,30 @@ from pyspark.sql.types import StructType
 from tickpulse.functions.clock import EPOCH, utc_date
 from tickpulse.schemas import INPUT_TABLES
 
+_OTHER_FORMATS = {"json": {}, "orc": {}, "csv": {"header": True, "multiLine": True, "escape": '"'}}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """A data folder holds each table as ``<name>.parquet``, a single file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
+def _reader_settings(path: str, schema: StructType) -> dict:
+    """Files are Parquet unless their path ends in the name of another format, as ``headlines.json`` does."""
+    suffix = PurePosixPath(path).suffix.removeprefix(".")
+    file_format = suffix if suffix in _OTHER_FORMATS else "parquet"
+    return {"format": file_format, "schema": schema, "recursiveFileLookup": True, **_OTHER_FORMATS.get(suffix, {})}
+
+
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All Parquet files at or below ``path``."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-
-
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files at or below ``path`` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """All files at or below ``path``."""
+    return spark.read.load(path, **_reader_settings(path, schema))
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The files at or below ``path`` as a stream, oldest first."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.load(path, **_reader_settings(path, schema), **limit)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,8 +11,9 @@ from tickpulse.operators.bars import BAR_KEY, MERGEABLE_BAR_COLUMNS, bar_values,
 from tickpulse.plans.marts import horizon_prices, join_at_publication
 from tickpulse.plans.staging import clean_news, on_timeline, priced_trades
 from tickpulse.streaming.live_table import LiveTable, with_neighbours
+from tickpulse.workspace import cached
 
-_ARTICLE = ["article_id", "ticker", "published_at", "sentiment", "news_date"]
+_ARTICLE = ("article_id", "published_at", "sentiment", "news_date")
 
 
 class NewsPriceMoves(LiveTable):
@@ -33,15 +34,16 @@ class NewsPriceMoves(LiveTable):
         self.moves = self.table("news_price_moves", f"{article}, {move}, news_date date", "news_date")
 
     def prepare(self, scored_news: DataFrame, raw_trades: DataFrame) -> DataFrame:
-        articles = clean_news(scored_news).select(*_ARTICLE).dropna()
+        articles = clean_news(scored_news).select("ticker", *_ARTICLE).dropna()
         trades = on_timeline(priced_trades(raw_trades))
         ticks = trades.select("ticker", "event_timestamp", "trade_id", "price", "volume")
         return articles.unionByName(ticks, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        articles = batch.where(F.isnotnull("article_id")).select(*_ARTICLE).distinct()
-        news_dates = self.articles.fold(load, articles, lambda rows: rows.distinct())
-        bar_dates = self.bars.fold(load, mergeable_bars(batch.where(F.isnull("article_id"))), merge_bars)
+        # One aggregate reads the batch once: it turns trades into bars, and the copies of an article into one row.
+        with cached(mergeable_bars(batch, *_ARTICLE)) as reduced:
+            news_dates = self.articles.fold(load, reduced.where(F.isnotnull("article_id")), DataFrame.distinct)
+            bar_dates = self.bars.fold(load, reduced.where(F.isnull("article_id")), merge_bars)
 
         # A bar just after midnight is the later price of an article from the date before.
         dates = None if None in (news_dates, bar_dates) else {*news_dates, *with_neighbours(bar_dates, -1)}
