@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, records, values
 from tickpulse.functions.arithmetic import div0
-from tickpulse.functions.clock import HOUR, floor_time, local_date, market_session, shift_time, utc_date, utc_hour
+from tickpulse.functions.clock import (
+    HOUR,
+    floor_time,
+    local_date,
+    market_session,
+    on_utc_dates,
+    shift_time,
+    utc_date,
+    utc_hour,
+)
 from tickpulse.functions.statistics import correlation, slope, weighted_mean, weighted_stddev
 from tickpulse.functions.text import map_ticker
 from tickpulse.news.headlines import outlet_name
@@ -35,6 +44,12 @@ def test_calendar_fields_are_utc_also_before_the_epoch(spark):
     assert evaluate(spark, "t timestamp", instants, floor_time("t", HOUR)) == hours
 
 
+def test_date_ranges_include_their_first_instant_but_not_the_next_midnight(spark):
+    times = ["05 23:59:59.999999", "06 00:00:00", "07 23:59:59.999999", "08 00:00:00", "09 12:00:00"]
+    on_days = on_utc_dates("t", [date(2025, 3, day) for day in (9, 6, 7)])
+    assert evaluate(spark, "t timestamp", [(at(time),) for time in times], on_days) == [False, True, True, False, True]
+
+
 def test_shifting_counts_elapsed_time_across_a_clock_change(spark):
     assert evaluate(spark, "t timestamp", [(at("09 04:00:00"),)], shift_time("t", 4 * HOUR)) == [at("09 08:00:00")]
 

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, crash_in, data_files, frame, query, trade, values
 from tickpulse.maintenance.aggregates import BarTable, refresh_changed_activity, upsert_late_bars
-from tickpulse.maintenance.articles import (
-    ArticlePriceTable,
-    LatestNewsTable,
-    backfill_matured_horizons,
-    remap_news_tickers,
-    upsert_latest_news,
-)
+from tickpulse.maintenance.articles import LatestNewsTable, remap_news_tickers, upsert_latest_news
+from tickpulse.maintenance.horizons import ArticlePriceTable, backfill_matured_horizons
 from tickpulse.maintenance.trades import compact_raw_trades, merge_topic_into_trades
-from tickpulse.plans.inputs import load_bars, load_closes, load_trades
+from tickpulse.plans.inputs import load_bars, load_ticks, load_trades
 from tickpulse.plans.marts import trade_activity
 from tickpulse.plans.staging import ARTICLE_KEY, on_timeline
 from tickpulse.sources.append_table import AppendTable, working_copy
@@ -102,7 +97,8 @@ def test_backfilled_prices_equal_fresh_ones_and_a_second_run_changes_nothing(spa
     assert data_files(stored.path) == files
 
     fresh = ArticlePriceTable(spark, str(tmp_path / "fresh"))
-    fresh.create(stored.read().select(*ARTICLE_KEY), load_closes(spark, odd_dir))
+    now = at("31 00:00:00")
+    fresh.create(stored.read().select(*ARTICLE_KEY, F.lit(now).alias("ingested_at")), load_ticks(spark, odd_dir), now)
     assert_same_rows(stored.read(), fresh.table.read())
 
 

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, at, frame, plan_of, records, trade,
 from tickpulse.operators.asof import with_last_price, with_totals_before
 from tickpulse.operators.components import component_roots
 from tickpulse.operators.correlations import pairwise_correlations
-from tickpulse.operators.joins import fits_broadcast
+from tickpulse.operators.joins import fits_broadcast, narrowed_for
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.operators.kmeans import fit_centres
 from tickpulse.operators.percentiles import select_percentiles
@@ -59,6 +59,12 @@ def test_broadcasts_are_measured_in_bytes_not_rows(spark):
     assert not fits_broadcast(frame(spark, "texts array<string>", [(["x"],)]))
 
 
+def test_a_table_is_narrowed_only_while_the_other_side_fits_a_broadcast(spark):
+    table, rows = spark.range(100), spark.range(97, 107)
+    assert values(narrowed_for(table, rows, "id"), "id") == [97, 98, 99]
+    assert narrowed_for(table, rows, "id", limit_bytes=100) is table
+
+
 @pytest.mark.parametrize("min_piece_rows", [10_000, 250, 150, 7], ids=["hours", "seconds", "instants", "pieces"])
 def test_accumulating_over_time_equals_one_window_however_rows_bunch_up(spark, chance, min_piece_rows):
     spans = [timedelta(days=3), timedelta(minutes=30), timedelta(microseconds=40), timedelta(0)]

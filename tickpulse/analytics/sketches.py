@@ -15,12 +15,22 @@ LATENCY_QUANTILES = {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95, "p99_latency
 _MERGE_BRANCHES = 1024
 
 
-def latency_quantiles(trades: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Latency quantiles per ticker and date, and per ticker with a null date, within a guaranteed rank error."""
-    timed = on_timeline(trades).where(F.isnotnull("execution_latency_ms"))
-    estimates = F.percentile_approx("execution_latency_ms", list(LATENCY_QUANTILES.values()), math.ceil(1 / rank_error))
-    return timed.groupingSets([["ticker", "trade_date"], ["ticker"]], "ticker", "trade_date").agg(
-        F.count("*").alias("trades"), *(estimates[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES))
+def latency_quantiles(trades: DataFrame, sketch_size: int = 2048) -> DataFrame:
+    """Latency quantiles per ticker and date, and per ticker with a null date, from KLL sketches.
+
+    A ticker's whole history merges its daily sketches, so each trade is sketched once. The default size
+    gives a rank error near 0.15%.
+    """
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(LATENCY_QUANTILES.values())))
+    return (
+        on_timeline(trades)
+        .where(F.isnotnull("execution_latency_ms"))
+        .groupBy("ticker", "trade_date")
+        .agg(F.count("*").alias("trades"), F.kll_sketch_agg_bigint("execution_latency_ms", sketch_size).alias("sketch"))
+        .groupingSets([["ticker", "trade_date"], ["ticker"]], "ticker", "trade_date")
+        .agg(F.sum("trades").alias("trades"), F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"))
+        .withColumns({name: estimates[index].cast("int") for index, name in enumerate(LATENCY_QUANTILES)})
+        .drop("sketch")
     )
 
 

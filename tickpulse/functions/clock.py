@@ -6,7 +6,10 @@ can move a row to another minute, hour or date.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,10 +62,13 @@ def utc_midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
-def on_utc_date(instant: ColumnOrName, day: date) -> Column:
-    """Whether ``instant`` falls on ``day``, as a range that a Parquet scan can push down."""
-    start = utc_midnight(day)
-    return (as_column(instant) >= start) & (as_column(instant) < start + timedelta(days=1))
+def on_utc_dates(instant: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether ``instant`` falls on one of ``days``, as ranges of adjoining days that a Parquet scan can push down."""
+    starts = set(map(utc_midnight, days))
+    ends = {start + timedelta(days=1) for start in starts}
+    spans = zip(sorted(starts - ends), sorted(ends - starts), strict=True)
+    instant = as_column(instant)
+    return reduce(operator.or_, ((instant >= start) & (instant < end) for start, end in spans), F.lit(False))
 
 
 def local_date(instant: ColumnOrName, zone: str = EXCHANGE_ZONE) -> Column:

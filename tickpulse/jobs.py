@@ -17,7 +17,7 @@ from tickpulse.analytics import (
     trading,
 )
 from tickpulse.learning import anomalies, direction, headline_classifier, topics, traders
-from tickpulse.maintenance import aggregates, articles, repairs, trades
+from tickpulse.maintenance import aggregates, articles, horizons, repairs, trades
 from tickpulse.news import headlines, scoring, tickers
 from tickpulse.plans import build, refresh
 from tickpulse.quality import column_tests, freshness, outliers, reconcile
@@ -63,8 +63,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         aggregates.upsert_late_bars,
         aggregates.refresh_changed_activity,
         articles.upsert_latest_news,
-        articles.backfill_matured_horizons,
         articles.remap_news_tickers,
+        horizons.backfill_matured_horizons,
         repairs.repair_rejected_messages,
         trades.merge_topic_into_trades,
         trades.compact_raw_trades,

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import operator
 from datetime import date, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.functions.clock import on_utc_date, utc_midnight
+from tickpulse.functions.clock import utc_midnight
 from tickpulse.maintenance.increments import Increment
 from tickpulse.operators.bars import BAR_KEY, MERGEABLE_BAR_COLUMNS, bar_values, merge_bars, mergeable_bars
 from tickpulse.plans.marts import trade_activity
@@ -33,8 +31,6 @@ class BarTable:
     def upsert(self, raw_trades: DataFrame, through: datetime) -> None:
         """Take in the trades loaded up to that UTC time; doing so again changes nothing."""
         increment = Increment.missing_from(self.table, through)
-        if increment is None:
-            return
         loaded = mergeable_bars(priced_trades(increment.of(raw_trades))).withColumns(
             {"load_date": F.lit(through.date()), "new_trades": F.col("trade_count")}
         )
@@ -60,13 +56,7 @@ def refresh_activity(table: PartitionedTable, trades: DataFrame, through: dateti
     scan that skips the others.
     """
     increment = Increment.missing_from(table, through)
-    if increment is None:
-        return
-    needed, dates = increment.with_history(trades), None
-    if increment.after is not None:
-        dates = table.partitions_of(increment.of(trades))
-        on_dates = (on_utc_date("event_timestamp", date.fromisoformat(day)) for day in dates)
-        needed = needed.where(reduce(operator.or_, on_dates, F.lit(False)))
+    dates, needed = increment.touched_dates(trades)
     table.update(increment.name, lambda: dates, lambda _: trade_activity(needed))
 
 

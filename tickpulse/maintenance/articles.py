@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.functions.clock import HOUR, utc_date
+from tickpulse.functions.clock import utc_date
 from tickpulse.maintenance.increments import Increment
 from tickpulse.news.tickers import with_ticker, with_winning_rule
-from tickpulse.operators.bars import closing_prices, look_ahead
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.operators.versions import last_version
-from tickpulse.plans.marts import HORIZON_HOURS, join_at_publication
-from tickpulse.plans.staging import ARTICLE_KEY, clean_news, distinct_articles, on_timeline, priced_trades
 from tickpulse.schemas import SCORED_NEWS
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.partitioned_table import PartitionedTable, Partitions
-from tickpulse.sources.tables import last_load_of_each_date, last_load_time, read_table, rewrite_table
+from tickpulse.sources.tables import last_load_of_each_date, read_table, rewrite_table
 from tickpulse.workspace import job_folder, new_load_name
 
 
@@ -78,8 +72,8 @@ def upsert_latest_news(spark: SparkSession, data_dir: str, folder: str | None =
     rewrite_table(scorings.where(F.isnull("article_id")), folder, "news_without_id")
     latest = LatestNewsTable(spark, f"{folder}/latest_news")
     for through in last_load_of_each_date(scorings):
-        if batch := Increment.missing_from(latest.table, through):
-            latest.upsert(batch.name, batch.of(scorings))
+        batch = Increment.missing_from(latest.table, through)
+        latest.upsert(batch.name, batch.of(scorings))
     return latest.read()
 
 
@@ -110,57 +104,3 @@ def remap_news_tickers(spark: SparkSession, data_dir: str, folder: str | None =
     changes = AppendTable(spark, f"{folder}/ticker_changes", found.schema).append_once(found)
     news.update(new_load_name(), lambda: news.partitions_of(changes), lambda rows: with_current_tickers(rows, matcher))
     return changes.drop("load_date")
-
-
-class ArticlePriceTable:
-    """Each stored article's closes at publication and at later horizons, filed by date of publication."""
-
-    def __init__(self, spark: SparkSession, folder: str, horizon_hours: Sequence[int] = (0, *HORIZON_HOURS)) -> None:
-        self.folder = folder
-        self.horizons = {f"price_{hours}hr": hours for hours in horizon_hours}
-        prices = ", ".join(f"{name} double" for name in self.horizons)
-        columns = f"article_id string, ticker string, published_at timestamp, {prices}, news_date date"
-        self.table = PartitionedTable(spark, f"{folder}/article_prices", columns, "news_date")
-
-    def create(self, articles: DataFrame, closes: DataFrame) -> None:
-        priced = join_at_publication(articles, self._prices(closes, prefix=""))
-        self.table.create(priced.withColumn("news_date", utc_date("published_at")))
-
-    def backfill(self, closes: DataFrame) -> DataFrame:
-        """Update the articles whose prices ``closes`` fills or corrects, and list each changed price."""
-        old, new = F.array(*self.horizons), F.array(*(f"new_{name}" for name in self.horizons))
-        stale = join_at_publication(self.table.read(), self._prices(closes, prefix="new_"), "inner").where(old != new)
-        changed = AppendTable(self.table.spark, f"{self.folder}/price_changes", stale.schema).append_once(stale)
-        revised = changed.withColumns({name: F.col(f"new_{name}") for name in self.horizons})
-
-        def swap_in(stored: DataFrame) -> DataFrame:
-            return stored.join(changed, list(ARTICLE_KEY), "left_anti").unionByName(revised.select(*stored.columns))
-
-        self.table.update(new_load_name(), lambda: self.table.partitions_of(changed), swap_in)
-        pairs = [
-            F.struct(
-                F.lit(hours).alias("horizon_hours"),
-                F.col(name).alias("old_price"),
-                F.col(f"new_{name}").alias("new_price"),
-            )
-            for name, hours in self.horizons.items()
-        ]
-        return (
-            changed.select(*ARTICLE_KEY, F.inline(F.array(*pairs)))
-            .where(~F.col("old_price").eqNullSafe(F.col("new_price")))
-            .withColumn("change_type", F.when(F.isnull("old_price"), "filled").otherwise("corrected"))
-        )
-
-    def _prices(self, closes: DataFrame, prefix: str) -> DataFrame:
-        return look_ahead(closes, **{prefix + name: ("close", hours * HOUR) for name, hours in self.horizons.items()})
-
-
-def backfill_matured_horizons(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Update stored article prices that arrived or changed in the last four hours of loads, and list them."""
-    raw_trades = read_table(spark, data_dir, "raw_trades")
-    before_cutoff = F.col("ingested_at") < last_load_time(raw_trades) - timedelta(hours=max(HORIZON_HOURS))
-    ticks = on_timeline(priced_trades(raw_trades))
-    news = clean_news(read_table(spark, data_dir, "scored_news"))
-    prices = ArticlePriceTable(spark, job_folder(spark, folder))
-    prices.create(distinct_articles(news.where(before_cutoff)), closing_prices(ticks.where(before_cutoff)))
-    return prices.backfill(closing_prices(ticks))

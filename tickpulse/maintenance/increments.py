@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickpulse.sources.partitioned_table import PartitionedTable
+from tickpulse.functions.clock import on_utc_dates, utc_date
+from tickpulse.sources.partitioned_table import PartitionedTable, Partitions
 
 _LOAD_PREFIX = "through-"
 
@@ -25,20 +26,24 @@ class Increment:
     through: datetime
 
     @classmethod
-    def missing_from(cls, table: PartitionedTable, through: datetime) -> Increment | None:
-        """What the table lacks of the rows loaded up to and including ``through``; None if nothing."""
+    def missing_from(cls, table: PartitionedTable, through: datetime) -> Increment:
+        """What the table lacks of the rows loaded by then; if nothing, an empty span named like its last load."""
         ends = [load.removeprefix(_LOAD_PREFIX) for load in table.loads() if load.startswith(_LOAD_PREFIX)]
         after = max(map(datetime.fromisoformat, ends), default=None)
-        return cls(after, through) if after is None or after < through else None
+        return cls(after, max(after or through, through))
 
     @property
     def name(self) -> str:
         return f"{_LOAD_PREFIX}{self.through.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"
 
     def of(self, raw: DataFrame) -> DataFrame:
-        so_far = self.with_history(raw)
+        so_far = raw.where(F.col("ingested_at") <= self.through)
         return so_far if self.after is None else so_far.where(F.col("ingested_at") > self.after)
 
-    def with_history(self, raw: DataFrame) -> DataFrame:
-        """The rows of this increment and of all before it."""
-        return raw.where(F.col("ingested_at") <= self.through)
+    def touched_dates(self, trades: DataFrame) -> tuple[Partitions, DataFrame]:
+        """The dates on which the increment's dated trades fall, and all trades of those dates loaded so far."""
+        so_far = trades.where(F.col("ingested_at") <= self.through)
+        if self.after is None:
+            return None, so_far
+        days = [day for (day,) in self.of(trades).select(utc_date("event_timestamp")).distinct().collect()]
+        return list(map(str, days)), so_far.where(on_utc_dates("event_timestamp", days))

@@ -21,6 +21,7 @@ from tickpulse.functions.text import words
 from tickpulse.operators.skew import lookup
 from tickpulse.schemas import SCORED_NEWS
 from tickpulse.session import shuffle_tasks
+from tickpulse.workspace import checkpointed
 
 Classifier = Callable[[DataFrame], DataFrame]
 
@@ -101,6 +102,7 @@ class BatchModelClassifier:
         self._predict = predict_batch_udf(load, return_type=verdict, batch_size=batch_size).asNondeterministic()
 
     def __call__(self, articles: DataFrame) -> DataFrame:
+        articles = checkpointed(articles)
         # Sized by bytes, the few megabytes of many headlines would go to one task, so the count is explicit.
         tasks = shuffle_tasks(articles.sparkSession)
         headlines = articles.select("headline").distinct().repartition(tasks, F.xxhash64("headline"))

@@ -18,13 +18,14 @@ from tickpulse.news.classifiers import (
 )
 from tickpulse.news.headlines import extract_headlines, landed_articles, new_articles
 from tickpulse.news.tickers import with_ticker
+from tickpulse.operators.joins import narrowed_for
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.plans.staging import MIN_CONFIDENCE
 from tickpulse.schemas import SCORED_NEWS
 from tickpulse.sources.append_table import AppendTable, working_copy
 from tickpulse.sources.tables import read_table, rewrite_table, stream_table, with_ingested_at
 from tickpulse.streaming.batches import run_to_end, start_batches
-from tickpulse.workspace import job_folder
+from tickpulse.workspace import cached, job_folder
 
 POLL_SECONDS = 60
 
@@ -52,7 +53,9 @@ class HeadlineScorer:
         """Keep scoring a stream of landings."""
 
         def append(articles: DataFrame, load: str) -> None:
-            self.news.append(load, self._news_rows(articles, self.news.read(without_load=load)))
+            with cached(articles):
+                scored = narrowed_for(self.news.read(without_load=load), articles, "article_id")
+                self.news.append(load, self._news_rows(articles, scored))
 
         return start_batches(extract_headlines(landings), append, checkpoint, every_seconds)
 

@@ -1,4 +1,4 @@
-"""Join helpers that decide on measured sizes instead of hopes."""
+"""Join helpers. A side is broadcast only after its size has been measured."""
 
 from __future__ import annotations
 
@@ -35,6 +35,18 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(stored) if fits_broadcast(stored, limit_bytes) else stored
 
 
+def narrowed_for(table: DataFrame, rows: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Spare a long history most of the shuffle of a join with stored or cached ``rows``.
+
+    If the hashes of their keys fit a broadcast, the scan drops the rows with other hashes. Otherwise the
+    table stays whole. Either way it keeps every row that has a partner.
+    """
+    hashes = rows.select(F.xxhash64(key).alias("key_hash"))
+    if not fits_broadcast(hashes, limit_bytes):
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("key_hash"), "left_semi")
+
+
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys ``known`` lacks. Copies of a known key are merged before they are shuffled."""
     return rows.join(known.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)

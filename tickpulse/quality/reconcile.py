@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickpulse.functions.arithmetic import sum_where
 from tickpulse.functions.clock import HOUR, floor_time
-from tickpulse.operators.joins import fits_broadcast
+from tickpulse.operators.joins import narrowed_for
 from tickpulse.plans.staging import IS_IDENTIFIED, priced_trades
 from tickpulse.sources.messages import accepted, decode_trades
 from tickpulse.sources.tables import read_table
@@ -28,12 +28,8 @@ def topic_discrepancies(messages: DataFrame, raw_trades: DataFrame) -> DataFrame
         .groupBy(*version)
         .agg(F.count("*").alias("messages"), F.min("appended_at").alias("first_sent_at"))
     )
-    stored = raw_trades.where(F.isnotnull("trade_id")).select(*version, F.lit(1).alias("table_rows"))
-    # The table reaches much further back than the topic; if it can be cut down before the shuffle, it is.
-    sent_ids = sent.select("trade_id")
-    if fits_broadcast(sent_ids):
-        stored = stored.join(F.broadcast(sent_ids), "trade_id", "left_semi")
-
+    identified = raw_trades.where(F.isnotnull("trade_id"))
+    stored = narrowed_for(identified, sent, "trade_id").select(*version, F.lit(1).alias("table_rows"))
     tallies = [
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("messages", "table_rows")),
         F.min("first_sent_at").alias("first_sent_at"),

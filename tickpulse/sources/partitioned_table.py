@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGED_NOTE = "_LOAD"
 
 
+def with_neighbours(dates: Partitions, days: int) -> Partitions:
+    """Date partitions together with those up to ``days`` later, or earlier if negative."""
+    if dates is None:
+        return None
+    shifts = range(min(0, days), max(0, days) + 1)
+    return {str(date.fromisoformat(day) + timedelta(shift)) for day in dates for shift in shifts}
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with one folder per value of a date or load-name column. It has one writer at a time."""
@@ -81,11 +90,11 @@ class PartitionedTable:
         # Only a later load creates the staging folder, which spares listing a long history of notes.
         return self._staged._folder.exists() or bool(self._loads.names())
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, load: str = "initial") -> None:
         """Give a new table its first content; a table that has taken any load stays as it is."""
         self._publish_staged()
         if not self.has_any_load():
-            self.replace("initial", None, rows)
+            self.replace(load, None, rows)
 
     def update(
         self, load: str, touched: Callable[[], Partitions], revise: Callable[[DataFrame], DataFrame]

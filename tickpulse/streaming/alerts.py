@@ -10,7 +10,8 @@ from tickpulse.functions.signals import is_ai_news
 from tickpulse.market import AI_EVENT_THRESHOLD
 from tickpulse.plans.marts import SPIKE_FACTOR
 from tickpulse.plans.staging import clean_news, on_timeline, priced_trades
-from tickpulse.streaming.live_table import LiveTable, with_neighbours
+from tickpulse.sources.partitioned_table import with_neighbours
+from tickpulse.streaming.live_table import LiveTable
 
 BASELINE_HOURS = 24
 MIN_BASELINE_HOURS = 3

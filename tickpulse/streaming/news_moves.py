@@ -10,7 +10,8 @@ from tickpulse.functions.signals import sentiment_correct
 from tickpulse.operators.bars import BAR_KEY, MERGEABLE_BAR_COLUMNS, bar_values, merge_bars, mergeable_bars
 from tickpulse.plans.marts import horizon_prices, join_at_publication
 from tickpulse.plans.staging import clean_news, on_timeline, priced_trades
-from tickpulse.streaming.live_table import LiveTable, with_neighbours
+from tickpulse.sources.partitioned_table import with_neighbours
+from tickpulse.streaming.live_table import LiveTable
 from tickpulse.workspace import cached
 
 _ARTICLE = ("article_id", "published_at", "sentiment", "news_date")

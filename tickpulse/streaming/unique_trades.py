@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.operators.joins import fits_broadcast
+from tickpulse.operators.joins import narrowed_for
 from tickpulse.operators.versions import first_version
 from tickpulse.schemas import RAW_TRADES, TRADE_EVENT
 from tickpulse.sources.append_table import AppendTable
@@ -59,9 +59,11 @@ class UniqueTrades(LiveTable):
 
     def _stored_versions(self, ids: DataFrame) -> DataFrame:
         """Look ids up in the id column alone, and read whole rows only from the partitions that have any."""
-        wanted = F.broadcast(ids) if fits_broadcast(ids) else ids
-        holding = self.trades.partitions_of(self.trades.read().join(wanted, "trade_id", "left_semi"))
-        return self.trades.read(holding).join(wanted, "trade_id", "left_semi")
+
+        def among(stored: DataFrame) -> DataFrame:
+            return narrowed_for(stored, ids, "trade_id").join(ids, "trade_id", "left_semi")
+
+        return among(self.trades.read(self.trades.partitions_of(among(self.trades.read()))))
 
 
 def stream_unique_trades(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
