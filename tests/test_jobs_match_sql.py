@@ -2,31 +2,47 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.support import assert_matches_sql, given_tables, plan_of
+from tests.support import DataFolder, assert_matches_sql, given_tables, plan_of
 from tickpulse.jobs import JOBS
 from tickpulse.portable_sql import jobs_with_sql
 from tickpulse.schemas import INPUT_TABLES
 
+CASES = [(job, tables) for job in jobs_with_sql() for tables in ("given", "odd")] + [(job, "empty") for job in JOBS]
+
 # Operators whose work is quadratic, or is done in Python row by row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["given", "odd"])
-@pytest.mark.parametrize("job", jobs_with_sql())
-def test_job_matches_its_sql(spark, odd_dir, job, tables):
-    data_dir = given_tables() if tables == "given" else odd_dir
+def checked_result(spark, job: str, data_dir: str, has_input: bool) -> DataFrame:
     result = JOBS[job](spark, data_dir)
-    assert assert_matches_sql(result, job, data_dir) > 0
-    plan = plan_of(result)
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_job_copes_with_empty_tables(spark, data, job):
-    result = JOBS[job](spark, data.add(**dict.fromkeys(INPUT_TABLES, ())))
     if job in jobs_with_sql():
-        assert_matches_sql(result, job, data.path)
+        assert assert_matches_sql(result, job, data_dir) > 0 or not has_input
     else:
         assert result.collect() == []
+    return result
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request, odd_dir, tmp_path_factory):
+    """The selected cases, started a few at a time, since one small job leaves most cores idle."""
+    empty_dir = DataFolder(tmp_path_factory.mktemp("empty")).add(**dict.fromkeys(INPUT_TABLES, ()))
+    folders = {"given": given_tables(), "odd": odd_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, tables): pool.submit(checked_result, spark, job, folders[tables], has_input=tables != "empty")
+        for job, tables in CASES
+        if {"job": job, "tables": tables} in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("job", "tables"), CASES)
+def test_job_matches_its_sql(checks, job, tables):
+    plan = plan_of(checks[job, tables].result())
+    assert [operator for operator in UNSCALABLE if operator in plan] == []

@@ -119,6 +119,7 @@ def test_a_broker_topic_is_read_from_its_start_in_bounded_batches():
         "subscribe": "trades",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "100",
+        "maxRecordsPerPartition": "100000",
     }
 
 

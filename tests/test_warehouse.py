@@ -49,7 +49,7 @@ def test_the_whole_flow_survives_stops_and_adds_no_row_twice(spark, odd_dir, fol
 
     with crash_in(AppendTable, "append", call=4, after=True):
         refresh_end_to_end(spark, odd_dir, folder)
-    with crash_in(Warehouse, "write_mart", call=2):
+    with crash_in(Warehouse, "_write_mart", call=2):
         refresh_end_to_end(spark, odd_dir, folder)
     health = refresh_end_to_end(spark, odd_dir, folder)
 

@@ -15,7 +15,7 @@ from tickpulse.news.classifiers import BatchModelClassifier, Classifier, Lexicon
 from tickpulse.news.scoring import POLL_SECONDS, HeadlineScorer
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.plans.refresh import refresh_end_to_end
-from tickpulse.plans.warehouse import MODELS, Warehouse
+from tickpulse.plans.warehouse import MODELS, Warehouse, build_report
 from tickpulse.quality.column_tests import run_data_tests
 from tickpulse.quality.freshness import check_source_freshness
 from tickpulse.schemas import LANDED_HEADLINES, RAW_TRADES, SCORED_NEWS, SENTIMENT_TERMS, TICKER_KEYWORDS
@@ -78,7 +78,7 @@ def poll(spark: SparkSession, options: Namespace) -> int:
 def build(spark: SparkSession, options: Namespace) -> int:
     """Publish the staging views and rebuild the mart tables."""
     warehouse = Warehouse.over(spark, options.data, options.folder)
-    warehouse.report(warehouse.build(options.select)).show(truncate=False)
+    build_report(warehouse.build(options.select)).show(truncate=False)
     return 0
 
 

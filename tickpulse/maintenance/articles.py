@@ -13,7 +13,7 @@ from tickpulse.operators.versions import last_version
 from tickpulse.schemas import SCORED_NEWS
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.partitioned_table import PartitionedTable, Partitions
-from tickpulse.sources.tables import last_load_of_each_date, read_table, rewrite_table
+from tickpulse.sources.tables import gathered, last_load_of_each_date, read_table, rewrite_table
 from tickpulse.workspace import job_folder, new_load_name
 
 
@@ -69,7 +69,7 @@ def upsert_latest_news(spark: SparkSession, data_dir: str, folder: str | None =
     """Maintain a table with each article's latest scoring, applying one batch per date of loading."""
     folder = job_folder(spark, folder)
     scorings = read_table(spark, data_dir, "scored_news")
-    rewrite_table(scorings.where(F.isnull("article_id")), folder, "news_without_id")
+    rewrite_table(gathered(scorings.where(F.isnull("article_id"))), folder, "news_without_id")
     latest = LatestNewsTable(spark, f"{folder}/latest_news")
     for through in last_load_of_each_date(scorings):
         batch = Increment.missing_from(latest.table, through)

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StringType, TimestampType
 from tickpulse.functions.strict_json import is_kind_of, iso_instant, object_fields
 from tickpulse.schemas import MESSAGE_POSITION, TRADE_EVENT
 from tickpulse.sources.messages import decode_trades, rejected
-from tickpulse.sources.tables import read_table, rewrite_table
+from tickpulse.sources.tables import gathered, read_table, rewrite_table
 from tickpulse.workspace import job_folder
 
 # Without one of these, no model could use the trade.
@@ -44,4 +44,4 @@ def repaired_trades(rejects: DataFrame) -> DataFrame:
 def repair_rejected_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the trades that rejected messages can be repaired to, as a table that is ready to be replayed."""
     rejects = rejected(decode_trades(read_table(spark, data_dir, "trade_messages")))
-    return rewrite_table(repaired_trades(rejects), job_folder(spark, folder), "repaired_trades")
+    return rewrite_table(gathered(repaired_trades(rejects)), job_folder(spark, folder), "repaired_trades")

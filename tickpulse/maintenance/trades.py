@@ -11,7 +11,7 @@ from tickpulse.schemas import MESSAGE_POSITION, RAW_TRADES, TRADE_EVENT
 from tickpulse.sources.append_table import AppendTable, working_copy
 from tickpulse.sources.messages import accepted, decode_trades, rejected, without_accepted_payloads
 from tickpulse.sources.partitioned_table import PartitionedTable
-from tickpulse.sources.tables import read_table, rewrite_table, with_ingested_at
+from tickpulse.sources.tables import gathered, read_table, rewrite_table, with_ingested_at
 from tickpulse.streaming.ingest import quarantine_table
 from tickpulse.workspace import cached, job_folder
 
@@ -49,7 +49,7 @@ def compact_raw_trades(spark: SparkSession, data_dir: str, folder: str | None =
     """Rewrite the raw trades by date with only the latest version of each, setting aside rows without id."""
     folder = job_folder(spark, folder)
     raw_trades = read_table(spark, data_dir, "raw_trades")
-    rewrite_table(raw_trades.where(F.isnull("trade_id")).hint("rebalance"), folder, "trades_without_id")
+    rewrite_table(gathered(raw_trades.where(F.isnull("trade_id"))), folder, "trades_without_id")
     latest = latest_trades(raw_trades)
     table = PartitionedTable(spark, f"{folder}/compacted_trades", latest.schema.toDDL(), "trade_date")
     # Rebalancing gives evenly sized files: it merges quiet dates into one task and splits busy ones.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickpulse.plans.warehouse import Warehouse
+from tickpulse.plans.warehouse import Warehouse, build_report
 
 
 def build_model(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> DataFrame:
@@ -13,8 +13,7 @@ def build_model(spark: SparkSession, data_dir: str, name: str, folder: str | Non
 
 def build_all_models(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the three staging views and four mart tables, and report each one's row count."""
-    warehouse = Warehouse.over(spark, data_dir, folder)
-    return warehouse.report(warehouse.build())
+    return build_report(Warehouse.over(spark, data_dir, folder).build())
 
 
 def stg_trades(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -41,6 +42,9 @@ MARTS = {
 
 MODELS = (*VIEWS, *MARTS)
 
+# All builds of an application publish under the same names, so they take turns.
+_BUILD_LOCK = threading.Lock()
+
 
 def _schema_of(model: str) -> str:
     return "staging" if model in VIEWS else "marts"
@@ -50,6 +54,20 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def build_report(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per built model: where it lives, in what form, and how many rows it has."""
+    counts = [
+        rows.agg(
+            F.lit(name).alias("model"),
+            F.lit(_schema_of(name)).alias("schema_name"),
+            F.lit("view" if name in VIEWS else "table").alias("materialization"),
+            F.count("*").alias("row_count"),
+        )
+        for name, rows in models.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The models over the raw tables at ``sources``, with mart files kept under ``folder``."""
@@ -73,10 +91,10 @@ class Warehouse:
         reads = [view for name in tables for view in MARTS[name].reads]
         views = [name for name in VIEWS if name in selected or name in reads]
 
-        for source in dict.fromkeys(VIEWS[name].source for name in views):
-            self._declare_source(source)
-        built = {name: self._publish_view(name) for name in views}
-        with ExitStack() as caches:
+        with _BUILD_LOCK, ExitStack() as caches:
+            for source in dict.fromkeys(VIEWS[name].source for name in views):
+                self._declare_source(source)
+            built = {name: self._publish_view(name) for name in views}
             for name in views:
                 # An aggregated view is small and costly, so marts that share it compute it once.
                 if VIEWS[name].group_by and reads.count(name) > 1:
@@ -87,26 +105,17 @@ class Warehouse:
     def model(self, name: str) -> DataFrame:
         return self.spark.table(f"{_schema_of(name)}.{name}")
 
-    def write_mart(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store rows as the table ``marts.<name>``, in place of its previous build, and read them back."""
+    def add_mart(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows as a further table ``marts.<name>``, in place of its previous build, and read them back."""
+        with _BUILD_LOCK:
+            return self._write_mart(name, rows)
+
+    def _write_mart(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         self._create_schema("marts")
         path = self._absolute(f"{self.folder}/marts/{name}")
         laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
         laid_out.write.saveAsTable(f"marts.{name}", "parquet", "overwrite", partition_by, path=path)
-        return self.model(name).select(*rows.columns)
-
-    def report(self, models: Iterable[str] = MODELS) -> DataFrame:
-        """One row per model: where it lives, in what form, and the row count read back from the catalog."""
-        counts = [
-            self.model(name).agg(
-                F.lit(name).alias("model"),
-                F.lit(_schema_of(name)).alias("schema_name"),
-                F.lit("view" if name in VIEWS else "table").alias("materialization"),
-                F.count("*").alias("row_count"),
-            )
-            for name in models
-        ]
-        return reduce(DataFrame.unionByName, counts)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def _absolute(self, path: str) -> str:
         # The catalog would resolve a relative location against the schema's folder.
@@ -135,4 +144,4 @@ class Warehouse:
 
     def _build_mart(self, name: str) -> DataFrame:
         mart = MARTS[name]
-        return self.write_mart(name, mart.build(*map(self.model, mart.reads)), mart.partition_by)
+        return self._write_mart(name, mart.build(*map(self.model, mart.reads)), mart.partition_by)

@@ -53,6 +53,11 @@ def rewrite_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return read_files(rows.sparkSession, path, rows.schema)
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Prepare rare rows for writing, of which every task would otherwise leave a tiny file."""
+    return rows.hint("rebalance")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give columns their declared types, for raw data that was landed as text. Unreadable values become null."""
     actual = {field.name: field.dataType for field in rows.schema}

@@ -15,6 +15,9 @@ from tickpulse.sources.tables import read_files, stream_files
 
 KAFKA_SCHEME = "kafka://"
 
+# Without a limit, all that a busy partition of the topic holds would be read and parsed by one task.
+KAFKA_MESSAGES_PER_TASK = 100_000
+
 # monotonically_increasing_id keeps a row's number within its task in the lowest 33 bits.
 _ROW_NUMBER_MASK = (1 << 33) - 1
 
@@ -42,7 +45,13 @@ class KafkaTopic:
 
     def source_options(self, batch_size: int | None = None) -> dict[str, str]:
         limit = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
-        return {"subscribe": self.name, "startingOffsets": "earliest", **limit, **self._connection}
+        return {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(KAFKA_MESSAGES_PER_TASK),
+            **limit,
+            **self._connection,
+        }
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.source_options()).load())

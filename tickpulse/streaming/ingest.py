@@ -14,7 +14,7 @@ from tickpulse.operators.skew import lookup
 from tickpulse.schemas import INGESTED_TRADES, MESSAGE_POSITION, REJECTED_MESSAGES, TRADE_MESSAGES
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.messages import accepted, decode_trades, encode_trade, rejected, without_accepted_payloads
-from tickpulse.sources.tables import read_table, rewrite_table, stream_table, with_ingested_at
+from tickpulse.sources.tables import gathered, read_table, rewrite_table, stream_table, with_ingested_at
 from tickpulse.sources.topic import FolderTopic, Topic
 from tickpulse.streaming.batches import BATCH_SECONDS, run_to_end, start_batches
 from tickpulse.workspace import cached, job_folder
@@ -70,7 +70,7 @@ class TradeIngest:
             if self.already_stored is not None:
                 trades = lookup(trades, self.already_stored.select("trade_id").distinct(), ["trade_id"], "left_anti")
             self.trades.append(load, trades)
-            self.quarantine.append(load, rejected(decoded))
+            self.quarantine.append(load, gathered(rejected(decoded)))
 
 
 def publish_trades(raw_trades: DataFrame, topic: Topic) -> None:
@@ -88,7 +88,7 @@ def ingest_trade_stream(spark: SparkSession, data_dir: str, folder: str | None =
 def ingest_rejected_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine every message that the ingest cannot accept, with the reason, for repair and replay."""
     rejects = rejected(decode_trades(read_table(spark, data_dir, "trade_messages")))
-    return rewrite_table(rejects, job_folder(spark, folder), "rejected_messages_snapshot")
+    return rewrite_table(gathered(rejects), job_folder(spark, folder), "rejected_messages_snapshot")
 
 
 def ingest_resume_after_stop(

@@ -9,6 +9,7 @@ from tickpulse.operators.joins import narrowed_for
 from tickpulse.operators.versions import first_version
 from tickpulse.schemas import RAW_TRADES, TRADE_EVENT
 from tickpulse.sources.append_table import AppendTable
+from tickpulse.sources.tables import gathered
 from tickpulse.streaming.live_table import LiveTable
 from tickpulse.workspace import cached
 
@@ -29,7 +30,7 @@ class UniqueTrades(LiveTable):
         return raw_trades
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self.quarantine.append(load, batch.where(F.isnull("trade_id")))
+        self.quarantine.append(load, gathered(batch.where(F.isnull("trade_id"))))
         if self.trades.has_load(load):
             return
         identified = batch.where(F.isnotnull("trade_id"))
