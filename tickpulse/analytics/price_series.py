@@ -90,7 +90,10 @@ def ema_signals(closes: DataFrame, fast_span: int = 12, slow_span: int = 26, mar
     previous = [(F.col(name) - weight * F.col("close")) / (1 - weight) for name, weight in weights.items()]
     uptrend = is_uptrend(*map(F.col, weights))
     return decayed_sums(numbered.withColumns(terms), ["ticker"], "bars_before", decays).select(
-        *("ticker", "bar_timestamp", "close", *weights),
+        "ticker",
+        "bar_timestamp",
+        "close",
+        *weights,
         uptrend.alias("uptrend"),
         (~is_first & (uptrend != is_uptrend(*previous))).alias("trend_changed"),
     )

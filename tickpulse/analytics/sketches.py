@@ -53,7 +53,9 @@ def distinct_traders(trades: DataFrame, days: int = 3, precision_bits: int = 14)
     )
     trailing = Window.partitionBy("ticker").orderBy(F.unix_date("trade_date")).rangeBetween(1 - days, 0)
     return daily.withColumn("trailing", F.hll_union_agg("sketch").over(trailing)).select(
-        *("ticker", "trade_date", "trades"),
+        "ticker",
+        "trade_date",
+        "trades",
         estimate(F.col("sketch")).alias("traders_1d"),
         estimate(F.col("trailing")).alias(f"traders_{days}d"),
     )

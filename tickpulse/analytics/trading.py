@@ -138,7 +138,12 @@ def top_traders(trades: DataFrame, places: int = 5) -> DataFrame:
         .where(F.col("trader_rank") <= places)
         .join(known.groupBy(*day).agg(F.sum("volume").alias("day_volume")), day)
         .select(
-            *(*day, "trader_rank", "trader_id", "trades", "total_volume", "net_volume"),
+            *day,
+            "trader_rank",
+            "trader_id",
+            "trades",
+            "total_volume",
+            "net_volume",
             percent("total_volume", "day_volume").alias("volume_pct"),
         )
     )

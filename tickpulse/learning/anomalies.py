@@ -64,7 +64,8 @@ def hourly_traits(trades: DataFrame, news: DataFrame) -> DataFrame:
             "ticker",
             hour_start.alias("hour_start"),
             market_session(hour_start).alias("market_session"),
-            *("total_trades", "total_volume"),
+            "total_trades",
+            "total_volume",
             F.zeroifnull("total_articles").alias("total_articles"),
             *(
                 F.struct(trait.value.alias("value"), trait.noise.alias("noise")).alias(name)
@@ -105,7 +106,8 @@ def rank_anomalies(hours: DataFrame, min_baseline_hours: int = 6, threshold: flo
         .withColumns({"anomaly_score": score, "cause": F.when(score > 0, cause)})
         .select(
             *(name for name in hours.columns if name not in traits),
-            *("baseline_hours", "anomaly_score"),
+            "baseline_hours",
+            "anomaly_score",
             F.col("cause.name").alias("main_cause"),
             F.round("cause.z", 4).alias("main_cause_deviation"),
             F.coalesce(F.col("anomaly_score") >= threshold, F.lit(False)).alias("is_anomaly"),

@@ -21,7 +21,9 @@ TOPICS = 24
 VOCABULARY_SIZE = 20_000
 NAME_TERMS = 5
 
+# In every iteration each training task sends on sums as large as the model, so their number is limited.
 _WORDINGS_PER_TASK = 50_000
+_MAX_TASKS = 8192
 
 
 def with_terms(articles: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def with_topics(articles: DataFrame, topics: int = TOPICS, min_wordings: int = 3
     )
     has_known_word = F.size(F.unwrap_udt("counts")["values"]) > 0
     # The starts are drawn per partition, so a layout fixed by the data makes the topics repeatable.
-    laid_out = wordings.repartition(math.ceil(total / _WORDINGS_PER_TASK), "terms").sortWithinPartitions("terms")
+    tasks = min(math.ceil(total / _WORDINGS_PER_TASK), _MAX_TASKS)
+    laid_out = wordings.repartition(tasks, "terms").sortWithinPartitions("terms")
     kmeans = KMeans(k=topics, distanceMeasure="cosine", seed=0, maxIter=10)
     clusters = kmeans.fit(vectorizer.transform(laid_out).where(has_known_word))
 

@@ -47,9 +47,7 @@ class HeadlineScorer:
         """Score what is new among the landings, and return the appended rows."""
         return self.news.append_once(self._news_rows(extract_headlines(landings), self.news.read()))
 
-    def start(
-        self, landings: DataFrame, checkpoint: str, every_seconds: int | None = POLL_SECONDS
-    ) -> StreamingQuery:
+    def start(self, landings: DataFrame, checkpoint: str, every_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
         """Keep scoring a stream of landings."""
 
         def append(articles: DataFrame, load: str) -> None:

@@ -48,9 +48,7 @@ def ranked_percentile(value: str, fraction: float) -> Column:
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
-def select_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
-) -> DataFrame:
+def select_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """Named percentiles per group, for values that may nearly all be distinct.
 
     A first pass counts values in narrow logarithmic bands, a few thousand per group. Only the bands that

@@ -98,10 +98,19 @@ def stock_sentiment(news: DataFrame, bars: DataFrame, horizon_hours: Sequence[in
     later = {f"{hours}hr": f"price_{hours}hr_later" for hours in horizon_hours}
     prices = horizon_prices(bars, horizon_hours, vwap_at_news="vwap", volume_at_news="total_volume")
     return join_at_publication(news, prices).select(
-        *("article_id", "ticker", "headline", "news_source"),
-        *("sentiment", "sentiment_score", "sentiment_numeric"),
-        *("published_at", "news_date", "news_hour"),
-        *("price_at_news", "vwap_at_news", "volume_at_news"),
+        "article_id",
+        "ticker",
+        "headline",
+        "news_source",
+        "sentiment",
+        "sentiment_score",
+        "sentiment_numeric",
+        "published_at",
+        "news_date",
+        "news_hour",
+        "price_at_news",
+        "vwap_at_news",
+        "volume_at_news",
         *later.values(),
         *(pct_change("price_at_news", price).alias(f"pct_change_{span}") for span, price in later.items()),
         *(

@@ -14,6 +14,7 @@ from tickpulse.functions.clock import DAY, HOUR, MINUTE, floor_time, seconds_bet
 from tickpulse.operators.percentiles import select_percentiles
 from tickpulse.sources.tables import read_table
 
+# The moment for which the report is made unless another is given. The command line gives the present.
 DEFAULT_CHECK_TIME = datetime(2025, 3, 11, 20, 3, tzinfo=UTC)
 
 
@@ -112,9 +113,7 @@ def _for_each_source(
     return reduce(DataFrame.unionByName, results)
 
 
-def check_source_freshness(
-    spark: SparkSession, data_dir: str, now: datetime | None = DEFAULT_CHECK_TIME
-) -> DataFrame:
+def check_source_freshness(spark: SparkSession, data_dir: str, now: datetime | None = DEFAULT_CHECK_TIME) -> DataFrame:
     """Report how stale each raw source is against its limits at ``now``; None stands for the present."""
     return _for_each_source(spark, data_dir, lambda raw, source: freshness(raw, source, now))
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from tickpulse.functions.clock import EPOCH, utc_date
 from tickpulse.schemas import INPUT_TABLES
 
+# A long backlog is worked off in batches of this size, so that a failure does not undo all of the catching up.
+MAX_BATCH_BYTES = 1 << 40
+
 _OTHER_FORMATS = {"json": {}, "orc": {}, "csv": {"header": True, "multiLine": True, "escape": '"'}}
 
 
@@ -34,7 +37,7 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The files at or below ``path`` as a stream, oldest first."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     return spark.readStream.load(path, **_reader_settings(path, schema), **limit)
 
 

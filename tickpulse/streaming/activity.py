@@ -44,7 +44,12 @@ class HourlyFlow(LiveTable):
 
     def read(self) -> DataFrame:
         return self.flow.read().select(
-            *("ticker", "hour_start", "total_trades", "total_volume", "buy_volume", "sell_volume"),
+            "ticker",
+            "hour_start",
+            "total_trades",
+            "total_volume",
+            "buy_volume",
+            "sell_volume",
             div0("buy_volume", "sell_volume").alias("buy_sell_ratio"),
             percent("algo_trades", "total_trades").alias("algo_pct"),
             F.try_divide("latency_sum", "latencies").alias("avg_latency_ms"),

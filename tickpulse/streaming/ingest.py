@@ -19,6 +19,7 @@ from tickpulse.sources.topic import FolderTopic, Topic
 from tickpulse.streaming.batches import BATCH_SECONDS, run_to_end, start_batches
 from tickpulse.workspace import cached, job_folder
 
+# Where in the topic the restart drill stops the ingest unless it is told otherwise.
 DEFAULT_STOP_TIME = datetime(2025, 3, 12, tzinfo=UTC)
 
 

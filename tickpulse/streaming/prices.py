@@ -97,8 +97,16 @@ class QuoteBoard(LiveTable):
 
     def prepare(self, raw_trades: DataFrame) -> DataFrame:
         return on_timeline(clean_trades(raw_trades)).selectExpr(
-            *("ticker", "trade_date", "event_timestamp AS last_trade_at", "trade_id", "price", "bid", "ask"),
-            *("price AS day_high", "price AS day_low", "volume AS day_volume"),
+            "ticker",
+            "trade_date",
+            "event_timestamp AS last_trade_at",
+            "trade_id",
+            "price",
+            "bid",
+            "ask",
+            "price AS day_high",
+            "price AS day_low",
+            "volume AS day_volume",
         )
 
     def apply(self, batch: DataFrame, load: str) -> None:
