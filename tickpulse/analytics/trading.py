@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickpulse.functions.arithmetic import div0, percent, sum_where
-from tickpulse.functions.clock import MINUTE, local_date, local_minute, market_session, seconds_between
+from tickpulse.functions.arithmetic import div0, percent
+from tickpulse.functions.clock import local_date, local_minute, market_session
 from tickpulse.functions.signals import net_volume
-from tickpulse.market import ACTIONS, EXCHANGE_ZONE
+from tickpulse.market import EXCHANGE_ZONE
 from tickpulse.operators.percentiles import ranked_percentile, with_ranks
-from tickpulse.operators.running import GREATEST, accumulate_over_time
 from tickpulse.plans.inputs import load_trades
 from tickpulse.plans.staging import on_timeline
 from tickpulse.plans.warehouse import Warehouse
@@ -57,26 +56,6 @@ def volume_profile(trades: DataFrame, slot_minutes: int = 30, zone: str = EXCHAN
     )
 
 
-def reversals(trades: DataFrame, within_seconds: int = MINUTE) -> DataFrame:
-    """Per trader, ticker and date with any, the trades that follow one on the other side that closely."""
-    book = ["trader_id", "ticker"]
-    latest = {f"last_{side}": F.when(F.col("action") == side, F.col("event_timestamp")) for side in ACTIONS}
-    sided = on_timeline(trades).where(F.isnotnull("trader_id") & F.col("action").isin(*ACTIONS))
-    other_side = F.when(F.col("action") == "buy", F.col("last_sell")).otherwise(F.col("last_buy"))
-    reverses = seconds_between(other_side, "event_timestamp") <= within_seconds
-    return (
-        accumulate_over_time(sided.withColumns(latest), book, "event_timestamp", dict.fromkeys(latest, GREATEST))
-        .groupBy(*book, "trade_date")
-        .agg(
-            F.count("*").alias("trades"),
-            F.count_if(reverses).alias("reversals"),
-            sum_where(reverses, "volume").alias("reversed_volume"),
-        )
-        .where(F.col("reversals") > 0)
-        .withColumn("reversal_pct", percent("reversals", "trades"))
-    )
-
-
 def type_mix(trades: DataFrame) -> DataFrame:
     """Each ticker's trades by trader type, as counts and as shares of trades (not of volume)."""
     kinds = ("algo", "retail", "institutional")
@@ -180,11 +159,6 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_profile(load_trades(spark, data_dir))
 
 
-def quick_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find traders who buy and sell a ticker within a minute, which inflates its volume and buy pressure."""
-    return reversals(load_trades(spark, data_dir))
-
-
 def trader_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ratio of algorithmic, retail and institutional trading per ticker."""
     return type_mix(load_trades(spark, data_dir))

@@ -12,6 +12,7 @@ from tickpulse.analytics import (
     event_windows,
     news_impact,
     price_series,
+    reversals,
     sentiment,
     sketches,
     trading,
@@ -96,6 +97,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         price_series.daily_realized_volatility,
         price_series.order_flow_price_impact,
         price_series.bar_ema_signals,
+        reversals.quick_reversals,
         sentiment.hourly_ticker_sentiment,
         sentiment.decayed_sentiment_index,
         sentiment.hourly_ai_news,
@@ -105,7 +107,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         sketches.approx_heavy_traders,
         trading.label_market_sessions,
         trading.intraday_volume_profile,
-        trading.quick_reversals,
         trading.trader_type_mix,
         trading.execution_quality,
         trading.top_traders_per_ticker,
