@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_ITERATIONS = 200
+DRAWN_STARTS = 10
 
 # The grid has 129 cells along each coordinate. The outermost ones take all that lies further out.
 _CELLS_PER_DEVIATION = 16
@@ -75,26 +76,32 @@ def _iterate(
 
 
 def _fit_on_grid(points: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:
-    """The best centres for the grid's cells, from starts that cut them into equal parts along each coordinate."""
+    """The best centres for the grid's cells, starting from equal parts along each coordinate and from drawn cells."""
     edge = F.lit(_GRID_DEVIATIONS)
     cell = [F.floor(F.greatest(-edge, F.least(edge, name)) * _CELLS_PER_DEVIATION) for name in columns]
     summary = points.groupBy(*cell).agg(F.array(*map(F.avg, columns), F.count("*")).alias("summary"))
     cells = np.unique(np.round([row.summary for row in summary.select("summary").collect()], _DECIMALS), axis=0)
     positions, weights = cells[:, :-1], cells[:, -1]
 
-    outcomes = []
+    starts = []
     for order in np.argsort(positions, axis=0, kind="stable").T:
         parts = np.empty(len(order), int)
         parts[order] = (np.cumsum(weights[order]) - weights[order] / 2) * k // weights.sum()
-        outcomes.append(_settle(positions, weights, parts))
-    return min(outcomes, key=lambda outcome: outcome[0])[1]
+        starts.append(parts)
+    for drawn in np.random.default_rng(0).choice(positions, (DRAWN_STARTS, k)):
+        starts.append(_squared_distances(positions, drawn).argmin(axis=1))
+    return min((_settle(positions, weights, start) for start in starts), key=lambda outcome: outcome[0])[1]
+
+
+def _squared_distances(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((positions[:, None] - centres) ** 2).sum(axis=2)
 
 
 def _settle(positions: np.ndarray, weights: np.ndarray, clusters: np.ndarray) -> tuple[float, np.ndarray]:
     """The mean squared distance and the centres at which Lloyd's iterations over weighted cells end."""
     for _ in range(MAX_ITERATIONS):
         centres = np.array([np.average(positions, 0, weights * (clusters == one)) for one in np.unique(clusters)])
-        distances = ((positions[:, None] - centres) ** 2).sum(axis=2)
+        distances = _squared_distances(positions, centres)
         if np.array_equal(clusters, distances.argmin(axis=1)):
             break
         clusters = distances.argmin(axis=1)
