@@ -1,4 +1,7 @@
-"""Every job whose result SQL can state is held to that SQL, on the given tables, on odd ones and on empty ones."""
+"""Every job whose result SQL can state is held to that SQL, on the given tables, on odd ones and on empty ones.
+
+Jobs that take another path for crowded keys also get tables that each lie mostly in one instant.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +10,38 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import DataFolder, assert_matches_sql, given_tables, plan_of
+from tests.odd_tables import odd_tables
+from tests.support import DataFolder, article, assert_matches_sql, given_tables, plan_of, trade
 from tickpulse.jobs import JOBS
+from tickpulse.operators.skew import MIN_PIECE_ROWS
 from tickpulse.portable_sql import jobs_with_sql
 from tickpulse.schemas import INPUT_TABLES
 
-CASES = [(job, tables) for job in jobs_with_sql() for tables in ("given", "odd")] + [(job, "empty") for job in JOBS]
+SALTING_JOBS = [
+    "mart_stock_sentiment",
+    "stream_news_price_moves",
+    "price_at_horizons",
+    "news_volume_reaction",
+    "running_vwap_slippage",
+]
+CASES = [
+    *((job, tables) for job in jobs_with_sql() for tables in ("given", "odd")),
+    *((job, "crowded") for job in SALTING_JOBS),
+    *((job, "empty") for job in JOBS),
+]
 
 # Operators whose work is quadratic, or is done in Python row by row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def crowded_tables() -> dict[str, list]:
+    tables = odd_tables()
+    tables["raw_trades"] += [trade("09 02:00:00")] * (2 * MIN_PIECE_ROWS)
+    tables["scored_news"] += [article("09 01:00:00"), article("09 02:00:00"), article("09 02:00:00.000001")]
+    tables["scored_news"] += [article("11 22:00:00", article_id=str(number)) for number in range(MIN_PIECE_ROWS + 1)]
+    return tables
+
+
 def checked_result(spark, job: str, data_dir: str, has_input: bool) -> DataFrame:
     result = JOBS[job](spark, data_dir)
     if job in jobs_with_sql():
@@ -30,8 +54,9 @@ def checked_result(spark, job: str, data_dir: str, has_input: bool) -> DataFrame
 @pytest.fixture(scope="module")
 def checks(spark, request, odd_dir, tmp_path_factory):
     """The selected cases, started a few at a time, since one small job leaves most cores idle."""
-    empty_dir = DataFolder(tmp_path_factory.mktemp("empty")).add(**dict.fromkeys(INPUT_TABLES, ()))
-    folders = {"given": given_tables(), "odd": odd_dir, "empty": empty_dir}
+    made = {"crowded": crowded_tables(), "empty": dict.fromkeys(INPUT_TABLES, ())}
+    folders = {name: DataFolder(tmp_path_factory.mktemp(name)).add(**tables) for name, tables in made.items()}
+    folders |= {"given": given_tables(), "odd": odd_dir}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {

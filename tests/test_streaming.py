@@ -116,9 +116,11 @@ def test_only_the_load_time_closes_a_final_bar(spark, data, folder):
     assert values(job.read_late_trades(), "trade_id") == [too_late["trade_id"]]
 
 
-def test_topic_bars_count_a_retry_in_a_later_batch_once(spark, data, folder):
-    assert stream_topic_bars(spark, data.add(trade_messages=[message(0, payload("10:00:05"))]), folder).isEmpty()
-    later = [message(offset, payload(time)) for offset, time in enumerate(["10:00:05", "10:00:06", "10:11:00"], 1)]
+def test_topic_bars_count_a_later_retry_once_and_are_not_closed_by_a_postdated_trade(spark, data, folder):
+    early = [message(0, payload("10:00:05")), message(1, payload("31 10:00:00"))]
+    assert stream_topic_bars(spark, data.add(trade_messages=early), folder).isEmpty()
+    times = ["10:00:05", "10:00:06", "10:11:00"]
+    later = [message(offset, payload(time), time) for offset, time in enumerate(times, 2)]
     bars = stream_topic_bars(spark, data.add(trade_messages=later), folder)
     assert values(bars, "bar_timestamp", "trade_count") == [(at("10:00:00"), 2)]
 

@@ -132,20 +132,23 @@ def activity_cube(trades: DataFrame) -> DataFrame:
     """Totals for every combination of ticker, date and trader type.
 
     ``grouping_level`` adds 4, 2 and 1 for each of them that is summed over, which tells subtotals from
-    real nulls. Trades are summed per trader first, so that only those sums are copied into the eight levels.
+    real nulls. ``cube`` would shuffle every trader once per level to count them. Here a trader's sums, at
+    most one per cell, are brought together first, so that all eight levels are counted where they lie.
     """
-    dimensions = ["ticker", "trade_date", "trader_type"]
+    dimensions = {"ticker": 4, "trade_date": 2, "trader_type": 1}
     totals = {"total_trades": F.count("*"), "total_volume": F.sum("volume"), "total_trade_value": F.sum("trade_value")}
+    sums = [F.sum(name).alias(name) for name in totals]
+    level = F.col("grouping_level")
     return (
         trades.groupBy(*dimensions, "trader_id")
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
-            *(F.sum(name).alias(name) for name in totals),
-            F.count_distinct("trader_id").alias("distinct_traders"),
-        )
-        .select("grouping_level", *dimensions, *totals, "distinct_traders")
+        .repartition("trader_id")
+        .withColumn("grouping_level", F.explode(F.sequence(F.lit(0), F.lit(sum(dimensions.values())))))
+        .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()})
+        .groupBy(level, *dimensions, "trader_id")
+        .agg(*sums)
+        .groupBy(level, *dimensions)
+        .agg(*sums, F.count("trader_id").alias("distinct_traders"))
     )
 
 

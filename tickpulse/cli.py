@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickpulse.jobs import JOBS
 from tickpulse.learning.headline_classifier import LearnedClassifier
 from tickpulse.news.classifiers import BatchModelClassifier, Classifier, LexiconClassifier, onnx_model
-from tickpulse.news.scoring import POLL_SECONDS, HeadlineScorer
+from tickpulse.news.scoring import POLL_SECONDS, HeadlineScorer, pretrained_headline_sentiment
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.plans.refresh import refresh_end_to_end
 from tickpulse.plans.warehouse import MODELS, Warehouse, build_report
@@ -46,6 +46,8 @@ STREAMS = {
     "news-price-moves": NewsPriceMoves,
 }
 
+_MODEL_HELP = "folder of a pretrained model, readable on the executors"
+
 
 def ingest(spark: SparkSession, options: Namespace) -> int:
     """Append the trade topic's valid messages to a raw trades table, and quarantine the others."""
@@ -75,6 +77,11 @@ def poll(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def label(spark: SparkSession, options: Namespace) -> int:
+    """Label every landed headline with a pretrained model, without touching the news table."""
+    return _deliver(pretrained_headline_sentiment(spark, options.data, options.onnx_model), options)
+
+
 def build(spark: SparkSession, options: Namespace) -> int:
     """Publish the staging views and rebuild the mart tables."""
     warehouse = Warehouse.over(spark, options.data, options.folder)
@@ -110,7 +117,10 @@ def run(spark: SparkSession, options: Namespace) -> int:
     job = JOBS[options.job]
     offered = {"folder": options.folder, "classifier": _classifier(spark, options)}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(spark, options.data, **accepted)
+    return _deliver(job(spark, options.data, **accepted), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -158,6 +168,11 @@ def _add_folder(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--folder", required=required, help="the job's own folder for its tables and progress")
 
 
+def _add_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    parser.add_argument("--rows", type=int, default=20, help="rows to show if there is no --output")
+
+
 def _add_pace(parser: ArgumentParser, seconds: int) -> None:
     _add_folder(parser)
     parser.add_argument("--batch-size", type=int, help="most messages (Kafka) or files (folder) in a batch")
@@ -168,7 +183,7 @@ def _add_pace(parser: ArgumentParser, seconds: int) -> None:
 
 def _add_classifier(parser: ArgumentParser, required: bool) -> None:
     choice = parser.add_mutually_exclusive_group(required=required)
-    choice.add_argument("--onnx-model", help="folder of a pretrained model, readable on the executors")
+    choice.add_argument("--onnx-model", help=_MODEL_HELP)
     choice.add_argument("--learned-model", help="the folder that train_headline_classifier was given")
     choice.add_argument("--terms", help="table of word weights for the stand-in classifier")
 
@@ -207,6 +222,11 @@ def build_parser() -> ArgumentParser:
     _add_scoring(polling)
     _add_pace(polling, POLL_SECONDS)
 
+    labelling = command(label)
+    _add_data(labelling)
+    labelling.add_argument("--onnx-model", required=True, help=_MODEL_HELP)
+    _add_output(labelling)
+
     building = command(build)
     _add_data(building)
     _add_folder(building)
@@ -233,8 +253,7 @@ def build_parser() -> ArgumentParser:
     _add_data(running)
     _add_folder(running, required=False)
     _add_classifier(running, required=False)
-    running.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    running.add_argument("--rows", type=int, default=20, help="rows to show if there is no --output")
+    _add_output(running)
     return parser
 
 

@@ -25,7 +25,7 @@ MERGEABLE_BAR_COLUMNS = (
 )
 BAR_KEY = ("ticker", "bar_timestamp")
 
-# Spark sorts a task's trades to aggregate whole ticks. They are stored nearly in time order, so time leads.
+# Spark sorts a task's trades to aggregate whole ticks. Time leads, as it tells more of them apart.
 BAR_GROUPING = ("bar_timestamp", "ticker")
 
 

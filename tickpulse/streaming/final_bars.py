@@ -57,8 +57,8 @@ class FinalBars(StreamingJob):
         delay = f"{self.grace_minutes} minutes"
         events = trades.unionByName(loads, allowMissingColumns=True).withWatermark("event_timestamp", delay)
         clocked = events.unionByName(loads.withWatermark("event_timestamp", delay), allowMissingColumns=True)
-        # Load times form bars without trades. A filter on the count cannot be pushed below the watermarks.
-        return windowed_bars(with_minute(clocked)).where(F.col("trade_count") > 0)
+        # The load times are dropped again. Naming the watermarked column keeps this filter after the watermarks.
+        return windowed_bars(with_minute(clocked.where("price IS NOT NULL OR event_timestamp IS NULL")))
 
     def late_trades(self, raw_trades: DataFrame) -> DataFrame:
         return on_timeline(priced_trades(raw_trades)).where(~self._is_on_time())
@@ -82,7 +82,8 @@ class TopicBars(StreamingJob):
     """Finished bars straight from the trade topic, without waiting for the raw table.
 
     Retries of a trade count once. A bar is emitted when a trade from ``grace_minutes`` after its end has
-    been seen, and trades for it that come later still are dropped; the batch bars remain the full truth.
+    been seen, and trades for it that come later still are dropped. So are trades dated that long after their
+    message, since one of them could close all bars to come. The batch bars remain the full truth.
     """
 
     reads = ("trade_messages",)
@@ -94,6 +95,7 @@ class TopicBars(StreamingJob):
     def start(self, messages: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> list[StreamingQuery]:
         ticks = (
             on_timeline(priced_trades(accepted(decode_trades(messages))))
+            .where(F.col("event_timestamp") < shift_time("appended_at", self.grace_minutes * MINUTE))
             .select("ticker", "event_timestamp", "trade_id", "price", "volume")
             .withWatermark("event_timestamp", f"{self.grace_minutes} minutes")
         )

@@ -2,7 +2,7 @@
 WITH distinct_ticks AS (
     SELECT DISTINCT upper(ticker) AS ticker, event_timestamp, trade_id, price, volume
     FROM sent_trades
-    WHERE price > 0 AND volume > 0 AND ticker IS NOT NULL
+    WHERE price > 0 AND volume > 0 AND ticker IS NOT NULL AND event_timestamp < appended_at + INTERVAL 10 MINUTE
 )
 SELECT ticker, date_trunc('minute', event_timestamp) AS bar_timestamp,
        first(price ORDER BY event_timestamp, trade_id NULLS FIRST, price) AS open,
