@@ -7,7 +7,18 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, crash_in, data_files, frame, query, trade, values
+from tests.support import (
+    article,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    crash_in,
+    data_files,
+    frame,
+    query,
+    trade,
+    values,
+)
 from tickpulse.maintenance.aggregates import BarTable, refresh_changed_activity, upsert_late_bars
 from tickpulse.maintenance.articles import LatestNewsTable, remap_news_tickers, upsert_latest_news
 from tickpulse.maintenance.horizons import ArticlePriceTable, backfill_matured_horizons
@@ -60,6 +71,8 @@ def test_latest_news_takes_in_scorings_that_arrive_later_the_same_day(spark, dat
     upsert_latest_news(spark, data.add(scored_news=[row for row in scorings if row["ingested_at"] < noon]), folder)
     data.add(scored_news=[row for row in scorings if row["ingested_at"] >= noon])
     assert_matches_sql(upsert_latest_news(spark, data.path, folder), "upsert_latest_news", data.path)
+    without_id = [row for row in scorings if row["article_id"] is None]
+    assert_same_rows(spark.read.parquet(f"{folder}/news_without_id"), frame(spark, "scored_news", without_id))
 
 
 def test_upserted_bars_equal_a_rebuild_however_often_the_load_is_applied(spark, odd_dir, folder):
@@ -98,10 +111,21 @@ def test_backfilled_prices_equal_fresh_ones_and_a_second_run_changes_nothing(spa
 
     fresh = ArticlePriceTable(spark, str(tmp_path / "fresh"))
     now = at("31 00:00:00")
-    fresh.create(stored.read().select(*ARTICLE_KEY, F.lit(now).alias("ingested_at")), load_ticks(spark, odd_dir), now)
+    articles = stored.read().select(*ARTICLE_KEY, F.lit(now).alias("ingested_at"))
+    fresh.add_articles(articles, load_ticks(spark, odd_dir), now)
     assert_same_rows(stored.read(), fresh.table.read())
 
 
+def test_a_later_backfill_takes_in_newer_articles_and_fills_their_horizons_past_midnight(spark, data, folder):
+    data.add(raw_trades=[trade("06 23:30:00")], scored_news=[article("06 10:00:00"), article("06 23:30:00")])
+    assert backfill_matured_horizons(spark, data.path, folder).isEmpty()
+    data.add(raw_trades=[trade("07 00:30:00", price=11.0), trade("07 09:00:00")])
+    changes = backfill_matured_horizons(spark, data.path, folder)
+    assert values(changes, "horizon_hours", "new_price", "change_type") == [(1, 11.0, "filled")]
+    stored = ArticlePriceTable(spark, folder).table.read()
+    assert values(stored, "price_0hr", "price_1hr") == [(None, None), (10.0, 11.0)]
+
+
 def test_remapping_updates_the_stored_news_once(spark, odd_dir, folder):
     remap_news_tickers(spark, odd_dir, folder)
     assert remap_news_tickers(spark, odd_dir, folder).isEmpty()

@@ -21,7 +21,14 @@ from tickpulse.operators.joins import fits_broadcast, narrowed_for
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.operators.kmeans import fit_centres
 from tickpulse.operators.percentiles import select_percentiles
-from tickpulse.operators.running import GREATEST, TOTAL, accumulate_before, accumulate_over_time, decayed_sums
+from tickpulse.operators.running import (
+    GREATEST,
+    TOTAL,
+    accumulate_before,
+    accumulate_over_time,
+    decayed_sums,
+    with_rank,
+)
 from tickpulse.operators.skew import PIECES_PER_TASK, CrowdedKeys, lookup, own_piece
 from tickpulse.session import shuffle_tasks
 
@@ -93,6 +100,12 @@ def test_accumulating_in_nested_blocks_equals_one_window(spark, chance):
     )
 
 
+def test_ties_share_a_rank_and_leave_gaps_across_blocks(spark):
+    rows = frame(spark, "score double", [(score,) for score in (0.0, -0.0, None, 2.5, 2.5, 2.75, -1.0)])
+    ranked = values(with_rank(rows, "rank", F.col("score"), block_width=1), "score", "rank")
+    assert ranked == [(None, None), (-1.0, 6), (0.0, 4), (0.0, 4), (2.5, 2), (2.5, 2), (2.75, 1)]
+
+
 def test_decayed_sums_follow_the_recurrence_across_blocks_and_long_silences(spark, chance):
     steps = sorted({*range(-400, 400), *chance.sample(range(400, 9000), 50), 10**6})
     rows = [("key", step, *[chance.uniform(1, 9)] * 2) for step in steps]

@@ -6,6 +6,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import DataFolder, article, assert_matches_sql, crash_in, plan_of, query, trade, values
+from tickpulse.jobs import JOBS
 from tickpulse.plans.refresh import refresh_end_to_end
 from tickpulse.plans.warehouse import Warehouse
 from tickpulse.portable_sql import portable_sql
@@ -34,6 +35,20 @@ def test_readers_of_the_article_mart_skip_other_dates(spark, data, folder):
     assert "PartitionFilters: [isnotnull(news_date" in plan_of(one_day)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("dashboard_activity_rollup", "marts/dashboard_activity_rollup"),
+        ("data_test_failures", "data_test_failures"),
+        ("ingest_rejected_messages", "rejected_messages_snapshot"),
+    ],
+)
+def test_a_second_run_replaces_the_stored_table(spark, odd_dir, folder, job, table):
+    for _ in range(2):
+        JOBS[job](spark, odd_dir, folder)
+    assert_matches_sql(spark.read.parquet(f"{folder}/{table}"), job, odd_dir)
+
+
 def test_an_unknown_model_is_refused(spark, data):
     with pytest.raises(ValueError, match="mart_typo"):
         Warehouse.over(spark, data.path).build(["stg_news", "mart_typo"])

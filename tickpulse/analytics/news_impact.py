@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.functions.arithmetic import pct_change, percent, sum_where
@@ -18,7 +18,7 @@ from tickpulse.functions.signals import is_directional, sentiment_correct
 from tickpulse.functions.statistics import correlation, slope, weighted_mean, weighted_stddev
 from tickpulse.market import MARKET_TICKER
 from tickpulse.operators.bars import BAR_KEY, look_ahead
-from tickpulse.operators.running import GREATEST, accumulate_before, by_day
+from tickpulse.operators.running import GREATEST, accumulate_before, by_day, with_rank
 from tickpulse.plans.inputs import load_closes, load_news
 from tickpulse.plans.marts import HORIZON_HOURS, ai_news, horizon_prices, is_major_event
 from tickpulse.plans.staging import clean_news
@@ -77,9 +77,8 @@ def sentiment_sensitivity(news: DataFrame, closes: DataFrame, min_articles: int
         .agg(F.sum("articles").alias("articles"), correlation(*fit).alias("correlation"), slope(*fit).alias("slope"))
         .where(F.col("articles") >= min_articles)
     )
-    # This window orders one row per ticker.
-    rank = F.rank().over(Window.orderBy(F.round(F.abs("correlation"), 6).desc_nulls_last()))
-    return tickers.withColumn("sensitivity_rank", F.when(F.isnotnull("correlation"), rank))
+    ranked = with_rank(tickers, "sensitivity_rank", F.round(F.abs("correlation"), 6), block_width=0.01)
+    return ranked.withColumn("sensitivity_rank", F.col("sensitivity_rank").cast("int"))
 
 
 def ai_event_impact(news: DataFrame, closes: DataFrame, tickers: Sequence[str] = AI_IMPACT_TICKERS) -> DataFrame:

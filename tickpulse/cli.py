@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -249,7 +249,9 @@ def build_parser() -> ArgumentParser:
     _add_pace(streaming, BATCH_SECONDS)
 
     running = command(run)
-    running.add_argument("job", choices=JOBS, metavar="job", help=", ".join(JOBS))
+    running.formatter_class = RawDescriptionHelpFormatter
+    running.epilog = "\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    running.add_argument("job", choices=JOBS, metavar="job", help="one of those listed below")
     _add_data(running)
     _add_folder(running, required=False)
     _add_classifier(running, required=False)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import HOUR, market_session, period_start
-from tickpulse.operators.running import TOTAL, accumulate_before
+from tickpulse.operators.running import with_rank
 from tickpulse.plans.inputs import load_news, load_trades
 from tickpulse.plans.marts import ticker_sentiment, trade_activity
 from tickpulse.plans.staging import on_timeline
@@ -100,7 +100,7 @@ def rank_anomalies(hours: DataFrame, min_baseline_hours: int = 6, threshold: flo
     cause = F.greatest(
         *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name"), F.col(name).alias("z")) for name in traits)
     )
-    scored = checkpointed(
+    scored = (
         hours.join(baselines, peers)
         .withColumns({name: deviation(name) for name in traits})
         .withColumns({"anomaly_score": score, "cause": F.when(score > 0, cause)})
@@ -113,15 +113,7 @@ def rank_anomalies(hours: DataFrame, min_baseline_hours: int = 6, threshold: flo
             F.coalesce(F.col("anomaly_score") >= threshold, F.lit(False)).alias("is_anomaly"),
         )
     )
-    return scored.join(_ranks(scored), "anomaly_score", "left").select(*scored.columns, "anomaly_rank")
-
-
-def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each distinct score, highest first, without ordering all hours in one task."""
-    counts = scored.where(F.isnotnull("anomaly_score")).groupBy("anomaly_score").agg(F.count("*").alias("hours"))
-    ordered = counts.withColumn("descent", -F.col("anomaly_score"))
-    ahead = accumulate_before(ordered, [], "descent", {"hours": TOTAL}, [F.floor])
-    return ahead.select("anomaly_score", (F.zeroifnull("hours_before") + 1).alias("anomaly_rank"))
+    return with_rank(scored, "anomaly_rank", F.col("anomaly_score"), block_width=1)
 
 
 def anomalous_ticker_hours(spark: SparkSession, data_dir: str) -> DataFrame:

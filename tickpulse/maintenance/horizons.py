@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.functions.clock import DAY, HOUR, utc_date
+from tickpulse.functions.clock import DAY, HOUR, on_utc_dates, utc_date
 from tickpulse.maintenance.increments import Increment
 from tickpulse.operators.bars import closing_prices, look_ahead
+from tickpulse.operators.joins import without_keys
 from tickpulse.plans.inputs import load_news, load_ticks
 from tickpulse.plans.marts import HORIZON_HOURS, join_at_publication
 from tickpulse.plans.staging import ARTICLE_KEY, distinct_articles
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.partitioned_table import PartitionedTable, with_neighbours
 from tickpulse.sources.tables import last_load_time, read_table
-from tickpulse.workspace import job_folder
+from tickpulse.workspace import checkpointed, job_folder, new_load_name
 
 
 class ArticlePriceTable:
@@ -27,15 +28,27 @@ class ArticlePriceTable:
     def __init__(self, spark: SparkSession, folder: str, horizon_hours: Sequence[int] = (0, *HORIZON_HOURS)) -> None:
         self.folder = folder
         self.horizons = {f"price_{hours}hr": hours for hours in horizon_hours}
+        self.days_ahead = math.ceil(max(horizon_hours) * HOUR / DAY)
         prices = ", ".join(f"{name} double" for name in self.horizons)
         columns = f"article_id string, ticker string, published_at timestamp, {prices}, news_date date"
         self.table = PartitionedTable(spark, f"{folder}/article_prices", columns, "news_date")
 
-    def create(self, news: DataFrame, ticks: DataFrame, through: datetime) -> None:
-        """Store the articles loaded by that time with the prices known then, unless the table exists."""
-        history = Increment(None, through)
-        priced = join_at_publication(distinct_articles(history.of(news)), self._prices(history.of(ticks), prefix=""))
-        self.table.create(priced.withColumn("news_date", utc_date("published_at")), history.name)
+    def add_articles(self, news: DataFrame, ticks: DataFrame, through: datetime) -> None:
+        """Store the articles loaded by that time that the table lacks.
+
+        They are priced from the same trades as the stored ones; in a new table, from those loaded by then.
+        """
+        loaded = Increment(None, through).of(news)
+        articles = distinct_articles(loaded).withColumn("news_date", utc_date("published_at"))
+        priced_through = Increment.missing_from(self.table, through).after
+        known = Increment(None, priced_through or through)
+        if priced_through is None:
+            self.table.create(join_at_publication(articles, self._prices(known.of(ticks))), known.name)
+            return
+        missing = checkpointed(without_keys(articles, self.table.read(), ARTICLE_KEY))
+        days = map(date.fromisoformat, with_neighbours(self.table.partitions_of(missing), self.days_ahead))
+        prices = self._prices(known.of(ticks).where(on_utc_dates("event_timestamp", days)))
+        self.table.fold(new_load_name(), join_at_publication(missing, prices), lambda rows: rows)
 
     def backfill(self, ticks: DataFrame, through: datetime) -> DataFrame:
         """Update the articles whose prices newly loaded trades fill or correct, and list each changed price.
@@ -44,7 +57,7 @@ class ArticlePriceTable:
         """
         increment = Increment.missing_from(self.table, through)
         dates, needed = increment.touched_dates(ticks)
-        candidates = self.table.read(with_neighbours(dates, -math.ceil(max(self.horizons.values()) * HOUR / DAY)))
+        candidates = self.table.read(with_neighbours(dates, -self.days_ahead))
         latest = {f"new_{name}": F.coalesce(f"new_{name}", name) for name in self.horizons}
         stale = (
             join_at_publication(candidates, self._prices(needed, prefix="new_"), "inner")
@@ -60,7 +73,7 @@ class ArticlePriceTable:
         self.table.update(increment.name, lambda: self.table.partitions_of(changed), swap_in)
         return self._changed_prices(changed)
 
-    def _prices(self, ticks: DataFrame, prefix: str) -> DataFrame:
+    def _prices(self, ticks: DataFrame, prefix: str = "") -> DataFrame:
         lookups = {prefix + name: ("close", hours * HOUR) for name, hours in self.horizons.items()}
         return look_ahead(closing_prices(ticks), **lookups)
 
@@ -83,11 +96,12 @@ class ArticlePriceTable:
 def backfill_matured_horizons(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Update the stored article prices that have arrived or changed since the last run, and list them.
 
-    The first run stores the table as it stood four hours before the latest load.
+    The table holds the articles loaded more than four hours before the latest trades. The first run stores
+    it as it stood then.
     """
     last_load = last_load_time(read_table(spark, data_dir, "raw_trades"))
     cutoff = last_load - timedelta(hours=max(HORIZON_HOURS))
     ticks = load_ticks(spark, data_dir)
     prices = ArticlePriceTable(spark, job_folder(spark, folder))
-    prices.create(load_news(spark, data_dir), ticks, through=cutoff - timedelta.resolution)
+    prices.add_articles(load_news(spark, data_dir), ticks, through=cutoff - timedelta.resolution)
     return prices.backfill(ticks, through=last_load)

@@ -153,6 +153,15 @@ def _block_summaries(
     )
 
 
+def with_rank(rows: DataFrame, name: str, score: Column, block_width: float) -> DataFrame:
+    """Add each row's rank among all, highest ``score`` first. Ties share a rank, and a null score has none."""
+    scored = checkpointed(rows.withColumn("descent", -score))
+    ties = scored.where(F.isnotnull("descent")).groupBy("descent").agg(F.count("*").alias("rows"))
+    ahead = accumulate_before(ties, [], "descent", {"rows": TOTAL}, [lambda descent: F.floor(descent / block_width)])
+    ranks = ahead.select("descent", (F.zeroifnull("rows_before") + 1).alias(name))
+    return scored.join(ranks, "descent", "left").select(*rows.columns, name)
+
+
 def decayed_sums(rows: DataFrame, keys: Sequence[str], step: str, decays: Mapping[str, float]) -> DataFrame:
     """Replace each column of ``decays`` by the sum of its own and all earlier values, faded with age.
 
