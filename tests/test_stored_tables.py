@@ -14,7 +14,7 @@ from tests.support import crash_in, data_files, frame, values
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.folders import Folder
 from tickpulse.sources.partitioned_table import PartitionedTable
-from tickpulse.workspace import checkpointed, in_parallel, job_folder, shared_folder
+from tickpulse.workspace import cached, checkpointed, in_parallel, job_folder, shared_folder
 
 COLUMNS = "total bigint, day date"
 MONDAY, TUESDAY = date(2025, 3, 10), date(2025, 3, 11)
@@ -95,6 +95,14 @@ def test_outputs_and_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert job_folder(spark).startswith(shared)
 
 
+def test_a_small_cached_result_is_written_as_one_file_and_then_released(spark, folder):
+    with cached(spark.range(100).groupBy((F.col("id") % 30).alias("key")).count()) as counts:
+        counts.write.parquet(folder)
+    assert len(data_files(folder)) == 1
+    assert not counts.storageLevel.useMemory
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,6 +7,7 @@ outlives any executor.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTING_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
@@ -51,7 +55,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    # By default a cached result keeps every shuffle partition, so a small batch would become a mass of tiny files.
+    settings = rows.sparkSession.conf
+    with _SETTING_LOCK:
+        original = settings.get(_COALESCE_CACHED_SETTING)
+        settings.set(_COALESCE_CACHED_SETTING, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_COALESCE_CACHED_SETTING, original)
     try:
         yield rows
     finally:
