@@ -96,11 +96,12 @@ def test_outputs_and_checkpoints_go_to_the_folder_that_the_session_names(spark):
 
 
 def test_a_small_cached_result_is_written_as_one_file_and_then_released(spark, folder):
+    settings = spark.conf.getAll
     with cached(spark.range(100).groupBy((F.col("id") % 30).alias("key")).count()) as counts:
         counts.write.parquet(folder)
     assert len(data_files(folder)) == 1
     assert not counts.storageLevel.useMemory
-    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+    assert spark.conf.getAll == settings
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(
     app_name: str = "tickpulse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,6 +35,21 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def briefly_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a block that runs no job, and leave the session as it was."""
+    with _SETTING_LOCK:
+        original = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if original is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, original)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a large shuffle; at least one for each core."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -7,7 +7,6 @@ outlives any executor.
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -17,10 +16,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from tickpulse.session import briefly_set
 
-_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_SETTING_LOCK = threading.Lock()
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,14 +54,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a block. Lineage is kept, so lost blocks are recomputed."""
     # By default a cached result keeps every shuffle partition, so a small batch would become a mass of tiny files.
-    settings = rows.sparkSession.conf
-    with _SETTING_LOCK:
-        original = settings.get(_COALESCE_CACHED_SETTING)
-        settings.set(_COALESCE_CACHED_SETTING, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_COALESCE_CACHED_SETTING, original)
+    with briefly_set(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:
