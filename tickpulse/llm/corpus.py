@@ -18,6 +18,8 @@ from tickpulse.workspace import job_folder
 # Together these tell rows apart even where ids repeat or are null.
 ROW_KEY = ["doc_id", "text_hash"]
 
+BROADCAST_BYTES = 16 << 20
+
 _SMALL_BYTES_PER_CORE = 8 << 20
 
 
@@ -54,7 +56,8 @@ def text_hash(text: Column | str = "text") -> Column:
 
 def content_key(text: Column | str = "text") -> Column:
     """128 bits of SHA-256, which stand for a text in a corpus of any size."""
-    return F.substring(F.unhex(F.sha2(whole_text(text), 256)), 1, 16)
+    # Known not to be null, the key makes joins add no filter, so that their branches can share one shuffle.
+    return F.coalesce(F.substring(F.unhex(F.sha2(whole_text(text), 256)), 1, 16), F.lit(b""))
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -62,11 +65,24 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return on_all_cores(documents).select(F.col("doc_id").cast("long"), text_hash(), whole_text().alias("text"))
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves that remainder. A null id is in no fold."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def measured(side: DataFrame) -> DataFrame:
+    """Mark a stored side of a join for broadcast if it is small.
+
+    Otherwise both sides are shuffled, and adaptive execution splits the partitions of hot keys.
+    """
+    return F.broadcast(side) if fits_broadcast(side, BROADCAST_BYTES) else side
+
+
 def match_rows(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join of documents with stored ``ROW_KEY`` columns. Texts are shuffled only if keys are many."""
     listed = keys.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash"))
     same = documents["doc_id"].eqNullSafe(listed["listed_id"]) & (text_hash(documents["text"]) == listed["listed_hash"])
-    return documents.join(F.broadcast(listed) if fits_broadcast(listed) else listed, same, how)
+    return documents.join(measured(listed), same, how)
 
 
 def stored(rows: DataFrame) -> DataFrame:

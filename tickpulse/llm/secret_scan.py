@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.llm.arrays import arrow_schema, chunks, text_function
-from tickpulse.llm.corpus import on_all_cores, read_documents, stored, whole_text
+from tickpulse.llm.corpus import measured, on_all_cores, read_documents, stored, whole_text
 from tickpulse.llm.spans import gaps_between, merged_spans
 from tickpulse.llm.trigrams import invert, trigram_query
-from tickpulse.operators.joins import fits_broadcast
 
 SEGMENT_BYTES = 2 << 20
 
@@ -138,8 +137,7 @@ def find_indexed_secrets(documents: DataFrame, index: DataFrame, rules: Sequence
     if queries and all(query.terms for query in queries):
         asked = F.col("trigram").isin(set().union(*(query.trigrams() for query in queries)))
         found = stored(index.where(asked).groupBy("segment").applyInArrow(search_segment, "candidate long"))
-        listed = F.broadcast(found) if fits_broadcast(found) else found
-        documents = documents.join(listed, _posting() == found["candidate"], "left_semi")
+        documents = documents.join(measured(found), _posting() == found["candidate"], "left_semi")
     return find_secrets(documents, rules).where(F.size("secrets") > 0)
 
 

@@ -29,9 +29,9 @@ def merged_spans(spans: Column) -> Column:
 def gaps_between(merged: Column, content: Column) -> Column:
     """The parts of a string or binary that lie before, between and after merged spans."""
 
-    def cut(spans: Column) -> Column:
+    def cut(spans: Column, whole: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), spans["end"])
-        ends = F.concat(spans["start"], F.array(F.length(content)))
-        return F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start))
+        ends = F.concat(spans["start"], F.array(F.length(whole)))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start))
 
-    return once(merged, cut)
+    return once(F.struct(merged.alias("spans"), content.alias("whole")), lambda row: cut(row["spans"], row["whole"]))
