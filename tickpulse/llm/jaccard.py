@@ -126,8 +126,8 @@ def _block(of_list: Column, draw: int = 0) -> Column:
     return F.xxhash64(of_list["token"], F.pmod(F.xxhash64("node", F.lit(draw)), of_list["blocks"]))
 
 
-def _search_block(rows: Iterable[tuple], percent: int) -> Iterator[tuple[int, int, int]]:
-    """Search a block, whose residents come first, for the partners of each resident and each visitor.
+def _search_block(rows: Iterable[tuple], percent: int, visitors_only: bool) -> Iterator[tuple[int, int, int]]:
+    """Search a block, whose residents come first, for the partners of its visitors, or of its residents too.
 
     Gives (node, other, 0) for the links that connect something new, and (node, node, links) to add up per node.
     """
@@ -142,7 +142,8 @@ def _search_block(rows: Iterable[tuple], percent: int) -> Iterator[tuple[int, in
     _, _, nodes, weights, sets = zip(*residents, strict=True)
     index, weights = SetIndex(sets), np.array(weights)
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for place, (_, visiting, node, copies, shingles) in enumerate(chain(residents, rows)):
+    queries = enumerate(rows, len(nodes)) if visitors_only else enumerate(chain(residents, rows))
+    for place, (_, visiting, node, copies, shingles) in queries:
         partners = index.similar(shingles, percent, min(place, len(nodes)))
         if len(partners):
             reached = sorted(set(roots[partners].tolist()))
@@ -154,7 +155,7 @@ def _search_block(rows: Iterable[tuple], percent: int) -> Iterator[tuple[int, in
     yield from ((nodes[place], nodes[place], links[place]) for place in np.flatnonzero(links))
 
 
-def _search(sets: DataFrame, residents: DataFrame, visitors: DataFrame, percent: int) -> DataFrame:
+def _search(sets: DataFrame, residents: DataFrame, visitors: DataFrame, percent: int, again: bool = False) -> DataFrame:
     """Bring the sets of nodes to the blocks where they reside or visit, and search there. Visitors are streamed."""
     schema, columns = arrow_schema(_FINDINGS), ["block", "visiting", "node", "copies"]
 
@@ -165,7 +166,7 @@ def _search(sets: DataFrame, residents: DataFrame, visitors: DataFrame, percent:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = groupby(chain.from_iterable(map(rows_of, batches)), key=lambda row: row[0])
-        findings = chain.from_iterable(_search_block(rows, percent) for _, rows in blocks)
+        findings = chain.from_iterable(_search_block(rows, percent, visitors_only=again) for _, rows in blocks)
         while some := [finding for _, finding in zip(range(1 << 14), findings, strict=False)]:
             yield pa.record_batch(list(np.array(some, np.int64).T), schema=schema)
 
@@ -215,7 +216,9 @@ def _find_links(sets: DataFrame, settings: JoinSettings, count_links: bool) -> D
         findings = _search(sets, homes, crowded.withColumn("block", _block(F.col("list"), 1)), settings.percent)
         homes = stored(homes.join(_cores(homes, findings, settings.block_sets), "node", "left"))
     residents, visitors = _remaining_visits(homes, settings.percent)
-    return findings if visitors.isEmpty() else findings.union(_search(sets, residents, visitors, settings.percent))
+    if visitors.isEmpty():
+        return findings
+    return findings.union(_search(sets, residents, visitors, settings.percent, again=True))
 
 
 def similarity_classes(

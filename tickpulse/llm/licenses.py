@@ -11,7 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import ahocorasick
 import numpy as np
@@ -95,8 +95,7 @@ class NoticeFinder:
                 raise ValueError(f"The notice {notice.wording!r} cannot have {notice.max_edits} edits.")
             for start, end in pairwise(len(phrase) * part // parts for part in range(parts + 1)):
                 seeds[phrase[start:end]].append((number, end - 1))
-            whole_words = f"(?<![^ ])(?=[^ ])(?:{regex.escape(phrase)})%s(?<=[^ ])(?![^ ])"
-            self._patterns.append([regex.compile(whole_words % (f"{{e<={n}}}" if n else "")) for n in range(parts)])
+            self._patterns.append([regex.compile(f"(?:{regex.escape(phrase)}){{e<={n}}}") for n in range(parts)])
         self._seeds = ahocorasick.Automaton()
         for seed, uses in seeds.items():
             self._seeds.add_word(seed, uses)
@@ -111,13 +110,15 @@ class NoticeFinder:
         return n_words, self._placed(text, _without_echoes(matches)) if matches else []
 
     def _verify(self, folded: str, number: int, start: int) -> tuple[int, int, int, int] | None:
-        """The closest match of a notice that starts near ``start``: its number, start, end and edits."""
+        """The closest run of whole words to a notice that would start here: its number, start, end and edits."""
+        end, size = start + len(self._phrases[number]), len(folded)
         for edits, pattern in enumerate(self._patterns[number]):
-            end = start + len(self._phrases[number]) + edits
-            # The search sees past the candidate, so that its own end cannot pass for the end of a word.
-            match = pattern.search(folded, max(0, start - edits), end + 1)
-            if match and match.end() <= end:
-                return number, *match.span(), edits
+            near = range(-edits, edits + 1)
+            starts = [at for step in near if (at := start + step) == 0 or 0 < at < size and folded[at - 1] == " "]
+            ends = [at for step in near if (at := end + step) == size or 0 < at < size and folded[at] == " "]
+            for first, last in product(starts, ends):
+                if first < last and pattern.fullmatch(folded[first:last]):
+                    return number, first, last, edits
         return None
 
     def _placed(self, text: str, matches: Iterable[tuple[int, int, int, int]]) -> list[tuple]:

@@ -29,15 +29,15 @@ _EXAMPLES = "buckets array<int>, weights array<float>, label int"
 class TrainingSettings:
     """``max_examples`` bounds the labelled documents that are learned from; a hash of the id picks them.
 
-    Each of ``shards`` tasks makes ``epochs`` passes over its share before every one of ``averagings``, while the
-    learning rate falls evenly from ``rate`` to 0.
+    Each of ``shards`` tasks makes whole shuffled passes over its share, for ``steps`` steps at least,
+    before every one of ``averagings``. The learning rate falls evenly from ``rate`` to 0.
     """
 
     max_examples: int = 12_000
     dimensions: int = 8
     shards: int = 6
     averagings: int = 3
-    epochs: int = 2
+    steps: int = 2000
     rate: float = 1.0
     seed: int = 0
 
@@ -72,7 +72,7 @@ def _train_shards(examples: DataFrame, model: SubwordModel, step: int, settings:
         bags = [(buckets.values.to_numpy(), weights.values.to_numpy(), label.as_py()) for buckets, weights, label in rows]
         if bags:
             random = np.random.default_rng([settings.seed, step])
-            order = np.concatenate([random.permutation(len(bags)) for _ in range(settings.epochs)])
+            order = np.concatenate([random.permutation(len(bags)) for _ in range(0, settings.steps, len(bags))])
             own = start.value.with_parameters(start.value.parameters())
             own.descend((bags[at] for at in order), np.linspace(first_rate, last_rate, len(order)).tolist())
             yield pa.record_batch({"examples": [len(bags)], "parameters": [own.parameters().tobytes()]})

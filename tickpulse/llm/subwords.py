@@ -20,10 +20,11 @@ GRAM_SIZES = (2, 3, 4)
 
 # All pairs of a word with itself share a bucket, so that what is learned of stuttering holds for any word.
 _STUTTER_BUCKET = 0
+_TEXT_START = 1
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 8 * hashes.itemsize - BUCKET_BITS).astype(np.int32)
+    return (scrambled(hashes.astype(np.uint64)) >> 64 - BUCKET_BITS).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class Features:
 
         running = hashes[words.codes]
         before = np.roll(running, 1)
-        before[words.offsets[:-1][words.counts > 0]] = 0
+        before[words.offsets[:-1][words.counts > 0]] = _TEXT_START
         pairs = np.where(before == running, _STUTTER_BUCKET, _buckets(scrambled(before) + running))
         return cls(words, spellers, np.concatenate([_buckets(hashes), *grams]), weights, pairs)
 
