@@ -1,28 +1,29 @@
-"""The library's inference path, run by ONNX Runtime itself, gives what the stand-in's weights say it must."""
+"""The library's inference path, run by ONNX Runtime itself, gives what a tiny model's weights say it must."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
-from _checks.news import stand_in_model
 from tests.odd_tables import odd_tables
 from tests.support import DataFolder, given_tables, landing, query, records, values
+from tests.tiny_model import model_files
 from tickpulse.cli import main
+from tickpulse.news.scoring import pretrained_headline_sentiment
+from tickpulse.sources.tables import read_table
 
 
 @pytest.mark.parametrize("tables", ["given", "odd"])
 def test_every_landed_headline_gets_the_verdict_of_the_weights(spark, tmp_path, tables):
     data_dir = given_tables() if tables == "given" else DataFolder(tmp_path).add(**odd_tables())
-    statement = Path(stand_in_model.__file__).with_name("headline_sentiment_by_stand_in.sql").read_text()
+    model = model_files(dict(read_table(spark, data_dir, "sentiment_terms").collect()))
+    statement = "SELECT article_id, headline, sentiment, sentiment_score FROM landings JOIN verdicts USING (headline)"
     # The network computes in single precision, which can move the fourth decimal by one.
     expected = [pytest.approx(row, abs=1.01e-4) for row in query(statement, data_dir)]
-    assert records(stand_in_model.headline_sentiment_by_stand_in(spark, data_dir)) == expected
+    assert records(pretrained_headline_sentiment(spark, data_dir, model)) == expected
 
 
 def test_the_command_line_runs_a_model_from_its_folder(spark, tmp_path):
-    for name, content in stand_in_model.model_files({"soars": 300}).items():
+    for name, content in model_files({"soars": 300}).items():
         (tmp_path / name).write_bytes(content)
     data_dir = DataFolder(tmp_path / "data").add(landed_headlines=[landing("one", "It soars"), landing("two", "")])
     assert main(f"label --data {data_dir} --onnx-model {tmp_path} --output {tmp_path}/labels".split()) == 0

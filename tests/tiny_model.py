@@ -1,8 +1,6 @@
-"""A stand-in for the pretrained language model, whose weights this machine does not have.
+"""A made-up sequence classifier, in the three files that an exported model consists of.
 
-The word weights of ``sentiment_terms`` are packed into the three files that an exported model consists of.
-The library's whole inference path then runs for real: tokenizer, cut at 512 tokens, padding, ONNX Runtime,
-softmax. The labels, however, are those of a word list and say nothing about a language model's quality.
+It only adds up word weights, but lets the tests run the whole inference path through ONNX Runtime.
 """
 
 from __future__ import annotations
@@ -11,14 +9,9 @@ import json
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from tickpulse.market import SENTIMENTS
-from tickpulse.news.scoring import pretrained_headline_sentiment
-from tickpulse.sources.tables import read_table
-
-MAX_VOCABULARY = 100_000
 
 # Element types of the ONNX format.
 _FLOAT, _INT64 = 1, 7
@@ -29,7 +22,7 @@ def _varint(number: int) -> bytes:
 
 
 def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
-    """A protocol buffer message from (field number, value) pairs; the ``onnx`` package is not installed."""
+    """A protocol buffer message from (field number, value) pairs, which spares the tests the ``onnx`` package."""
     encoded = b""
     for number, value in fields:
         if isinstance(value, int):
@@ -90,10 +83,3 @@ def model_files(weights: Mapping[str, int]) -> dict[str, bytes]:
         "tokenizer.json": tokenizer.to_str().encode(),
         "config.json": json.dumps({"id2label": dict(enumerate(reversed(SENTIMENTS)))}).encode(),
     }
-
-
-def headline_sentiment_by_stand_in(spark: SparkSession, sf_dir: str) -> DataFrame:
-    terms = read_table(spark, sf_dir, "sentiment_terms").take(MAX_VOCABULARY + 1)
-    if len(terms) > MAX_VOCABULARY:
-        raise ValueError(f"The stand-in model holds at most {MAX_VOCABULARY} terms.")
-    return pretrained_headline_sentiment(spark, sf_dir, model_files(dict(terms)))
