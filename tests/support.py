@@ -25,6 +25,8 @@ from tickpulse.schemas import INPUT_TABLES, TRADE_EVENT
 
 
 def given_tables(scale: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import article, landing, trade, values
+from tests.support import article, frame, landing, trade, values
 from tickpulse.cli import build_parser, main
 from tickpulse.sources.tables import read_table
 
@@ -65,3 +65,17 @@ def test_trades_are_ingested_every_ten_seconds_and_headlines_polled_every_minute
     assert parse("ingest --source in --folder job").every == 10
     assert parse("poll --source in --target out --terms terms --folder job").every == 60
     assert parse("--conf a=b=c test --data in").conf == [("a", "b=c")]
+
+
+def test_tables_of_the_catalog_are_built_on_tested_and_checked_by_name(spark, folder):
+    spark.sql("CREATE SCHEMA named")
+    frame(spark, "raw_trades", [trade()]).write.saveAsTable("named.raw_trades")
+    frame(spark, "raw_trades", [trade(volume=7)]).write.format("orc").saveAsTable("named.other_trades")
+    frame(spark, "scored_news", [article()]).write.saveAsTable("named.scored_news")
+    assert run("test --data table:named") == 0
+    assert run("freshness --data table:named --now 2025-03-06T10:05:00") == 0
+
+    building = f"build --data table:named --folder {folder} --select mart_ticker_health --trades"
+    assert run(f"{building} table:named.other_trades") == 0
+    assert run(f"{building} table:named.missing") == 1
+    assert values(spark.table("marts.mart_ticker_health"), "hour_volume", "total_articles") == [(7, 1)]

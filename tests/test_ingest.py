@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import crash_in, message, payload, values
-from tickpulse.sources.append_table import AppendTable
+from tests.support import crash_in, message, payload, trade, values
+from tickpulse.sources.append_table import AppendTable, CatalogTable
 from tickpulse.sources.tables import stream_table
 from tickpulse.streaming.batches import run_to_end
-from tickpulse.streaming.ingest import TradeIngest, ingest_trade_stream, quarantine_table
+from tickpulse.streaming.ingest import TradeIngest, ingest_trade_stream, publish_trade_messages, quarantine_table
 
 # A made-up message that is cut off on purpose.
 BROKEN = payload()[:40]
@@ -24,6 +24,21 @@ def test_a_crash_neither_loses_nor_repeats_a_message(spark, data, folder, writes
     assert values(quarantine_table(spark, folder).read(), "log_offset", "payload") == [(1, BROKEN), (3, None)]
 
 
+def test_a_second_replay_returns_each_trade_once(spark, data, folder):
+    publish_trade_messages(spark, data.add(raw_trades=[trade(), trade(volume=2)]), folder)
+    assert values(publish_trade_messages(spark, data.path, folder), "volume") == [1, 2]
+
+
+@pytest.mark.parametrize("inserted_before_crash", [False, True])
+def test_a_named_table_takes_an_interrupted_batch_once(spark, data, folder, inserted_before_crash):
+    data.add(trade_messages=[message(0, payload()), message(1, payload())])
+    ingest = TradeIngest.into(spark, folder, f"table:trades_{inserted_before_crash}")
+    with crash_in(CatalogTable, "_insert", after=inserted_before_crash):
+        run_to_end(ingest.start(stream_table(spark, data.path, "trade_messages"), every_seconds=None))
+    run_to_end(ingest.start(stream_table(spark, data.path, "trade_messages"), every_seconds=None))
+    assert values(ingest.trades.read(), "log_offset") == [0, 1]
+
+
 def test_the_batch_size_cuts_the_input_into_loads_with_one_write_time_each(spark, data, folder):
     for offset in (0, 2):
         data.add(trade_messages=[message(offset, payload()), message(offset + 1, payload())])

@@ -24,6 +24,8 @@ SALTING_JOBS = [
     "news_volume_reaction",
     "running_vwap_slippage",
 ]
+# These list the models whether or not they have rows.
+FIXED_REPORTS = ["publish_data_dictionary", "rebuild_after_failure", "run_on_named_tables"]
 CASES = [
     *((job, tables) for job in jobs_with_sql() for tables in ("given", "odd")),
     *((job, "crowded") for job in SALTING_JOBS),
@@ -46,6 +48,8 @@ def checked_result(spark, job: str, data_dir: str, has_input: bool) -> DataFrame
     result = JOBS[job](spark, data_dir)
     if job in jobs_with_sql():
         assert assert_matches_sql(result, job, data_dir) > 0 or not has_input
+    elif job in FIXED_REPORTS:
+        assert {row.row_count for row in result.collect()} == {0}
     else:
         assert result.collect() == []
     return result

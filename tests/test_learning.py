@@ -10,11 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import article, assert_same_rows, at, given_tables, landing, query, records, trade, values
+from tests.support import article, assert_same_rows, at, frame, given_tables, landing, query, records, trade, values
 from tickpulse.learning.anomalies import anomalous_ticker_hours
 from tickpulse.learning.direction import FEATURES, predict_next_hour_direction
 from tickpulse.learning.headline_classifier import LearnedClassifier, train_headline_classifier
-from tickpulse.learning.topics import daily_topics, headline_topics
+from tickpulse.learning.topics import daily_topics, headline_topics, with_topics
 from tickpulse.learning.traders import cluster_traders, infer_trader_type, predict_types, trader_profiles, with_segments
 from tickpulse.market import SENTIMENTS, TRADER_TYPES
 from tickpulse.news.scoring import score_new_headlines
@@ -156,6 +156,17 @@ def test_planted_topics_are_found_and_followed_by_day(spark, data):
     ]
 
 
+def test_a_topic_in_the_rarest_of_very_many_words_is_found_in_any_layout(spark):
+    # Made-up wordings: two themes of 10,500 words that each occur six times, and one of words that occur four times.
+    wordings = [(theme, [f"{theme}{n}" for n in range(10_500) if (n + k) % 12 < 6]) for theme in "ab" for k in range(12)]
+    wordings += [("rare", [f"rare{n}" for n in range(50) if (n + k) % 5]) for k in range(5)]
+    articles = frame(spark, "theme string, terms array<string>", wordings)
+    found = values(with_topics(articles, topics=5), "theme", "topic", "topic_terms")
+    [(topic, name)] = {row[1:] for row in found if row[0] == "rare"}
+    assert name.count("rare") == 5 and all(row[1] != topic for row in found if row[0] != "rare")
+    assert values(with_topics(articles.repartition(5), topics=5), "theme", "topic", "topic_terms") == found
+
+
 def test_topics_count_every_article_once(spark, data_dir):
     articles = len(query("SELECT DISTINCT article_id FROM news", data_dir))
     assert sum(values(headline_topics(spark, data_dir), "articles")) == articles

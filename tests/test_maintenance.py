@@ -26,10 +26,11 @@ from tickpulse.maintenance.trades import compact_raw_trades, merge_topic_into_tr
 from tickpulse.plans.inputs import load_bars, load_ticks, load_trades
 from tickpulse.plans.marts import trade_activity
 from tickpulse.plans.staging import ARTICLE_KEY, on_timeline
-from tickpulse.sources.append_table import AppendTable, working_copy
+from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.partitioned_table import PartitionedTable
 from tickpulse.sources.tables import read_table
 from tickpulse.streaming.ingest import quarantine_table
+from tickpulse.streaming.working_copy import working_copy
 
 
 def test_merging_again_after_a_stop_inserts_no_trade_twice(spark, odd_dir, folder):
@@ -72,7 +73,17 @@ def test_latest_news_takes_in_scorings_that_arrive_later_the_same_day(spark, dat
     data.add(scored_news=[row for row in scorings if row["ingested_at"] >= noon])
     assert_matches_sql(upsert_latest_news(spark, data.path, folder), "upsert_latest_news", data.path)
     without_id = [row for row in scorings if row["article_id"] is None]
-    assert_same_rows(spark.read.parquet(f"{folder}/news_without_id"), frame(spark, "scored_news", without_id))
+    set_aside = spark.read.parquet(f"{folder}/news_without_id", recursiveFileLookup=True)
+    assert_same_rows(set_aside, frame(spark, "scored_news", without_id))
+
+
+def test_latest_news_equals_a_fresh_run_when_dates_arrive_in_reverse_and_a_run_crashes(spark, data, folder):
+    scorings = sorted(odd_tables()["scored_news"], key=lambda row: row["ingested_at"], reverse=True)
+    upsert_latest_news(spark, data.add(scored_news=scorings[:100]), folder)
+    with crash_in(PartitionedTable, "overwrite_partitions", call=2, after=True):
+        upsert_latest_news(spark, data.add(scored_news=scorings[100:250]), folder)
+    latest = upsert_latest_news(spark, data.add(scored_news=scorings[250:]), folder)
+    assert_matches_sql(latest, "upsert_latest_news", data.path)
 
 
 def test_upserted_bars_equal_a_rebuild_however_often_the_load_is_applied(spark, odd_dir, folder):

@@ -52,6 +52,11 @@ def test_headline_jobs_leave_the_long_descriptions_unread(spark, job):
     assert "description" not in read
 
 
+def test_only_the_sector_tickers_are_sorted_into_bars(spark):
+    plan = job_plan(spark, "hourly_ai_stock_prices")
+    assert re.search(r"SortAggregate.*partial_max\(struct.*\n.*Sort.*\n.*Project.*\n.*Filter.* IN \(NVDA", plan)
+
+
 def test_each_task_passes_on_only_its_own_top_traders(spark):
     assert re.search(r"WindowGroupLimit .* 5, Partial", job_plan(spark, "top_traders_per_ticker"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import crash_in, data_files, frame, values
+from tests.support import crash_in, data_files, frame, plan_of, trade, values
+from tickpulse.maintenance.increments import Increment
+from tickpulse.schemas import RAW_TRADES
 from tickpulse.sources.append_table import AppendTable
-from tickpulse.sources.folders import Folder
+from tickpulse.sources.folders import Folder, Journal
 from tickpulse.sources.partitioned_table import PartitionedTable
+from tickpulse.sources.tables import read_by_load_date
 from tickpulse.workspace import cached, checkpointed, in_parallel, job_folder, shared_folder
 
 COLUMNS = "total bigint, day date"
@@ -36,7 +39,7 @@ def test_a_finished_load_is_kept_and_an_unfinished_one_is_written_afresh(spark,
     assert values(numbers.read(), "id") == []
     numbers.append("first", spark.range(0, 2))
     numbers.append("second", spark.range(2, 3))
-    Path(folder, "load=second", "_SUCCESS").unlink()
+    next(Path(folder).glob("load_date=*/load=second/_SUCCESS")).unlink()
 
     numbers.append("first", spark.range(7, 9))
     numbers.append("second", spark.range(2, 4))
@@ -44,6 +47,25 @@ def test_a_finished_load_is_kept_and_an_unfinished_one_is_written_afresh(spark,
     assert values(numbers.append_missing(spark.range(3, 5), ["id"]), "id") == [4]
 
 
+def test_an_incremental_read_skips_the_folders_of_earlier_load_dates(spark, folder):
+    now = datetime.now(UTC)
+    trades = AppendTable(spark, f"{folder}/raw_trades.parquet", RAW_TRADES)
+    trades.append("recent", frame(spark, "raw_trades", [trade(ingested_at=now)]))
+    # This file is corrupt on purpose, so the read fails if it is opened.
+    Folder(spark, f"{trades.path}/load_date=2025-03-06/load=old").write_text("part-0.parquet", "unreadable")
+    increment = Increment(now - timedelta(hours=1), now).of(read_by_load_date(spark, folder, "raw_trades"))
+    assert "PartitionFilters: [isnotnull(load_date" in plan_of(increment)
+    assert values(increment, "ingested_at") == [now]
+
+
+def test_a_journal_gives_its_latest_note(spark, folder):
+    journal = Journal(spark, folder)
+    assert journal.latest() is None
+    for number in range(6):
+        journal.add({"number": number})
+        assert Journal(spark, folder).latest() == {"number": number}
+
+
 def test_a_fold_rewrites_only_the_partitions_it_touches_and_only_once(spark, table):
     monday_files = data_files(f"{table.path}/day={MONDAY}")
     for _ in range(2):

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import article, assert_matches_sql, at, crash_in, message, payload, trade, values
+from tests.support import article, assert_matches_sql, at, crash_in, given_tables, message, payload, query, trade, values
 from tickpulse.jobs import JOBS
+from tickpulse.sources import tables
 from tickpulse.sources.partitioned_table import PartitionedTable
 from tickpulse.sources.tables import stream_table
 from tickpulse.streaming.activity import HourlyFlow, stream_hourly_flow, stream_trader_sessions
 from tickpulse.streaming.alerts import stream_volume_spikes
-from tickpulse.streaming.final_bars import FinalBars, stream_topic_bars
+from tickpulse.streaming.final_bars import FinalBars, TopicBars, stream_topic_bars
 from tickpulse.streaming.news_moves import stream_news_price_moves
 from tickpulse.streaming.prices import QuoteBoard, SlidingVwap
 from tickpulse.streaming.unique_trades import UniqueTrades
@@ -104,6 +107,50 @@ def test_final_bars_do_not_depend_on_batch_boundaries_or_restarts(spark, data, f
         assert assert_matches_sql(bars, "stream_final_bars", data.path) > 0
 
 
+def test_final_bars_lose_no_trade_when_a_backlog_of_overlapping_files_is_split(spark, data, folder):
+    for part in range(3):
+        data.add(raw_trades=odd_tables()["raw_trades"][part::3])
+    job = FinalBars(spark, folder)
+    with crash_in(FinalBars, "_emit", call=2):
+        job.catch_up(data.path, files_per_batch=1)
+    assert assert_matches_sql(job.catch_up(data.path), "stream_final_bars", data.path) > 0
+
+    backdated = trade(trade_id="backdated")
+    job.catch_up(data.add(raw_trades=[backdated]))
+    in_bars = sum(values(job.read().union(job.read_withheld()), "trade_count"))
+    assert in_bars + job.read_late_trades().count() == len(query("FROM ticks", data.path))
+    assert "backdated" in values(job.read_late_trades(), "trade_id")
+
+
+def test_topic_bars_lose_no_trade_when_each_partition_is_a_batch_of_its_own(spark, data, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BATCH_BYTES", 1)
+    messages = pq.read_table(f"{given_tables('sf0.001')}/trade_messages.parquet")
+    for partition in messages["log_partition"].unique():
+        data.add(trade_messages=messages.filter(pc.field("log_partition") == partition))
+    job = TopicBars(spark, folder)
+    assert assert_matches_sql(job.catch_up(data.path), "stream_topic_bars", data.path) > 0
+
+    sent = query("FROM sent_trades WHERE price > 0 AND volume > 0 AND ticker NOTNULL AND event_timestamp NOTNULL", data.path)
+    late = set(values(job.read_late_trades(), "log_partition", "log_offset"))
+    on_time = [row for row in sent if (row["log_partition"], row["log_offset"]) not in late]
+    ticks = {(row["ticker"].upper(), row["event_timestamp"], row["trade_id"], row["price"], row["volume"]) for row in on_time}
+    assert sum(values(job.read().union(job.read_withheld()), "trade_count")) == len(ticks)
+
+
+def test_a_lagging_partition_holds_a_running_jobs_bars_back(spark, data, folder):
+    job = TopicBars(spark, folder)
+    data.add(trade_messages=[message(0, payload()), message(1, None, "11:00:00"), message(0, None, partition=1)])
+    (running,) = job.start(stream_table(spark, data.path, "trade_messages"), every_seconds=1)
+    try:
+        running.processAllAvailable()
+        assert job.read().isEmpty()
+        data.add(trade_messages=[message(1, payload("10:00:30"), "10:01:00", 1), message(2, None, "10:11:00", 1)])
+        running.processAllAvailable()
+        assert values(job.read(), "trade_count") == [2]
+    finally:
+        running.stop()
+
+
 def test_only_the_load_time_closes_a_final_bar(spark, data, folder):
     job = FinalBars(spark, folder)
     postdated = trade("12:00:00", ingested_at=at("10:10:59.999999"))

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import DataFolder, article, assert_matches_sql, crash_in, plan_of, query, trade, values
+from tests.support import (
+    DataFolder,
+    article,
+    assert_matches_sql,
+    at,
+    crash_in,
+    landing,
+    message,
+    payload,
+    plan_of,
+    query,
+    records,
+    run_sql,
+    trade,
+    values,
+)
 from tickpulse.jobs import JOBS
+from tickpulse.plans.dictionary import publish_data_dictionary
+from tickpulse.plans.drills import CONTROL_COLUMNS, rebuild_after_failure, run_on_named_tables
 from tickpulse.plans.refresh import refresh_end_to_end
-from tickpulse.plans.warehouse import Warehouse
+from tickpulse.plans.warehouse import MARTS, MODELS, BuildError, Warehouse
 from tickpulse.portable_sql import portable_sql
-from tickpulse.sources.append_table import AppendTable, working_copy
+from tickpulse.sources.append_table import AppendTable
 from tickpulse.streaming.ingest import quarantine_table
+from tickpulse.streaming.working_copy import working_copy
 
 
 def test_views_follow_their_source_and_tables_wait_for_a_rebuild(spark, data, folder):
@@ -38,15 +58,15 @@ def test_readers_of_the_article_mart_skip_other_dates(spark, data, folder):
 @pytest.mark.parametrize(
     ("job", "table"),
     [
-        ("dashboard_activity_rollup", "marts/dashboard_activity_rollup"),
-        ("data_test_failures", "data_test_failures"),
-        ("ingest_rejected_messages", "rejected_messages_snapshot"),
+        ("dashboard_activity_rollup", "marts.dashboard_activity_rollup"),
+        ("data_test_failures", "parquet.`{}/data_test_failures`"),
+        ("ingest_rejected_messages", "parquet.`{}/rejected_messages_snapshot`"),
     ],
 )
 def test_a_second_run_replaces_the_stored_table(spark, odd_dir, folder, job, table):
     for _ in range(2):
         JOBS[job](spark, odd_dir, folder)
-    assert_matches_sql(spark.read.parquet(f"{folder}/{table}"), job, odd_dir)
+    assert_matches_sql(spark.sql(f"SELECT * FROM {table.format(folder)}"), job, odd_dir)
 
 
 def test_an_unknown_model_is_refused(spark, data):
@@ -75,3 +95,74 @@ def test_the_whole_flow_survives_stops_and_adds_no_row_twice(spark, odd_dir, fol
     statuses = values(spark.read.parquet(f"{folder}/data_test_report"), "status")
     assert len(statuses) == 13
     assert set(statuses) == {"pass", "fail"}
+
+
+def test_the_whole_flow_follows_inputs_that_grow_with_overlapping_ids(spark, data, folder):
+    data.add(raw_trades=[trade("10:00:00")], trade_messages=[message(0, payload("11:00:00"))])
+    refresh_end_to_end(spark, data.add(landed_headlines=[landing("first", "Apple")]), folder)
+    # The sources gain what the job has already appended, and what is also new in the topic and the landings.
+    data.add(
+        raw_trades=[trade("11:00:00"), trade("12:00:00"), trade("13:00:00")],
+        trade_messages=[message(n, payload(f"{hour}:00:00")) for n, hour in enumerate((11, 12, 14), 1)],
+        scored_news=[article(article_id="first"), article(article_id="second")],
+        landed_headlines=[landing("second", "Apple"), landing("third", "Apple")],
+    )
+    health = refresh_end_to_end(spark, data.path, folder)
+    assert values(health, "price_hour", "hour_volume") == [(hour, 1) for hour in range(10, 15)]
+    assert values(spark.table("sources.scored_news"), "article_id") == ["first", "second", "third"]
+
+
+def test_a_failed_build_reports_each_outcome_and_leaves_the_earlier_marts(spark, data, folder):
+    warehouse = Warehouse.over(spark, data.add(raw_trades=[trade()], scored_news=[article()]), folder)
+    warehouse.build(["mart_trade_activity"])
+    Path(data.path, "raw_trades.parquet", "broken.parquet").write_text("This file is corrupt on purpose.")
+    for _ in range(2):
+        with pytest.raises(BuildError) as failure:
+            warehouse.build(["mart_trade_activity", "stg_news"])
+    assert (list(failure.value.built), list(failure.value.errors)) == (["stg_trades", "stg_news"], ["mart_trade_activity"])
+    assert values(spark.table("marts.mart_trade_activity"), "total_trades") == [1]
+
+
+def test_the_failure_drill_replaces_only_the_mart_that_needs_no_news(spark, odd_dir, data):
+    raw = {name: odd_tables()[name] for name in ("raw_trades", "scored_news")}
+    early = data.add(**{name: [row for row in rows if row["ingested_at"].day < 9] for name, rows in raw.items()})
+    expected = []
+    for number in (1, 2, 3):
+        for mart, column in sorted(CONTROL_COLUMNS.items()):
+            replaced = number != 2 or mart == "mart_trade_activity"
+            rows = query(portable_sql(mart), odd_dir if replaced and number > 1 else early)
+            expected.append((number, mart, replaced, len(rows), sum(row[column] or 0 for row in rows)))
+    report = rebuild_after_failure(spark, odd_dir, first_cutoff=at("09 00:00:00"))
+    assert values(report, "run_number", "model", "replaced", "row_count", "control_total") == expected
+
+
+def test_named_tables_take_appends_that_views_show_at_once_and_marts_after_a_rebuild(spark, odd_dir, data, folder):
+    def counts(data_dir: str) -> dict[str, int]:
+        raw = {"trades": len(query("FROM raw_trades", data_dir)), "news": len(query("FROM scored_news", data_dir))}
+        return raw | {row["model"]: row["row_count"] for row in query(portable_sql("build_all_models"), data_dir)}
+
+    enlarged = data.add(
+        raw_trades=odd_tables()["raw_trades"] + query("FROM sent_trades", odd_dir),
+        scored_news=odd_tables()["scored_news"] + query(portable_sql("score_new_headlines"), odd_dir),
+    )
+    before, after = counts(odd_dir), counts(enlarged)
+    stages = {1: before, 2: after | {mart: before[mart] for mart in MARTS}, 3: after}
+    expected = [(stage, *count) for stage, relations in stages.items() for count in sorted(relations.items())]
+    assert values(run_on_named_tables(spark, odd_dir, folder), "stage", "relation", "row_count") == expected
+    assert [spark.read.parquet(f"{folder}/{name}_report").count() for name in ("data_test", "freshness")] == [13, 2]
+
+
+def test_the_dictionary_describes_every_column_of_every_model(spark, odd_dir):
+    entries = {(row["model"], row["column_name"]): row for row in records(publish_data_dictionary(spark, odd_dir))}
+    models = {model: run_sql(portable_sql(model), odd_dir) for model in MODELS}
+    assert {key: (row["row_count"], row["null_rows"]) for key, row in entries.items()} == {
+        (model, name): (len(rows), rows[name].null_count) for model, rows in models.items() for name in rows.column_names
+    }
+    descriptions = {(row["model"], row["model_description"]) for row in entries.values()}
+    assert len(descriptions) == len({text for _, text in descriptions if text}) == len(MODELS)
+
+    def declared(*key: str) -> list:
+        return [entries[key][name] for name in ("data_type", "sources", "tests")]
+
+    assert declared("stg_trades", "ticker") == ["string", "trades", "accepted_values,not_null"]
+    assert declared("mart_stock_sentiment", "volume_at_news") == ["bigint", "news,trades", None]

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.functions.arithmetic import sum_where
-from tickpulse.functions.clock import HOUR, period_number, period_start
+from tickpulse.functions.clock import HOUR, period_number, period_start, utc_date, utc_hour
 from tickpulse.functions.statistics import within_unit
 from tickpulse.operators.running import decayed_sums
-from tickpulse.plans.inputs import load_bars, load_news
-from tickpulse.plans.marts import ai_news, ai_stock_prices, ticker_sentiment
+from tickpulse.plans.inputs import load_news
+from tickpulse.plans.marts import PULSE_TICKERS, ai_news, ai_stock_prices, ticker_sentiment
+from tickpulse.plans.staging import price_bars, priced_trades
+from tickpulse.sources.tables import read_table
 
 
 def decayed_index(news: DataFrame, half_life_hours: float = 6) -> DataFrame:
@@ -50,8 +52,14 @@ def hourly_ai_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_ai_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the hourly peak closes of the AI-sector tickers and the market side by side."""
-    return ai_stock_prices(load_bars(spark, data_dir))
+    """Set the hourly peak closes of the AI-sector tickers and the market side by side.
+
+    Only those tickers' trades are sorted into bars. The others just tell which hours had any trade.
+    """
+    trades = priced_trades(read_table(spark, data_dir, "raw_trades"))
+    bars = price_bars(trades.where(F.col("ticker").isin(*PULSE_TICKERS)))
+    hours = trades.select(utc_date("event_timestamp").alias("price_date"), utc_hour("event_timestamp").alias("price_hour"))
+    return ai_stock_prices(bars.unionByName(hours, allowMissingColumns=True))
 
 
 def decayed_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,4 +180,5 @@ def top_traders_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_activity_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuild the table of trading totals by ticker, date and trader type that dashboards read."""
     cube = activity_cube(load_trades(spark, data_dir))
-    return Warehouse.over(spark, data_dir, folder).add_mart("dashboard_activity_rollup", cube)
+    description = "Trade totals for every combination of ticker, date and trader type."
+    return Warehouse.over(spark, data_dir, folder).add_mart("dashboard_activity_rollup", cube, description)

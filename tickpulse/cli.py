@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,12 @@ from tickpulse.news.classifiers import BatchModelClassifier, Classifier, Lexicon
 from tickpulse.news.scoring import POLL_SECONDS, HeadlineScorer, pretrained_headline_sentiment
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.plans.refresh import refresh_end_to_end
-from tickpulse.plans.warehouse import MODELS, Warehouse, build_report
+from tickpulse.plans.warehouse import MODELS, BuildError, Warehouse, build_report
 from tickpulse.quality.column_tests import run_data_tests
 from tickpulse.quality.freshness import check_source_freshness
 from tickpulse.schemas import LANDED_HEADLINES, RAW_TRADES, SCORED_NEWS, SENTIMENT_TERMS, TICKER_KEYWORDS
 from tickpulse.session import build_session
-from tickpulse.sources.append_table import AppendTable
+from tickpulse.sources.append_table import open_target
 from tickpulse.sources.tables import read_files, stream_files
 from tickpulse.sources.topic import open_topic
 from tickpulse.streaming.activity import HourlyFlow, TraderSessions
@@ -83,9 +84,15 @@ def label(spark: SparkSession, options: Namespace) -> int:
 
 
 def build(spark: SparkSession, options: Namespace) -> int:
-    """Publish the staging views and rebuild the mart tables."""
+    """Publish the staging views and rebuild the mart tables; exit with 1 if any model fails."""
     warehouse = Warehouse.over(spark, options.data, options.folder)
-    build_report(warehouse.build(options.select)).show(truncate=False)
+    given = {"raw_trades": options.trades, "scored_news": options.news}
+    sources = {name: given[name] or path for name, path in warehouse.sources.items()}
+    try:
+        build_report(replace(warehouse, sources=sources).build(options.select)).show(truncate=False)
+    except BuildError as failure:
+        print(f"Published: {', '.join(failure.built) or 'nothing'}.\n{failure}")
+        return 1
     return 0
 
 
@@ -140,7 +147,8 @@ def _classifier(spark: SparkSession, options: Namespace) -> Classifier | None:
 
 def _scorer(spark: SparkSession, options: Namespace) -> HeadlineScorer:
     matcher = KeywordMatcher(read_files(spark, options.keywords, TICKER_KEYWORDS)) if options.keywords else None
-    return HeadlineScorer(AppendTable(spark, options.target, SCORED_NEWS), _classifier(spark, options), matcher)
+    news = open_target(spark, options.target, SCORED_NEWS, getattr(options, "folder", None))
+    return HeadlineScorer(news, _classifier(spark, options), matcher)
 
 
 def _show_statuses(report: DataFrame, failing: str) -> int:
@@ -161,7 +169,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _add_data(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, help="folder of the input tables, each named <table>.parquet")
+    parser.add_argument("--data", required=True, help="folder of the input tables as <table>.parquet, or table:<schema>")
 
 
 def _add_folder(parser: ArgumentParser, required: bool = True) -> None:
@@ -190,7 +198,7 @@ def _add_classifier(parser: ArgumentParser, required: bool) -> None:
 
 def _add_scoring(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="table of landed headlines")
-    parser.add_argument("--target", required=True, help="folder of the news table")
+    parser.add_argument("--target", required=True, help="folder of the news table, or table:<name>")
     parser.add_argument("--keywords", help="keyword table to use in place of the default keywords")
     _add_classifier(parser, required=True)
 
@@ -208,7 +216,7 @@ def build_parser() -> ArgumentParser:
     topic_help = "kafka://host:port/topic, or a folder of messages"
     ingesting = command(ingest)
     ingesting.add_argument("--source", required=True, help=topic_help)
-    ingesting.add_argument("--target", help="folder of the raw trades table (default: inside --folder)")
+    ingesting.add_argument("--target", help="folder of the raw trades table, or table:<name> (default: inside --folder)")
     ingesting.add_argument("--retry-minutes", type=int, help="store a trade id only once within so many minutes")
     _add_pace(ingesting, BATCH_SECONDS)
 
@@ -230,6 +238,8 @@ def build_parser() -> ArgumentParser:
     building = command(build)
     _add_data(building)
     _add_folder(building)
+    building.add_argument("--trades", help="path or table:<name> of the raw trades, if not in --data")
+    building.add_argument("--news", help="path or table:<name> of the scored news, if not in --data")
     building.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, help="these and what they read")
 
     refreshing = command(refresh)

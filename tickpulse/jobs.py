@@ -11,6 +11,7 @@ from tickpulse.analytics import (
     comovement,
     event_windows,
     news_impact,
+    positions,
     price_series,
     reversals,
     sentiment,
@@ -20,7 +21,7 @@ from tickpulse.analytics import (
 from tickpulse.learning import anomalies, direction, headline_classifier, topics, traders
 from tickpulse.maintenance import aggregates, articles, horizons, repairs, trades
 from tickpulse.news import headlines, scoring, tickers
-from tickpulse.plans import build, refresh
+from tickpulse.plans import build, dictionary, drills, refresh
 from tickpulse.quality import column_tests, freshness, outliers, reconcile
 from tickpulse.streaming import activity, alerts, final_bars, ingest, news_moves, prices, unique_trades
 
@@ -36,6 +37,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         build.mart_ai_sector_pulse,
         build.build_all_models,
         refresh.refresh_end_to_end,
+        dictionary.publish_data_dictionary,
+        drills.rebuild_after_failure,
+        drills.run_on_named_tables,
         activity.stream_hourly_flow,
         activity.stream_trader_sessions,
         alerts.stream_volume_spikes,
@@ -98,6 +102,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         price_series.order_flow_price_impact,
         price_series.bar_ema_signals,
         reversals.quick_reversals,
+        positions.trader_profit_and_loss,
         sentiment.hourly_ticker_sentiment,
         sentiment.decayed_sentiment_index,
         sentiment.hourly_ai_news,

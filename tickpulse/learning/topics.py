@@ -1,29 +1,33 @@
-"""Recurring topics in the news."""
+"""Recurring topics in the news.
+
+A headline is too short to mix topics, so topics are clusters of TF-IDF vectors by cosine. All words are hashed into
+vectors of a fixed width, so the model is bounded although the vocabulary is not.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.pipeline import PipelineModel
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickpulse.functions.arithmetic import percent
+from tickpulse.operators.cosine_clusters import CosineClusters
 from tickpulse.operators.versions import last_version
 from tickpulse.plans.inputs import load_news
-from tickpulse.workspace import checkpointed
+from tickpulse.session import shuffle_tasks
+from tickpulse.workspace import cached, checkpointed, shared
 
 TOPICS = 24
-VOCABULARY_SIZE = 20_000
 NAME_TERMS = 5
+HASH_WIDTH = 1 << 16
 
-# In every iteration each training task sends on sums as large as the model, so their number is limited.
-_WORDINGS_PER_TASK = 50_000
-_MAX_TASKS = 8192
+# Starts are worked out from so many wordings, which a hash picks. All wordings then refine them in a few passes.
+_START_WORDINGS = 5000
+_PASSES = 3
 
 
 def with_terms(articles: DataFrame) -> DataFrame:
@@ -33,51 +37,59 @@ def with_terms(articles: DataFrame) -> DataFrame:
     return articles.withColumn("terms", F.sort_array(F.array_except(words, stop_words)))
 
 
+def _refined(clusters: CosineClusters, wordings: DataFrame) -> CosineClusters:
+    """One pass of k-means over all wordings. Tasks send on only sums per topic and bucket."""
+    current = shared(wordings.sparkSession, clusters)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.ravel(sum(current.value.sums(batch["buckets"]) for batch in batches)).astype(float)
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    parts = wordings.select("buckets").mapInArrow(add_up, "cell long, part double")
+    cells, sums = parts.groupBy("cell").sum("part").toArrow().columns
+    return clusters.moved_to(np.bincount(cells.to_numpy(), sums.to_numpy(), clusters.centres.size))
+
+
+def _topic_names(assigned: DataFrame, total: int, min_wordings: int) -> DataFrame:
+    """Name each topic by the words that weigh most in it, from exact counts of the words themselves."""
+    counts = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    counts = counts.withColumn("frequency", F.sum("count").over(Window.partitionBy("term")))
+    weight = F.col("count") * F.log(total / F.col("frequency"))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(weight.desc(), "term"))
+    ranked = counts.where(F.col("frequency").between(min_wordings, total // 2)).withColumn("place", place)
+    leading = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return ranked.where(F.col("place") <= NAME_TERMS).groupBy("topic").agg(F.array_join(leading, " ").alias("topic_terms"))
+
+
 def with_topics(articles: DataFrame, topics: int = TOPICS, min_wordings: int = 3) -> DataFrame:
     """Add a ``topic`` number and its leading ``topic_terms`` to stored rows that have ``terms``.
 
-    A headline is too short to mix topics, so topics are clusters of TF-IDF vectors by cosine. They are
-    learned from distinct wordings, which keeps a story that ran everywhere from becoming a topic by
-    itself. Headlines with no word in the vocabulary get a null topic.
+    Topics are learned from distinct wordings, which keeps a story that ran everywhere from becoming a topic by
+    itself. Words count if at least ``min_wordings`` and at most half of the wordings have them, and a headline
+    without any such word gets a null topic. The result depends on neither the order nor the layout of the rows.
     """
-    wordings = checkpointed(articles.select("terms").distinct())
-    total = wordings.count()
-    frequencies = (
-        wordings.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count").between(min_wordings, total // 2))
-        .orderBy(F.desc("count"), "term")
-        .take(VOCABULARY_SIZE)
-    )
-    if not frequencies:
-        return articles.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_terms")
-
-    vocabulary = [term for term, _ in frequencies]
-    rarity = Vectors.dense([math.log(total / count) for _, count in frequencies])
-    vectorizer = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features"),
-        ]
-    )
-    has_known_word = F.size(F.unwrap_udt("counts")["values"]) > 0
-    # The starts are drawn per partition, so a layout fixed by the data makes the topics repeatable.
-    tasks = min(math.ceil(total / _WORDINGS_PER_TASK), _MAX_TASKS)
-    laid_out = wordings.repartition(tasks, "terms").sortWithinPartitions("terms")
-    kmeans = KMeans(k=topics, distanceMeasure="cosine", seed=0, maxIter=10)
-    clusters = kmeans.fit(vectorizer.transform(laid_out).where(has_known_word))
-
-    def name(centre: np.ndarray) -> str:
-        leading = np.argsort(-centre.round(12), kind="stable")[:NAME_TERMS]
-        return " ".join(vocabulary[index] for index in leading if centre[index] > 0)
-
-    names = F.lit([name(centre) for centre in clusters.clusterCenters()])
-    vectors = vectorizer.transform(articles)
-    assigned = clusters.transform(vectors.where(has_known_word)).select(
-        *articles.columns, F.col("prediction").alias("topic"), F.get(names, "prediction").alias("topic_terms")
-    )
-    return assigned.unionByName(vectors.where(~has_known_word).select(*articles.columns), allowMissingColumns=True)
+    spark = articles.sparkSession
+    buckets = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(HASH_WIDTH))))
+    distinct = articles.select("terms").distinct().repartition(shuffle_tasks(spark), "terms")
+    with cached(distinct.withColumn("buckets", buckets)) as wordings:
+        total = wordings.count()
+        frequencies = wordings.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+        used, counts = frequencies.where(F.col("count").between(min_wordings, total // 2)).toArrow().columns
+        rarity = np.bincount(used.to_numpy(), np.log(total / counts.to_numpy()), HASH_WIDTH)
+        drawn = wordings.orderBy(F.xxhash64("terms")).limit(_START_WORDINGS).select("buckets").toArrow()
+        clusters = CosineClusters.started_from(drawn["buckets"].combine_chunks(), rarity, topics)
+        for _ in range(_PASSES):
+            clusters = _refined(clusters, wordings)
+        fitted = shared(spark, clusters)
+
+        @F.arrow_udf("int")
+        def topic_of(hashed: pa.Array) -> pa.Array:
+            nearest = fitted.value.nearest(hashed)
+            return pa.array(nearest, pa.int32(), mask=nearest < 0)
+
+        names = checkpointed(_topic_names(wordings.withColumn("topic", topic_of("buckets")), total, min_wordings))
+    named = articles.withColumn("topic", topic_of(buckets)).join(F.broadcast(names), "topic", "left")
+    return named.select(*articles.columns, "topic", "topic_terms")
 
 
 def daily_topics(news: DataFrame, topics: int = TOPICS) -> DataFrame:

@@ -7,13 +7,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.functions.clock import utc_midnight
+from tickpulse.functions.clock import EPOCH, utc_midnight
 from tickpulse.maintenance.increments import Increment
 from tickpulse.operators.bars import BAR_KEY, MERGEABLE_BAR_COLUMNS, bar_values, merge_bars, mergeable_bars
 from tickpulse.plans.marts import trade_activity
 from tickpulse.plans.staging import clean_trades, on_timeline, priced_trades
 from tickpulse.sources.partitioned_table import PartitionedTable
-from tickpulse.sources.tables import last_load_time, read_table
+from tickpulse.sources.tables import last_load_time, read_by_load_date, read_table
 from tickpulse.workspace import job_folder
 
 
@@ -62,9 +62,10 @@ def refresh_activity(table: PartitionedTable, trades: DataFrame, through: dateti
 
 def upsert_late_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the latest day's load to the bars stored before it, and list the bars that it adds or corrects."""
-    raw_trades = read_table(spark, data_dir, "raw_trades")
-    last_load = last_load_time(raw_trades)
+    raw_trades = read_by_load_date(spark, data_dir, "raw_trades")
     bars = BarTable(spark, f"{job_folder(spark, folder)}/minute_bars")
+    taken_through = Increment.missing_from(bars.table, EPOCH).after
+    last_load = last_load_time(loaded_since(raw_trades, taken_through) if taken_through else raw_trades)
     bars.upsert(raw_trades, through=utc_midnight(last_load.date()) - timedelta.resolution)
     bars.upsert(raw_trades, through=last_load)
     return bars.changes(last_load.date())

@@ -2,94 +2,117 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import utc_date
-from tickpulse.maintenance.increments import Increment
-from tickpulse.news.tickers import with_ticker, with_winning_rule
+from tickpulse.news.tickers import with_winning_rule
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.operators.versions import last_version
 from tickpulse.schemas import SCORED_NEWS
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.partitioned_table import PartitionedTable, Partitions
-from tickpulse.sources.tables import gathered, last_load_of_each_date, read_table, rewrite_table
-from tickpulse.workspace import job_folder, new_load_name
+from tickpulse.sources.tables import gathered, read_table, stream_table
+from tickpulse.streaming.batches import run_to_end, start_batches
+from tickpulse.workspace import cached, in_parallel, job_folder, new_load_name
 
 
 class LatestNewsTable:
     """One row per article with its latest scoring. Loads may come in any order.
 
-    Articles are filed under the date of their first scoring, so a load rewrites only the dates of the
-    articles that it scores again.
+    An article stays filed under the date of the first scoring that the table was given of it, so a load rewrites
+    only the dates of the articles that it scores again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         history = "first_ingested_at timestamp, times_scored bigint, least_label string, greatest_label string"
-        self.table = PartitionedTable(spark, path, f"{SCORED_NEWS.toDDL()}, {history}, first_date date", "first_date")
+        columns = f"{SCORED_NEWS.toDDL()}, {history}, filed_under date"
+        self.table = PartitionedTable(spark, path, columns, "filed_under")
+        self._backlog = PartitionedTable(spark, f"{path}.backlog", f"{columns}, load_date date", "load_date")
 
     def upsert(self, load: str, scorings: DataFrame) -> None:
-        """Apply a named batch of scorings; applying it again changes nothing."""
-        label = F.lower("sentiment")
+        """Apply named scorings as one batch per date of loading; applying them again changes nothing.
+
+        Where their articles are filed is looked up once, so each batch reads only its own rows and partitions.
+        """
+        self.table.publish_staged()
+        self._backlog.overwrite(self._filed(self._daily_versions(scorings)))
+        homes = F.collect_set(F.col("filed_under").cast("string"))
+        for load_date, touched in sorted(self._backlog.read().groupBy("load_date").agg(homes).collect()):
+            self._apply(f"{load}-{load_date}", self._backlog.read([str(load_date)]).drop("load_date"), touched)
+
+    def read(self) -> DataFrame:
+        label_changed = ~F.col("least_label").eqNullSafe(F.col("greatest_label"))
+        return self.table.read().select(
+            *SCORED_NEWS.names, "first_ingested_at", "times_scored", label_changed.alias("label_changed")
+        )
+
+    def _apply(self, load: str, batch: DataFrame, touched: Partitions) -> None:
+        def merged(stored: DataFrame) -> DataFrame:
+            return self._latest(stored.unionByName(batch), "article_id", filed_under=F.min("filed_under"))
+
+        self.table.update(load, lambda: touched, merged)
+
+    def _daily_versions(self, scorings: DataFrame) -> DataFrame:
+        label, load_date = F.lower("sentiment"), utc_date("ingested_at")
         versions = scorings.where(F.isnotnull("article_id")).withColumns(
             {
+                "article_day": F.struct("article_id", load_date),
                 "first_ingested_at": F.col("ingested_at"),
                 "times_scored": F.lit(1),
                 "least_label": label,
                 "greatest_label": label,
             }
         )
-        self.table.fold(load, self._latest(versions), self._latest, self._dates_of_articles)
+        return self._latest(versions, "article_day").withColumn("load_date", load_date)
 
-    def read(self) -> DataFrame:
-        label_changed = ~F.col("least_label").eqNullSafe(F.col("greatest_label"))
-        return self.table.read().select(
-            *SCORED_NEWS.names, "first_ingested_at", "times_scored", label_changed.alias("label_changed")
-        )
+    def _filed(self, versions: DataFrame) -> DataFrame:
+        known = self.table.read().select("article_id", "filed_under")
+        first_date = F.min("load_date").over(Window.partitionBy("article_id"))
+        return versions.join(known, "article_id", "left").withColumn("filed_under", F.coalesce("filed_under", first_date))
 
     @staticmethod
-    def _latest(versions: DataFrame) -> DataFrame:
+    def _latest(versions: DataFrame, key: str, **other_measures: Column) -> DataFrame:
         return last_version(
             versions,
-            "article_id",
+            key,
             ["ingested_at"],
             SCORED_NEWS.names,
             first_ingested_at=F.min("first_ingested_at"),
             times_scored=F.sum("times_scored"),
             least_label=F.min("least_label"),
             greatest_label=F.max("greatest_label"),
-        ).withColumn("first_date", utc_date("first_ingested_at"))
-
-    def _dates_of_articles(self, new: DataFrame) -> Partitions:
-        known = self.table.read().join(new, "article_id", "left_semi")
-        return self.table.partitions_of(known.select("first_date").union(new.select("first_date")))
+            **other_measures,
+        )
 
 
 def upsert_latest_news(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Maintain a table with each article's latest scoring, applying one batch per date of loading."""
+    """Maintain a table with each article's latest scoring, applying one batch per date of loading.
+
+    Progress is kept by file and not by time, so scorings of any date may arrive in any run.
+    """
     folder = job_folder(spark, folder)
-    scorings = read_table(spark, data_dir, "scored_news")
-    rewrite_table(gathered(scorings.where(F.isnull("article_id"))), folder, "news_without_id")
     latest = LatestNewsTable(spark, f"{folder}/latest_news")
-    for through in last_load_of_each_date(scorings):
-        batch = Increment.missing_from(latest.table, through)
-        latest.upsert(batch.name, batch.of(scorings))
-    return latest.read()
+    quarantine = AppendTable(spark, f"{folder}/news_without_id", SCORED_NEWS)
 
+    def apply(scorings: DataFrame, load: str) -> None:
+        without_id = gathered(scorings.where(F.isnull("article_id")))
+        in_parallel(spark, lambda: quarantine.append(load, without_id), lambda: latest.upsert(load, scorings))
 
-def ticker_changes(news: DataFrame, matcher: KeywordMatcher) -> DataFrame:
-    """The news rows that the keywords now give another ticker, with ``old_ticker``, ``new_ticker`` and the rule."""
-    titled = news.where(F.isnotnull("headline")).withColumn("old_ticker", F.upper("ticker"))
-    remapped = with_winning_rule(titled, matcher).withColumnRenamed("ticker", "new_ticker")
-    return remapped.where(~F.col("old_ticker").eqNullSafe(F.col("new_ticker")))
+    run_to_end(start_batches(stream_table(spark, data_dir, "scored_news"), apply, f"{folder}/checkpoint", None))
+    return latest.read()
 
 
 def with_current_tickers(news: DataFrame, matcher: KeywordMatcher) -> DataFrame:
-    """The news rows with the changes of :func:`ticker_changes` made, and all else as it was."""
-    remapped = with_ticker(news.withColumn("stored_ticker", F.col("ticker")), matcher)
-    stays = F.isnull("headline") | (F.upper("stored_ticker") == F.col("ticker"))
-    ticker = F.when(stays, F.col("stored_ticker")).otherwise(F.col("ticker"))
-    return remapped.withColumn("ticker", ticker).drop("stored_ticker")
+    """Give news rows the ticker that the keywords now choose, with its rule, ``old_ticker`` and whether it ``changed``.
+
+    A row without a headline, or whose ticker differs only in case, stays as it was.
+    """
+    matched = with_winning_rule(news.withColumnRenamed("ticker", "stored_ticker"), matcher)
+    old_ticker = F.upper("stored_ticker")
+    changed = F.isnotnull("headline") & ~old_ticker.eqNullSafe(F.col("ticker"))
+    judged = matched.withColumns({"old_ticker": old_ticker, "changed": changed})
+    return judged.withColumn("ticker", F.expr("if(changed, ticker, stored_ticker)")).drop("stored_ticker")
 
 
 def remap_news_tickers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -98,9 +121,10 @@ def remap_news_tickers(spark: SparkSession, data_dir: str, folder: str | None =
     news = PartitionedTable(spark, f"{folder}/remapped_news", f"{SCORED_NEWS.toDDL()}, load_date date", "load_date")
     news.create(read_table(spark, data_dir, "scored_news").withColumn("load_date", utc_date("ingested_at")))
     matcher = KeywordMatcher(read_table(spark, data_dir, "ticker_keywords"))
-    found = ticker_changes(news.read(), matcher).select(
-        "article_id", "ingested_at", "old_ticker", "new_ticker", "rule_id", "load_date"
-    )
-    changes = AppendTable(spark, f"{folder}/ticker_changes", found.schema).append_once(found)
-    news.update(new_load_name(), lambda: news.partitions_of(changes), lambda rows: with_current_tickers(rows, matcher))
+    with cached(with_current_tickers(news.read(), matcher)) as current:
+        found = current.where("changed").select(
+            "article_id", "ingested_at", "old_ticker", F.col("ticker").alias("new_ticker"), "rule_id", "load_date"
+        )
+        changes = AppendTable(spark, f"{folder}/ticker_changes", found.schema).append_once(found)
+        news.replace(new_load_name(), news.partitions_of(changes), current)
     return changes.drop("load_date")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import on_utc_dates, utc_date
 from tickpulse.sources.partitioned_table import PartitionedTable, Partitions
+from tickpulse.sources.tables import loaded_since
 
 _LOAD_PREFIX = "through-"
 
@@ -38,7 +39,7 @@ class Increment:
 
     def of(self, raw: DataFrame) -> DataFrame:
         so_far = raw.where(F.col("ingested_at") <= self.through)
-        return so_far if self.after is None else so_far.where(F.col("ingested_at") > self.after)
+        return so_far if self.after is None else loaded_since(so_far, self.after + timedelta.resolution)
 
     def touched_dates(self, trades: DataFrame) -> tuple[Partitions, DataFrame]:
         """The dates on which the increment's dated trades fall, and all trades of those dates loaded so far."""

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tickpulse.functions.clock import utc_date
 from tickpulse.operators.versions import first_version, last_version
 from tickpulse.schemas import MESSAGE_POSITION, RAW_TRADES, TRADE_EVENT
-from tickpulse.sources.append_table import AppendTable, working_copy
+from tickpulse.sources.append_table import AppendTable
 from tickpulse.sources.messages import accepted, decode_trades, rejected, without_accepted_payloads
 from tickpulse.sources.partitioned_table import PartitionedTable
 from tickpulse.sources.tables import gathered, read_table, rewrite_table, with_ingested_at
 from tickpulse.streaming.ingest import quarantine_table
+from tickpulse.streaming.working_copy import working_copy
 from tickpulse.workspace import cached, job_folder
 
 

@@ -18,14 +18,15 @@ from tickpulse.news.classifiers import (
 )
 from tickpulse.news.headlines import extract_headlines, landed_articles, new_articles
 from tickpulse.news.tickers import with_ticker
-from tickpulse.operators.joins import narrowed_for
 from tickpulse.operators.keywords import KeywordMatcher
 from tickpulse.plans.staging import MIN_CONFIDENCE
 from tickpulse.schemas import SCORED_NEWS
-from tickpulse.sources.append_table import AppendTable, working_copy
-from tickpulse.sources.tables import read_table, rewrite_table, stream_table, with_ingested_at
-from tickpulse.streaming.batches import run_to_end, start_batches
-from tickpulse.workspace import cached, job_folder
+from tickpulse.sources.append_table import Target
+from tickpulse.sources.tables import ALL_FILES, read_table, rewrite_table, stream_files, stream_table, with_ingested_at
+from tickpulse.streaming.batches import run_to_end
+from tickpulse.streaming.seen_keys import least_so_far, start_remembering
+from tickpulse.streaming.working_copy import working_copy
+from tickpulse.workspace import job_folder
 
 POLL_SECONDS = 60
 
@@ -39,26 +40,30 @@ def build_news(articles: DataFrame, classifier: Classifier, matcher: KeywordMatc
 class HeadlineScorer:
     """Appends landed headlines to a news table, and never scores an article that the table holds."""
 
-    news: AppendTable
+    news: Target
     classifier: Classifier
     matcher: KeywordMatcher | None = None
 
     def score(self, landings: DataFrame) -> DataFrame:
         """Score what is new among the landings, and return the appended rows."""
-        return self.news.append_once(self._news_rows(extract_headlines(landings), self.news.read()))
+        articles = new_articles(extract_headlines(landings), self.news.read())
+        return self.news.append_once(build_news(articles, self.classifier, self.matcher))
 
     def start(self, landings: DataFrame, checkpoint: str, every_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
-        """Keep scoring a stream of landings."""
+        """Keep scoring a stream of landings.
 
-        def append(articles: DataFrame, load: str) -> None:
-            with cached(articles):
-                scored = narrowed_for(self.news.read(without_load=load), articles, "article_id")
-                self.news.append(load, self._news_rows(articles, scored))
+        The table's ids are followed as a second stream, so each is read once and not again in every batch.
+        """
+        known = stream_files(landings.sparkSession, self.news.path, SCORED_NEWS, ALL_FILES, ignoreMissingFiles=True)
+        article = F.struct("extracted_at", "headline", "source", "published_at").alias("article")
+        offered = extract_headlines(landings).select("article_id", article)
+        both = offered.unionByName(known.select("article_id"), allowMissingColumns=True)
+        unseen = least_so_far(both, "article_id", F.col("article")).where("is_new AND least IS NOT NULL")
 
-        return start_batches(extract_headlines(landings), append, checkpoint, every_seconds)
+        def append(articles: DataFrame, load: str) -> None:
+            self.news.append(load, build_news(articles, self.classifier, self.matcher))
 
-    def _news_rows(self, articles: DataFrame, scored: DataFrame) -> DataFrame:
-        return build_news(new_articles(articles, scored), self.classifier, self.matcher)
+        return start_remembering(unseen.select("article_id", "least.*"), append, checkpoint, every_seconds)
 
 
 def stand_in_classifier(spark: SparkSession, data_dir: str) -> Classifier:

@@ -15,9 +15,8 @@ from tickpulse.workspace import checkpointed
 
 def with_winning_rule(articles: DataFrame, matcher: KeywordMatcher) -> DataFrame:
     """Set ``ticker`` by the hitting rule with the lowest ``rule_id``; without a hit it is GENERAL."""
-    winner = F.get("hits", 0)
-    chosen = {"ticker": F.coalesce(winner["ticker"], F.lit(GENERAL_TICKER)), "rule_id": winner["rule_id"]}
-    return matcher.with_hits(articles, "headline").withColumns(chosen).drop("hits")
+    chosen = {"ticker": F.coalesce("hit.ticker", F.lit(GENERAL_TICKER)), "rule_id": F.col("hit.rule_id")}
+    return matcher.with_first_hit(articles, "headline").withColumns(chosen).drop("hit")
 
 
 def with_ticker(articles: DataFrame, matcher: KeywordMatcher | None = None) -> DataFrame:

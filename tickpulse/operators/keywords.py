@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -30,7 +32,23 @@ class KeywordMatcher:
         self._rules = rules.select("rule_id", "ticker", "keyword")
         head = self._rules.limit(max_broadcast_rules + 1).collect()
         suits_automaton = 0 < len(head) <= max_broadcast_rules and all(rule.keyword for rule in head)
-        self._search = self._automaton_search(sorted(head)) if suits_automaton else None
+        self._automaton = self._broadcast_automaton(sorted(head)) if suits_automaton else None
+
+    def with_first_hit(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
+        """Add ``hit``: the ``rule_id`` and ``ticker`` of the first of :meth:`with_hits`, at a fraction of its cost."""
+        if self._automaton is None:
+            return self._join_hits(rows, F.lower(text)).withColumn("hit", F.get("hits", 0)).drop("hits")
+        shared = self._automaton
+
+        @F.arrow_udf("rule_id bigint, ticker string")
+        def first_hit(texts: pa.Array) -> pa.Array:
+            automaton, rule_ids, tickers = shared.value
+            encoded, no_hit = texts.dictionary_encode(), [[None]]
+            found = (map(itemgetter(1), automaton.iter(text)) for text in encoded.dictionary.to_pylist())
+            picked = pa.array([min(hits, default=no_hit)[0][0] for hits in found], pa.int32()).take(encoded.indices)
+            return pa.StructArray.from_arrays([rule_ids.take(picked), tickers.take(picked)], ["rule_id", "ticker"])
+
+        return rows.withColumn("hit", first_hit(F.lower(text)))
 
     def with_hits(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
         """Add ``hits``: the rules whose keyword occurs in the lower-cased text, lowest ``rule_id`` first.
@@ -38,19 +56,22 @@ class KeywordMatcher:
         A hit is ``whole_word`` if some occurrence has no a-z or 0-9 directly before or after it. A null
         text has no hits.
         """
-        if self._search is None:
+        if self._automaton is None:
             return self._join_hits(rows, F.lower(text))
-        return rows.withColumn("hits", self._search(F.lower(text)))
+        return rows.withColumn("hits", self._all_hits(F.lower(text)))
 
-    def _automaton_search(self, rules: Sequence[Row]):
+    def _broadcast_automaton(self, rules: Sequence[Row]) -> Broadcast:
         automaton = ahocorasick.Automaton()
         for index, rule in enumerate(rules):
-            _, sharing = automaton.get(rule.keyword, (0, ()))
-            automaton.add_word(rule.keyword, (len(rule.keyword), (*sharing, index)))
+            sharing, _ = automaton.get(rule.keyword, ((), 0))
+            automaton.add_word(rule.keyword, ((*sharing, index), len(rule.keyword)))
         automaton.make_automaton()
         rule_ids = pa.array([rule.rule_id for rule in rules], pa.int64())
         tickers = pa.array([rule.ticker for rule in rules], pa.string())
-        shared = self._rules.sparkSession.sparkContext.broadcast((automaton, rule_ids, tickers))
+        return self._rules.sparkSession.sparkContext.broadcast((automaton, rule_ids, tickers))
+
+    def _all_hits(self, lowered: Column) -> Column:
+        shared = self._automaton
         in_word = frozenset(string.ascii_lowercase + string.digits)
 
         @F.arrow_udf(_HITS_TYPE)
@@ -59,7 +80,7 @@ class KeywordMatcher:
             ends, indexes, whole_words = [0], [], []
             for text in texts.to_pylist():
                 found = {}
-                for last, (length, sharing) in automaton.iter(text or ""):
+                for last, (sharing, length) in automaton.iter(text or ""):
                     before = text[last - length] if last >= length else ""
                     whole = before not in in_word and text[last + 1 : last + 2] not in in_word
                     for index in sharing:
@@ -73,7 +94,7 @@ class KeywordMatcher:
             hits = pa.StructArray.from_arrays(fields, ["rule_id", "ticker", "whole_word"])
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), hits)
 
-        return search
+        return search(lowered)
 
     def _join_hits(self, rows: DataFrame, lowered: Column) -> DataFrame:
         """Join each position of each distinct text with the keywords that start with the same letters."""

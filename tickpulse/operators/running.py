@@ -13,12 +13,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickpulse.functions.clock import DAY, HOUR, floor_time
+from tickpulse.operators.joins import join_on_groups
 from tickpulse.operators.skew import MIN_PIECE_ROWS, CrowdedKeys, own_piece
-from tickpulse.workspace import checkpointed
+from tickpulse.workspace import checkpointed, stored
 
 # Maps a position to its block. It must never decrease as the position grows.
 Blocking = Callable[[Column], Column]
@@ -87,6 +88,25 @@ def accumulate_before(
     return local.join(carried, [*keys, block]).withColumns(before).select(*rows.columns, *before)
 
 
+def totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add ``<measure>_before``, summed over the key's earlier rows and 0 if there are none. Keys may be null.
+
+    Rows are unique by keys and order, which may be of any type. Blocks are even slices of all rows in sorted order,
+    so they stay small wherever rows bunch up.
+    """
+
+    def over_earlier(window: WindowSpec, suffix: str) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name + suffix: F.zeroifnull(F.sum(name).over(earlier)) for name in measures}
+
+    sliced = stored(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
+    sums = sliced.groupBy(*keys, "slice").agg(*(F.sum(name).alias(name) for name in measures))
+    carried = sums.withColumns(over_earlier(Window.partitionBy(*keys).orderBy("slice"), "_carried")).drop(*measures)
+    local = sliced.withColumns(over_earlier(Window.partitionBy(*keys, "slice").orderBy(*order), "_before"))
+    before = [(F.col(f"{name}_before") + F.col(f"{name}_carried")).alias(f"{name}_before") for name in measures]
+    return join_on_groups(local, carried, [*keys, "slice"]).select(*rows.columns, *before)
+
+
 def accumulate_over_time(
     rows: DataFrame,
     keys: Sequence[str],

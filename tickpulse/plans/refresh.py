@@ -8,10 +8,10 @@ from tickpulse.news.classifiers import Classifier
 from tickpulse.news.scoring import HeadlineScorer, stand_in_classifier
 from tickpulse.plans.warehouse import Warehouse
 from tickpulse.quality.column_tests import run_tests
-from tickpulse.sources.append_table import working_copy
 from tickpulse.sources.tables import read_table, rewrite_table, stream_table
 from tickpulse.streaming.batches import run_to_end
 from tickpulse.streaming.ingest import TradeIngest, quarantine_table
+from tickpulse.streaming.working_copy import working_copy
 from tickpulse.workspace import in_parallel, job_folder
 
 
@@ -20,16 +20,15 @@ def refresh_end_to_end(
 ) -> DataFrame:
     """Ingest the topic, score new headlines, rebuild and test all models, and return ticker health.
 
-    The job works on copies of the two raw tables in ``folder``, where it also keeps the quarantine and
-    ``data_test_report``. Failed tests do not withhold the result. Every stage skips what it has already
-    done, so after a stop at any point the job is simply run again with the same folder.
+    The job works on copies of the two raw tables in ``folder``, which each run brings up to date, and also keeps
+    the quarantine and ``data_test_report`` there. Failed tests do not withhold the result. Every stage skips what it
+    has already done, so after a stop at any point the job is simply run again with the same folder.
     """
     folder = job_folder(spark, folder)
 
     def ingest_trades() -> str:
         trades = working_copy(spark, data_dir, "raw_trades", folder)
-        already_stored = read_table(spark, data_dir, "raw_trades")
-        ingest = TradeIngest(trades, quarantine_table(spark, folder), f"{folder}/checkpoint", already_stored)
+        ingest = TradeIngest(trades, quarantine_table(spark, folder), f"{folder}/checkpoint", trades.source_keys())
         run_to_end(ingest.start(stream_table(spark, data_dir, "trade_messages"), every_seconds=None))
         return trades.path
 
@@ -40,6 +39,6 @@ def refresh_end_to_end(
         return news.path
 
     trades_path, news_path = in_parallel(spark, ingest_trades, score_headlines)
-    models = Warehouse(spark, {"raw_trades": trades_path, "scored_news": news_path}, folder).build()
-    rewrite_table(run_tests(models), folder, "data_test_report")
+    warehouse = Warehouse(spark, {"raw_trades": trades_path, "scored_news": news_path}, folder)
+    models = warehouse.build(meanwhile=lambda views: rewrite_table(run_tests(views), folder, "data_test_report"))
     return models["mart_ticker_health"]

@@ -31,6 +31,7 @@ class StagingView:
     source: str
     condition: str
     columns: Mapping[str, str]
+    description: str
     group_by: tuple[str, ...] = ()
 
     def over(self, raw: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def trades_view() -> StagingView:
         "trade_minute": f"int(pmod({_periods('event_timestamp', MINUTE)}, 60))",
         "trade_value": "price * volume",
     }
-    return StagingView("raw_trades", f"{IS_PRICED} AND {IS_IDENTIFIED}", columns)
+    description = "Trades that have an id, a ticker and a positive price and volume, with labels in one case."
+    return StagingView("raw_trades", f"{IS_PRICED} AND {IS_IDENTIFIED}", columns, description)
 
 
 def news_view(min_confidence: float = MIN_CONFIDENCE) -> StagingView:
@@ -98,7 +100,8 @@ def news_view(min_confidence: float = MIN_CONFIDENCE) -> StagingView:
         "sentiment_numeric": "int(sentiment <=> 'positive') - int(sentiment <=> 'negative')",
     }
     condition = f"article_id IS NOT NULL AND headline IS NOT NULL AND sentiment_score >= {float(min_confidence)}D"
-    return StagingView("scored_news", condition, columns)
+    description = "Scorings of headlines that the classifier was confident about, with their polarity."
+    return StagingView("scored_news", condition, columns, description)
 
 
 def prices_view(seconds: int = MINUTE) -> StagingView:
@@ -115,7 +118,8 @@ def prices_view(seconds: int = MINUTE) -> StagingView:
         "vwap": "try_divide(sum(price * volume), sum(volume))",
         "trade_count": "count(*)",
     }
-    return StagingView("raw_trades", IS_PRICED, columns, group_by=BAR_GROUPING)
+    description = f"Open, high, low, close, volume and VWAP for each ticker and {seconds} seconds with trades."
+    return StagingView("raw_trades", IS_PRICED, columns, description, group_by=BAR_GROUPING)
 
 
 def clean_trades(raw_trades: DataFrame) -> DataFrame:

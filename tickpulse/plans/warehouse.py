@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tickpulse.plans import marts, staging
 from tickpulse.schemas import INPUT_TABLES
+from tickpulse.session import briefly_set
 from tickpulse.sources.folders import Folder
-from tickpulse.sources.tables import table_path
+from tickpulse.sources.tables import catalog_name, table_path
 from tickpulse.workspace import cached, in_parallel, job_folder
 
 
@@ -24,6 +25,7 @@ class Mart:
 
     build: Callable[..., DataFrame]
     reads: tuple[str, ...]
+    description: str
     partition_by: str | None = None
 
 
@@ -34,16 +36,46 @@ VIEWS = {
 }
 
 MARTS = {
-    "mart_trade_activity": Mart(marts.trade_activity, ("stg_trades",)),
-    "mart_stock_sentiment": Mart(marts.stock_sentiment, ("stg_news", "stg_prices"), partition_by="news_date"),
-    "mart_ticker_health": Mart(marts.ticker_health, ("stg_prices", "stg_news")),
-    "mart_ai_sector_pulse": Mart(marts.ai_sector_pulse, ("stg_news", "stg_prices")),
+    "mart_trade_activity": Mart(
+        marts.trade_activity,
+        ("stg_trades",),
+        "Volume, prices, trader and order mix, buy pressure and latency for each ticker and UTC hour.",
+    ),
+    "mart_stock_sentiment": Mart(
+        marts.stock_sentiment,
+        ("stg_news", "stg_prices"),
+        "Each staged article against its ticker's price at publication and one and four hours later.",
+        partition_by="news_date",
+    ),
+    "mart_ticker_health": Mart(
+        marts.ticker_health,
+        ("stg_prices", "stg_news"),
+        "Prices, volume, news sentiment and a volume spike signal for each ticker and UTC hour with trades.",
+    ),
+    "mart_ai_sector_pulse": Mart(
+        marts.ai_sector_pulse,
+        ("stg_news", "stg_prices"),
+        "Each UTC hour's AI-sector news beside the peak closes of the sector's tickers and the market.",
+    ),
 }
 
 MODELS = (*VIEWS, *MARTS)
 
-# All builds of an application publish under the same names, so they take turns.
-_BUILD_LOCK = threading.Lock()
+# All builds of an application publish under the same names, so they take turns. Whoever reads by name between
+# builds holds this too.
+BUILD_LOCK = threading.RLock()
+
+
+class BuildError(RuntimeError):
+    """Some models failed. ``built`` has those that were published all the same, ``errors`` the others' causes."""
+
+    def __init__(self, built: dict[str, DataFrame], errors: dict[str, Exception]) -> None:
+        super().__init__("\n".join(f"{name} failed: {str(error).splitlines()[:1]}" for name, error in errors.items()))
+        self.built, self.errors = built, errors
+
+
+def qualified_name(model: str) -> str:
+    return f"{_schema_of(model)}.{model}"
 
 
 def _schema_of(model: str) -> str:
@@ -70,7 +102,7 @@ def build_report(models: Mapping[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The models over the raw tables at ``sources``, with mart files kept under ``folder``."""
+    """The models over the raw tables at ``sources``, paths or ``table:<name>``, with mart files under ``folder``."""
 
     spark: SparkSession
     sources: Mapping[str, str]
@@ -82,66 +114,114 @@ class Warehouse:
         sources = {view.source: table_path(data_dir, view.source) for view in VIEWS.values()}
         return cls(spark, sources, job_folder(spark, folder))
 
-    def build(self, select: Iterable[str] = MODELS) -> dict[str, DataFrame]:
-        """Build the selected models after those that they read, and return all that were built, by name."""
+    def build(
+        self, select: Iterable[str] = MODELS, meanwhile: Callable[[Mapping[str, DataFrame]], object] | None = None
+    ) -> dict[str, DataFrame]:
+        """Build the selected models after those that they read, and return all that were built, by name.
+
+        A mart is replaced whole or not at all, and a failure stops only what depends on it; :class:`BuildError` is
+        raised once the rest is done. ``meanwhile`` gets the views while the marts are built, and shares their cache.
+        """
         selected = set(select)
         if unknown := selected - set(MODELS):
             raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}.")
         tables = [name for name in MARTS if name in selected]
         reads = [view for name in tables for view in MARTS[name].reads]
         views = [name for name in VIEWS if name in selected or name in reads]
+        built, errors = {}, {}
 
-        with _BUILD_LOCK, ExitStack() as caches:
-            for source in dict.fromkeys(VIEWS[name].source for name in views):
-                self._declare_source(source)
-            built = {name: self._publish_view(name) for name in views}
+        def attempt(name: str, publish: Callable[[str], DataFrame], inputs: Iterable[str] = ()) -> None:
+            try:
+                if failed := sorted(errors.keys() & inputs):
+                    raise RuntimeError(f"It reads {failed[0]}, which failed.")
+                built[name] = publish(name)
+            except Exception as error:
+                errors[name] = error
+
+        with BUILD_LOCK, ExitStack() as caches:
             for name in views:
+                attempt(name, self._publish_view)
+            for name in built:
                 # An aggregated view is small and costly, so marts that share it compute it once.
                 if VIEWS[name].group_by and reads.count(name) > 1:
                     caches.enter_context(cached(self.model(name)))
-            written = in_parallel(self.spark, *(partial(self._build_mart, name) for name in tables))
-        return built | dict(zip(tables, written, strict=True))
+            others = [partial(meanwhile, {name: self.model(name) for name in views})] if meanwhile and not errors else []
+            steps = [partial(attempt, name, self._build_mart, MARTS[name].reads) for name in tables]
+            in_parallel(self.spark, *steps, *others)
+        in_order = {name: built[name] for name in MODELS if name in built}
+        if errors:
+            raise BuildError(in_order, errors) from next(iter(errors.values()))
+        return in_order
 
     def model(self, name: str) -> DataFrame:
-        return self.spark.table(f"{_schema_of(name)}.{name}")
+        return self.spark.table(qualified_name(name))
 
-    def add_mart(self, name: str, rows: DataFrame) -> DataFrame:
+    def add_mart(self, name: str, rows: DataFrame, description: str) -> DataFrame:
         """Store rows as a further table ``marts.<name>``, in place of its previous build, and read them back."""
-        with _BUILD_LOCK:
-            return self._write_mart(name, rows)
-
-    def _write_mart(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        self._create_schema("marts")
-        path = self._absolute(f"{self.folder}/marts/{name}")
+        with BUILD_LOCK:
+            return self._write_mart(name, rows, description)
+
+    def _write_mart(self, name: str, rows: DataFrame, description: str, partition_by: str | None = None) -> DataFrame:
+        """A mart has two folders. The one that is not published is written, and only then the table turns to it."""
+        self.create_schema("marts")
+        table = qualified_name(name)
+        exists = self.spark.catalog.tableExists(table)
+        described = self.spark.sql(f"DESCRIBE EXTENDED {table}").collect() if exists else []
+        in_first = any(row.col_name == "Location" and row.data_type.endswith("/first") for row in described)
+        path = self._absolute(f"{self.folder}/marts/{name}/{'second' if in_first else 'first'}")
         laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
-        laid_out.write.saveAsTable(f"marts.{name}", "parquet", "overwrite", partition_by, path=path)
+        laid_out.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+
+        if exists and sorted(self.model(name).dtypes) == sorted(rows.dtypes):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(path)}")
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (comment = {_quoted(description)})")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+            # Partitions that are found from the location, and not listed in the catalog, all move with it at once.
+            with briefly_set(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+                self.spark.sql(
+                    f"CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}) USING parquet {layout} "
+                    f"COMMENT {_quoted(description)} LOCATION {_quoted(path)}"
+                )
+        self.spark.catalog.refreshTable(table)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def _absolute(self, path: str) -> str:
         # The catalog would resolve a relative location against the schema's folder.
         return Folder(self.spark, path).absolute()
 
-    def _create_schema(self, name: str) -> None:
+    def create_schema(self, name: str) -> None:
         location = _quoted(self._absolute(f"{self.folder}/{name}"))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
 
-    def _declare_source(self, name: str) -> None:
-        """Point the external table ``sources.<name>`` at its files. It is never dropped, so no data can go with it."""
-        self._create_schema("sources")
+    def _source_relation(self, name: str) -> str:
+        """What a view selects from: a named table with its columns cast to their declared types, or else files.
+
+        These get the external table ``sources.<name>``. It is never dropped, so no data can go with it.
+        """
+        schema = INPUT_TABLES[name]
+        if table := catalog_name(self.sources[name]):
+            self.spark.catalog.refreshTable(table)
+            casts = (f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+            return f"(SELECT {', '.join(casts)} FROM {table})"
+        self.create_schema("sources")
         location = _quoted(self._absolute(self.sources[name]))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS sources.{name} ({INPUT_TABLES[name].toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS sources.{name} ({schema.toDDL()}) "
             f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
         )
         self.spark.sql(f"ALTER TABLE sources.{name} SET LOCATION {location}")
         self.spark.catalog.refreshTable(f"sources.{name}")
+        return f"sources.{name}"
 
     def _publish_view(self, name: str) -> DataFrame:
-        self._create_schema("staging")
+        self.create_schema("staging")
         view = VIEWS[name]
-        self.spark.sql(f"CREATE OR REPLACE VIEW staging.{name} AS {view.sql(f'sources.{view.source}')}")
+        statement = view.sql(self._source_relation(view.source))
+        self.spark.sql(f"CREATE OR REPLACE VIEW staging.{name} COMMENT {_quoted(view.description)} AS {statement}")
         return self.model(name)
 
     def _build_mart(self, name: str) -> DataFrame:
         mart = MARTS[name]
-        return self._write_mart(name, mart.build(*map(self.model, mart.reads)), mart.partition_by)
+        return self._write_mart(name, mart.build(*map(self.model, mart.reads)), mart.description, mart.partition_by)

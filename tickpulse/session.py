@@ -24,7 +24,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_SETTING_LOCK = threading.RLock()
+_SETTING_LOCKS = {}
 
 
 def build_session(
@@ -37,8 +37,8 @@ def build_session(
 
 @contextmanager
 def briefly_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for a block that runs no job, and leave the session as it was."""
-    with _SETTING_LOCK:
+    """Change a setting for a block, and leave the session as it was. Threads that change the same one take turns."""
+    with _SETTING_LOCKS.setdefault(key, threading.RLock()):
         original = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:

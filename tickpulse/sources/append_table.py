@@ -1,9 +1,11 @@
-"""Append-only Parquet tables that a repeated write cannot duplicate."""
+"""Append-only tables that a repeated write cannot duplicate. Each has one writer at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,48 +13,45 @@ from pyspark.sql.types import StructType
 
 from tickpulse.operators.joins import without_keys
 from tickpulse.sources.folders import Folder
-from tickpulse.sources.tables import read_files, read_table
-from tickpulse.workspace import new_load_name
-
-INITIAL_LOAD = "initial"
+from tickpulse.sources.tables import LOAD_DATE, catalog_name, read_files
+from tickpulse.workspace import checkpointed, job_folder, new_load_name
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table with one ``load=<name>`` folder per write. It has one writer at a time."""
+    """Parquet files with a folder for each write, under the UTC date on which it began::
+
+        <path>/load_date=<date>/load=<name>/   the rows of a load
+        <path>/_loads/<name>                   its date, so that a load is found without any listing
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
 
-    def read(self, without_load: str | None = None) -> DataFrame:
-        """The stored rows. A job that is writing a load leaves out what an earlier attempt left of it."""
-        if not Folder(self.spark, self.path).exists():
-            return self.read_loads([])
-        rows = read_files(self.spark, self.path, self.schema)
-        if without_load:
-            rows = rows.where(~F.col("_metadata.file_path").contains(f"/load={without_load}/"))
-        return rows
-
-    def read_appended(self) -> DataFrame:
-        """What was appended to a working copy since it was made."""
-        return self.read(without_load=INITIAL_LOAD)
+    def read(self) -> DataFrame:
+        return read_files(self.spark, self.path, self.schema) if self._folder.exists() else self.read_loads([])
 
     def read_loads(self, loads: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/load={load}" for load in loads))
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{self._place(load)}" for load in loads))
         return rows if loads else rows.limit(0)
 
     def loads(self) -> list[str]:
-        names = Folder(self.spark, self.path).names()
-        return [name.removeprefix("load=") for name in names if name.startswith("load=")]
+        return [load for load in self._notes.names() if self.has_load(load)]
 
     def has_load(self, load: str) -> bool:
-        return Folder(self.spark, self.path).has(f"load={load}/_SUCCESS")
+        return self._notes.has(load) and self._folder.has(f"{self._place(load)}/_SUCCESS")
+
+    def create(self) -> None:
+        """Make the table exist, so that a stream can follow it before its first load."""
+        self._folder.create()
 
     def append(self, load: str, rows: DataFrame) -> None:
         """Write a named load. A finished one is left alone, and an interrupted one is written afresh."""
+        if not self._notes.has(load):
+            self._notes.write_text(load, str(datetime.now(UTC).date()))
         if not self.has_load(load):
-            rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/load={load}")
+            rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{self._place(load)}")
 
     def append_once(self, rows: DataFrame) -> DataFrame:
         """Write rows as a load of their own, and return them as stored."""
@@ -64,10 +63,70 @@ class AppendTable:
         """Write the rows whose keys the table lacks, and return them as stored."""
         return self.append_once(without_keys(rows, self.read(), keys))
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
+    def _notes(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_loads")
+
+    def _place(self, load: str) -> str:
+        return f"{LOAD_DATE}={self._notes.read_text(load)}/load={load}"
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """An existing table of any format that is known only by its name, as in ``table:lake.raw_trades``.
+
+    Loads are noted in ``folder``. All rows of a load have one ``ingested_at``, also when it is replayed, which
+    is how an interrupted load is told from the rest of the table.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    folder: str
+
+    def read(self) -> DataFrame:
+        return read_files(self.spark, self.path, self.schema)
+
+    def create(self) -> None:
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog_name(self.path)} ({self.schema.toDDL()}) USING parquet")
+
+    def append(self, load: str, rows: DataFrame) -> None:
+        """Insert a named load. A finished one is left alone, and an interrupted one is completed."""
+        notes = Folder(self.spark, f"{self.folder}/inserted_loads")
+        if notes.has(load):
+            return
+        stored = self.spark.table(catalog_name(self.path))
+        if notes.has(f"{load}.begun"):
+            written_at = rows.agg(F.min("ingested_at")).scalar()
+            rows = rows.to(stored.schema).exceptAll(stored.where(F.col("ingested_at") == written_at))
+        else:
+            notes.write_text(f"{load}.begun", "")
+        self._insert(rows)
+        notes.write_text(load, "")
+
+    def append_once(self, rows: DataFrame) -> DataFrame:
+        """Insert rows, and return them as inserted."""
+        fixed = checkpointed(rows)
+        self._insert(fixed)
+        return fixed
+
+    def _insert(self, rows: DataFrame) -> None:
+        name = catalog_name(self.path)
+        rows.select(*self.spark.table(name).columns).write.insertInto(name)
+        # A stream writes through a session of its own, so this one would not notice the new files.
+        self.spark.catalog.refreshTable(name)
+
+
+Target = AppendTable | CatalogTable
+
 
-def working_copy(spark: SparkSession, data_dir: str, name: str, folder: str) -> AppendTable:
-    """A copy of an input table for jobs to append to, since inputs are never changed. It is made only once."""
-    rows = read_table(spark, data_dir, name)
-    table = AppendTable(spark, f"{folder}/{name}", rows.schema)
-    table.append(INITIAL_LOAD, rows)
-    return table
+def open_target(spark: SparkSession, path: str, schema: StructType, folder: str | None = None) -> Target:
+    """The table to append to at the path of a folder, or at ``table:<name>``. It is created if it is missing."""
+    named = catalog_name(path)
+    target = CatalogTable(spark, path, schema, job_folder(spark, folder)) if named else AppendTable(spark, path, schema)
+    target.create()
+    return target

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +23,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 
@@ -46,3 +52,24 @@ class Folder:
             stream.close()
         if not self._files.rename(draft, self._hadoop_path(self._root, name)):
             raise OSError(f"Could not create {self.path}/{name}.")
+
+
+class Journal:
+    """A job's successive states, as numbered JSON notes. It has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._notes = Folder(spark, path)
+
+    def latest(self) -> dict | None:
+        count = self._count()
+        return json.loads(self._notes.read_text(str(count - 1))) if count else None
+
+    def add(self, state: dict) -> None:
+        self._notes.write_text(str(self._count()), json.dumps(state))
+
+    def _count(self) -> int:
+        """The first number that has no note, found by bisection and not by listing them all."""
+        limit = 1
+        while self._notes.has(str(limit)):
+            limit *= 2
+        return bisect_left(range(limit), True, key=lambda number: not self._notes.has(str(number)))

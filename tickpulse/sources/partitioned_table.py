@@ -31,17 +31,20 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGED_NOTE = "_LOAD"
 
 
-def with_neighbours(dates: Partitions, days: int) -> Partitions:
-    """Date partitions together with those up to ``days`` later, or earlier if negative."""
-    if dates is None:
+def with_neighbours(partitions: Partitions, steps: int) -> Partitions:
+    """Partitions of dates or of numbered hours, together with those up to ``steps`` later, or earlier if negative."""
+
+    def shifted(value: str, shift: int) -> str:
+        return str(int(value) + shift if value.lstrip("-").isdigit() else date.fromisoformat(value) + timedelta(shift))
+
+    if partitions is None:
         return None
-    shifts = range(min(0, days), max(0, days) + 1)
-    return {str(date.fromisoformat(day) + timedelta(shift)) for day in dates for shift in shifts}
+    return {shifted(value, shift) for value in partitions for shift in range(min(0, steps), max(0, steps) + 1)}
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one folder per value of a date or load-name column. It has one writer at a time."""
+    """A table with one folder per date, hour or batch. It has one writer at a time."""
 
     spark: SparkSession
     path: str
@@ -61,11 +64,13 @@ class PartitionedTable:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of some or all partitions. The other partitions' files are not even listed."""
-        stored = [value for value in self.partitions() if partitions is None or value in partitions]
+        if partitions is None:
+            paths = [self.path] * self._folder.exists()
+        else:
+            paths = [f"{self.path}/{self._partition_name(value)}" for value in set(partitions) if self._has(value)]
         reader = self.spark.read.schema(self.columns)
-        if not stored:
+        if not paths:
             return reader.parquet().limit(0)
-        paths = [self.path] if partitions is None else [self._partition_path(value) for value in stored]
         return reader.option("basePath", self.path).parquet(*paths).select(*self._names)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -78,12 +83,12 @@ class PartitionedTable:
 
     def has_load(self, load: str) -> bool:
         """Whether a load is applied. An update that was interrupted after staging is completed first."""
-        self._publish_staged()
+        self.publish_staged()
         return self._loads.has(load)
 
     def loads(self) -> list[str]:
         """The names of all loads for which :meth:`has_load` holds."""
-        self._publish_staged()
+        self.publish_staged()
         return self._loads.names()
 
     def has_any_load(self) -> bool:
@@ -92,7 +97,7 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame, load: str = "initial") -> None:
         """Give a new table its first content; a table that has taken any load stays as it is."""
-        self._publish_staged()
+        self.publish_staged()
         if not self.has_any_load():
             self.replace(load, None, rows)
 
@@ -110,7 +115,7 @@ class PartitionedTable:
                 self._staged.overwrite(revise(self.read(partitions)))
                 note = {"load": load, "partitions": None if partitions is None else list(partitions)}
                 self._staged._folder.write_text(_STAGED_NOTE, json.dumps(note))
-                self._publish_staged()
+                self.publish_staged()
             else:
                 self.overwrite(revise(self.read([])))
                 self._loads.write_text(load, json.dumps(None))
@@ -157,22 +162,26 @@ class PartitionedTable:
     def _loads(self) -> Folder:
         return Folder(self.spark, f"{self.path}.loads")
 
-    def _partition_path(self, value: str | None) -> str:
-        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
+    def _partition_name(self, value: str | None) -> str:
+        return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
+
+    def _has(self, value: str | None) -> bool:
+        return self._folder.has(self._partition_name(value))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.select(*self._names).write.mode("overwrite").partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
-    def _publish_staged(self) -> None:
+    def publish_staged(self) -> None:
+        """Complete an update that is staged but not yet noted as done."""
         staging = self._staged._folder
         note = json.loads(staging.read_text(_STAGED_NOTE)) if staging.has(_STAGED_NOTE) else None
         if note is None or self._loads.has(note["load"]):
             return
         self.overwrite_partitions(self._staged.read())
         # Dynamic overwrite passes over partitions that have no rows left.
-        for value in set(self.partitions()) - set(self._staged.partitions()):
-            if note["partitions"] is None or value in note["partitions"]:
+        for value in self.partitions() if note["partitions"] is None else note["partitions"]:
+            if self._has(value) and not self._staged._has(value):
                 no_rows = self.read([]).drop(self.partition_by)
-                no_rows.write.mode("overwrite").parquet(self._partition_path(value))
+                no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._partition_name(value)}")
         self._loads.write_text(note["load"], json.dumps(note["partitions"]))

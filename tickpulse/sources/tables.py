@@ -1,26 +1,41 @@
-"""The input tables of a data folder, as batches or as streams."""
+"""The input tables of a data folder, as batches or as streams.
+
+Wherever a path is asked for, ``table:<name>`` names a table of the catalog instead. In the place of a data folder,
+``table:<schema>`` names a schema that holds the input tables.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickpulse.functions.clock import EPOCH, utc_date
+from tickpulse.functions.clock import EPOCH
 from tickpulse.schemas import INPUT_TABLES
+from tickpulse.sources.folders import Folder
+
+CATALOG_PREFIX = "table:"
+LOAD_DATE = "load_date"
 
 # A long backlog is worked off in batches of this size, so that a failure does not undo all of the catching up.
 MAX_BATCH_BYTES = 1 << 40
 
+# As a number of files per batch, this puts all that has arrived into each batch.
+ALL_FILES = (1 << 31) - 1
+
 _OTHER_FORMATS = {"json": {}, "orc": {}, "csv": {"header": True, "multiLine": True, "escape": '"'}}
 
 
+def catalog_name(path: str) -> str | None:
+    return path.removeprefix(CATALOG_PREFIX) if path.startswith(CATALOG_PREFIX) else None
+
+
 def table_path(data_dir: str, name: str) -> str:
     """A data folder holds each table as ``<name>.parquet``, a single file or a folder of files."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}.{name}" if catalog_name(str(data_dir)) else f"{data_dir}/{name}.parquet"
 
 
 def _reader_settings(path: str, schema: StructType) -> dict:
@@ -32,19 +47,42 @@ def _reader_settings(path: str, schema: StructType) -> dict:
 
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All files at or below ``path``."""
+    if name := catalog_name(path):
+        return conform(spark.table(name).select(*schema.names), schema)
     return spark.read.load(path, **_reader_settings(path, schema))
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None, **options: object
+) -> DataFrame:
     """The files at or below ``path`` as a stream, oldest first."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.load(path, **_reader_settings(path, schema), **limit)
+    reader = spark.readStream.options(**limit, **options)
+    if name := catalog_name(path):
+        return conform(reader.table(name).select(*schema.names), schema)
+    return reader.load(path, **_reader_settings(path, schema))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
+def read_by_load_date(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table for :func:`loaded_since`. If all its files lie under dates of loading, it has that column too."""
+    path = table_path(data_dir, name)
+    entries = [] if catalog_name(path) else Folder(spark, path).names()
+    if entries and all(entry.startswith(f"{LOAD_DATE}=") for entry in entries):
+        schema = INPUT_TABLES[name]
+        return spark.read.schema(f"{schema.toDDL()}, {LOAD_DATE} date").parquet(path).select(*schema.names, LOAD_DATE)
+    return read_table(spark, data_dir, name)
+
+
+def loaded_since(raw: DataFrame, moment: datetime) -> DataFrame:
+    """The rows loaded at or after a moment. The files of earlier dates are not opened if the table has them apart."""
+    since = raw.where(F.col("ingested_at") >= moment)
+    return since.where(F.col(LOAD_DATE) >= moment.astimezone(UTC).date()) if LOAD_DATE in raw.columns else since
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name], files_per_batch)
 
@@ -78,9 +116,3 @@ def last_load_time(raw: DataFrame) -> datetime:
     """The greatest ``ingested_at`` of a raw table; the epoch if it is empty."""
     micros = raw.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
     return EPOCH + timedelta(microseconds=micros or 0)
-
-
-def last_load_of_each_date(raw: DataFrame) -> list[datetime]:
-    """The greatest ``ingested_at`` of each UTC date on which a raw table was loaded, in order."""
-    dates = raw.groupBy(utc_date("ingested_at")).agg(F.unix_micros(F.max("ingested_at"))).collect()
-    return sorted(EPOCH + timedelta(microseconds=micros) for _, micros in dates)

@@ -87,13 +87,14 @@ class FolderTopic:
         row_number = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
         messages = payloads.select(
             F.spark_partition_id().cast("long").alias("log_partition"),
-            (row_number + self._next_offset(payloads.sparkSession)).alias("log_offset"),
+            (row_number + self.next_offset(payloads.sparkSession)).alias("log_offset"),
             F.current_timestamp().alias("appended_at"),
             "payload",
         )
         messages.write.mode("append").parquet(self.path)
 
-    def _next_offset(self, spark: SparkSession) -> int:
+    def next_offset(self, spark: SparkSession) -> int:
+        """The least offset that the next messages will get."""
         if not Folder(spark, self.path).exists():
             return 0
         return self.read(spark).agg(F.max("log_offset") + 1).first()[0] or 0

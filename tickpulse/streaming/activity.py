@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickpulse.functions.arithmetic import div0, percent
-from tickpulse.functions.clock import HOUR, MINUTE, floor_time, shift_time, utc_date
+from tickpulse.functions.clock import HOUR, MINUTE, floor_time, period_number, shift_time
 from tickpulse.functions.signals import action_volume, net_volume
 from tickpulse.plans.staging import clean_trades, on_timeline
 from tickpulse.sources.partitioned_table import Partitions
@@ -64,6 +64,7 @@ class TraderSessions(LiveTable):
 
     Trades within one slot as long as that gap always share a session, so they are summed per slot before
     any shuffle. The busiest trader then has a few hundred rows a day for the merging window to order.
+    Sessions are filed under the hour of their end, and a batch rewrites only the hours that it reaches.
     """
 
     _SUMS = ("trades", "total_volume", "net_volume")
@@ -74,8 +75,8 @@ class TraderSessions(LiveTable):
         self.sessions = self.table(
             "trader_sessions",
             "trader_id string, session_start timestamp, session_end timestamp, trades bigint, "
-            "total_volume bigint, net_volume bigint, end_date date",
-            "end_date",
+            "total_volume bigint, net_volume bigint, end_hour bigint",
+            "end_hour",
         )
 
     def prepare(self, raw_trades: DataFrame) -> DataFrame:
@@ -90,10 +91,10 @@ class TraderSessions(LiveTable):
             F.sum("volume").alias("total_volume"),
             net_volume().alias("net_volume"),
         )
-        self.sessions.fold(load, self._merge(slots), self._merge, self._dates_in_reach)
+        self.sessions.fold(load, self._merge(slots), self._merge, self._hours_in_reach)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("end_date")
+        return self.sessions.read().drop("end_hour")
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """Join each trader's spans that overlap or lie within the gap of each other."""
@@ -109,21 +110,21 @@ class TraderSessions(LiveTable):
                 F.max("session_end").alias("session_end"),
                 *(F.sum(name).alias(name) for name in self._SUMS),
             )
-            .withColumn("end_date", utc_date("session_end"))
+            .withColumn("end_hour", period_number("session_end", HOUR))
         )
 
-    def _dates_in_reach(self, new: DataFrame) -> Partitions:
+    def _hours_in_reach(self, new: DataFrame) -> Partitions:
         """The partitions of the new sessions, and of the stored ones that they may extend or join."""
         reach = new.groupBy("trader_id").agg(
             shift_time(F.min("session_start"), -self.gap_seconds).alias("reach_from"),
             shift_time(F.max("session_end"), self.gap_seconds).alias("reach_to"),
         )
-        earliest = reach.agg(utc_date(F.min("reach_from")).cast("string")).first()[0]
+        earliest = reach.agg(period_number(F.min("reach_from"), HOUR)).first()[0]
         if earliest is None:
             return []
-        recent = self.sessions.read([day for day in self.sessions.partitions() if day >= earliest])
+        recent = self.sessions.read([hour for hour in self.sessions.partitions() if int(hour) >= earliest])
         reached = recent.join(reach, "trader_id").where("session_end >= reach_from AND session_start <= reach_to")
-        return self.sessions.partitions_of(reached.select("end_date").union(new.select("end_date")))
+        return self.sessions.partitions_of(reached.select("end_hour").union(new.select("end_hour")))
 
 
 def stream_hourly_flow(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live alert tables. Each keeps a table of evidence, and derives alerts again for the dates a batch touched."""
+"""Live alert tables. Each keeps a table of evidence, and derives alerts again for the times a batch touched."""
 
 from __future__ import annotations
 
@@ -71,9 +71,8 @@ class AiEventAlerts(LiveTable):
     def __init__(self, spark: SparkSession, folder: str | None = None, threshold: int = AI_EVENT_THRESHOLD) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.arrivals = self.table(
-            "ai_articles", "hour_start timestamp, article_id string, ingested_at timestamp, news_date date", "news_date"
-        )
+        article = "hour_start timestamp, article_id string, ingested_at timestamp, news_date date"
+        self.arrivals = self.table("ai_articles", f"{article}, hour bigint", "hour")
         self.alerts = self.table(
             "ai_events", "hour_start timestamp, ai_articles bigint, triggered_at timestamp, news_date date", "news_date"
         )
@@ -84,8 +83,8 @@ class AiEventAlerts(LiveTable):
         return dated.select(hour_start, "article_id", "ingested_at", "news_date")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        dates = self.arrivals.fold(load, self._first_arrivals(batch), self._first_arrivals)
-        self.alerts.replace(load, dates, self._events(self.arrivals.read(dates)))
+        hours = self.arrivals.fold(load, self._first_arrivals(batch), self._first_arrivals)
+        self.alerts.fold(load, self._events(self.arrivals.read(hours)), self._latest_verdicts)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("news_date")
@@ -93,7 +92,14 @@ class AiEventAlerts(LiveTable):
     @staticmethod
     def _first_arrivals(scorings: DataFrame) -> DataFrame:
         articles = scorings.groupBy("news_date", "hour_start", "article_id")
-        return articles.agg(F.min("ingested_at").alias("ingested_at"))
+        firsts = articles.agg(F.min("ingested_at").alias("ingested_at"))
+        return firsts.withColumn("hour", period_number("hour_start", HOUR))
+
+    @staticmethod
+    def _latest_verdicts(events: DataFrame) -> DataFrame:
+        """Further arrivals can only raise an hour's count and bring its trigger forward."""
+        hours = events.groupBy("news_date", "hour_start")
+        return hours.agg(F.max("ai_articles").alias("ai_articles"), F.min("triggered_at").alias("triggered_at"))
 
     def _events(self, arrivals: DataFrame) -> DataFrame:
         # Spark applies this limit on the rank inside each task, so a busy hour sends on only a few rows.

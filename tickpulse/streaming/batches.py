@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickpulse.sources.tables import stream_table
-from tickpulse.workspace import job_folder
+from tickpulse.sources.tables import gathered, stream_table
+from tickpulse.workspace import cached, job_folder
 
 BATCH_SECONDS = 10
 
@@ -23,19 +23,31 @@ def stream_writer(stream: DataFrame, checkpoint: str, every_seconds: int | None)
 
 
 def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint: str, every_seconds: int | None
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    every_seconds: int | None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Call ``apply`` with each micro-batch and a load name for it.
 
     A batch that is replayed after a crash has the same rows and the same name, which is how tables know
     not to take it twice. The name holds the checkpoint's query id, so different streams never collide.
+    A batch of a ``stateful`` stream has the groups that changed.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, f"batch-{batch_id:09d}-{query_id}")
+        load = f"batch-{batch_id:09d}-{query_id}"
+        if not stateful:
+            return apply(batch, load)
+        with cached(gathered(batch)) as changed:
+            # State is saved as the batch is computed, which must happen also if ``apply`` has nothing left to do.
+            changed.count()
+            return apply(changed, load)
 
-    return stream_writer(stream, checkpoint, every_seconds).foreachBatch(apply_batch).start()
+    writer = stream_writer(stream, checkpoint, every_seconds).outputMode("update" if stateful else "append")
+    return writer.foreachBatch(apply_batch).start()
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
@@ -78,8 +90,3 @@ class StreamingJob(ABC):
         """Work off all input that has arrived, stop, and return the table."""
         self.run(data_dir, None, files_per_batch)
         return self.read()
-
-    def start_appending(self, name: str, rows: DataFrame, every_seconds: int | None) -> StreamingQuery:
-        """Append a stream to the table ``name`` through Spark's exactly-once file sink."""
-        writer = stream_writer(rows, f"{self.folder}/checkpoint/{name}", every_seconds)
-        return writer.format("parquet").start(f"{self.folder}/{name}")

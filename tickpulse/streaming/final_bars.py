@@ -1,110 +1,203 @@
-"""Bars that are emitted once and never revised, by watermarked aggregation with bounded state."""
+"""Bars that are emitted once and never revised.
+
+A watermark cannot close them: when a backlog is cut into batches, the first one would move it past trades that are
+on time but not yet read. So each batch only appends its parts of bars, and minutes are closed once all input that has
+arrived is read. Every priced trade with a ticker and a time is then in an emitted bar, in one that is still withheld,
+or in the side table.
+"""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from dataclasses import asdict, dataclass, field, replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from tickpulse.functions.clock import MINUTE, floor_time, shift_time
-from tickpulse.operators.bars import bar_measures, bar_values
-from tickpulse.plans.staging import IS_PRICED, on_timeline, priced_trades
-from tickpulse.schemas import RAW_TRADES
-from tickpulse.sources.messages import accepted, decode_trades
-from tickpulse.streaming.batches import BATCH_SECONDS, StreamingJob
+from pyspark.sql.types import StructType
+
+from tickpulse.functions.clock import MINUTE, period_number
+from tickpulse.operators.bars import BAR_KEY, MERGEABLE_BAR_COLUMNS, bar_values, merge_bars, mergeable_bars
+from tickpulse.plans.staging import IS_PRICED
+from tickpulse.schemas import MESSAGE_POSITION, RAW_TRADES, TRADE_EVENT, TRADE_MESSAGES
+from tickpulse.sources.append_table import AppendTable
+from tickpulse.sources.folders import Journal
+from tickpulse.sources.messages import decode_trades
+from tickpulse.sources.tables import ALL_FILES, gathered, stream_table
+from tickpulse.streaming.batches import BATCH_SECONDS, StreamingJob, run_to_end, start_batches
+from tickpulse.workspace import cached
 
 GRACE_MINUTES = 10
+MAX_LAG_MINUTES = 24 * 60
 
 BAR_COLUMNS = (
     "ticker string, bar_timestamp timestamp, open double, high double, low double, close double, "
     "total_volume bigint, vwap double, trade_count bigint"
 )
 
+_SLOT_MINUTES = 10
+
 
-def with_minute(trades: DataFrame) -> DataFrame:
-    """Add each trade's one-minute ``window``, which takes over the watermark of ``event_timestamp``."""
-    return trades.withColumn("window", F.window("event_timestamp", "1 minute")).withMetadata("event_timestamp", {})
+@dataclass(frozen=True)
+class _Progress:
+    """Times are minutes since the epoch. The latest closing covers those from ``closing_from`` to ``closed_before``.
 
+    ``clocks`` has each feed's latest arrival, and ``open_loads`` the slots of time in which a load has parts of bars.
+    """
 
-def windowed_bars(trades: DataFrame) -> DataFrame:
-    """One bar per ticker and ``window``."""
-    minutes = trades.groupBy("ticker", "window").agg(*bar_measures())
-    return minutes.select("ticker", F.col("window.start").alias("bar_timestamp"), *bar_values())
+    clocks: dict[str, int] = field(default_factory=dict)
+    open_loads: dict[str, list[int]] = field(default_factory=dict)
+    closing_from: int = -(1 << 62)
+    closed_before: int = -(1 << 62)
 
 
-class FinalBars(StreamingJob):
-    """Appends each bar once its deadline has passed, and trades that missed theirs to a side table.
+class ClosingBars(StreamingJob):
+    """Appends each bar once every feed has passed its deadline, which is ``grace_minutes`` after its end.
 
-    A minute's deadline is ``grace_minutes`` after its end, by the clock of ``ingested_at``. Input must
-    arrive in that order, as it does from an append-only table.
+    A trade that arrived at or after that deadline goes to a side table. So does one whose minute was closed before
+    it could be read, because its file was backdated or its feed was over ``max_lag_minutes`` behind the foremost.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, grace_minutes: int = GRACE_MINUTES) -> None:
+    late_schema: StructType
+    part_columns: str
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        grace_minutes: int = GRACE_MINUTES,
+        max_lag_minutes: int = MAX_LAG_MINUTES,
+    ) -> None:
         super().__init__(spark, folder)
-        self.grace_minutes = grace_minutes
-
-    def bars(self, raw_trades: DataFrame) -> DataFrame:
-        """The stream of finished bars.
-
-        Windows are in event time, but the load time has to close them. Spark takes the lowest of a query's
-        watermarks, so two are declared: one over event and load times together, which the windows need,
-        and one over load times alone, which holds it back when a trade is dated in the future.
-        """
-        counts = F.expr(IS_PRICED) & F.isnotnull("ticker") & self._is_on_time()
-        trade = F.struct("event_timestamp", F.upper("ticker").alias("ticker"), "trade_id", "price", "volume")
-        trades = raw_trades.where(counts).select(F.inline(F.array(trade)))
-        loads = raw_trades.select(F.col("ingested_at").alias("event_timestamp"))
-        delay = f"{self.grace_minutes} minutes"
-        events = trades.unionByName(loads, allowMissingColumns=True).withWatermark("event_timestamp", delay)
-        clocked = events.unionByName(loads.withWatermark("event_timestamp", delay), allowMissingColumns=True)
-        # The load times are dropped again. Naming the watermarked column keeps this filter after the watermarks.
-        return windowed_bars(with_minute(clocked.where("price IS NOT NULL OR event_timestamp IS NULL")))
-
-    def late_trades(self, raw_trades: DataFrame) -> DataFrame:
-        return on_timeline(priced_trades(raw_trades)).where(~self._is_on_time())
-
-    def start(self, raw_trades: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> list[StreamingQuery]:
-        outputs = {"final_bars": self.bars(raw_trades), "late_trades": self.late_trades(raw_trades)}
-        return [self.start_appending(name, rows, every_seconds) for name, rows in outputs.items()]
+        self.grace_minutes, self.max_lag_minutes = grace_minutes, max_lag_minutes
+        self._bars = self._table("final_bars", BAR_COLUMNS)
+        self._parts = self._table("parts_of_bars", f"{self.part_columns}, minute bigint")
+        self._late = AppendTable(spark, f"{self.folder}/late_trades", self.late_schema)
+        self._journal = Journal(spark, f"{self.folder}/progress")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(BAR_COLUMNS).parquet(f"{self.folder}/final_bars")
+    @abstractmethod
+    def arrivals(self, stream: DataFrame) -> DataFrame:
+        """Add to every row its ``feed``, when it ``arrived_at``, and whether it ``is_trade``."""
 
-    def read_late_trades(self) -> DataFrame:
-        return self.spark.read.schema(RAW_TRADES).parquet(f"{self.folder}/late_trades")
+    @abstractmethod
+    def reduce(self, trades: DataFrame) -> DataFrame:
+        """What is kept of a batch's trades, by ``minute``, until their bars are closed."""
 
-    def _is_on_time(self) -> Column:
-        deadline = shift_time(floor_time("event_timestamp", MINUTE), (1 + self.grace_minutes) * MINUTE)
-        return F.col("ingested_at") < deadline
+    @abstractmethod
+    def combine(self, parts: DataFrame) -> DataFrame:
+        """Mergeable bars from what was kept of several batches."""
 
+    def start(self, stream: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> list[StreamingQuery]:
+        """Close bars after every batch. The stream must put all that has arrived into each batch."""
 
-class TopicBars(StreamingJob):
-    """Finished bars straight from the trade topic, without waiting for the raw table.
+        def take_and_close(arrivals: DataFrame, load: str) -> None:
+            self._take(arrivals, load)
+            self._close()
 
-    Retries of a trade count once. A bar is emitted when a trade from ``grace_minutes`` after its end has
-    been seen, and trades for it that come later still are dropped. So are trades dated that long after their
-    message, since one of them could close all bars to come. The batch bars remain the full truth.
+        return [start_batches(self.arrivals(stream), take_and_close, f"{self.folder}/checkpoint", every_seconds)]
+
+    def run(self, data_dir: str, every_seconds: int | None = BATCH_SECONDS, files_per_batch: int | None = None) -> None:
+        """Work off the backlog in batches of limited size, close what is due, and then follow the table."""
+        backlog = stream_table(self.spark, data_dir, *self.reads, files_per_batch)
+        run_to_end(start_batches(self.arrivals(backlog), self._take, f"{self.folder}/checkpoint", None))
+        self._close()
+        if every_seconds is not None:
+            super().run(data_dir, every_seconds, ALL_FILES)
+
+    def read(self) -> DataFrame:
+        return self._bars.read()
+
+    def read_late_trades(self) -> DataFrame:
+        return self._late.read()
+
+    def read_withheld(self) -> DataFrame:
+        """The bars that are not closed yet, as they stand."""
+        progress = self._progress()
+        return self._bars_of(list(progress.open_loads), F.col("minute") >= progress.closed_before)
+
+    def _take(self, arrivals: DataFrame, load: str) -> None:
+        progress, minute = self._progress(), F.col("minute")
+        arrival = period_number("arrived_at", MINUTE)
+        counts = (arrival <= minute + self.grace_minutes) & (minute >= progress.closed_before)
+        eligible = F.col("is_trade") & F.expr(IS_PRICED) & F.isnotnull("ticker")
+        placed = {"ticker": F.upper("ticker"), "minute": F.when(eligible, period_number("event_timestamp", MINUTE))}
+        with cached(arrivals.withColumns(placed)) as rows:
+            used_slots = F.collect_set(F.when(counts, F.floor(minute / _SLOT_MINUTES)))
+            feeds = rows.groupBy(F.col("feed").cast("string")).agg(F.max(arrival), used_slots).collect()
+            self._parts.append(load, self.reduce(rows.where(counts)))
+            self._late.append(load, gathered(rows.where(~counts)))
+        clocks = {feed: max(latest, progress.clocks.get(feed, latest)) for feed, latest, _ in feeds}
+        slots = sorted({slot for _, _, used in feeds for slot in used})
+        self._note(replace(progress, clocks=progress.clocks | clocks, open_loads={load: slots} | progress.open_loads))
+
+    def _close(self) -> None:
+        """A closing is noted before its bars are written, so that after a crash no trade can still join them."""
+        progress = self._progress()
+        self._emit(progress)
+        if progress.clocks:
+            clocks = progress.clocks.values()
+            start, end = progress.closed_before, max(min(clocks), max(clocks) - self.max_lag_minutes) - self.grace_minutes
+            if end > start:
+                first_slot = start // _SLOT_MINUTES
+                loads = {load: slots for load, slots in progress.open_loads.items() if slots and slots[-1] >= first_slot}
+                self._emit(self._note(_Progress(progress.clocks, loads, start, end)))
+
+    def _emit(self, progress: _Progress) -> None:
+        first, last = progress.closing_from, progress.closed_before - 1
+        if first <= last and not self._bars.has_load(f"through-{last}"):
+            due = range(first // _SLOT_MINUTES, last // _SLOT_MINUTES + 1)
+            loads = [load for load, slots in progress.open_loads.items() if any(slot in due for slot in slots)]
+            self._bars.append(f"through-{last}", self._bars_of(loads, F.col("minute").between(first, last)))
+
+    def _bars_of(self, loads: list[str], minutes: Column) -> DataFrame:
+        return self.combine(self._parts.read_loads(loads).where(minutes)).select(*BAR_KEY, *bar_values())
+
+    def _progress(self) -> _Progress:
+        return _Progress(**self._journal.latest() or {})
+
+    def _note(self, progress: _Progress) -> _Progress:
+        self._journal.add(asdict(progress))
+        return progress
+
+    def _table(self, name: str, columns: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", StructType.fromDDL(columns))
+
+
+class FinalBars(ClosingBars):
+    """Finished bars from the raw trades table, which is one feed with ``ingested_at`` as its clock."""
+
+    late_schema = RAW_TRADES
+    part_columns = MERGEABLE_BAR_COLUMNS
+
+    def arrivals(self, raw_trades: DataFrame) -> DataFrame:
+        return raw_trades.withColumns({"feed": F.lit(0), "arrived_at": F.col("ingested_at"), "is_trade": F.lit(True)})
+
+    def reduce(self, trades: DataFrame) -> DataFrame:
+        return mergeable_bars(trades, "minute")
+
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return merge_bars(parts)
+
+
+class TopicBars(ClosingBars):
+    """Finished bars straight from the trade topic, in which the retries of a trade count once.
+
+    Each partition of the topic is a feed, with ``appended_at`` as its clock.
     """
 
     reads = ("trade_messages",)
+    late_schema = StructType([*MESSAGE_POSITION, TRADE_MESSAGES["appended_at"], *TRADE_EVENT])
+    part_columns = "ticker string, event_timestamp timestamp, trade_id string, price double, volume int"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, grace_minutes: int = GRACE_MINUTES) -> None:
-        super().__init__(spark, folder)
-        self.grace_minutes = grace_minutes
-
-    def start(self, messages: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> list[StreamingQuery]:
-        ticks = (
-            on_timeline(priced_trades(accepted(decode_trades(messages))))
-            .where(F.col("event_timestamp") < shift_time("appended_at", self.grace_minutes * MINUTE))
-            .select("ticker", "event_timestamp", "trade_id", "price", "volume")
-            .withWatermark("event_timestamp", f"{self.grace_minutes} minutes")
-        )
-        # Unlike dropDuplicates, an aggregate merges a storm of retries in each task before it is shuffled.
-        distinct_ticks = with_minute(ticks).groupBy("window", *ticks.columns).count()
-        return [self.start_appending("topic_bars", windowed_bars(distinct_ticks), every_seconds)]
+    def arrivals(self, messages: DataFrame) -> DataFrame:
+        roles = {"feed": F.col("log_partition"), "arrived_at": F.col("appended_at"), "is_trade": F.isnull("reason")}
+        return decode_trades(messages).withColumns(roles).drop("payload")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(BAR_COLUMNS).parquet(f"{self.folder}/topic_bars")
+    def reduce(self, trades: DataFrame) -> DataFrame:
+        return trades.select(*self._parts.schema.names).distinct()
+
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return mergeable_bars(parts.distinct())
 
 
 def stream_topic_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpulse.operators.skew import lookup
+from tickpulse.operators.joins import broadcast_if_small, narrowed_for
 from tickpulse.schemas import INGESTED_TRADES, MESSAGE_POSITION, REJECTED_MESSAGES, TRADE_MESSAGES
-from tickpulse.sources.append_table import AppendTable
+from tickpulse.sources.append_table import AppendTable, Target, open_target
 from tickpulse.sources.messages import accepted, decode_trades, encode_trade, rejected, without_accepted_payloads
 from tickpulse.sources.tables import gathered, read_table, rewrite_table, stream_table, with_ingested_at
 from tickpulse.sources.topic import FolderTopic, Topic
@@ -45,7 +45,7 @@ class TradeIngest:
     Trades whose id occurs in ``already_stored`` are passed over, for a topic that overlaps an older table.
     """
 
-    trades: AppendTable
+    trades: Target
     quarantine: AppendTable
     checkpoint: str
     already_stored: DataFrame | None = None
@@ -53,7 +53,7 @@ class TradeIngest:
     @classmethod
     def into(cls, spark: SparkSession, folder: str, target: str | None = None) -> TradeIngest:
         """An ingest that keeps its quarantine and progress in ``folder``, and by default its table too."""
-        trades = AppendTable(spark, target or f"{folder}/raw_trades", INGESTED_TRADES)
+        trades = open_target(spark, target or f"{folder}/raw_trades", INGESTED_TRADES, folder)
         return cls(trades, quarantine_table(spark, folder), f"{folder}/checkpoint")
 
     def start(
@@ -69,7 +69,8 @@ class TradeIngest:
         with cached(decoded):
             trades = accepted(decoded)
             if self.already_stored is not None:
-                trades = lookup(trades, self.already_stored.select("trade_id").distinct(), ["trade_id"], "left_anti")
+                known = narrowed_for(self.already_stored.select("trade_id"), trades, "trade_id")
+                trades = trades.join(broadcast_if_small(known.distinct()), "trade_id", "left_anti")
             self.trades.append(load, trades)
             self.quarantine.append(load, gathered(rejected(decoded)))
 
@@ -133,12 +134,14 @@ def ingest_resume_after_stop(
 
 
 def publish_trade_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay the stored trades as messages into a folder topic, and read key fields back from them."""
+    """Replay the stored trades as messages into a folder topic, and read key fields back from this replay."""
     topic = FolderTopic(f"{job_folder(spark, folder)}/trade_messages")
+    first_offset = topic.next_offset(spark)
     publish_trades(read_table(spark, data_dir, "raw_trades"), topic)
     sent = F.from_json("payload", "trade_id string, ticker string, price double, volume int, event_timestamp string")
     return (
         topic.read(spark)
+        .where(F.col("log_offset") >= first_offset)
         .select(F.inline(F.array(sent)), "payload")
         .withColumnRenamed("event_timestamp", "event_time_text")
     )

@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.functions.arithmetic import pct_change
+from tickpulse.functions.clock import HOUR, period_number
 from tickpulse.functions.signals import sentiment_correct
 from tickpulse.operators.bars import BAR_KEY, MERGEABLE_BAR_COLUMNS, bar_values, merge_bars, mergeable_bars
 from tickpulse.plans.marts import horizon_prices, join_at_publication
 from tickpulse.plans.staging import clean_news, on_timeline, priced_trades
 from tickpulse.sources.partitioned_table import with_neighbours
 from tickpulse.streaming.live_table import LiveTable
-from tickpulse.workspace import cached
+from tickpulse.workspace import cached, in_parallel
 
-_ARTICLE = ("article_id", "published_at", "sentiment", "news_date")
+_ARTICLE = ("article_id", "published_at", "sentiment")
+
+
+def _with_hour(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("hour", period_number("bar_timestamp", HOUR))
 
 
 class NewsPriceMoves(LiveTable):
     """Whether each article's sentiment matched the next hour's move, as soon as both prices are known.
 
     Either stream may run ahead by any amount, which rules out a watermarked stream-stream join. Articles
-    and bars are each kept in a table, and joined again for the dates that a batch touched.
+    and bars are each kept in a table, and joined again for the hours that a batch touched.
     """
 
     reads = ("scored_news", "raw_trades")
@@ -30,9 +35,9 @@ class NewsPriceMoves(LiveTable):
         super().__init__(spark, folder)
         article = "article_id string, ticker string, published_at timestamp, sentiment string"
         move = "price_at_news double, price_1hr_later double, pct_change_1hr double, sentiment_correct_1hr boolean"
-        self.bars = self.table("minute_bars", MERGEABLE_BAR_COLUMNS, "price_date")
-        self.articles = self.table("articles", f"{article}, news_date date", "news_date")
-        self.moves = self.table("news_price_moves", f"{article}, {move}, news_date date", "news_date")
+        self.bars = self.table("minute_bars", f"{MERGEABLE_BAR_COLUMNS}, hour bigint", "hour")
+        self.articles = self.table("articles", f"{article}, hour bigint", "hour")
+        self.moves = self.table("news_price_moves", f"{article}, {move}, hour bigint", "hour")
 
     def prepare(self, scored_news: DataFrame, raw_trades: DataFrame) -> DataFrame:
         articles = clean_news(scored_news).select("ticker", *_ARTICLE).dropna()
@@ -43,19 +48,24 @@ class NewsPriceMoves(LiveTable):
     def apply(self, batch: DataFrame, load: str) -> None:
         # One aggregate reads the batch once: it turns trades into bars, and the copies of an article into one row.
         with cached(mergeable_bars(batch, *_ARTICLE)) as reduced:
-            news_dates = self.articles.fold(load, reduced.where(F.isnotnull("article_id")), DataFrame.distinct)
-            bar_dates = self.bars.fold(load, reduced.where(F.isnull("article_id")), merge_bars)
+            articles = reduced.where(F.isnotnull("article_id")).withColumn("hour", period_number("published_at", HOUR))
+            parts = _with_hour(reduced.where(F.isnull("article_id")))
+            news_hours, bar_hours = in_parallel(
+                self.spark,
+                lambda: self.articles.fold(load, articles, DataFrame.distinct),
+                lambda: self.bars.fold(load, parts, lambda both: _with_hour(merge_bars(both))),
+            )
 
-        # A bar just after midnight is the later price of an article from the date before.
-        dates = None if None in (news_dates, bar_dates) else {*news_dates, *with_neighbours(bar_dates, -1)}
-        bars = self.bars.read(with_neighbours(dates, 1)).select(*BAR_KEY, *bar_values())
+        # A bar is also the later price of articles from the hour before.
+        hours = None if None in (news_hours, bar_hours) else {*news_hours, *with_neighbours(bar_hours, -1)}
+        bars = self.bars.read(with_neighbours(hours, 1)).select(*BAR_KEY, *bar_values())
         prices = ["price_at_news", "price_1hr_later"]
-        priced = join_at_publication(self.articles.read(dates), horizon_prices(bars, [1]).dropna(), "inner")
+        priced = join_at_publication(self.articles.read(hours), horizon_prices(bars, [1]).dropna(), "inner")
         verdict = {"pct_change_1hr": pct_change(*prices), "sentiment_correct_1hr": sentiment_correct(*prices)}
-        self.moves.replace(load, dates, priced.withColumns(verdict))
+        self.moves.replace(load, hours, priced.withColumns(verdict))
 
     def read(self) -> DataFrame:
-        return self.moves.read().drop("news_date")
+        return self.moves.read().drop("hour")
 
 
 def stream_news_price_moves(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -4,67 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tickpulse.operators.joins import narrowed_for
-from tickpulse.operators.versions import first_version
 from tickpulse.schemas import RAW_TRADES, TRADE_EVENT
 from tickpulse.sources.append_table import AppendTable
+from tickpulse.sources.partitioned_table import PartitionedTable
 from tickpulse.sources.tables import gathered
-from tickpulse.streaming.live_table import LiveTable
-from tickpulse.workspace import cached
+from tickpulse.streaming.batches import BATCH_SECONDS, StreamingJob, start_batches
+from tickpulse.streaming.seen_keys import least_so_far, start_remembering
 
 
-class UniqueTrades(LiveTable):
-    """Each trade as it first arrived, however far apart its repeats come. The table itself is the memory.
+class UniqueTrades(StreamingJob):
+    """Each trade as it first arrived, however far apart its repeats come. Seen trades are kept in the state store.
 
-    A batch's new trades become a partition of their own. An older partition is rewritten only in the rare
+    A batch's new trades become a partition of their own. An older partition is read and rewritten only in the rare
     case that a later batch brings a version which ranks before the stored one, such as a tie in load time.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.trades = self.table("unique_trades", f"{RAW_TRADES.toDDL()}, load string", "load")
+        columns = f"{RAW_TRADES.toDDL()}, first_batch bigint"
+        self.trades = PartitionedTable(spark, f"{self.folder}/unique_trades", columns, "first_batch")
         self.quarantine = AppendTable(spark, f"{self.folder}/trades_without_id", RAW_TRADES)
 
-    def prepare(self, raw_trades: DataFrame) -> DataFrame:
-        return raw_trades
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        self.quarantine.append(load, gathered(batch.where(F.isnull("trade_id"))))
-        if self.trades.has_load(load):
-            return
-        identified = batch.where(F.isnotnull("trade_id"))
-        arrivals = first_version(identified, "trade_id", ["ingested_at"], RAW_TRADES.names, load=F.lit(load))
-        if set(self.trades.partitions()) <= {load}:
-            self.trades.update(load, lambda: [load], lambda _: arrivals)
-            return
-        with cached(arrivals), cached(self._firsts(arrivals)) as firsts:
-            displaced = firsts.where(F.isnotnull("rival_load")).selectExpr("trade_id", "rival_load AS load")
-            self.trades.update(
-                load,
-                lambda: [load, *self.trades.partitions_of(displaced)],
-                lambda stored: stored.join(displaced, "trade_id", "left_anti").unionByName(firsts.drop("rival_load")),
-            )
-
-    def read(self) -> DataFrame:
-        return self.trades.read().drop("load")
-
-    def _firsts(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that are new or rank before their stored version, with the load that holds that one."""
-        rank = F.struct("ingested_at", *TRADE_EVENT.names)
-        rivals = self._stored_versions(arrivals.select("trade_id")).select(
-            "trade_id", rank.alias("rival_rank"), F.col("load").alias("rival_load")
+    def start(self, raw_trades: DataFrame, every_seconds: int | None = BATCH_SECONDS) -> list[StreamingQuery]:
+        rank = F.struct("ingested_at", *(name for name in TRADE_EVENT.names if name != "trade_id"))
+        firsts = least_so_far(raw_trades.where(F.isnotnull("trade_id")), "trade_id", rank)
+        without_id = raw_trades.where(F.isnull("trade_id"))
+        return [
+            start_remembering(firsts, self.apply, f"{self.folder}/checkpoint/firsts", every_seconds),
+            start_batches(without_id, self._set_aside, f"{self.folder}/checkpoint/without_id", every_seconds),
+        ]
+
+    def apply(self, firsts: DataFrame, load: str) -> None:
+        rows = firsts.select("trade_id", "least.*", "first_batch")
+        displaced = firsts.where("NOT is_new").select("trade_id")
+        self.trades.update(
+            load,
+            lambda: self.trades.partitions_of(rows),
+            lambda stored: stored.join(displaced, "trade_id", "left_anti").unionByName(rows),
         )
-        compared = arrivals.join(rivals, "trade_id", "left")
-        return compared.where(F.isnull("rival_load") | (rank < F.col("rival_rank"))).drop("rival_rank")
-
-    def _stored_versions(self, ids: DataFrame) -> DataFrame:
-        """Look ids up in the id column alone, and read whole rows only from the partitions that have any."""
 
-        def among(stored: DataFrame) -> DataFrame:
-            return narrowed_for(stored, ids, "trade_id").join(ids, "trade_id", "left_semi")
+    def read(self) -> DataFrame:
+        return self.trades.read().drop("first_batch")
 
-        return among(self.trades.read(self.trades.partitions_of(among(self.trades.read()))))
+    def _set_aside(self, without_id: DataFrame, load: str) -> None:
+        self.quarantine.append(load, gathered(without_id))
 
 
 def stream_unique_trades(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ outlives any executor.
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -13,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickpulse.session import briefly_set
@@ -50,6 +51,34 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to a new Parquet table in the shared folder and read them back.
+
+    This cuts lineage as a checkpoint does, but the rows are compressed and later steps read only the columns
+    that they use. Spark drops the shuffle files of the write once it is complete.
+    """
+    spark = rows.sparkSession
+    path = job_folder(spark)
+    with briefly_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class _WithItsCode:
+    """Broadcasts use plain pickling, which would name this package's classes and not carry them."""
+
+    def __init__(self, value: Any) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def shared(spark: SparkSession, value: Any) -> Broadcast:
+    """Send a value of bounded size to the executors, where each Python worker loads it once."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a block. Lineage is kept, so lost blocks are recomputed."""
