@@ -14,14 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpulse.llm.arrays import arrow_schema, bounded_slices, byte_lengths, offsets_of
 from tickpulse.llm.chat_template import BEGIN, render_turn
-from tickpulse.llm.corpus import measured, shared, stored, whole_text
+from tickpulse.llm.corpus import measured, whole_text
 from tickpulse.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tickpulse.operators.joins import join_on_groups
+from tickpulse.operators.running import totals_before
+from tickpulse.workspace import shared, stored
 
 _WINDOWS = """
     conv_id long, first_turn long, n_repeated int, n_new int, n_tokens long, over_budget boolean,
@@ -89,29 +91,21 @@ def _text_and_mask(turns: Sequence[dict], n_repeated: int) -> dict:
     return {"text": "".join(parts), "loss_spans": spans}
 
 
-def _turn_order() -> list[Column]:
-    return [F.col("turn").isNull(), F.col("turn"), F.col("role"), F.col("text")]
-
-
 def _turn(position: Column, role: Column, text: Column) -> Column:
     return F.struct(position.cast("long").alias("position"), role.alias("role"), text.alias("text"))
 
 
 def _whole_conversations(turns: DataFrame) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct(*_turn_order())))
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "role", "text")))
     numbered = F.transform(ordered, lambda turn, at: _turn(at, turn["role"], turn["text"]))
     return turns.groupBy("conv_id").agg(F.lit(0).cast("long").alias("first_turn"), numbered.alias("turns"))
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
-    """Distinct turns with their ``count`` and first ``position``, by a running sum within and across sorted slices."""
-    distinct = turns.groupBy(*turns.columns).count().repartitionByRange("conv_id", *_turn_order())
-    sliced = stored(distinct.withColumn("slice", F.spark_partition_id()))
-    sizes = sliced.groupBy("conv_id", "slice").agg(F.sum("count").alias("size"))
-    earlier = F.sum("size").over(Window.partitionBy("conv_id").orderBy("slice")) - F.col("size")
-    placed = join_on_groups(sliced, sizes.withColumn("earlier", earlier), ["conv_id", "slice"])
-    within = F.sum("count").over(Window.partitionBy("conv_id", "slice").orderBy(*_turn_order())) - F.col("count")
-    return stored(placed.select("conv_id", "role", "text", "count", (F.col("earlier") + within).alias("position")))
+    """Distinct turns with their ``count`` and their first ``position`` in the conversation."""
+    distinct = turns.groupBy(*turns.columns).count().withColumn("unnumbered", F.col("turn").isNull())
+    counted = totals_before(distinct, ["conv_id"], ["unnumbered", "turn", "role", "text"], ["count"])
+    return stored(counted.select("conv_id", "role", "text", "count", F.col("count_before").alias("position")))
 
 
 def _conversations_in_blocks(turns: DataFrame, settings: WindowSettings) -> DataFrame:

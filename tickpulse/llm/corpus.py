@@ -1,19 +1,14 @@
-"""Reading corpus tables, naming their rows, and keeping what one step hands to the next."""
+"""Reading corpus tables, and naming and matching their rows."""
 
 from __future__ import annotations
 
 import os
-import pickle
-from typing import Any
 
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.operators.joins import fits_broadcast
-from tickpulse.session import briefly_set
 from tickpulse.sources.tables import table_path
-from tickpulse.workspace import job_folder
 
 # Together these tell rows apart even where ids repeat or are null.
 ROW_KEY = ["doc_id", "text_hash"]
@@ -83,31 +78,3 @@ def match_rows(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     listed = keys.select(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash"))
     same = documents["doc_id"].eqNullSafe(listed["listed_id"]) & (text_hash(documents["text"]) == listed["listed_hash"])
     return documents.join(measured(listed), same, how)
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to a new Parquet table in the shared folder and read them back.
-
-    This cuts lineage as a checkpoint does, but the rows are compressed and later steps read only the columns
-    that they use. Spark drops the shuffle files of the write once it is complete.
-    """
-    spark = rows.sparkSession
-    path = job_folder(spark)
-    with briefly_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-class _WithItsCode:
-    """Broadcasts use plain pickling, which would name this package's classes and not carry them."""
-
-    def __init__(self, value: Any) -> None:
-        self.value = value
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self.value),)
-
-
-def shared(spark: SparkSession, value: Any) -> Broadcast:
-    """Send a value of bounded size to the executors, where each Python worker loads it once."""
-    return spark.sparkContext.broadcast(_WithItsCode(value))

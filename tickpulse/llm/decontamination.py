@@ -17,20 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.llm.arrays import arrow_schema, chunks
-from tickpulse.llm.corpus import (
-    ROW_KEY,
-    keyed_texts,
-    match_rows,
-    read_corpus,
-    read_documents,
-    shared,
-    stored,
-    text_hash,
-    whole_text,
-)
+from tickpulse.llm.corpus import ROW_KEY, keyed_texts, match_rows, read_corpus, read_documents, text_hash, whole_text
 from tickpulse.llm.qgrams import FoldedTexts, PassageIndex, folding_table
 from tickpulse.operators.joins import join_on_groups
-from tickpulse.workspace import cached
+from tickpulse.workspace import cached, shared, stored
 
 _PASSAGES = "item_id long, passage int, text string"
 _MATCHES = "doc_id long, text_hash long, item_id long, passage int, start long, end long, edits int"

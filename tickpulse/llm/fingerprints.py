@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpulse.llm.corpus import measured, on_all_cores, stored, text_hash, whole_text
+from tickpulse.llm.corpus import measured, on_all_cores, text_hash, whole_text
 from tickpulse.llm.spans import once
+from tickpulse.workspace import stored
 
 # In natural logs: terms of between one in 8,100 and one in 7 of the documents.
 MIN_IDF = 2.0

@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.llm.arrays import Words, arrow_schema, byte_lengths, chunks, offsets_of, run_starts, scrambled
-from tickpulse.llm.corpus import ROW_KEY, keyed_texts, match_rows, measured, read_documents, stored
+from tickpulse.llm.corpus import ROW_KEY, keyed_texts, match_rows, measured, read_documents
 from tickpulse.llm.divide_skip import SetIndex
 from tickpulse.operators.components import component_roots
+from tickpulse.workspace import stored
 
 _SETS = "doc_id long, text_hash long, set_key binary, n int, shingles array<long>"
 _FINDINGS = "node long, other long, links long"

@@ -21,18 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.llm.arrays import Words, arrow_schema, chunks, tally
-from tickpulse.llm.corpus import (
-    ROW_KEY,
-    in_fold,
-    keyed_texts,
-    on_all_cores,
-    read_documents,
-    shared,
-    stored,
-    vocabulary_file,
-    whole_text,
-)
+from tickpulse.llm.corpus import ROW_KEY, in_fold, keyed_texts, on_all_cores, read_documents, vocabulary_file, whole_text
 from tickpulse.llm.lattice import Lattice, Vocabulary, piece_weights
+from tickpulse.workspace import shared, stored
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 BROADCAST_WORDS = 250_000

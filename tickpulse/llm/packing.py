@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tickpulse.llm.arrays import arrow_schema, bounded_slices, chunks, offsets_of, owners, ranges, run_starts
 from tickpulse.llm.bins import best_fit_decreasing, lower_bound, repacked
-from tickpulse.llm.corpus import keyed_texts, read_documents, shared, stored
+from tickpulse.llm.corpus import keyed_texts, read_documents
 from tickpulse.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tickpulse.operators.joins import join_on_groups
 from tickpulse.operators.skew import CrowdedKeys, own_piece
+from tickpulse.workspace import shared, stored
 
 MAX_TOKENS = 4096
 END_ID = 1

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.llm.arrays import arrow_schema, chunks, offsets_of, text_function
-from tickpulse.llm.corpus import in_fold, on_all_cores, read_corpus, read_documents, shared, text_hash, whole_text
+from tickpulse.llm.corpus import in_fold, on_all_cores, read_corpus, read_documents, text_hash, whole_text
 from tickpulse.llm.subwords import Features, SubwordModel, probabilities
-from tickpulse.workspace import cached
+from tickpulse.workspace import cached, shared
 
 MIN_SCORE = 0.7
 

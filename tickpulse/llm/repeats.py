@@ -30,9 +30,10 @@ from tickpulse.llm.arrays import (
     run_starts,
     sliding,
 )
-from tickpulse.llm.corpus import content_key, on_all_cores, read_documents, stored, whole_text
+from tickpulse.llm.corpus import content_key, on_all_cores, read_documents, whole_text
 from tickpulse.llm.spans import gaps_between, merged_spans, once
 from tickpulse.llm.suffix_arrays import repeated_windows
+from tickpulse.workspace import stored
 
 MIN_BYTES = 200
 SHARD_BYTES = 1 << 16

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.llm.arrays import arrow_schema, chunks, text_function
-from tickpulse.llm.corpus import measured, on_all_cores, read_documents, stored, whole_text
+from tickpulse.llm.corpus import measured, on_all_cores, read_documents, whole_text
 from tickpulse.llm.spans import gaps_between, merged_spans
 from tickpulse.llm.trigrams import invert, trigram_query
+from tickpulse.workspace import stored
 
 SEGMENT_BYTES = 2 << 20
 
