@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.corpus import read_corpus, read_documents, stored
+from tickpulse.llm.corpus import read_corpus, read_documents
 from tickpulse.llm.decontamination import drop_contaminated
 from tickpulse.llm.jaccard import drop_near_duplicates
 from tickpulse.llm.packing import pack_documents
 from tickpulse.llm.quality import keep_good_documents, train_quality_model, training_labels
 from tickpulse.llm.secret_scan import redact_secrets
+from tickpulse.workspace import stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
