@@ -158,7 +158,7 @@ def test_planted_topics_are_found_and_followed_by_day(spark, data):
 
 def test_a_topic_in_the_rarest_of_very_many_words_is_found_in_any_layout(spark):
     # Made-up wordings: two themes of 10,500 words that each occur six times, and one of words that occur four times.
-    wordings = [(theme, [f"{theme}{n}" for n in range(10_500) if (n + k) % 12 < 6]) for theme in "ab" for k in range(12)]
+    wordings = [(one, [f"{one}{n}" for n in range(10_500) if (n + k) % 12 < 6]) for one in "ab" for k in range(12)]
     wordings += [("rare", [f"rare{n}" for n in range(50) if (n + k) % 5]) for k in range(5)]
     articles = frame(spark, "theme string, terms array<string>", wordings)
     found = values(with_topics(articles, topics=5), "theme", "topic", "topic_terms")

@@ -9,7 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import article, assert_matches_sql, at, crash_in, given_tables, message, payload, query, trade, values
+from tests.support import (
+    article,
+    assert_matches_sql,
+    at,
+    crash_in,
+    given_tables,
+    message,
+    payload,
+    query,
+    trade,
+    values,
+)
 from tickpulse.jobs import JOBS
 from tickpulse.sources import tables
 from tickpulse.sources.partitioned_table import PartitionedTable
@@ -130,10 +141,11 @@ def test_topic_bars_lose_no_trade_when_each_partition_is_a_batch_of_its_own(spar
     job = TopicBars(spark, folder)
     assert assert_matches_sql(job.catch_up(data.path), "stream_topic_bars", data.path) > 0
 
-    sent = query("FROM sent_trades WHERE price > 0 AND volume > 0 AND ticker NOTNULL AND event_timestamp NOTNULL", data.path)
+    eligible = "price > 0 AND volume > 0 AND ticker IS NOT NULL AND event_timestamp IS NOT NULL"
+    sent = query(f"SELECT * REPLACE (upper(ticker) AS ticker) FROM sent_trades WHERE {eligible}", data.path)
     late = set(values(job.read_late_trades(), "log_partition", "log_offset"))
     on_time = [row for row in sent if (row["log_partition"], row["log_offset"]) not in late]
-    ticks = {(row["ticker"].upper(), row["event_timestamp"], row["trade_id"], row["price"], row["volume"]) for row in on_time}
+    ticks = {(row["ticker"], row["event_timestamp"], row["trade_id"], row["price"], row["volume"]) for row in on_time}
     assert sum(values(job.read().union(job.read_withheld()), "trade_count")) == len(ticks)
 
 

@@ -119,7 +119,8 @@ def test_a_failed_build_reports_each_outcome_and_leaves_the_earlier_marts(spark,
     for _ in range(2):
         with pytest.raises(BuildError) as failure:
             warehouse.build(["mart_trade_activity", "stg_news"])
-    assert (list(failure.value.built), list(failure.value.errors)) == (["stg_trades", "stg_news"], ["mart_trade_activity"])
+    assert list(failure.value.built) == ["stg_trades", "stg_news"]
+    assert list(failure.value.errors) == ["mart_trade_activity"]
     assert values(spark.table("marts.mart_trade_activity"), "total_trades") == [1]
 
 
@@ -156,7 +157,9 @@ def test_the_dictionary_describes_every_column_of_every_model(spark, odd_dir):
     entries = {(row["model"], row["column_name"]): row for row in records(publish_data_dictionary(spark, odd_dir))}
     models = {model: run_sql(portable_sql(model), odd_dir) for model in MODELS}
     assert {key: (row["row_count"], row["null_rows"]) for key, row in entries.items()} == {
-        (model, name): (len(rows), rows[name].null_count) for model, rows in models.items() for name in rows.column_names
+        (model, name): (len(rows), rows[name].null_count)
+        for model, rows in models.items()
+        for name in rows.column_names
     }
     descriptions = {(row["model"], row["model_description"]) for row in entries.values()}
     assert len(descriptions) == len({text for _, text in descriptions if text}) == len(MODELS)

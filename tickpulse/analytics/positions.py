@@ -46,10 +46,10 @@ def _day_ends(lots: DataFrame) -> DataFrame:
     days = days.withColumns({"closed": F.least("bought", "sold"), "side": side})
 
     # The oldest open share dates from the first day by whose end its side had more shares than are closed.
-    marks = days.selectExpr("*", "stack(3, 1, bought, false, -1, sold, false, side, closed + 1, true) AS (of, shares, asks)")
-    reached = Window.partitionBy(*_ACCOUNT, "of").orderBy(F.desc("shares"))
+    mark = "stack(3, 1, bought, false, -1, sold, false, side, closed + 1, true) AS (of_side, shares, asks)"
+    reached = Window.partitionBy(*_ACCOUNT, "of_side").orderBy(F.desc("shares"))
     oldest = F.min(F.when(~F.col("asks"), F.col("trade_date"))).over(reached)
-    return marks.withColumn("lot_date", oldest).where("asks").select(*days.columns, "lot_date")
+    return days.selectExpr("*", mark).withColumn("lot_date", oldest).where("asks").select(*days.columns, "lot_date")
 
 
 def daily_positions(trades: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def hourly_ai_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trades = priced_trades(read_table(spark, data_dir, "raw_trades"))
     bars = price_bars(trades.where(F.col("ticker").isin(*PULSE_TICKERS)))
-    hours = trades.select(utc_date("event_timestamp").alias("price_date"), utc_hour("event_timestamp").alias("price_hour"))
+    time = F.col("event_timestamp")
+    hours = trades.select(utc_date(time).alias("price_date"), utc_hour(time).alias("price_hour"))
     return ai_stock_prices(bars.unionByName(hours, allowMissingColumns=True))
 
 

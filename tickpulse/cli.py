@@ -169,7 +169,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _add_data(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, help="folder of the input tables as <table>.parquet, or table:<schema>")
+    parser.add_argument("--data", required=True, help="folder of the tables as <table>.parquet, or table:<schema>")
 
 
 def _add_folder(parser: ArgumentParser, required: bool = True) -> None:
@@ -216,7 +216,7 @@ def build_parser() -> ArgumentParser:
     topic_help = "kafka://host:port/topic, or a folder of messages"
     ingesting = command(ingest)
     ingesting.add_argument("--source", required=True, help=topic_help)
-    ingesting.add_argument("--target", help="folder of the raw trades table, or table:<name> (default: inside --folder)")
+    ingesting.add_argument("--target", help="folder of the raw trades, or table:<name> (default: inside --folder)")
     ingesting.add_argument("--retry-minutes", type=int, help="store a trade id only once within so many minutes")
     _add_pace(ingesting, BATCH_SECONDS)
 

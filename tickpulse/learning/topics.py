@@ -57,8 +57,8 @@ def _topic_names(assigned: DataFrame, total: int, min_wordings: int) -> DataFram
     weight = F.col("count") * F.log(total / F.col("frequency"))
     place = F.row_number().over(Window.partitionBy("topic").orderBy(weight.desc(), "term"))
     ranked = counts.where(F.col("frequency").between(min_wordings, total // 2)).withColumn("place", place)
-    leading = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    return ranked.where(F.col("place") <= NAME_TERMS).groupBy("topic").agg(F.array_join(leading, " ").alias("topic_terms"))
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("place", "term")))["term"], " ")
+    return ranked.where(F.col("place") <= NAME_TERMS).groupBy("topic").agg(name.alias("topic_terms"))
 
 
 def with_topics(articles: DataFrame, topics: int = TOPICS, min_wordings: int = 3) -> DataFrame:

@@ -13,7 +13,7 @@ from tickpulse.operators.bars import BAR_KEY, MERGEABLE_BAR_COLUMNS, bar_values,
 from tickpulse.plans.marts import trade_activity
 from tickpulse.plans.staging import clean_trades, on_timeline, priced_trades
 from tickpulse.sources.partitioned_table import PartitionedTable
-from tickpulse.sources.tables import last_load_time, read_by_load_date, read_table
+from tickpulse.sources.tables import last_load_time, loaded_since, read_by_load_date, read_table
 from tickpulse.workspace import job_folder
 
 

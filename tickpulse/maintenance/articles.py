@@ -69,7 +69,8 @@ class LatestNewsTable:
     def _filed(self, versions: DataFrame) -> DataFrame:
         known = self.table.read().select("article_id", "filed_under")
         first_date = F.min("load_date").over(Window.partitionBy("article_id"))
-        return versions.join(known, "article_id", "left").withColumn("filed_under", F.coalesce("filed_under", first_date))
+        looked_up = versions.join(known, "article_id", "left")
+        return looked_up.withColumn("filed_under", F.coalesce("filed_under", first_date))
 
     @staticmethod
     def _latest(versions: DataFrame, key: str, **other_measures: Column) -> DataFrame:

@@ -65,8 +65,11 @@ def rebuild_after_failure(
     whole = Warehouse.over(spark, data_dir, folder)
     scratch = f"{whole.folder}/{new_load_name()}"
     early = Warehouse.over(spark, scratch, whole.folder)
-    loaded_early = {name: read_table(spark, data_dir, name).where(F.col("ingested_at") < first_cutoff) for name in early.sources}
-    in_parallel(spark, *(partial(rows.write.parquet, early.sources[name]) for name, rows in loaded_early.items()))
+
+    def copy_early_rows(name: str) -> None:
+        read_table(spark, data_dir, name).where(F.col("ingested_at") < first_cutoff).write.parquet(early.sources[name])
+
+    in_parallel(spark, *(partial(copy_early_rows, name) for name in early.sources))
     Folder(spark, f"{scratch}/unreadable_news").write_text("part-0.parquet", "This file is corrupt on purpose.")
     faulty = replace(whole, sources={**whole.sources, "scored_news": f"{scratch}/unreadable_news"})
 

@@ -145,9 +145,10 @@ class Warehouse:
                 # An aggregated view is small and costly, so marts that share it compute it once.
                 if VIEWS[name].group_by and reads.count(name) > 1:
                     caches.enter_context(cached(self.model(name)))
-            others = [partial(meanwhile, {name: self.model(name) for name in views})] if meanwhile and not errors else []
             steps = [partial(attempt, name, self._build_mart, MARTS[name].reads) for name in tables]
-            in_parallel(self.spark, *steps, *others)
+            if meanwhile and not errors:
+                steps.append(partial(meanwhile, {name: self.model(name) for name in views}))
+            in_parallel(self.spark, *steps)
         in_order = {name: built[name] for name in MODELS if name in built}
         if errors:
             raise BuildError(in_order, errors) from next(iter(errors.values()))

@@ -134,13 +134,14 @@ class ClosingBars(StreamingJob):
         """A closing is noted before its bars are written, so that after a crash no trade can still join them."""
         progress = self._progress()
         self._emit(progress)
-        if progress.clocks:
-            clocks = progress.clocks.values()
-            start, end = progress.closed_before, max(min(clocks), max(clocks) - self.max_lag_minutes) - self.grace_minutes
-            if end > start:
-                first_slot = start // _SLOT_MINUTES
-                loads = {load: slots for load, slots in progress.open_loads.items() if slots and slots[-1] >= first_slot}
-                self._emit(self._note(_Progress(progress.clocks, loads, start, end)))
+        if not progress.clocks:
+            return
+        clocks, start = progress.clocks.values(), progress.closed_before
+        end = max(min(clocks), max(clocks) - self.max_lag_minutes) - self.grace_minutes
+        if end > start:
+            first_slot = start // _SLOT_MINUTES
+            loads = {load: slots for load, slots in progress.open_loads.items() if slots and slots[-1] >= first_slot}
+            self._emit(self._note(_Progress(progress.clocks, loads, start, end)))
 
     def _emit(self, progress: _Progress) -> None:
         first, last = progress.closing_from, progress.closed_before - 1

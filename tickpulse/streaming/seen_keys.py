@@ -31,8 +31,13 @@ def least_so_far(stream: DataFrame, key: str, version: Column) -> DataFrame:
         F.min("batch").alias("first_batch"),
         F.max("batch").alias("last_batch"),
     )
-    improved = seen.where("best.batch = last_batch")
-    return improved.selectExpr(key, "best.version AS least", "first_batch", "first_batch = last_batch AS is_new")
+    # Spark cannot cache a batch that it knows to be sorted by a column of the source, so the key is computed anew.
+    return seen.where("best.batch = last_batch").select(
+        F.array_min(F.array(key)).alias(key),
+        F.col("best.version").alias("least"),
+        "first_batch",
+        (F.col("first_batch") == F.col("last_batch")).alias("is_new"),
+    )
 
 
 def start_remembering(
