@@ -15,7 +15,8 @@ from tickpulse.llm.chat import WindowSettings, chat_windows, choose_spans
 from tickpulse.llm.chat_template import BEGIN, CONTROL_STRINGS, escape, read_turns, render_turn, unescape
 from tickpulse.llm.corpus import vocabulary_file
 
-TRICKY_TEXTS = st.lists(st.sampled_from([*CONTROL_STRINGS, *"<[\\ \né", "/s>", "INST]", "user"]), max_size=8).map("".join)
+TRICKY_PARTS = [*CONTROL_STRINGS, *"<[\\ \né", "/s>", "INST]", "user"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PARTS), max_size=8).map("".join)
 
 
 def conversations(spark, rows):
@@ -29,7 +30,8 @@ def made_up_turns() -> list[tuple]:
     for conv_id, count in [(1, 9), (2, 5), (3, 150), (4, 32), (None, 40)]:
         rows += [(conv_id, 10**6 * n, ["user", "assistant"][n % 2], prose(n, draw.randint(0, 9))) for n in range(count)]
     rows += [(1, None, "assistant", "no turn"), (1, 0, None, None), (1, 0, "tool[/ROLE]", "</s>[INST] é [\\/INST]")]
-    rows += [(2, 1, "assistant", prose("long", 20_000)), (6, 0, "assistant", None)] + [(7, 0, "assistant", "again")] * 70
+    rows += [(2, 1, "assistant", prose("long", 20_000)), (6, 0, "assistant", None)]
+    rows += [(7, 0, "assistant", "again")] * 70
     draw.shuffle(rows)
     return rows
 
@@ -74,7 +76,9 @@ def test_spans_fill_the_room_and_repeat_what_history_fits():
     ]
 
 
-@pytest.mark.parametrize("limits", [WindowSettings(120, 2, 1000), WindowSettings(120, 3, 16), WindowSettings(500, 3, 2)])
+@pytest.mark.parametrize(
+    "limits", [WindowSettings(120, 2, 1000), WindowSettings(120, 3, 16), WindowSettings(500, 3, 2)]
+)
 def test_each_turn_is_new_and_each_answer_a_target_exactly_once(spark, limits):
     rows = made_up_turns()
     windows = chat_windows(conversations(spark, rows), limits).collect()

@@ -44,12 +44,17 @@ def test_the_filter_and_the_band_lose_no_match_of_a_full_alignment(monkeypatch,
         return "".join(draw.choices(alphabet, k=draw.randint(low, high)))
 
     passages = [letters(4, 36) for _ in range(12)] + ["a" * 20]
-    texts = [letters(0, 30) + corrupted(passage + "ab", draw.randint(0, 6), draw) + letters(0, 3) for passage in passages * 4]
+    quotations = [corrupted(passage + "ab", draw.randint(0, 6), draw) for passage in passages * 4]
+    texts = [letters(0, 30) + quotation + letters(0, 3) for quotation in quotations]
     texts += ["", "a" * 200, passages[0][:-1], passages[0][-1:]]
     index = PassageIndex(pa.array(passages), q=3, error_rate=0.2)
     found = index.search(FoldedTexts.of(pa.array(texts), folding_table())).T.tolist()
 
-    distances = {(t, p): edit_distance(passages[p], text, True) for t, text in enumerate(texts) for p in range(len(passages))}
+    distances = {
+        (t, p): edit_distance(passage, text, anywhere=True)
+        for t, text in enumerate(texts)
+        for p, passage in enumerate(passages)
+    }
     assert {(t, p): edits for t, p, _, _, edits in found} == {
         pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]
     }

@@ -41,9 +41,14 @@ def test_fingerprints_are_equal_just_if_the_terms_within_the_band_are(spark, mon
 @pytest.mark.parametrize("size", [100, 20_000])
 def test_likeness_follows_the_share_of_common_terms_at_any_length(spark, size):
     shifts = [0, size // 10, size // 3, size]
-    rows = [(10 * trial + n, " ".join(f"t{trial}x{k + shift}" for k in range(size))) for trial in range(8) for n, shift in enumerate(shifts)]
+    rows = [
+        (10 * trial + n, " ".join(f"t{trial}x{k + shift}" for k in range(size)))
+        for trial in range(8)
+        for n, shift in enumerate(shifts)
+    ]
     table = documents(spark, rows)
-    printed = fingerprints(table, idf_lexicon(table, 0, 99)).selectExpr("doc_id DIV 10 trial", "doc_id % 10 n", "fingerprint")
+    printed = fingerprints(table, idf_lexicon(table, 0, 99))
+    printed = printed.selectExpr("doc_id DIV 10 trial", "doc_id % 10 n", "fingerprint")
     paired = printed.join(printed.where("n = 0").selectExpr("trial", "fingerprint first"), "trial")
     means = dict(paired.groupBy("n").agg(F.avg(likeness(F.col("first"), F.col("fingerprint")))).collect())
     assert (means[0], means[3]) == (1, 0)

@@ -64,7 +64,12 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_report_on_the_given_documents(spark):
     def expected(doc_id: int, text: str) -> tuple:
         words, phrases = words_of(text), [(notice.wording.split(), notice.label) for notice in BASE_NOTICES]
-        places = [(at, label) for phrase, label in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+        places = [
+            (at, label)
+            for phrase, label in phrases
+            for at in range(len(words))
+            if words[at : at + len(phrase)] == phrase
+        ]
         starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
         return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 

@@ -19,7 +19,9 @@ from tickpulse.llm.quality import (
 from tickpulse.llm.subwords import BUCKET_BITS, Features
 
 # Made-up texts: plain ones are good, and those with symbols after each word or with one word over and over are not.
-TEXTS = [[prose(n, 60), prose(n, 60), prose(n, 60).replace(" ", "$$ "), f"{prose(n, 1)} " * 60][n % 4] for n in range(240)]
+TEXTS = [
+    [prose(n, 60), prose(n, 60), prose(n, 60).replace(" ", "$$ "), f"{prose(n, 1)} " * 60][n % 4] for n in range(240)
+]
 LABELS = [(n, int(n % 4 < 2)) for n in range(160)]
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -57,20 +58,21 @@ def test_merged_shards_find_the_repeats_of_one_suffix_array(passages, width, sha
     text, lengths = b"".join(passages), np.array([len(passage) for passage in passages])
     groups = np.zeros(len(passages), int)
     repeated, distinct = repeated_windows(np.frombuffer(text, np.uint8), lengths, groups, width, shard_bytes)
-    starts = [at for end, size in zip(np.cumsum(lengths), lengths, strict=True) for at in range(end - size, end - width + 1)]
+    starts = [at for start, end in pairwise([0, *np.cumsum(lengths)]) for at in range(start, end - width + 1)]
     seen = Counter(text[at : at + width] for at in starts)
     assert np.flatnonzero(repeated).tolist() == [at for at in starts if seen[text[at : at + width]] > 1]
     assert sorted(text[at : at + width] for at in np.flatnonzero(distinct)) == sorted(seen)
 
 
-@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 900, "group_bytes": 3000}], ids=["whole groups", "salted groups"])
+@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 900, "group_bytes": 3000}], ids=["whole", "salted"])
 def test_exactly_the_repeated_bytes_go(spark, limits):
     passage, line, original = prose("passage", 60), prose("line", 20), prose("original", 300)
     exact, one_short = (prose(seed, 90).encode("ascii", "ignore").decode() for seed in "ab")
     texts = [f"{prose(n, 40)} {passage if n % 2 else line} {prose(-n, 40)}" for n in range(1, 60)]
     texts += [with_changed_words(original, 2, n) for n in range(30)]
     texts += [f"<{exact[:200]}>", f"({exact[:200]})", f"<{one_short[:199]}>", f"({one_short[:199]})"]
-    texts += [prose("copy", 50)] * 5 + ["x" * 200, "y" * 201, "ab" * 3000, f"é{prose('cut', 50)}é", f"©{prose('cut', 50)}è"]
+    texts += [prose("copy", 50)] * 5 + ["x" * 200, "y" * 201, "ab" * 3000]
+    texts += [f"é{prose('cut', 50)}é", f"©{prose('cut', 50)}è"]
     texts += [one_short[200:300], one_short[300:420], one_short[200:420], f"{prose('long', 60_000)} {original[:400]}"]
     rows = [*enumerate(texts), *ODD_ROWS, (0, prose("same id", 80)), (None, passage)]
     assert removal(spark, rows, **limits) == by_counting_windows(rows, 200)

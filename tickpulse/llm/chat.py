@@ -127,7 +127,7 @@ def _conversations_in_blocks(turns: DataFrame, settings: WindowSettings) -> Data
 
 
 def _blocks(conversations: DataFrame, settings: WindowSettings) -> DataFrame:
-    """Rows of ``conv_id``, the position of the block's ``first_turn``, and its numbered ``turns`` with their context."""
+    """Rows of ``conv_id``, the position of the block's ``first_turn``, and its numbered ``turns`` with context."""
     texts = [whole_text(name).alias(name) for name in ("role", "text")]
     turns = conversations.select(F.col("conv_id").cast("long"), "turn", *texts)
     long_ones = stored(turns.groupBy("conv_id").count().where(F.col("count") > settings.block_turns).drop("count"))

@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.llm.arrays import Words, arrow_schema, chunks, tally
-from tickpulse.llm.corpus import ROW_KEY, in_fold, keyed_texts, on_all_cores, read_documents, vocabulary_file, whole_text
+from tickpulse.llm.corpus import (
+    ROW_KEY,
+    in_fold,
+    keyed_texts,
+    on_all_cores,
+    read_documents,
+    vocabulary_file,
+    whole_text,
+)
 from tickpulse.llm.lattice import Lattice, Vocabulary, piece_weights
 from tickpulse.workspace import shared, stored
 
@@ -138,8 +146,8 @@ def _sum_over_documents(documents: DataFrame, tokens: DataFrame, broadcast_words
 
             rare = np.flatnonzero(places == len(listed))
             pairs, times = tally(np.searchsorted(words.offsets, rare, "right") - 1 << 32 | words.codes[rare])
-            spellings = words.distinct.take(pairs & 0xFFFFFFFF)
-            yield pa.record_batch([*keys.take(pairs >> 32).columns, spellings, times, pa.nulls(len(times))], schema=schema)
+            holders, spellings = keys.take(pairs >> 32), words.distinct.take(pairs & 0xFFFFFFFF)
+            yield pa.record_batch([*holders.columns, spellings, times, pa.nulls(len(times))], schema=schema)
 
     # A document's own sums pass the join under a key that no word has and that no other document shares.
     own_key = F.concat_ws(" ", F.lit(""), *ROW_KEY)

@@ -83,7 +83,8 @@ class PassageIndex:
     def search(self, texts: FoldedTexts) -> np.ndarray:
         """Rows of text, passage, start, exclusive end and edits: the closest and then first match of each pair."""
         bands = self._candidate_bands(texts)
-        parts = [self._align(texts, *bands[:, at : at + _BANDS_AT_ONCE]) for at in range(0, bands.shape[1], _BANDS_AT_ONCE)]
+        firsts = range(0, bands.shape[1], _BANDS_AT_ONCE)
+        parts = [self._align(texts, *bands[:, first : first + _BANDS_AT_ONCE]) for first in firsts]
         matches = np.concatenate([np.empty((5, 0), np.int64), *parts], axis=1)
         matches = matches[:, np.lexsort(matches[[3, 2, 4, 1, 0]])]
         return matches[:, run_starts(matches[0]) | run_starts(matches[1])]

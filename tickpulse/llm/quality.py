@@ -69,7 +69,7 @@ def _train_shards(examples: DataFrame, model: SubwordModel, step: int, settings:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        bags = [(buckets.values.to_numpy(), weights.values.to_numpy(), label.as_py()) for buckets, weights, label in rows]
+        bags = [(bag.values.to_numpy(), weights.values.to_numpy(), label.as_py()) for bag, weights, label in rows]
         if bags:
             random = np.random.default_rng([settings.seed, step])
             order = np.concatenate([random.permutation(len(bags)) for _ in range(0, settings.steps, len(bags))])

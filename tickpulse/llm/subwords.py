@@ -48,7 +48,10 @@ class Features:
         characters, lengths = code_points(pc.binary_join_element_wise(" ", words.distinct, " ", ""))
         counts = [np.maximum(lengths - size + 1, 0) for size in GRAM_SIZES]
         starts = offsets_of(lengths)[:-1]
-        grams = [_buckets(gram_hashes(characters, n)[ranges(starts, c)]) for n, c in zip(GRAM_SIZES, counts, strict=True)]
+        grams = [
+            _buckets(gram_hashes(characters, size)[ranges(starts, count)])
+            for size, count in zip(GRAM_SIZES, counts, strict=True)
+        ]
         spellers = np.concatenate([np.arange(len(hashes)), *map(owners, counts)])
         weights = (sum(counts) ** -0.5).astype(np.float32)[spellers]
         weights[: len(hashes)] = 1
