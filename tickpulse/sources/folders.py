@@ -12,7 +12,7 @@ class Folder:
     """A folder that may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
+        self.path, self._jvm = path, spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -31,8 +31,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries of the folder, but for those that a leading underscore marks as hidden."""
-        entries = self._files.listStatus(self._root) if self.exists() else []
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        if not self.exists():
+            return []
+        # Joined in the JVM, a listing of any length takes one call to fetch.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._root))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("_"))
 
     def read_text(self, name: str) -> str:

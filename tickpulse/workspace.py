@@ -51,14 +51,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to a new Parquet table in the shared folder and read them back.
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows to a new Parquet table, by default in the shared folder, and read them back.
 
     This cuts lineage as a checkpoint does, but the rows are compressed and later steps read only the columns
     that they use. Spark drops the shuffle files of the write once it is complete.
     """
     spark = rows.sparkSession
-    path = job_folder(spark)
+    path = job_folder(spark, folder)
     with briefly_set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
