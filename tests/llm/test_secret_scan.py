@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, documents, given_rows, in_order, prose
 from tests.support import given_tables, plan_of
+from tickpulse.llm.__main__ import main
 from tickpulse.llm.secret_scan import (
     RULES,
     Rule,
@@ -70,11 +71,10 @@ def candidates(pattern: str, texts: list[str]) -> list[int]:
     return query.candidates(postings).tolist() if query.terms else list(range(len(texts)))
 
 
+FORMS = ["{}{}", "(?:{}|{})", "(?:{})?{}", "(?:{})+{}", "{}(?:{}){{2,4}}", "({}){{4}}{}"]
 PATTERNS = st.recursive(
     st.sampled_from(["a", "ab", "Bca", "é", "[ab]", "[a-c]", "[^a]", ".", r"\d"]),
-    lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "(?:{})+{}", "{}(?:{}){{2,4}}", "({}){{4}}{}"]), inner, inner
-    ),
+    lambda inner: st.builds(str.format, st.sampled_from(FORMS), inner, inner),
     max_leaves=6,
 )
 
@@ -106,6 +106,12 @@ def test_an_empty_table_stays_empty(spark):
     assert find_secrets(documents(spark, [])).collect() == redact_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    documents(spark, ROWS[:1]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["secret_report", str(tmp_path), f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").first().spans == "assign:12:44,hex:12:44,assign:58:71"
+
+
 def test_the_report_on_the_given_documents(spark):
     def expected(doc_id: int, text: str) -> tuple:
         secrets, kinds = scanned_plainly(text), ("assign", "access", "hex")
