@@ -6,6 +6,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tickpulse.llm.jaccard import drop_near_duplicates
 from tickpulse.llm.packing import pack_documents
 from tickpulse.llm.quality import keep_good_documents, train_quality_model, training_labels
 from tickpulse.llm.secret_scan import redact_secrets
-from tickpulse.workspace import stored
+from tickpulse.session import build_session
+from tickpulse.workspace import job_folder, stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,9 +55,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is kept by its stage's name in ``folder``, or a shared one."""
+    folder = job_folder(spark, folder)
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a raw corpus into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
