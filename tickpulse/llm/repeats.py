@@ -3,7 +3,7 @@
 One suffix array over the corpus fits no machine, and merging each shard with every other takes quadratic time. So
 shards are formed by content. A window's anchor is the least hash among its shorter substrings; equal windows have
 equal anchors, and neighbouring windows mostly share theirs and form a passage. Passages are sorted by anchor and cut
-into shards, leaving out those whose anchor no other window has. Each shard's suffix array and common prefixes show
+into shards, leaving out those whose anchor stands nowhere else. Each shard's suffix array and common prefixes show
 its repeats, and shards that share an anchor are merged by binary search. Hashes only decide where bytes are compared.
 
 An anchor with too many passages for one task is salted. Each of its parts then passes on one copy of every distinct
@@ -29,6 +29,7 @@ from tickpulse.llm.arrays import (
     ranges,
     run_starts,
     sliding,
+    tally,
 )
 from tickpulse.llm.corpus import content_key, on_all_cores, read_documents, whole_text
 from tickpulse.llm.spans import gaps_between, merged_spans, once
@@ -44,14 +45,14 @@ _PASSAGE_WINDOWS = 1024
 _HASHED_BYTES = 1 << 16
 _WINDOWS_AT_ONCE = 1 << 15
 
-_ANCHORED = "key binary, start int, length int, anchor long"
+_ANCHORED = "key binary, start int, length int, anchor long, recurs boolean"
 # With a text, a row is a passage that is yet to be compared. Without one, it is a span that is known to repeat.
 _PASSAGES = "key binary, start int, length int, group long, salted boolean, text binary"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
 def _anchored_passages(texts: DataFrame, width: int) -> DataFrame:
-    """Divide the windows of each text into passages that have one anchor."""
+    """Divide the windows of each text into passages that have one anchor, and tell if it ``recurs`` in that text."""
     schema, gram = arrow_schema(_ANCHORED), min(width, _ANCHOR_BYTES)
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +63,8 @@ def _anchored_passages(texts: DataFrame, width: int) -> DataFrame:
         lengths = byte_lengths(chunk["text"])
         offsets = offsets_of(lengths)
         symbols = np.frombuffer(joined_bytes(chunk["text"]), np.uint8).astype(np.uint64)
-        anchors = sliding(gram_hashes(symbols, gram), width - gram + 1, np.minimum).view(np.int64)
+        grams, per_window = gram_hashes(symbols, gram).view(np.int64), width - gram + 1
+        anchors = sliding(grams, per_window, np.minimum)
         cuts, window_ends = np.append(run_starts(anchors), True), offsets[1:] - width + 1
         steps = (lengths - width) // _PASSAGE_WINDOWS + 1
         cuts[window_ends] = cuts[np.repeat(offsets[:-1], steps) + ranges(0, steps) * _PASSAGE_WINDOWS] = True
@@ -70,16 +72,21 @@ def _anchored_passages(texts: DataFrame, width: int) -> DataFrame:
         rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
         within = cuts[:-1] < window_ends[rows]
         starts, windows, rows = cuts[:-1][within], np.diff(cuts)[within], rows[within]
-        columns = [chunk["key"].take(rows), starts - offsets[rows], windows + width - 1, anchors[starts]]
+
+        anchoring = np.flatnonzero(grams == sliding(np.pad(anchors, per_window - 1, "edge"), per_window, np.maximum))
+        per_text, times = tally(grams[anchoring] ^ (np.searchsorted(offsets, anchoring, "right") - 1))
+        recurs = times[np.searchsorted(per_text, anchors[starts] ^ rows)] > 1
+        columns = [chunk["key"].take(rows), starts - offsets[rows], windows + width - 1, anchors[starts], recurs]
         return pa.record_batch(columns, schema=schema)
 
     return texts.mapInArrow(divide, _ANCHORED)
 
 
 def _passages_to_compare(texts: DataFrame, width: int, group_bytes: int) -> DataFrame:
-    """The passages whose anchor has more than one window, with their bytes and a group of bounded size."""
+    """The passages whose anchor stands in more than one place, with their bytes and a group of bounded size."""
     anchored = _anchored_passages(texts, width)
-    volumes = anchored.groupBy("anchor").agg(F.sum("length").alias("volume")).where(F.col("volume") > width)
+    recurs = (F.bool_or("recurs") | (F.count("*") > 1)).alias("recurs")
+    volumes = anchored.groupBy("anchor").agg(F.sum("length").alias("volume"), recurs).where("recurs")
     # Coming from a shuffle of its own, this side lets adaptive execution split the partition of a common anchor.
     parts = volumes.select("anchor", F.ceil(F.col("volume") / group_bytes).alias("parts")).hint("rebalance")
     group = F.col("anchor").bitwiseXOR(F.pmod(F.xxhash64("key", "start"), "parts"))
@@ -167,7 +174,7 @@ def remove_repeats(
     rows = on_all_cores(documents).select("doc_id", content_key().alias("key"), content.alias("text"))
     is_long = F.length("text") >= min_bytes
     listed = stored(rows.withColumns({"n_bytes": F.length("text"), "text": F.when(~is_long, F.col("text"))}))
-    copies = listed.where(F.col("text").isNull()).groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    copies = listed.where(F.isnull("text")).groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
     single = stored(copies.where("n = 1").drop("n"))
 
     # One of a text's copies stands for all in the shards. They lose every byte, so nothing is joined back to them.
@@ -183,7 +190,8 @@ def remove_repeats(
 
     removed = F.coalesce("removed", nothing)
     kept = F.array_join(gaps_between(removed, F.col("text")).cast("array<string>"), "").cast("binary")
-    searched = texts.join(single, "key").join(_repeated_spans(texts, min_bytes, shard_bytes, group_bytes), "key", "left")
+    spans = _repeated_spans(texts, min_bytes, shard_bytes, group_bytes)
+    searched = texts.join(single, "key").join(spans, "key", "left")
     return short_or_copied.union(searched.select("doc_id", F.length("text"), removed, kept))
 
 
