@@ -188,7 +188,7 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 def data_files(folder: str) -> set[str]:
     """The Parquet files below a folder. Spark names every file afresh, so a rewrite changes this set."""
-    return {str(path) for path in Path(folder).rglob("*.parquet")}
+    return {str(path) for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
 @contextmanager

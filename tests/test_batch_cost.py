@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -9,7 +10,16 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from tests.support import DataFolder, article, data_files, landing, trade
-from tickpulse.jobs import JOBS
+from tickpulse.news.scoring import HeadlineScorer, stand_in_classifier
+from tickpulse.schemas import SCORED_NEWS
+from tickpulse.sources.append_table import open_target
+from tickpulse.sources.tables import stream_table
+from tickpulse.streaming.activity import TraderSessions
+from tickpulse.streaming.alerts import AiEventAlerts
+from tickpulse.streaming.batches import run_to_end
+from tickpulse.streaming.final_bars import FinalBars
+from tickpulse.streaming.news_moves import NewsPriceMoves
+from tickpulse.streaming.unique_trades import UniqueTrades
 from tickpulse.workspace import in_parallel
 
 
@@ -22,23 +32,24 @@ def rows_of(hours: range, per_hour: int, prefix: str) -> dict[str, list]:
     }
 
 
+def catch_up(spark, job: type, data_dir: str, folder: str) -> None:
+    if job is HeadlineScorer:
+        scorer = job(open_target(spark, f"{folder}/news", SCORED_NEWS), stand_in_classifier(spark, data_dir))
+        run_to_end(scorer.start(stream_table(spark, data_dir, "landed_headlines"), f"{folder}/checkpoint", None))
+    else:
+        job(spark, folder).run(data_dir, every_seconds=None)
+
+
 @pytest.mark.parametrize(
-    "job",
-    [
-        "stream_unique_trades",
-        "poll_headline_scoring",
-        "stream_trader_sessions",
-        "stream_news_price_moves",
-        "stream_ai_event_alerts",
-    ],
+    "job", [UniqueTrades, HeadlineScorer, TraderSessions, NewsPriceMoves, AiEventAlerts, FinalBars]
 )
 def test_one_new_row_reads_and_writes_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch, job):
     histories = {"short": range(22, 24), "long": range(4, 24)}
     inputs = {name: DataFolder(tmp_path / f"input-{name}") for name in histories}
 
     def run_both(new_rows) -> None:
-        steps = [lambda n=name: JOBS[job](spark, inputs[n].add(**new_rows(n)), str(tmp_path / n)) for name in histories]
-        in_parallel(spark, *steps)
+        grown = {name: inputs[name].add(**new_rows(name)) for name in histories}
+        in_parallel(spark, *(partial(catch_up, spark, job, grown[name], f"{tmp_path}/{name}") for name in histories))
 
     run_both(lambda name: rows_of(histories[name], 20, "old"))
     before, opened, as_frame = data_files(tmp_path), [], DataFrameReader._df
@@ -54,4 +65,5 @@ def test_one_new_row_reads_and_writes_no_more_after_ten_times_the_history(spark,
     sizes |= {file: pq.read_metadata(file).num_rows for file in written}
 
     short, long = (sum(sizes[file] for file in [*opened, *written] if f"/{name}/" in file) for name in histories)
-    assert 0 < long <= short + 3 * len(histories["long"])
+    # A date's alerts, one for each hour at most, are read, staged, read again and published together.
+    assert 0 < long <= short + 4 * 24 * (job is AiEventAlerts)

@@ -118,7 +118,7 @@ def test_a_second_run_scores_only_what_has_landed_since(spark, data, folder):
 def test_polling_scores_an_article_once_despite_a_crash_and_repeated_input(spark, data, folder):
     data.add(ticker_keywords=[(1, "FRUIT", "apple")], landed_headlines=[landing("one", "Apple")] * 2)
     with crash_in(AppendTable, "append", call=2, after=True):
-        poll_headline_scoring(spark, data.path, folder)
+        poll_headline_scoring(spark, data.add(scored_news=[article()]), folder)
     data.add(landed_headlines=[landing("one", "Apple"), landing("two", "Pear")])
     polled = poll_headline_scoring(spark, data.path, folder)
     assert values(polled, "article_id", "ticker") == [("one", "FRUIT"), ("two", "GENERAL")]

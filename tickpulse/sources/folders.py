@@ -35,7 +35,7 @@ class Folder:
             return []
         # Joined in the JVM, a listing of any length takes one call to fetch.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._root))
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        listing = getattr(self._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith("_"))
 

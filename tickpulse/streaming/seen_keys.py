@@ -19,21 +19,28 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _opaque(value: Column | str) -> Column:
+    """The same value, of which the optimizer knows neither that it is sorted nor that it is never null."""
+    return F.array_min(F.array(value))
+
+
 def least_so_far(stream: DataFrame, key: str, version: Column) -> DataFrame:
     """In each batch, the keys for which it brings the ``least`` version yet; a null version is least of all.
 
     ``first_batch`` names the batch in which the key first came, and ``is_new`` tells whether that is this one.
     """
     # Every batch has a time of its own, which it keeps when it is replayed.
-    stamped = stream.select(key, version.alias("version"), F.unix_millis(F.current_timestamp()).alias("batch"))
+    batch = F.unix_millis(F.current_timestamp()).alias("batch")
+    # The state's schema is fixed by the first batch, and must allow for null versions even if that one has none.
+    stamped = stream.select(key, _opaque(version).alias("version"), batch)
     seen = stamped.groupBy(key).agg(
         F.min(F.struct("version", "batch")).alias("best"),
         F.min("batch").alias("first_batch"),
         F.max("batch").alias("last_batch"),
     )
-    # Spark cannot cache a batch that it knows to be sorted by a column of the source, so the key is computed anew.
+    # Spark cannot cache a batch that it knows to be sorted by a column of the source.
     return seen.where("best.batch = last_batch").select(
-        F.array_min(F.array(key)).alias(key),
+        _opaque(key).alias(key),
         F.col("best.version").alias("least"),
         "first_batch",
         (F.col("first_batch") == F.col("last_batch")).alias("is_new"),
