@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickpulse.functions.arithmetic import percent
-from tickpulse.functions.clock import MINUTE, period_number, seconds_between
+from tickpulse.functions.clock import MINUTE, period_number, seconds_between, shift_time, utc_date
 from tickpulse.market import ACTIONS
 from tickpulse.operators.joins import broadcast_if_small
 from tickpulse.plans.inputs import load_trades
@@ -33,7 +33,7 @@ def count_reversals(trades: DataFrame, within_seconds: int = MINUTE) -> DataFram
         .where(F.isnotnull("trader_id") & F.col("action").isin(*ACTIONS))
         .withColumn("slot", period_number("event_timestamp", within_seconds))
     )
-    suspects = _slot_times(slotted).where(follows("sell", "first_buy") | follows("buy", "first_sell"))
+    suspects = _slot_times(slotted, within_seconds).where(follows("sell", "first_buy") | follows("buy", "first_sell"))
     after_sell, after_buy = follows("sell", "event_timestamp"), follows("buy", "event_timestamp")
     return (
         slotted.join(broadcast_if_small(suspects), _SLOT)
@@ -44,10 +44,16 @@ def count_reversals(trades: DataFrame, within_seconds: int = MINUTE) -> DataFram
     )
 
 
-def _slot_times(slotted: DataFrame) -> DataFrame:
-    """Per slot: each side's first time in it and last time before it, and the number of trades that date."""
+def _slot_times(slotted: DataFrame, within_seconds: int) -> DataFrame:
+    """Per slot: each side's first time in it and last time before it, and the number of trades that date.
+
+    Slots are ordered one date at a time. Those just before midnight are shown to the next date too.
+    """
     times = {side: F.when(F.col("action") == side, F.col("event_timestamp")) for side in ACTIONS}
-    earlier = Window.partitionBy(*_BOOK).orderBy("trade_date", "slot").rowsBetween(Window.unboundedPreceding, -1)
+    shown = Window.partitionBy(*_BOOK, "shown_on")
+    earlier = shown.orderBy("trade_date", "slot").rowsBetween(Window.unboundedPreceding, -1)
+    reach = utc_date(shift_time(F.greatest(*(f"last_{side}" for side in ACTIONS)), within_seconds))
+    is_own = F.col("shown_on") == F.col("trade_date")
     return (
         slotted.groupBy(*_SLOT)
         .agg(
@@ -55,12 +61,11 @@ def _slot_times(slotted: DataFrame) -> DataFrame:
             *(F.min(time).alias(f"first_{side}") for side, time in times.items()),
             *(F.max(time).alias(f"last_{side}") for side, time in times.items()),
         )
-        .select(
-            *_SLOT,
-            *(f"first_{side}" for side in ACTIONS),
-            *(F.max(f"last_{side}").over(earlier).alias(f"earlier_{side}") for side in ACTIONS),
-            F.sum("trades").over(Window.partitionBy(*_DAY)).alias("day_trades"),
-        )
+        .withColumn("shown_on", F.explode(F.sequence("trade_date", reach)))
+        .withColumns({f"earlier_{side}": F.max(f"last_{side}").over(earlier) for side in ACTIONS})
+        .withColumn("day_trades", F.sum(F.when(is_own, F.col("trades"))).over(shown))
+        .where(is_own)
+        .select(*_SLOT, *(f"{when}_{side}" for when in ("first", "earlier") for side in ACTIONS), "day_trades")
     )
 
 

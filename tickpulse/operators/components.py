@@ -27,7 +27,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on the least node of its neighbourhood."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    # Coming from a shuffle of its own, this side lets adaptive execution split the partition of a large star.
+    return edges.join(least.hint("rebalance"), "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -179,7 +179,8 @@ def with_rank(rows: DataFrame, name: str, score: Column, block_width: float) ->
     ties = scored.where(F.isnotnull("descent")).groupBy("descent").agg(F.count("*").alias("rows"))
     ahead = accumulate_before(ties, [], "descent", {"rows": TOTAL}, [lambda descent: F.floor(descent / block_width)])
     ranks = ahead.select("descent", (F.zeroifnull("rows_before") + 1).alias(name))
-    return scored.join(ranks, "descent", "left").select(*rows.columns, name)
+    unscored = scored.where(F.isnull("descent"))
+    return scored.join(ranks, "descent").unionByName(unscored, allowMissingColumns=True).select(*rows.columns, name)
 
 
 def decayed_sums(rows: DataFrame, keys: Sequence[str], step: str, decays: Mapping[str, float]) -> DataFrame:
