@@ -15,6 +15,8 @@ from tests.support import (
     crash_in,
     data_files,
     frame,
+    message,
+    payload,
     query,
     trade,
     values,
@@ -144,3 +146,19 @@ def test_remapping_updates_the_stored_news_once(spark, odd_dir, folder):
     stored = spark.read.parquet(f"{folder}/remapped_news").select(*given.columns)
     assert_same_rows(stored.drop("ticker"), given.drop("ticker"))
     assert_same_rows(stored.where(F.isnull("headline")), given.where(F.isnull("headline")))
+
+
+def test_remapping_takes_in_the_news_that_was_scored_since(spark, data, folder):
+    remap_news_tickers(spark, data.add(scored_news=[article()], ticker_keywords=[(1, "CHIP", "chip")]), folder)
+    changes = remap_news_tickers(spark, data.add(scored_news=[article(article_id="later")]), folder)
+    assert values(changes, "article_id", "new_ticker") == [("later", "CHIP")]
+    assert values(spark.read.parquet(f"{folder}/remapped_news"), "ticker") == ["CHIP", "CHIP"]
+
+
+def test_a_later_merge_passes_over_a_trade_that_the_raw_table_has_gained(spark, data, folder):
+    merge_topic_into_trades(spark, data.add(trade_messages=[message(0, payload(trade_id="first"))]), folder)
+    sent = [message(1, payload(trade_id="in both")), message(2, payload(trade_id="only sent"))]
+    data.add(raw_trades=[trade(trade_id="first"), trade(trade_id="in both")], trade_messages=sent)
+    assert values(merge_topic_into_trades(spark, data.path, folder), "trade_id") == ["only sent"]
+    stored = working_copy(spark, data.path, "raw_trades", folder).read()
+    assert values(stored, "trade_id") == ["first", "in both", "only sent"]

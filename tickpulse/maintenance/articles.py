@@ -120,7 +120,11 @@ def remap_news_tickers(spark: SparkSession, data_dir: str, folder: str | None =
     """Reassign a stored copy of the news to tickers by the current keyword table, and list the changes."""
     folder = job_folder(spark, folder)
     news = PartitionedTable(spark, f"{folder}/remapped_news", f"{SCORED_NEWS.toDDL()}, load_date date", "load_date")
-    news.create(read_table(spark, data_dir, "scored_news").withColumn("load_date", utc_date("ingested_at")))
+
+    def take_in(rows: DataFrame, load: str) -> None:
+        news.fold(load, rows.withColumn("load_date", utc_date("ingested_at")), lambda all_rows: all_rows)
+
+    run_to_end(start_batches(stream_table(spark, data_dir, "scored_news"), take_in, f"{folder}/checkpoint", None))
     matcher = KeywordMatcher(read_table(spark, data_dir, "ticker_keywords"))
     with cached(with_current_tickers(news.read(), matcher)) as current:
         found = current.where("changed").select(
