@@ -117,7 +117,12 @@ def gram_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """A quick hash of every ``width`` consecutive symbols, in their own unsigned type. Its high bits are its best."""
     half = 4 * symbols.itemsize
     odd = symbols.dtype.type(_MULTIPLIERS[0] % (1 << 2 * half))
-    return sliding(symbols, width, lambda left, right: (left ^ (left >> half)) * odd + right) * odd
+
+    def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        spread = left * odd
+        return (spread ^ (spread >> half)) + right
+
+    return sliding(symbols, width, joined) * odd
 
 
 @dataclass(frozen=True)
