@@ -44,12 +44,16 @@ def with_neighbours(partitions: Partitions, steps: int) -> Partitions:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one folder per date, hour or batch. It has one writer at a time."""
+    """A table with one folder per date, hour or batch. It has one writer at a time.
+
+    If it ``gathers``, an update brings each partition's rows together first, so that not every task writes to each.
+    """
 
     spark: SparkSession
     path: str
     columns: str
     partition_by: str
+    gathers: bool = False
 
     def partitions(self) -> list[str | None]:
         prefix = f"{self.partition_by}="
@@ -112,12 +116,12 @@ class PartitionedTable:
         if not self.has_load(load):
             if self.has_any_load():
                 partitions = touched()
-                self._staged.overwrite(revise(self.read(partitions)))
+                self._staged.overwrite(self._laid_out(revise(self.read(partitions))))
                 note = {"load": load, "partitions": None if partitions is None else list(partitions)}
                 self._staged._folder.write_text(_STAGED_NOTE, json.dumps(note))
                 self.publish_staged()
             else:
-                self.overwrite(revise(self.read([])))
+                self.overwrite(self._laid_out(revise(self.read([]))))
                 self._loads.write_text(load, json.dumps(None))
         return json.loads(self._loads.read_text(load))
 
@@ -168,6 +172,9 @@ class PartitionedTable:
     def _has(self, value: str | None) -> bool:
         return self._folder.has(self._partition_name(value))
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._names).hint("rebalance", self.partition_by) if self.gathers else rows
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.select(*self._names).write.mode("overwrite").partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)

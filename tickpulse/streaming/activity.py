@@ -72,11 +72,10 @@ class TraderSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str | None = None, gap_minutes: int = 5) -> None:
         super().__init__(spark, folder)
         self.gap_seconds = gap_minutes * MINUTE
-        self.sessions = self.table(
+        self.sessions = self.hourly_table(
             "trader_sessions",
             "trader_id string, session_start timestamp, session_end timestamp, trades bigint, "
-            "total_volume bigint, net_volume bigint, end_hour bigint",
-            "end_hour",
+            "total_volume bigint, net_volume bigint",
         )
 
     def prepare(self, raw_trades: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ class TraderSessions(LiveTable):
         self.sessions.fold(load, self._merge(slots), self._merge, self._hours_in_reach)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("end_hour")
+        return self.sessions.read().drop("hour")
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """Join each trader's spans that overlap or lie within the gap of each other."""
@@ -110,7 +109,7 @@ class TraderSessions(LiveTable):
                 F.max("session_end").alias("session_end"),
                 *(F.sum(name).alias(name) for name in self._SUMS),
             )
-            .withColumn("end_hour", period_number("session_end", HOUR))
+            .withColumn("hour", period_number("session_end", HOUR))
         )
 
     def _hours_in_reach(self, new: DataFrame) -> Partitions:
@@ -124,7 +123,7 @@ class TraderSessions(LiveTable):
             return []
         recent = self.sessions.read([hour for hour in self.sessions.partitions() if int(hour) >= earliest])
         reached = recent.join(reach, "trader_id").where("session_end >= reach_from AND session_start <= reach_to")
-        return self.sessions.partitions_of(reached.select("end_hour").union(new.select("end_hour")))
+        return self.sessions.partitions_of(reached.select("hour").union(new.select("hour")))
 
 
 def stream_hourly_flow(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

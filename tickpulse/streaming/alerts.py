@@ -72,7 +72,7 @@ class AiEventAlerts(LiveTable):
         super().__init__(spark, folder)
         self.threshold = threshold
         article = "hour_start timestamp, article_id string, ingested_at timestamp, news_date date"
-        self.arrivals = self.table("ai_articles", f"{article}, hour bigint", "hour")
+        self.arrivals = self.hourly_table("ai_articles", article)
         self.alerts = self.table(
             "ai_events", "hour_start timestamp, ai_articles bigint, triggered_at timestamp, news_date date", "news_date"
         )

@@ -32,3 +32,7 @@ class LiveTable(StreamingJob):
 
     def table(self, name: str, columns: str, partition_by: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", columns, partition_by)
+
+    def hourly_table(self, name: str, columns: str) -> PartitionedTable:
+        """A table with a further column ``hour``, counted from the epoch, for rows too many to rewrite by date."""
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", f"{columns}, hour bigint", "hour", gathers=True)

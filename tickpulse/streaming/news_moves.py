@@ -35,9 +35,9 @@ class NewsPriceMoves(LiveTable):
         super().__init__(spark, folder)
         article = "article_id string, ticker string, published_at timestamp, sentiment string"
         move = "price_at_news double, price_1hr_later double, pct_change_1hr double, sentiment_correct_1hr boolean"
-        self.bars = self.table("minute_bars", f"{MERGEABLE_BAR_COLUMNS}, hour bigint", "hour")
-        self.articles = self.table("articles", f"{article}, hour bigint", "hour")
-        self.moves = self.table("news_price_moves", f"{article}, {move}, hour bigint", "hour")
+        self.bars = self.hourly_table("minute_bars", MERGEABLE_BAR_COLUMNS)
+        self.articles = self.hourly_table("articles", article)
+        self.moves = self.hourly_table("news_price_moves", f"{article}, {move}")
 
     def prepare(self, scored_news: DataFrame, raw_trades: DataFrame) -> DataFrame:
         articles = clean_news(scored_news).select("ticker", *_ARTICLE).dropna()
