@@ -6,7 +6,7 @@ Two sets are similar if they share enough shingles, so a set's partners are thos
 2. Nodes that are on too few lists with any other node drop out, first judged by a head of their longest shingles,
    which is cheap, and then by all.
 3. A node's long lists are set aside, so that each partner is on one of its short ones. Nodes are put into blocks of
-   bounded size by the longest of their short lists, which brings similar ones together.
+   bounded size by one of their longer short lists, which brings similar ones together.
 4. Each block indexes its nodes. They, and the nodes of other blocks that share a short list, search it by DivideSkip.
 
 A block gives out a spanning forest of its links and never the pairs. Nodes of a large group that are known to be
@@ -112,25 +112,30 @@ def _promising(heads: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _short_lists(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per node, shortest first, the ``lists`` that it shares with others once its T - 1 longest are set aside."""
+    """Per node, the ``tokens`` of the lists that it shares with others once its T - 1 longest are set aside.
+
+    Its ``home`` is the shortest of them that is at least half as long as any, on which near copies mostly agree.
+    """
     postings = sets.select("node", "n", F.explode("shingles").alias("token"))
-    blocks = F.ceil(F.greatest(F.count("*") / settings.block_sets, F.sum("n") / settings.block_shingles))
-    lists = stored(postings.groupBy("token").agg(F.count("*").alias("size"), blocks.alias("blocks")).where("size > 1"))
-    by_size = F.sort_array(F.collect_list(F.struct("size", "token", "blocks"))).alias("lists")
-    shared = postings.join(measured(lists), "token").groupBy("node", "n").agg(by_size, F.count("*").alias("count"))
-    n_short = (F.col("count") - settings.least_overlap(F.col("n")) + 1).cast("int")
-    return stored(shared.where(n_short > 0).select("node", "n", F.slice("lists", 1, n_short).alias("lists")))
+    lists = stored(postings.groupBy("token").agg(F.count("*").alias("size")).where("size > 1"))
+    by_size = F.sort_array(F.collect_list(F.struct("size", "token"))).alias("lists")
+    # After the join a task has only a few postings of each node, so gathering them before the shuffle would not pay.
+    shared = postings.join(measured(lists), "token").repartition("node").groupBy("node", "n").agg(by_size)
+    n_short = (F.size("lists") - settings.least_overlap(F.col("n")) + 1).cast("int")
+    short = shared.where(n_short > 0).withColumn("lists", F.slice("lists", 1, n_short))
+    home = F.filter("lists", lambda own: 2 * own["size"] >= F.element_at("lists", -1)["size"])[0]["token"]
+    return stored(short.select("node", "n", F.col("lists.token").alias("tokens"), home.alias("home")))
 
 
-def _block(of_list: Column, draw: int = 0) -> Column:
-    """One of a list's blocks, chosen by the node."""
-    return F.xxhash64(of_list["token"], F.pmod(F.xxhash64("node", F.lit(draw)), of_list["blocks"]))
+def _block(draw: int = 0) -> Column:
+    """One of a home's ``blocks``, chosen by the node."""
+    return F.xxhash64("home", F.pmod(F.xxhash64("node", F.lit(draw)), "blocks"))
 
 
 def _search_block(rows: Iterable[tuple], percent: int, visitors_only: bool) -> Iterator[tuple[int, int, int]]:
     """Search a block, whose residents come first, for the partners of its visitors, or of its residents too.
 
-    Gives (node, other, 0) for the links that connect something new, and (node, node, links) to add up per node.
+    Gives rows of a node, an ``other`` that it is connected with, and a number of ``links`` to add up per node.
     """
     rows, residents = iter(rows), []
     for row in rows:
@@ -148,12 +153,13 @@ def _search_block(rows: Iterable[tuple], percent: int, visitors_only: bool) -> I
         partners = index.similar(shingles, percent, min(place, len(nodes)))
         if len(partners):
             reached = sorted(set(roots[partners].tolist()))
-            yield from ((node, nodes[root], 0) for root in reached)
+            yield from ((node, nodes[root], 0) for root in reached if visiting)
             yield node, node, weights[partners].sum()
             links[partners] += copies
             for root in reached[1:] + [place] * (not visiting):
                 roots[roots == root] = reached[0]
-    yield from ((nodes[place], nodes[place], links[place]) for place in np.flatnonzero(links))
+    involved = np.flatnonzero((links > 0) | (roots != np.arange(len(nodes))))
+    yield from ((nodes[place], nodes[roots[place]], links[place]) for place in involved)
 
 
 def _search(sets: DataFrame, residents: DataFrame, visitors: DataFrame, percent: int, again: bool = False) -> DataFrame:
@@ -177,46 +183,51 @@ def _search(sets: DataFrame, residents: DataFrame, visitors: DataFrame, percent:
     return stored(dealt.sortWithinPartitions("block", "visiting", "node").mapInArrow(search, _FINDINGS))
 
 
-def _cores(homes: DataFrame, findings: DataFrame, least_size: int) -> DataFrame:
-    """For the nodes of crowded lists that are known to be in a large connected group, that group as ``core``."""
-    roots = component_roots(findings.join(homes.where("home.blocks > 1"), "node", "left_semi").select("node", "other"))
-    large = stored(roots.groupBy("root").count().where(F.col("count") >= least_size).drop("count"))
-    members = roots.join(measured(large), "root", "left_semi").select("node", "root")
+def _cores(residents: DataFrame, findings: DataFrame, least_size: int) -> DataFrame:
+    """For the nodes of divided homes that are known to be in a large connected group, that group as ``core``."""
+    crowded = residents.where("blocks > 1").select(F.col("node").alias("other"))
+    roots = component_roots(findings.join(crowded, "other", "left_semi").select("node", "other"))
+    large = roots.groupBy("root").count().where(F.col("count") >= least_size).drop("count").hint("rebalance")
+    members = roots.join(large, "root", "left_semi").select("node", "root")
     return members.union(large.select("root", "root")).toDF("node", "core")
 
 
-def _remaining_visits(homes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _remaining_visits(residents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Residents and visitors such that nodes which share a short list, but no block or core, meet exactly once.
 
-    A cell is a block, or all that a core has in the blocks of one list. Nodes visit the cells ranked above theirs.
+    A cell is all that one core has in a home, or all that no core has. Nodes visit the cells that rank above theirs,
+    which are the larger ones, and outside a core also the later blocks of their own.
     """
-    cell = F.struct(F.col("core").isNotNull(), "home.size", "home.token", F.coalesce("core", "block"))
-    placed = homes.withColumns({"cell": cell, "block": F.xxhash64("block", "core")})
-    entries = placed.select("node", "n", "cell", "core", F.explode("lists.token").alias("token"))
-    cells = entries.select("token", F.col("cell").alias("host"), F.col("core").alias("host_core")).distinct()
-    apart = F.coalesce(F.col("core") != F.col("host_core"), F.lit(True))
-    meetings = entries.join(cells.hint("rebalance"), "token").where((F.col("host") > F.col("cell")) & apart)
-
-    blocks = placed.groupBy(F.col("cell").alias("host"), "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    cell = F.struct(F.col("core").isNotNull(), "members", "home", "core")
+    placed = residents.withColumns({"cell": cell, "block": F.xxhash64("block", "core")})
+    entries = placed.select("node", "n", "cell", F.col("block").alias("own_block"), F.explode("tokens").alias("token"))
+    cells = entries.select("token", F.col("cell").alias("host")).distinct().hint("rebalance")
+    meetings = entries.join(cells, "token").where("host >= cell AND coalesce(host.core != cell.core, true)")
+
     size = F.col("n").cast("long")
-    sizes_fit = (size * percent <= F.col("high").cast("long") * 100) & (F.col("low").cast("long") * percent <= size * 100)
-    visits = meetings.select("node", "n", "host").distinct().join(blocks, "host").where(sizes_fit)
-    visitors = stored(visits.select("node", "block"))
+    blocks = placed.groupBy(F.col("cell").alias("host"), "block").agg(
+        F.min(size).alias("smallest"), F.max(size).alias("largest")
+    )
+    sizes_fit = (size * percent <= F.col("largest") * 100) & (F.col("smallest") * percent <= size * 100)
+    visits = meetings.drop("token").distinct().join(blocks, "host").where("host != cell OR block > own_block")
+    visitors = stored(visits.where(sizes_fit).select("node", "block"))
     return placed.join(visitors, "block", "left_semi"), visitors
 
 
 def _find_links(sets: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     nodes = _short_lists(sets, settings)
-    homes = nodes.withColumn("home", F.element_at("lists", -1)).withColumn("block", _block(F.col("home")))
-    if count_links or homes.where("home.blocks > 1").isEmpty():
-        findings = _search(sets, homes, homes.limit(0), settings.percent)
-        homes = homes.withColumn("core", F.lit(None).cast("long"))
+    blocks = F.ceil(F.greatest(F.count("*") / settings.block_sets, F.sum("n") / settings.block_shingles))
+    homes = nodes.groupBy("home").agg(F.count("*").alias("members"), blocks.alias("blocks")).hint("rebalance")
+    residents = stored(nodes.join(homes, "home").withColumn("block", _block()))
+    if count_links or residents.where("blocks > 1").isEmpty():
+        findings = _search(sets, residents, residents.limit(0), settings.percent)
+        residents = residents.withColumn("core", F.lit(None).cast("long"))
     else:
-        # A few visits to other blocks of its crowded lists connect most of a large group at linear cost.
-        crowded = nodes.select("node", F.explode(F.slice(F.reverse("lists"), 1, 3)).alias("list")).where("list.blocks > 1")
-        findings = _search(sets, homes, crowded.withColumn("block", _block(F.col("list"), 1)), settings.percent)
-        homes = stored(homes.join(_cores(homes, findings, settings.block_sets), "node", "left"))
-    residents, visitors = _remaining_visits(homes, settings.percent)
+        # One visit to each divided home among its short lists connects most of a large group at linear cost.
+        divided = nodes.select("node", F.explode("tokens").alias("home")).join(homes.where("blocks > 1"), "home")
+        findings = _search(sets, residents, divided.withColumn("block", _block(draw=1)), settings.percent)
+        residents = stored(residents.join(_cores(residents, findings, settings.block_sets), "node", "left"))
+    residents, visitors = _remaining_visits(residents, settings.percent)
     if visitors.isEmpty():
         return findings
     return findings.union(_search(sets, residents, visitors, settings.percent, again=True))
@@ -267,8 +278,8 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
 
     Rows that are equal in id and text cannot be told apart, and any one of them is kept.
     """
-    verdicts = similarity_classes(documents, settings).groupBy(*ROW_KEY)
-    losers = stored(verdicts.agg(F.max("chosen").alias("one_stays"), F.min("chosen").alias("all_stay")).where("NOT all_stay"))
+    verdicts = F.max("chosen").alias("one_stays"), F.min("chosen").alias("all_stay")
+    losers = stored(similarity_classes(documents, settings).groupBy(*ROW_KEY).agg(*verdicts).where("NOT all_stay"))
     kept, repeated = match_rows(documents, losers, "left_anti"), losers.where("one_stays")
     if repeated.isEmpty():
         return kept
