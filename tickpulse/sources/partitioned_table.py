@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickpulse.session import briefly_set
 from tickpulse.sources.folders import Folder
 from tickpulse.workspace import cached
 
@@ -116,12 +117,12 @@ class PartitionedTable:
         if not self.has_load(load):
             if self.has_any_load():
                 partitions = touched()
-                self._staged.overwrite(self._laid_out(revise(self.read(partitions))))
+                self._fill(self._staged, revise(self.read(partitions)))
                 note = {"load": load, "partitions": None if partitions is None else list(partitions)}
                 self._staged._folder.write_text(_STAGED_NOTE, json.dumps(note))
                 self.publish_staged()
             else:
-                self.overwrite(self._laid_out(revise(self.read([]))))
+                self._fill(self, revise(self.read([])))
                 self._loads.write_text(load, json.dumps(None))
         return json.loads(self._loads.read_text(load))
 
@@ -172,8 +173,12 @@ class PartitionedTable:
     def _has(self, value: str | None) -> bool:
         return self._folder.has(self._partition_name(value))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._names).hint("rebalance", self.partition_by) if self.gathers else rows
+    def _fill(self, target: PartitionedTable, rows: DataFrame) -> None:
+        if not self.gathers:
+            return target.overwrite(rows)
+        # Opening a file costs more than a few rows do, so even few rows are left spread over all cores.
+        with briefly_set(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+            return target.overwrite(rows.select(*self._names).hint("rebalance", self.partition_by))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.select(*self._names).write.mode("overwrite").partitionBy(self.partition_by)
