@@ -62,7 +62,9 @@ def _subset_signatures(draws: Column) -> Column:
     return once(once(subsets, firsts_of_runs), hash_runs)
 
 
-def fingerprints(documents: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
+def fingerprints(
+    documents: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), seed: int = 0
+) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of each whole ``text``, by an ``idf_lexicon``.
 
     A fingerprint has the signature of the ``whole`` lexicon and those of the ``subsets`` in which the text has
@@ -73,8 +75,10 @@ def fingerprints(documents: DataFrame, lexicon: DataFrame, keys: Sequence[str] =
     """
     names = {key: f"key_{at}" for at, key in enumerate(keys)}
     renamed = [F.col(key).alias(name) for key, name in names.items()]
-    spellings = documents.select(*renamed, text_hash(), F.posexplode(_distinct_terms()).alias("place", "spelling"))
-    terms = spellings.withColumn("term", F.xxhash64("spelling")).drop("spelling")
+    # Selected beside the terms, the text's hash would be computed again for each of them.
+    hashed = documents.select(*renamed, text_hash(), "text")
+    spellings = hashed.select("*", F.posexplode(_distinct_terms()).alias("place", "spelling"))
+    terms = spellings.withColumn("term", F.xxhash64("spelling")).drop("text", "spelling")
     listed = measured(lexicon.select(F.col("term").alias("listed")))
     # Each text keeps its first row in any case, so that one without lexicon terms is not lost.
     kept = terms.join(listed, F.col("term") == F.col("listed"), "left").where("listed IS NOT NULL OR place = 0")
@@ -103,5 +107,5 @@ def likeness(one: Column, other: Column) -> Column:
 
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint's signatures in hexadecimal, joined by colons; the first is that of the whole lexicon."""
-    subsets = F.transform(fingerprint["subsets"], lambda signature: F.hex(signature.cast("long").bitwiseAND(0xFFFFFFFF)))
+    subsets = F.transform(fingerprint["subsets"], lambda value: F.hex(value.cast("long").bitwiseAND(0xFFFFFFFF)))
     return F.lower(F.concat_ws(":", F.hex(fingerprint["whole"]), subsets))
