@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,6 +84,24 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         yield from (batch[rows] for rows in bounded_slices(byte_lengths(batch["text"]), limit))
 
 
+def release_memory() -> None:
+    """Hand what Arrow and numpy have freed back to the system. Their allocators would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], columns: str
+) -> DataFrame:
+    """Apply ``work`` to each task's batches. Its Python worker outlives the task, but does not stay at its peak."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(task, columns)
+
+
 def text_function(
     compute: Callable[[pa.Array], Iterable], returns: pa.DataType, limit: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
@@ -92,6 +110,7 @@ def text_function(
     @F.arrow_udf(from_arrow_type(returns))
     def per_chunk(texts: pa.Array) -> pa.Array:
         parts = [pa.array(compute(texts[rows]), returns) for rows in bounded_slices(byte_lengths(texts), limit)]
+        release_memory()
         return pa.chunked_array(parts, returns).combine_chunks()
 
     return per_chunk

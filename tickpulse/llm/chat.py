@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpulse.llm.arrays import arrow_schema, bounded_slices, byte_lengths, offsets_of
+from tickpulse.llm.arrays import arrow_schema, bounded_slices, byte_lengths, map_batches, offsets_of
 from tickpulse.llm.chat_template import BEGIN, render_turn
 from tickpulse.llm.corpus import measured, whole_text
 from tickpulse.llm.tokens import DEFAULT_TOKENIZER, Encoder

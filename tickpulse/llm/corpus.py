@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.operators.joins import fits_broadcast
+from tickpulse.session import briefly_set
 from tickpulse.sources.tables import table_path
+from tickpulse.workspace import stored
 
 # Together these tell rows apart even where ids repeat or are null.
 ROW_KEY = ["doc_id", "text_hash"]
@@ -16,6 +18,7 @@ ROW_KEY = ["doc_id", "text_hash"]
 BROADCAST_BYTES = 16 << 20
 
 _SMALL_BYTES_PER_CORE = 8 << 20
+_ARROW_BATCH_BYTES = 4 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,6 +68,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def stored_from_small_batches(rows: DataFrame) -> DataFrame:
+    """Store what Python computes. An executor keeps the buffers of its largest Arrow batch outside its heap."""
+    with briefly_set(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_ARROW_BATCH_BYTES)):
+        return stored(rows)
+
+
 def measured(side: DataFrame) -> DataFrame:
     """Mark a stored side of a join for broadcast if it is small.
 

@@ -16,11 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.arrays import arrow_schema, chunks
-from tickpulse.llm.corpus import ROW_KEY, keyed_texts, match_rows, read_corpus, read_documents, text_hash, whole_text
+from tickpulse.llm.arrays import arrow_schema, chunks, map_batches
+from tickpulse.llm.corpus import (
+    ROW_KEY,
+    keyed_texts,
+    match_rows,
+    read_corpus,
+    read_documents,
+    stored_from_small_batches,
+    text_hash,
+    whole_text,
+)
 from tickpulse.llm.qgrams import FoldedTexts, PassageIndex, folding_table
 from tickpulse.operators.joins import join_on_groups
-from tickpulse.workspace import cached, shared, stored
+from tickpulse.workspace import cached, shared
 
 _PASSAGES = "item_id long, passage int, text string"
 _MATCHES = "doc_id long, text_hash long, item_id long, passage int, start long, end long, edits int"
@@ -67,7 +76,7 @@ def _passages(benchmark: DataFrame, folding: np.ndarray, settings: LeakSettings)
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    return items.mapInArrow(cut_items, _PASSAGES)
+    return map_batches(items, cut_items, _PASSAGES)
 
 
 def _search_block(texts: DataFrame, block: pa.Table, folding: np.ndarray, settings: LeakSettings) -> DataFrame:
@@ -83,7 +92,7 @@ def _search_block(texts: DataFrame, block: pa.Table, folding: np.ndarray, settin
                 keys = chunk.select(ROW_KEY).take(rows)
                 yield pa.record_batch([*keys.columns, *names.take(passages).columns, *places], schema=schema)
 
-    matches = stored(texts.mapInArrow(search, _MATCHES))
+    matches = stored_from_small_batches(map_batches(texts, search, _MATCHES))
     searched.destroy()
     return matches
 

@@ -26,11 +26,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.arrays import Words, arrow_schema, byte_lengths, chunks, offsets_of, run_starts, scrambled
-from tickpulse.llm.corpus import ROW_KEY, keyed_texts, match_rows, measured, read_documents
+from tickpulse.llm.arrays import (
+    Words,
+    arrow_schema,
+    byte_lengths,
+    chunks,
+    map_batches,
+    offsets_of,
+    run_starts,
+    scrambled,
+)
+from tickpulse.llm.corpus import ROW_KEY, keyed_texts, match_rows, measured, read_documents, stored_from_small_batches
 from tickpulse.llm.divide_skip import SetIndex
 from tickpulse.operators.components import component_roots
-from tickpulse.session import briefly_set
 from tickpulse.workspace import stored
 
 _SETS = "doc_id long, text_hash long, set_key binary, n int, shingles array<long>"
@@ -80,12 +88,6 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     return [shingles[run_starts(shingles)] for shingles in ordered]
 
 
-def _stored_from_small_batches(rows: DataFrame) -> DataFrame:
-    """Store what Python computes. An executor keeps the buffers of its largest Arrow batch outside its heap."""
-    with briefly_set(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2 * _SHINGLED_BYTES)):
-        return stored(rows)
-
-
 def _sets_of(documents: DataFrame, settings: JoinSettings, heads_only: bool) -> DataFrame:
     schema = arrow_schema(_SETS)
 
@@ -101,7 +103,7 @@ def _sets_of(documents: DataFrame, settings: JoinSettings, heads_only: bool) ->
             summary = [xxhash.xxh3_128_digest(shingles) for shingles in sets], [len(shingles) for shingles in sets]
             yield pa.record_batch([*chunk.select(ROW_KEY).columns, *summary, listed], schema=schema)
 
-    return keyed_texts(documents).mapInArrow(shingle, _SETS)
+    return map_batches(keyed_texts(documents), shingle, _SETS)
 
 
 def _promising(heads: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -188,7 +190,7 @@ def _search(sets: DataFrame, residents: DataFrame, visitors: DataFrame, percent:
     places = places.union(visitors.select("node", "block", F.lit(True)))
     dealt = places.join(sets, "node").select(*columns, "shingles").repartition("block")
     ordered = dealt.sortWithinPartitions("block", "visiting", "node")
-    return _stored_from_small_batches(ordered.mapInArrow(search, _FINDINGS))
+    return stored_from_small_batches(map_batches(ordered, search, _FINDINGS))
 
 
 def _cores(residents: DataFrame, findings: DataFrame, least_size: int) -> DataFrame:
@@ -257,7 +259,7 @@ def similarity_classes(
     empty.
     """
     numbered = _sets_of(documents, settings, heads_only=True).withColumn("row", F.monotonically_increasing_id())
-    rows = _stored_from_small_batches(numbered)
+    rows = stored_from_small_batches(numbered)
     rank = F.struct(F.col("doc_id").isNull(), *ROW_KEY, "row")
     copies = rows.where("n > 0").groupBy("set_key").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
     nodes = stored(copies.withColumn("node", F.col("first.row")))
@@ -265,7 +267,7 @@ def similarity_classes(
     heads = rows.withColumnRenamed("row", "node").join(measured(nodes.select("node")), "node", "left_semi")
     texts = match_rows(documents.select("doc_id", "text"), _promising(heads, settings), "left_semi")
     sets = _sets_of(texts, settings, heads_only=False).select("set_key", "n", "shingles").dropDuplicates(["set_key"])
-    sets = _stored_from_small_batches(sets.join(nodes, "set_key").select("node", "copies", "n", "shingles"))
+    sets = stored_from_small_batches(sets.join(nodes, "set_key").select("node", "copies", "n", "shingles"))
     findings = _find_links(sets, settings, count_links)
 
     classes = nodes.join(component_roots(findings.select("node", "other")), "node", "left")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.arrays import Words, arrow_schema, chunks, tally
+from tickpulse.llm.arrays import Words, arrow_schema, chunks, map_batches, tally
 from tickpulse.llm.corpus import (
     ROW_KEY,
     in_fold,
@@ -69,7 +69,7 @@ def count_tokens(documents: DataFrame, trains: Column) -> DataFrame:
 
     texts = on_all_cores(documents).select(whole_text().alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
     sums = [F.sum(name).alias(name) for name in ("in_training", "in_corpus")]
-    return texts.mapInArrow(count, _COUNTS).groupBy("text").agg(*sums)
+    return map_batches(texts, count, _COUNTS).groupBy("text").agg(*sums)
 
 
 def _piece_counts(words: DataFrame, model: SubwordLanguageModel) -> np.ndarray:
@@ -82,7 +82,7 @@ def _piece_counts(words: DataFrame, model: SubwordLanguageModel) -> np.ndarray:
             counts += lattice.expected_counts(current.value.piece_scores, chunk["in_training"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(counts), "uses": counts[counts != 0]})
 
-    summed = words.mapInArrow(expect, "piece long, uses double").groupBy("piece").sum("uses").toArrow()
+    summed = map_batches(words, expect, "piece long, uses double").groupBy("piece").sum("uses").toArrow()
     current.destroy()
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), len(model.piece_scores))
 
@@ -117,7 +117,7 @@ def _token_scores(counts: DataFrame, model: SubwordLanguageModel, smoothed_total
 
     seen = F.col("in_training")
     base = {"n_tokens": F.lit(1.0), "n_known": F.signum(seen), "base_score": F.log10((seen + 0.5) / smoothed_total)}
-    return counts.mapInArrow(marginalize, columns).withColumns(base).drop("in_training")
+    return map_batches(counts, marginalize, columns).withColumns(base).drop("in_training")
 
 
 def _most_frequent(tokens: DataFrame, limit: int) -> pa.Table:
@@ -151,7 +151,7 @@ def _sum_over_documents(documents: DataFrame, tokens: DataFrame, broadcast_words
 
     # A document's own sums pass the join under a key that no word has and that no other document shares.
     own_key = F.concat_ws(" ", F.lit(""), *ROW_KEY)
-    parts = keyed_texts(documents).mapInArrow(sum_frequent, columns).withColumn("text", F.coalesce("text", own_key))
+    parts = map_batches(keyed_texts(documents), sum_frequent, columns).withColumn("text", F.coalesce("text", own_key))
     added = [F.coalesce(F.col("sums")[at], F.col("times") * F.col(name)) for at, name in enumerate(_SUMS)]
     per_copy = [(F.sum(part) / F.count("sums")).alias(name) for part, name in zip(added, _SUMS, strict=True)]
     return parts.join(tokens, "text", "left").groupBy(*ROW_KEY).agg(*per_copy)

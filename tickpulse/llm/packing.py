@@ -17,9 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.arrays import arrow_schema, bounded_slices, chunks, offsets_of, owners, ranges, run_starts
+from tickpulse.llm.arrays import (
+    arrow_schema,
+    bounded_slices,
+    chunks,
+    map_batches,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+)
 from tickpulse.llm.bins import best_fit_decreasing, lower_bound, repacked
-from tickpulse.llm.corpus import keyed_texts, read_documents
+from tickpulse.llm.corpus import keyed_texts, read_documents, stored_from_small_batches
 from tickpulse.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tickpulse.operators.joins import join_on_groups
 from tickpulse.operators.skew import CrowdedKeys, own_piece
@@ -73,7 +82,7 @@ def document_pieces(
             for rows in bounded_slices(encoded.value_lengths().to_numpy(), _CUT_TOKENS):
                 yield cut(chunk["doc_id"][rows], encoded[rows])
 
-    return keyed_texts(documents).select("doc_id", "text").mapInArrow(encode_and_cut, columns)
+    return map_batches(keyed_texts(documents).select("doc_id", "text"), encode_and_cut, columns)
 
 
 def _pack_partitions(pieces: DataFrame, max_tokens: int, pass_number: int) -> DataFrame:
@@ -119,7 +128,7 @@ def pack_pieces(
     """
     if exchanges >= 1 << _PASS_BITS:
         raise ValueError(f"There can be at most {(1 << _PASS_BITS) - 1} exchanges.")
-    pieces = stored(pieces.select(*PIECE_COLUMNS))
+    pieces = stored_from_small_batches(pieces.select(*PIECE_COLUMNS))
     partitions = max(1, math.ceil(pieces.count() / partition_pieces))
     salted = CrowdedKeys.find(pieces, PIECE_COLUMNS, partition_pieces).with_pieces(pieces)
     dealt = F.pmod(F.xxhash64(*PIECE_COLUMNS, own_piece()), F.lit(partitions))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.arrays import arrow_schema, chunks, offsets_of, text_function
+from tickpulse.llm.arrays import arrow_schema, chunks, map_batches, offsets_of, text_function
 from tickpulse.llm.corpus import in_fold, on_all_cores, read_corpus, read_documents, text_hash, whole_text
 from tickpulse.llm.subwords import Features, SubwordModel, probabilities
 from tickpulse.workspace import cached, shared
@@ -59,7 +59,7 @@ def _examples(documents: DataFrame, labels: DataFrame, settings: TrainingSetting
     texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     labelled = texts.groupBy("doc_id", "label").agg(F.min_by("text", text_hash()).alias("text"))
     dealt = labelled.repartitionById(settings.shards, F.pmod(draw, F.lit(settings.shards)).cast("int"))
-    return dealt.sortWithinPartitions("doc_id", "label").mapInArrow(featurize, _EXAMPLES)
+    return map_batches(dealt.sortWithinPartitions("doc_id", "label"), featurize, _EXAMPLES)
 
 
 def _train_shards(examples: DataFrame, model: SubwordModel, step: int, settings: TrainingSettings) -> SubwordModel:
@@ -77,7 +77,7 @@ def _train_shards(examples: DataFrame, model: SubwordModel, step: int, settings:
             own.descend((bags[at] for at in order), np.linspace(first_rate, last_rate, len(order)).tolist())
             yield pa.record_batch({"examples": [len(bags)], "parameters": [own.parameters().tobytes()]})
 
-    results = examples.mapInArrow(train, "examples long, parameters binary").collect()
+    results = map_batches(examples, train, "examples long, parameters binary").collect()
     start.destroy()
     total = sum(count for count, _ in results)
     shares = (np.frombuffer(parameters, np.float32) * (count / total) for count, parameters in results)

@@ -25,6 +25,7 @@ from tickpulse.llm.arrays import (
     chunks,
     gram_hashes,
     joined_bytes,
+    map_batches,
     offsets_of,
     ranges,
     run_starts,
@@ -79,7 +80,7 @@ def _anchored_passages(texts: DataFrame, width: int) -> DataFrame:
         columns = [chunk["key"].take(rows), starts - offsets[rows], windows + width - 1, anchors[starts], recurs]
         return pa.record_batch(columns, schema=schema)
 
-    return texts.mapInArrow(divide, _ANCHORED)
+    return map_batches(texts, divide, _ANCHORED)
 
 
 def _passages_to_compare(texts: DataFrame, width: int, group_bytes: int) -> DataFrame:
@@ -145,7 +146,8 @@ def _compare(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
             if rows.num_rows:
                 yield from compare_groups(rows)
 
-    return passages.repartition("group").sortWithinPartitions("group", "key", "start").mapInArrow(compare, _PASSAGES)
+    ordered = passages.repartition("group").sortWithinPartitions("group", "key", "start")
+    return map_batches(ordered, compare, _PASSAGES)
 
 
 def _repeated_spans(texts: DataFrame, width: int, shard_bytes: int, group_bytes: int) -> DataFrame:

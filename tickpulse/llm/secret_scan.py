@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.arrays import arrow_schema, chunks, text_function
+from tickpulse.llm.arrays import arrow_schema, chunks, map_batches, text_function
 from tickpulse.llm.corpus import measured, on_all_cores, read_documents, whole_text
 from tickpulse.llm.spans import gaps_between, merged_spans
 from tickpulse.llm.trigrams import invert, trigram_query
@@ -126,7 +126,7 @@ def trigram_index(documents: DataFrame) -> DataFrame:
             yield pa.record_batch([np.full(len(grams), name), grams, postings], schema=schema)
 
     texts = documents.select(_posting().alias("posting"), whole_text().alias("text"))
-    return texts.mapInArrow(index_segments, columns)
+    return map_batches(texts, index_segments, columns)
 
 
 def find_indexed_secrets(documents: DataFrame, index: DataFrame, rules: Sequence[Rule]) -> DataFrame:
