@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which holds
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns of the documents.
+
+The quality and secret stages do their work when their result is written. Called outside ``run``, they therefore
+leave the session with small Arrow batches, unless it has a size of its own. That changes no result.
 """
 
 from __future__ import annotations
@@ -11,18 +14,19 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.corpus import read_corpus, read_documents
+from tickpulse.llm.corpus import SMALL_BATCHES, prefer_small_batches, read_corpus, read_documents
 from tickpulse.llm.decontamination import drop_contaminated
 from tickpulse.llm.jaccard import drop_near_duplicates
 from tickpulse.llm.packing import pack_documents
 from tickpulse.llm.quality import keep_good_documents, train_quality_model, training_labels
 from tickpulse.llm.secret_scan import redact_secrets
-from tickpulse.session import build_session
+from tickpulse.session import briefly_set, build_session
 from tickpulse.workspace import job_folder, stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn quality from the labels and drop the documents that score under 0.7. Without labels, all go."""
+    prefer_small_batches(spark)
     return keep_good_documents(docs, train_quality_model(docs, training_labels(spark, data_dir)))
 
 
@@ -38,6 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask credentials and bring ``n_chars`` up to date, which is null for a null text. No document is dropped."""
+    prefer_small_batches(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -59,8 +64,9 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply the stages to the documents. Each result is kept by its stage's name in ``folder``, or a shared one."""
     folder = job_folder(spark, folder)
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    with briefly_set(spark, *SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,10 +85,17 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         yield from (batch[rows] for rows in bounded_slices(byte_lengths(batch["text"]), limit))
 
 
-def release_memory() -> None:
-    """Hand what Arrow and numpy have freed back to the system. Their allocators would otherwise keep it."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Let Arrow share numpy's allocator in a block, and then hand what both have freed back to the system."""
+    original, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(original)
+        original.release_unused()
+        system.release_unused()
 
 
 def map_batches(
@@ -96,8 +104,8 @@ def map_batches(
     """Apply ``work`` to each task's batches. Its Python worker outlives the task, but does not stay at its peak."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(batches)
-        release_memory()
+        with returning_memory():
+            yield from work(batches)
 
     return rows.mapInArrow(task, columns)
 
@@ -109,8 +117,8 @@ def text_function(
 
     @F.arrow_udf(from_arrow_type(returns))
     def per_chunk(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(texts[rows]), returns) for rows in bounded_slices(byte_lengths(texts), limit)]
-        release_memory()
+        with returning_memory():
+            parts = [pa.array(compute(texts[rows]), returns) for rows in bounded_slices(byte_lengths(texts), limit)]
         return pa.chunked_array(parts, returns).combine_chunks()
 
     return per_chunk

@@ -17,8 +17,10 @@ ROW_KEY = ["doc_id", "text_hash"]
 
 BROADCAST_BYTES = 16 << 20
 
+# An executor keeps the buffers of its largest Arrow batches outside its heap.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20))
+
 _SMALL_BYTES_PER_CORE = 8 << 20
-_ARROW_BATCH_BYTES = 4 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,11 +71,17 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def stored_from_small_batches(rows: DataFrame) -> DataFrame:
-    """Store what Python computes. An executor keeps the buffers of its largest Arrow batch outside its heap."""
-    with briefly_set(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_ARROW_BATCH_BYTES)):
+    """Store what Python computes, sending it little at a time."""
+    with briefly_set(rows.sparkSession, *SMALL_BATCHES):
         return stored(rows)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """For plans that the caller runs later: make small batches the session's setting, unless it has its own."""
+    key, size = SMALL_BATCHES
+    spark.conf.set(key, spark.conf.get(key, size))
+
+
 def measured(side: DataFrame) -> DataFrame:
     """Mark a stored side of a join for broadcast if it is small.
 
