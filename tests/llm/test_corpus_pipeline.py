@@ -4,9 +4,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, remove_secrets, run
 from tests.llm.support import ODD_ROWS, documents, given_rows, in_order, prose, with_changed_words
 from tests.support import given_tables
+from tickpulse.llm.corpus import SMALL_BATCHES
+from tickpulse.session import briefly_set
 from tickpulse.workspace import stored
 
 ITEM = prose("item", 30)
@@ -58,6 +60,24 @@ def test_empty_tables_pass_every_stage(spark, tmp_path):
     assert run(spark, side_tables(tmp_path, {}, [])).collect() == []
 
 
+def test_a_stage_asks_for_small_batches_only_if_the_session_has_no_size_of_its_own(spark, tmp_path):
+    key, size = SMALL_BATCHES
+    with briefly_set(spark, key, "12345678"):
+        remove_secrets(spark, documents(spark, []), str(tmp_path))
+        assert spark.conf.get(key) == "12345678"
+        spark.conf.unset(key)
+        remove_secrets(spark, documents(spark, []), str(tmp_path))
+        assert spark.conf.get(key) == size
+
+
+def test_a_whole_run_leaves_the_batch_size_unset(spark, tmp_path):
+    key, _ = SMALL_BATCHES
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.conf.unset(key)
+    run(spark, side_tables(tmp_path, {}, []))
+    assert spark.conf.get(key, None) is None
+
+
 def test_the_given_corpus_loses_its_junk_copies_and_quotations(spark):
     packed = {row.doc_id for row in run(spark, given_tables()).collect()}
     texts = [text for doc_id, text in given_rows() if doc_id in packed]
