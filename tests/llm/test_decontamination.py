@@ -61,6 +61,46 @@ def test_the_filter_and_the_band_lose_no_match_of_a_full_alignment(monkeypatch,
     assert all(edit_distance(passages[p], texts[t][start:end]) == edits for t, p, start, end, edits in found)
 
 
+@pytest.mark.parametrize("hits_at_once", [50, 1 << 19])
+@pytest.mark.parametrize("alphabet", ["ab", "abcdé"])
+def test_every_window_of_an_item_is_found_as_by_a_full_alignment(monkeypatch, alphabet, hits_at_once):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
+    draw = random.Random(alphabet)
+    items = ["".join(draw.choices(alphabet, k=size)) for size in (7, 20, 21, 45, 70)] + ["a" * 25]
+    passages = [item[at : at + 20] for item in items for at in range(max(1, len(item) - 19))]
+    texts = [corrupted(item[draw.randrange(len(item) // 2) :][:32], draw.randint(0, 5), draw) for item in items * 4]
+    texts += ["", "a" * 60, items[4][40:] + items[4][:40]]
+    index = PassageIndex(pa.array(items), q=3, error_rate=0.2, passage_chars=20)
+    found = index.search(FoldedTexts.of(pa.array(texts), folding_table())).T.tolist()
+
+    assert {(t, p): edits for t, p, _, _, edits in found} == {
+        (t, p): edits
+        for t, text in enumerate(texts)
+        for p, passage in enumerate(passages)
+        if (edits := edit_distance(passage, text, anywhere=True)) <= len(passage) // 5
+    }
+    assert all(edit_distance(passages[p], texts[t][start:end]) == edits for t, p, start, end, edits in found)
+
+
+def test_a_partial_quotation_is_caught_wherever_it_starts_in_the_item(spark):
+    words = [*ITEMS[0][1].split(), *(f"w{n}" for n in range(20))]
+    item = " ".join(words)
+    passages = [item[at : at + 80] for at in range(len(item) - 79)]
+    # Made-up errors, as many as a passage may have.
+    misspelled = ["".join("x" if at % 10 == 5 else letter for at, letter in enumerate(one)) for one in passages]
+    phrases = [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    too_few = [" ".join(words[-12:]), " ".join(words[-13:]) + "x"]
+    texts = [f"{prose(n, 5)} {one} {prose(-n, 5)}" for n, one in enumerate(too_few + passages + misspelled + phrases)]
+    kept = drop_contaminated(documents(spark, list(enumerate(texts))), benchmark(spark, [(1, item)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
+def test_a_whole_item_is_one_quotation_of_all_its_passages(spark):
+    item = ITEMS[0][1]
+    [match] = benchmark_matches(documents(spark, [(1, f"see: {item}!")]), benchmark(spark, ITEMS)).collect()
+    assert match[2:] == (1, 0, len(item) - 79, 5, 5 + len(item), 0)
+
+
 @pytest.mark.parametrize("block_passages", [5, 1000])
 def test_quotations_are_caught_and_clean_documents_kept(spark, block_passages):
     item = ITEMS[0][1]

@@ -1,7 +1,7 @@
 """Finding the documents that quote a benchmark, whole or in part, exactly or with small changes.
 
-Benchmark items are cut into overlapping passages. Blocks of passages are indexed by their q-grams and sent to the
-executors, where every document is searched in the task that reads it. Only matches are shuffled.
+Blocks of whole benchmark items are indexed by their q-grams and their runs of words, and sent to the executors, where
+every document is searched in the task that reads it. Only matches are shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +28,13 @@ from tickpulse.llm.corpus import (
     text_hash,
     whole_text,
 )
+from tickpulse.llm.phrases import PhraseIndex
 from tickpulse.llm.qgrams import FoldedTexts, PassageIndex, folding_table
 from tickpulse.operators.joins import join_on_groups
 from tickpulse.workspace import cached, shared
 
-_PASSAGES = "item_id long, passage int, text string"
-_MATCHES = "doc_id long, text_hash long, item_id long, passage int, start long, end long, edits int"
+_ITEMS = "item_id long, text string"
+_MATCHES = "doc_id long, text_hash long, item_id long, passage int, n_passages int, start long, end long, edits int"
 _SEARCHED_BYTES = 1 << 19
 
 
@@ -40,10 +42,12 @@ _SEARCHED_BYTES = 1 << 19
 class LeakSettings:
     """What counts as a quotation. Lengths are in characters after case, punctuation and spacing are folded.
 
-    Passages have ``passage_chars`` and overlap by half, so a quotation of one and a half times that length always
-    holds one. A shorter item is a single passage; one under ``min_chars`` would match by chance and is not searched.
-    A passage may have ``error_rate`` edits per character, but fewer than it has disjoint q-grams.
-    ``block_passages`` bounds the index that is broadcast; each further block costs another scan of the documents.
+    A passage is any ``passage_chars`` consecutive characters of an item, wherever they start, or the whole of a shorter
+    item. It may have ``error_rate`` edits per character, but fewer than it has disjoint q-grams. A phrase is any
+    ``phrase_words`` consecutive words that are shorter than that, and must stand word for word.
+    An item under ``min_chars`` would match by chance and is not searched.
+    The items that are broadcast together have about the size of ``block_passages`` passages laid end to end; each
+    further block costs another scan of the documents.
     """
 
     passage_chars: int = 80
@@ -51,46 +55,59 @@ class LeakSettings:
     error_rate: float = 0.1
     q: int = 8
     block_passages: int = 50_000
+    phrase_words: int = 13
 
     def __post_init__(self) -> None:
         if not 0 < self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("It must hold that 0 < q <= min_chars <= passage_chars.")
+        if self.phrase_words < 1:
+            raise ValueError("A phrase needs at least one word.")
 
 
-def _passages(benchmark: DataFrame, folding: np.ndarray, settings: LeakSettings) -> DataFrame:
-    schema, size = arrow_schema(_PASSAGES), settings.passage_chars
+class BenchmarkIndex:
+    """The passages and phrases of folded items."""
 
-    def cut(item: str) -> list[str]:
-        last = max(0, len(item) - size)
-        starts = [*range(0, last, math.ceil(size / 2)), last] if len(item) >= settings.min_chars else []
-        return [item[start : start + size] for start in starts]
+    def __init__(self, items: pa.Array, settings: LeakSettings) -> None:
+        self.count = len(items)
+        self.long_items = np.flatnonzero(pc.utf8_length(items).to_numpy() >= settings.min_chars)
+        rule = settings.q, settings.error_rate, settings.passage_chars
+        self.passages = PassageIndex(items.take(self.long_items), *rule) if len(self.long_items) else None
+        self.phrases = PhraseIndex(items, settings.phrase_words, settings.passage_chars)
 
-    def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def quotations(self, texts: FoldedTexts) -> np.ndarray:
+        """The rows of ``PassageIndex.quotations``, and phrases of the items of which a text holds no passage."""
+        phrases = self.phrases.quotations(texts)
+        if self.passages is None:
+            return phrases
+        passages = self.passages.quotations(texts)
+        passages[1] = self.long_items[passages[1]]
+        known = np.isin(phrases[0] * self.count + phrases[1], passages[0] * self.count + passages[1])
+        return np.concatenate([passages, phrases[:, ~known]], axis=1)
+
+
+def _folded_items(benchmark: DataFrame, folding: np.ndarray) -> DataFrame:
+    schema = arrow_schema(_ITEMS)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for items in chunks(batches):
-            folded = FoldedTexts.of(items["text"], folding).strings()
-            rows = [
-                {"item_id": item_id, "passage": number, "text": passage}
-                for item_id, item in zip(items["item_id"].to_pylist(), folded, strict=True)
-                for number, passage in enumerate(cut(item.strip()))
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            folded = [item.strip() for item in FoldedTexts.of(items["text"], folding).strings()]
+            yield pa.record_batch([items["item_id"], folded], schema=schema)
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    return map_batches(items, cut_items, _PASSAGES)
+    return map_batches(items, fold, _ITEMS).where("text != ''")
 
 
 def _search_block(texts: DataFrame, block: pa.Table, folding: np.ndarray, settings: LeakSettings) -> DataFrame:
-    index = PassageIndex(block["text"].combine_chunks(), settings.q, settings.error_rate)
-    names = block.select(["item_id", "passage"]).combine_chunks().to_batches()[0]
-    searched, schema = shared(texts.sparkSession, (index, names, folding)), arrow_schema(_MATCHES)
+    index, item_ids = BenchmarkIndex(block["text"].combine_chunks(), settings), block["item_id"].combine_chunks()
+    searched, schema = shared(texts.sparkSession, (index, item_ids, folding)), arrow_schema(_MATCHES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, names, folding = searched.value
+        index, item_ids, folding = searched.value
         for chunk in chunks(batches, _SEARCHED_BYTES):
-            rows, passages, *places = index.search(FoldedTexts.of(chunk["text"], folding))
+            rows, items, *places = index.quotations(FoldedTexts.of(chunk["text"], folding))
             if len(rows):
                 keys = chunk.select(ROW_KEY).take(rows)
-                yield pa.record_batch([*keys.columns, *names.take(passages).columns, *places], schema=schema)
+                yield pa.record_batch([*keys.columns, item_ids.take(items), *places], schema=schema)
 
     matches = stored_from_small_batches(map_batches(texts, search, _MATCHES))
     searched.destroy()
@@ -98,19 +115,22 @@ def _search_block(texts: DataFrame, block: pa.Table, folding: np.ndarray, settin
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """One row for each document and each ``passage`` of a benchmark item (``item_id``, ``text``) that it holds.
-
-    ``start`` and exclusive ``end`` are code points of the document and ``edits`` is the distance after folding. Of
-    several places the closest is given, the first on a tie. Null and empty texts match nothing, on either side, and
-    long ones are searched whole. Null ids are carried like any other. A repeated item counts once and a repeated
-    document repeats its matches. Other columns are ignored, and an empty table on either side gives no rows.
+    """One row for each quotation of a benchmark item (``item_id``, ``text``) in a document.
+
+    A quotation is ``n_passages`` consecutive passages, the first of which starts at character ``passage`` of the folded
+    item. Where a document holds no passage of an item, each of the item's phrases in it counts as one. ``start`` and
+    exclusive ``end`` are code points of the document and ``edits`` is the closest passage's distance after folding. Of
+    several places of a passage the closest counts, the first on a tie. Texts without words match nothing, on either
+    side, and long ones are searched whole. Null ids are carried like any other. A repeated item counts once and a
+    repeated document repeats its matches. Other columns are ignored, and an empty table on either side gives no rows.
     """
     texts, folding = keyed_texts(documents), folding_table()
     found = []
-    with cached(_passages(benchmark, folding, settings)) as passages:
-        blocks = math.ceil(passages.count() / settings.block_passages)
+    with cached(_folded_items(benchmark, folding)) as items:
+        [size] = items.agg(F.sum(F.greatest(F.length("text") / settings.passage_chars, F.lit(1)))).first()
+        blocks = math.ceil((size or 0) / settings.block_passages)
         for number in range(blocks):
-            block = passages.where(F.pmod(F.xxhash64(*passages.columns), F.lit(blocks)) == number).toArrow()
+            block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow()
             if block.num_rows:
                 found.append(_search_block(texts, block, folding, settings))
     return reduce(DataFrame.unionByName, found) if found else texts.sparkSession.createDataFrame([], _MATCHES)
@@ -121,7 +141,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, settings: LeakSett
     leaks = benchmark_matches(documents, benchmark, settings).distinct().groupBy(*ROW_KEY)
     summary = leaks.agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.count("*").alias("n_passages"),
+        F.sum("n_passages").alias("n_passages"),
         F.min("edits").alias("min_edits"),
         F.min("start").alias("first_start"),
         F.max("end").alias("last_end"),

@@ -1,4 +1,4 @@
-"""Approximate search for many short passages by counting q-grams in diagonal bands.
+"""Approximate search for every passage of many items by counting q-grams in diagonal bands.
 
 By the q-gram lemma, a passage of m characters shares at least m + 1 - q(k + 1) q-grams with any text that is within
 k edits of it, and they lie on k + 1 neighbouring diagonals of the alignment matrix. Bands that overlap by k diagonals
@@ -9,6 +9,7 @@ over a given length" (2006).
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,41 +57,63 @@ class FoldedTexts:
         return self.sources[np.clip(first + places, first, end - 1)] - self.sources[first]
 
 
+def closest(matches: Iterable[np.ndarray]) -> np.ndarray:
+    """Of rows of text, passage, start, exclusive end and edits, the closest and then first match of each pair."""
+    matches = np.concatenate([np.empty((5, 0), np.int64), *matches], axis=1)
+    matches = matches[:, np.lexsort(matches[[3, 2, 4, 1, 0]])]
+    return matches[:, run_starts(matches[0]) | run_starts(matches[1])]
+
+
 class PassageIndex:
-    """The q-grams of folded passages, by hash. Hashes that collide add candidates but never lose one."""
+    """The q-grams of whole folded items, by hash. Hashes that collide add candidates but never lose one.
+
+    A passage is any ``passage_chars`` consecutive characters of an item, or the whole of a shorter item. Passages
+    are numbered by their starts, through all items.
+    """
 
-    def __init__(self, passages: pa.Array, q: int, error_rate: float) -> None:
-        characters, lengths = code_points(passages)
-        self.q, self.lengths = q, lengths
+    def __init__(self, items: pa.Array, q: int, error_rate: float, passage_chars: int = sys.maxsize) -> None:
+        self.characters, item_lengths = code_points(items)
+        lengths = np.minimum(item_lengths.astype(np.int64), passage_chars)
+        self.q, self.lengths, self.longest = q, lengths, int(lengths.max())
+        self.offsets, self.first_passages = offsets_of(item_lengths), offsets_of(item_lengths - lengths + 1)
         # The lemma promises a shared q-gram only for so many edits.
         self.budgets = np.minimum((lengths * error_rate + 1e-9).astype(np.int64), lengths // q - 1)
         self.thresholds = lengths + 1 - q * (self.budgets + 1)
         self.overlap = int(self.budgets.max())
         self.step = 1 << self.overlap.bit_length()
-        self.margin = int(lengths.max()) + self.step
-        self.passages = np.zeros((lengths.max(), len(lengths)), np.uint32)
-        self.passages[ranges(0, lengths), owners(lengths)] = characters
+        self.margin = int(item_lengths.max()) + self.step
+        # Hits are counted along a line on which the items lie so far apart that no passage reaches two of them.
+        self.line = offsets_of(item_lengths + self.longest)
 
-        grams = lengths - q + 1
+        grams = item_lengths - q + 1
         self.shift = 32 - min(22, int(grams.sum()).bit_length() + 4)
-        slots = gram_hashes(characters, q)[ranges(offsets_of(lengths)[:-1], grams)] >> self.shift
+        slots = gram_hashes(self.characters, q)[ranges(self.offsets[:-1], grams)] >> self.shift
         order = np.argsort(slots)
         sizes = np.bincount(slots, minlength=1 << 32 - self.shift)
         self.used, self.slot_starts = sizes > 0, offsets_of(sizes).astype(np.int32)
-        self.gram_passages = owners(grams)[order].astype(np.int32)
+        self.gram_items = owners(grams)[order].astype(np.int32)
         self.gram_places = ranges(0, grams)[order].astype(np.int32)
 
     def search(self, texts: FoldedTexts) -> np.ndarray:
         """Rows of text, passage, start, exclusive end and edits: the closest and then first match of each pair."""
-        bands = self._candidate_bands(texts)
-        firsts = range(0, bands.shape[1], _BANDS_AT_ONCE)
-        parts = [self._align(texts, *bands[:, first : first + _BANDS_AT_ONCE]) for first in firsts]
-        matches = np.concatenate([np.empty((5, 0), np.int64), *parts], axis=1)
-        matches = matches[:, np.lexsort(matches[[3, 2, 4, 1, 0]])]
-        return matches[:, run_starts(matches[0]) | run_starts(matches[1])]
-
-    def _candidate_bands(self, texts: FoldedTexts) -> np.ndarray:
-        """Text, passage and first diagonal of the bands whose count of shared q-grams meets the lemma's bound."""
+        return closest(closest([part]) for runs in self._candidate_runs(texts) for part in self._verified(texts, runs))
+
+    def quotations(self, texts: FoldedTexts) -> np.ndarray:
+        """Rows of text, item, place in the item, number of passages, start, exclusive end and least edits.
+
+        A quotation joins the matches of consecutive passages that overlap in the text.
+        """
+        rows, passages, starts, ends, edits = self.search(texts)
+        items = np.searchsorted(self.first_passages, passages, "right") - 1
+        opening = run_starts(rows) | run_starts(items) | run_starts(passages - np.arange(len(rows)))
+        opening[1:] |= (starts[1:] >= ends[:-1]) | (ends[1:] <= starts[:-1])
+        at = np.flatnonzero(opening)
+        quoted = [rows[at], items[at], passages[at] - self.first_passages[items[at]], np.diff(at, append=len(rows))]
+        extent = [np.minimum.reduceat(starts, at), np.maximum.reduceat(ends, at)]
+        return np.stack([*quoted, *extent, np.minimum.reduceat(edits, at)])
+
+    def _candidate_runs(self, texts: FoldedTexts) -> Iterator[np.ndarray]:
+        """Text, first diagonal of a band, item, and first place and number of the passages that may lie in it."""
         slots = gram_hashes(texts.characters, self.q) >> self.shift
         places = np.flatnonzero(self.used.take(slots))
         slots = slots[places]
@@ -102,35 +125,75 @@ class PassageIndex:
         moves = first_bands[:-1] * self.step + self.margin - texts.offsets[:-1]
         places += np.repeat(moves, np.diff(np.searchsorted(places, texts.offsets)))
 
-        count, found = len(self.lengths), [np.empty(0, np.int64)]
         for part in bounded_slices(sizes, _HITS_AT_ONCE):
-            part = slice(part.start, part.stop + self.margin + self.overlap)
+            part = slice(part.start, part.stop + self.longest + self.overlap)
             grams = ranges(firsts[part], sizes[part])
-            diagonals = np.repeat(places[part], sizes[part]) - self.gram_places[grams]
-            cells = diagonals // self.step * count + self.gram_passages[grams]
-            also_before = cells[diagonals & (self.step - 1) < self.overlap] - count
-            cells, shared = tally(np.concatenate([cells, also_before]))
-            likely = shared >= self.thresholds.min()
-            found.append(cells[likely][shared[likely] >= self.thresholds[cells[likely] % count]])
-        bands, passages = np.divmod(np.unique(np.concatenate(found)), count)
-        rows = np.searchsorted(first_bands, bands, "right") - 1
-        return np.stack([rows, passages, (bands - first_bands[rows]) * self.step - self.margin])
-
-    def _align(self, texts: FoldedTexts, rows: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Banded edit distance for all candidates side by side. A cell holds edits * width + starting diagonal."""
-        width = self.step + self.overlap
-        places = texts.offsets[rows] + diagonals + np.arange(len(self.passages) + width)[:, None]
+            in_item = self.gram_places[grams]
+            diagonals = np.repeat(places[part], sizes[part]) - in_item
+            hits = diagonals // self.step * self.line[-1] + self.line[self.gram_items[grams]] + in_item
+            also_before = hits[diagonals & (self.step - 1) < self.overlap] - self.line[-1]
+            bands, *passages = self._dense_runs(np.sort(np.concatenate([hits, also_before])))
+            rows = np.searchsorted(first_bands, bands, "right") - 1
+            runs = np.stack([rows, (bands - first_bands[rows]) * self.step - self.margin, *passages])
+            yield from (runs[:, first : first + _BANDS_AT_ONCE] for first in range(0, len(rows), _BANDS_AT_ONCE))
+
+    def _dense_runs(self, hits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Band, item, first place and number of consecutive passages whose count of hits meets the lemma's bound."""
+        closings = hits[self.thresholds.min() - 1 :]
+        at = np.flatnonzero(closings - hits[: len(closings)] <= self.longest - self.q)
+        bands, on_line = np.divmod(hits[at], self.line[-1])
+        items = np.searchsorted(self.line, on_line, "right") - 1
+        origins, closing = bands * self.line[-1] + self.line[items], at + self.thresholds[items] - 1
+
+        # The passages that start from low to high hold a hit and as many of the following ones as the bound asks for.
+        lows = np.maximum(hits.take(closing, mode="clip") + self.q - self.lengths[items], origins)
+        highs = np.minimum(hits[at], origins + np.diff(self.first_passages)[items] - 1)
+        dense = (closing < len(hits)) & (lows <= highs)
+        bands, items, origins, lows, highs = np.stack([bands, items, origins, lows, highs])[:, dense]
+        opening = np.ones(len(lows), bool)
+        opening[1:] = lows[1:] > highs[:-1] + 1
+        at = np.flatnonzero(opening)
+        counts = np.maximum.reduceat(highs, at) - lows[at] + 1
+
+        # Runs are kept so short that their passages have more than half of their characters in common.
+        most = (self.lengths[items[at]] + 1) // 2
+        pieces = -(-counts // most)
+        run = owners(pieces)
+        at, skipped = at[run], ranges(0, pieces) * most[run]
+        return bands[at], items[at], lows[at] - origins[at] + skipped, np.minimum(counts[run] - skipped, most[run])
+
+    def _verified(self, texts: FoldedTexts, runs: np.ndarray) -> Iterator[np.ndarray]:
+        """Align every passage of the runs, unless the part that a run's passages share already has too many edits."""
+        rows, diagonals, items, firsts, counts = runs
+        lasts, shared = firsts + counts - 1, self.lengths[items] - counts + 1
+        *_, edits = self._align(texts, rows, diagonals + lasts, self.offsets[items] + lasts, shared)
+        runs = runs[:, edits <= self.budgets[items]]
+        for part in bounded_slices(runs[4], _BANDS_AT_ONCE):
+            rows, diagonals, items = np.repeat(runs[:3, part], runs[4, part], axis=1)
+            places = ranges(*runs[3:, part])
+            found = self._align(texts, rows, diagonals + places, self.offsets[items] + places, self.lengths[items])
+            yield np.stack([rows, self.first_passages[items] + places, *found])[:, found[2] <= self.budgets[items]]
+
+    def _align(
+        self, texts: FoldedTexts, rows: np.ndarray, diagonals: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and banded edit distance of stretches of the items, side by side.
+
+        A cell holds edits * width + starting diagonal. Distances beyond the greatest budget may come out too high.
+        """
+        width, longest = self.step + self.overlap, lengths.max()
+        places = texts.offsets[rows] + diagonals + np.arange(longest + width)[:, None]
         inside = (places >= texts.offsets[rows]) & (places < texts.offsets[rows + 1])
         regions = np.where(inside, texts.characters.take(places, mode="clip"), _NO_CHARACTER)
-        lengths, across = self.lengths[passages], np.arange(width, dtype=np.int32)[:, None]
-        cells = np.repeat(across, len(rows), axis=1)
-        for at, characters in enumerate(self.passages[:, passages]):
+        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(rows), axis=1)
+        finals = cells.copy()
+        for at, characters in enumerate(self.characters.take(firsts + np.arange(longest)[:, None], mode="clip")):
             moved = cells + (regions[at : at + width] != characters) * np.int32(width)
             np.minimum(moved[:-1], cells[1:] + width, out=moved[:-1])
-            moved = np.minimum.accumulate(moved - across * width) + across * width
-            cells = np.where(at < lengths, moved, cells)
-        last = cells.argmin(axis=0)
-        edits, first = np.divmod(cells.min(axis=0), width)
+            for gap in (1 << bit for bit in range(self.overlap.bit_length())):
+                np.minimum(moved[gap:], moved[:-gap] + gap * width, out=moved[gap:])
+            cells, ending = moved, np.flatnonzero(lengths == at + 1)
+            finals[:, ending] = cells[:, ending]
+        edits, first = np.divmod(finals.min(axis=0), width)
         starts = texts.original_places(rows, diagonals + first)
-        ends = texts.original_places(rows, diagonals + last + lengths - 1) + 1
-        return np.stack([rows, passages, starts, ends, edits])[:, edits <= self.budgets[passages]]
+        return starts, texts.original_places(rows, diagonals + finals.argmin(axis=0) + lengths - 1) + 1, edits
