@@ -18,7 +18,7 @@ from tickpulse.llm.decontamination import (
 from tickpulse.llm.qgrams import FoldedTexts, PassageIndex, folding_table
 
 ITEMS = [(1, prose("one", 50)), (2, prose("two", 6)), (2, prose("two", 6)), (None, prose("three", 20))]
-UNSEARCHED_ITEMS = [(4, None), (5, ""), (6, "same row")]
+SHORT_ITEMS = [(4, None), (5, ""), (6, "same row")]
 
 
 def benchmark(spark, items):
@@ -112,14 +112,15 @@ def test_quotations_are_caught_and_clean_documents_kept(spark, block_passages):
         (5, f"{prose(5, 200_000)} {ITEMS[1][1]}"),
         (-4, ITEMS[3][1]),
         (None, item),
+        *(row for row in ODD_ROWS if row[1] == "twice the same row"),
     ]
-    clean = [(10, prose(10, 500)), (11, item[:60]), (12, item[60:120]), *ODD_ROWS]
-    arguments = documents(spark, dirty + clean), benchmark(spark, ITEMS + UNSEARCHED_ITEMS)
+    clean = [(10, prose(10, 500)), (11, item[:60]), (12, item[60:120]), *(row for row in ODD_ROWS if row not in dirty)]
+    arguments = documents(spark, dirty + clean), benchmark(spark, ITEMS + SHORT_ITEMS)
     settings = LeakSettings(block_passages=block_passages)
 
     report = contamination(*arguments, settings).collect()
     assert in_order((row.doc_id, row.item_ids) for row in report if row.contaminated) == in_order(
-        [(1, [1]), (2, [1]), (3, [1]), (4, [1]), (5, [2]), (-4, []), (None, [1])]
+        [(1, [1]), (2, [1]), (3, [1]), (4, [1]), (5, [2]), (-4, []), (None, [1]), (-4, [6]), (-4, [6])]
     )
     assert len(report) == len(dirty + clean)
     kept = drop_contaminated(*arguments, settings)
@@ -134,6 +135,15 @@ def test_a_match_points_into_the_original_text_and_the_first_of_equals_wins(spar
     assert (match.start, match.end, match.edits) == (6, 6 + len(quoted), 0)
 
 
+@pytest.mark.parametrize("long_items", [[], ITEMS])
+def test_a_short_item_is_caught_word_for_word(spark, long_items):
+    items = [(7, "What is 2+2?"), (8, "Why?"), (9, "?!"), *long_items]
+    texts = ["😀 WHAT is 2 + 2; what is 2+2", "why", "somewhat is 2+2", "what is 2+23", "what is 2+3", "what is", "2+2"]
+    found = benchmark_matches(documents(spark, [*enumerate(texts), *ODD_ROWS]), benchmark(spark, items))
+    places = found.select("doc_id", "item_id", "start", "end", "edits").collect()
+    assert in_order(places) == [(0, 7, 2, 15, 0), (1, 8, 0, 3, 0)]
+
+
 def test_either_table_may_be_empty(spark):
     assert contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)

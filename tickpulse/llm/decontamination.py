@@ -45,7 +45,7 @@ class LeakSettings:
     A passage is any ``passage_chars`` consecutive characters of an item, wherever they start, or the whole of a shorter
     item. It may have ``error_rate`` edits per character, but fewer than it has disjoint q-grams. A phrase is any
     ``phrase_words`` consecutive words that are shorter than that, and must stand word for word.
-    An item under ``min_chars`` would match by chance and is not searched.
+    An item under ``min_chars`` would match by chance if edits were allowed, so it is a phrase, even if of one word.
     The items that are broadcast together have about the size of ``block_passages`` passages laid end to end; each
     further block costs another scan of the documents.
     """
@@ -72,7 +72,7 @@ class BenchmarkIndex:
         self.long_items = np.flatnonzero(pc.utf8_length(items).to_numpy() >= settings.min_chars)
         rule = settings.q, settings.error_rate, settings.passage_chars
         self.passages = PassageIndex(items.take(self.long_items), *rule) if len(self.long_items) else None
-        self.phrases = PhraseIndex(items, settings.phrase_words, settings.passage_chars)
+        self.phrases = PhraseIndex(items, settings.phrase_words, settings.min_chars, settings.passage_chars)
 
     def quotations(self, texts: FoldedTexts) -> np.ndarray:
         """The rows of ``PassageIndex.quotations``, and phrases of the items of which a text holds no passage."""

@@ -35,13 +35,16 @@ class _WordRuns:
 
 
 class PhraseIndex:
-    """Of folded items, every run of ``words`` words that has under ``max_chars`` characters, by hash."""
+    """Of folded items, every run of ``words`` words that has under ``max_chars`` characters, by hash.
 
-    def __init__(self, items: pa.Array, words: int, max_chars: int) -> None:
+    An item under ``min_chars`` that has fewer words is one phrase as a whole.
+    """
+
+    def __init__(self, items: pa.Array, words: int, min_chars: int, max_chars: int) -> None:
         self.characters, lengths = code_points(items)
         self.offsets = offsets_of(lengths)
         runs = _WordRuns(self.characters, self.offsets)
-        widths = np.full(len(lengths), words)
+        widths = np.where(lengths < min_chars, np.clip(runs.counts, 1, words), words)
         counts = np.maximum(runs.counts - widths + 1, 0)
         firsts, widths = ranges(offsets_of(runs.counts)[:-1], counts), np.repeat(widths, counts)
         phrases = np.stack([owners(counts), runs.starts[firsts], runs.ends[firsts + widths - 1], widths])
