@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, documents, prose, with_changed_words
 from tests.support import plan_of
 from tickpulse.llm import corpus
 from tickpulse.llm.fingerprints import as_text, fingerprints, idf_lexicon, likeness
@@ -55,6 +55,19 @@ def test_likeness_follows_the_share_of_common_terms_at_any_length(spark, size):
     assert np.allclose([means[n] for n in range(4)], [(size - shift) / (size + shift) for shift in shifts], atol=0.1)
 
 
+def test_near_copies_that_hold_a_third_of_the_rows_are_alike(spark):
+    original = prose("copied", 300)
+    texts = [original, f"{original[: len(original) * 2 // 3]} {prose('ending', 100)}"]
+    texts += [with_changed_words(original, 10, n) for n in range(18)] + [prose(n, 300) for n in range(40)]
+    table = documents(spark, list(enumerate(texts)))
+    printed = fingerprints(table, idf_lexicon(table))
+    paired = printed.crossJoin(printed.where("doc_id = 0").selectExpr("fingerprint first"))
+    near = dict(paired.select("doc_id", likeness(F.col("first"), F.col("fingerprint"))).collect())
+    assert near[0] == 1 and 0.35 < near[1] < 0.75
+    assert all(0.8 < near[n] < 1 for n in range(2, 20))
+    assert all(near[n] < 0.2 for n in range(20, 60))
+
+
 def test_an_empty_table_stays_empty(spark):
     nothing = documents(spark, [])
     assert fingerprints(nothing, idf_lexicon(nothing)).collect() == []

@@ -7,6 +7,9 @@ changed term changes that signature, so random subsets of the lexicon get signat
 
 Here the subsets are disjoint and shrink geometrically. However long a text is, about the same number of them then
 hold only a few of its terms, so the number of equal signatures grades likeness at every length.
+
+The lexicon says little about a text most of whose terms lie outside the band, as do those of a very large group of
+copies. Such a text gets secondary signatures too, for which the terms outside the band count like those within it.
 """
 
 from __future__ import annotations
@@ -68,8 +71,9 @@ def fingerprints(
     """The ``keys`` and the ``fingerprint`` of each whole ``text``, by an ``idf_lexicon``.
 
     A fingerprint has the signature of the ``whole`` lexicon and those of the ``subsets`` in which the text has
-    terms. Equal texts have equal fingerprints. A text without lexicon terms, such as a null or empty one, has no
-    subsets and the hash of the text itself as its signature, so it matches only its copies. Keys may be null, and
+    terms. If under half of its terms are in the lexicon, it also has ``secondary`` ones, of subsets of all its terms.
+    Equal texts have equal fingerprints. A text without lexicon terms has the hash of the text itself as its whole
+    signature, so one without any terms, such as a null or empty one, matches only its copies. Keys may be null, and
     rows that are equal in keys and text give one row. Other columns are ignored, and an empty table stays empty.
     Texts are not shuffled, and nothing is if the lexicon is small and the rows are partitioned by one of the keys.
     """
@@ -80,32 +84,51 @@ def fingerprints(
     spellings = hashed.select("*", F.posexplode(_distinct_terms()).alias("place", "spelling"))
     terms = spellings.withColumn("term", F.xxhash64("spelling")).drop("text", "spelling")
     listed = measured(lexicon.select(F.col("term").alias("listed")))
-    # Each text keeps its first row in any case, so that one without lexicon terms is not lost.
-    kept = terms.join(listed, F.col("term") == F.col("listed"), "left").where("listed IS NOT NULL OR place = 0")
-    draw = F.shiftrightunsigned(F.xxhash64("listed", F.lit(seed)), 64 - _DRAW_BITS).cast("int")
+    looked_up = terms.join(listed, F.col("term") == F.col("listed"), "left")
+    draw = F.shiftrightunsigned(F.xxhash64("term", F.lit(seed)), 64 - _DRAW_BITS).cast("int")
     draws = F.sort_array(F.array_distinct(F.collect_list(F.when(F.col("listed").isNotNull(), draw))))
-    gathered = kept.groupBy(*names.values(), "text_hash").agg(draws.alias("draws"))
+    others = F.collect_list(F.when(F.col("listed").isNull() & (F.col("term") != F.xxhash64(F.lit(""))), draw))
+    by_text = looked_up.groupBy(*names.values(), "text_hash")
+    gathered = by_text.agg(draws.alias("draws"), F.array_distinct(others).alias("others"))
 
     whole = F.when(F.size("draws") > 0, F.xxhash64("draws")).otherwise(F.col("text_hash"))
-    fingerprint = F.struct(whole.alias("whole"), _subset_signatures(F.col("draws")).alias("subsets"))
+    widened = F.when(F.size("draws") < F.size("others"), F.array_union("draws", "others")).otherwise(F.array())
+    fingerprint = F.struct(
+        whole.alias("whole"),
+        _subset_signatures(F.col("draws")).alias("subsets"),
+        once(F.sort_array(widened), _subset_signatures).alias("secondary"),
+    )
     return gathered.select(*(F.col(name).alias(key) for key, name in names.items()), fingerprint.alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """From 0 to 1, an estimate of the Jaccard similarity of two texts' lexicon terms from their fingerprints.
 
+    If both have secondary signatures, it is that of all their terms.
     At a similarity of J, long texts are expected to have ``-RESOLUTION * ln(1 - J)`` equal subset signatures.
     """
 
     def similarity(signatures: Column) -> Column:
         return 1 - F.exp(-signatures / RESOLUTION)
 
-    equal = F.size(F.array_intersect(one["subsets"], other["subsets"]))
-    most = F.greatest(F.size(one["subsets"]), F.size(other["subsets"]), F.lit(1))
-    return F.when(one["whole"] == other["whole"], 1.0).otherwise(similarity(equal) / similarity(most))
+    def graded(part: str) -> Column:
+        equal = F.size(F.array_intersect(one[part], other[part]))
+        return similarity(equal) / similarity(F.greatest(F.size(one[part]), F.size(other[part]), F.lit(1)))
+
+    by_lexicon = F.when(one["whole"] == other["whole"], 1.0).otherwise(graded("subsets"))
+    both_widened = (F.size(one["secondary"]) > 0) & (F.size(other["secondary"]) > 0)
+    return F.when(both_widened, graded("secondary")).otherwise(by_lexicon)
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint's signatures in hexadecimal, joined by colons; the first is that of the whole lexicon."""
-    subsets = F.transform(fingerprint["subsets"], lambda value: F.hex(value.cast("long").bitwiseAND(0xFFFFFFFF)))
-    return F.lower(F.concat_ws(":", F.hex(fingerprint["whole"]), subsets))
+    """A fingerprint's signatures in hexadecimal, joined by colons.
+
+    The first is that of the whole lexicon, and secondary ones come last, each after a plus sign.
+    """
+
+    def spelled(value: Column) -> Column:
+        return F.hex(value.cast("long").bitwiseAND(0xFFFFFFFF))
+
+    secondary = F.transform(fingerprint["secondary"], lambda value: F.concat(F.lit("+"), spelled(value)))
+    subsets = F.transform(fingerprint["subsets"], spelled)
+    return F.lower(F.concat_ws(":", F.hex(fingerprint["whole"]), subsets, secondary))
