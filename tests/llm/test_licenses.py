@@ -48,6 +48,19 @@ def test_matches_point_into_the_original_text(spark):
     assert plan_of(scanned).count("per_chunk") == 1
 
 
+def test_a_misspelled_bare_name_has_a_label_but_is_not_counted_as_word_for_word(spark, tmp_path):
+    # The names are misspelled on purpose.
+    texts = ["GNU General Public Licence", "Apache Licence 2.0", "MIT Licence", "MIT Licence, MIT License", "cc my pal"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    assert in_order(license_report(spark, str(tmp_path)).drop("n_words").collect()) == [
+        (0, 0, None, None, "", "gpl", 1 - 1 / 26),
+        (1, 0, None, None, "", "apache", 1 - 1 / 14),
+        (2, 0, None, None, "", "mit", 1 - 1 / 11),
+        (3, 1, 2, 2, "mit", "mit", 1.0),
+        (4, 0, None, None, "", "", 0.0),
+    ]
+
+
 def test_a_name_inside_other_words_is_no_match():
     assert NoticeFinder(BASE_NOTICES).scan("permit license, mit licensed, acc by, cc byé") == (8, [])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
 import ahocorasick
@@ -37,7 +37,7 @@ class Notice:
     max_edits: int = 0
 
 
-# The bare names of four licenses, which must stand word for word.
+# The bare names of four licenses, word for word.
 BASE_NOTICES = (
     Notice("gpl", "gnu general public license"),
     Notice("apache", "apache license"),
@@ -45,9 +45,10 @@ BASE_NOTICES = (
     Notice("mit", "mit license"),
 )
 
-# The bare names, and the customary wordings of common licenses with about one edit in twelve characters.
+# The bare names and the customary wordings of common licenses, with about one edit in twelve characters.
+# That leaves none for "cc by", which is one edit from everyday words such as "cc my".
 NOTICES = (
-    *BASE_NOTICES,
+    *(replace(name, max_edits=round(len(name.wording) / 12)) for name in BASE_NOTICES),
     Notice("gpl", "the GNU General Public License", 3),
     Notice("lgpl", "GNU Lesser General Public License", 3),
     Notice("agpl", "GNU Affero General Public License", 3),
@@ -165,7 +166,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(notices: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
 
-    base = F.filter("notices", lambda found: found["wording"].isin([notice.wording for notice in BASE_NOTICES]))
+    names = [notice.wording for notice in BASE_NOTICES]
+    base = F.filter("notices", lambda found: found["wording"].isin(names) & (found["edits"] == 0))
     return find_license_notices(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
