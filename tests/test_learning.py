@@ -167,6 +167,29 @@ def test_a_topic_in_the_rarest_of_very_many_words_is_found_in_any_layout(spark):
     assert values(with_topics(articles.repartition(5), topics=5), "theme", "topic", "topic_terms") == found
 
 
+def test_a_rare_theme_among_very_many_wordings_gets_its_own_topic(spark):
+    # Made-up wordings: three themes of 2,000, and four of a rare one that come last in the order of their hashes.
+    columns = "theme string, terms array<string>"
+    common = [(one, [one, one * 2, f"{one}{n % 2}", f"only{one}{n}"]) for one in "abc" for n in range(2000)]
+    rare = frame(spark, columns, [("rare", ["rare", "theme", f"only{n}"]) for n in range(200)])
+    articles = frame(spark, columns, common).union(rare.orderBy(F.xxhash64("terms").desc()).limit(4))
+    found = with_topics(articles, topics=4).select("theme", "topic").distinct().collect()
+    assert len(found) == len({row.topic for row in found}) == 4
+
+
+def test_topics_are_refined_until_the_wordings_are_nearest_to_their_own(spark):
+    # Made-up wordings without any themes, which settle slowly.
+    draw = random.Random(0)
+    wordings = sorted({tuple(sorted(draw.sample(range(40), 5))) for _ in range(9000)})
+    articles = frame(spark, "terms array<string>", [([str(word) for word in one],) for one in wordings])
+    found = with_topics(articles, topics=4).collect()
+    present = np.array([[str(word) in row.terms for word in range(40)] for row in found])
+    vectors, topics = present * -np.log(present.mean(axis=0)), np.array([row.topic for row in found])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centres = np.array([vectors[topics == topic].sum(axis=0) for topic in range(4)])
+    assert np.mean((vectors @ centres.T / np.linalg.norm(centres, axis=1)).argmax(axis=1) != topics) <= 0.001
+
+
 def test_topics_count_every_article_once(spark, data_dir):
     articles = len(query("SELECT DISTINCT article_id FROM news", data_dir))
     assert sum(values(headline_topics(spark, data_dir), "articles")) == articles

@@ -7,6 +7,7 @@ vectors of a fixed width, so the model is bounded although the vocabulary is not
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,11 @@ TOPICS = 24
 NAME_TERMS = 5
 HASH_WIDTH = 1 << 16
 
-# Starts are worked out from so many wordings, which a hash picks. All wordings then refine them in a few passes.
-_START_WORDINGS = 5000
-_PASSES = 3
+# So many candidates for starts are fetched at a time. This sets the number of scans, and not which starts are chosen.
+_CANDIDATES_AT_ONCE = 5000
+
+# Topics have settled once a pass moves at most this share of the wordings.
+_SETTLED_SHARE = 0.001
 
 
 def with_terms(articles: DataFrame) -> DataFrame:
@@ -37,17 +40,62 @@ def with_terms(articles: DataFrame) -> DataFrame:
     return articles.withColumn("terms", F.sort_array(F.array_except(words, stop_words)))
 
 
-def _refined(clusters: CosineClusters, wordings: DataFrame) -> CosineClusters:
-    """One pass of k-means over all wordings. Tasks send on only sums per topic and bucket."""
+def _worst_fitting(clusters: CosineClusters, wordings: DataFrame) -> pa.Table:
+    """The wordings that are least like any centre, in order. A hash gives the ``rank`` that breaks ties."""
     current = shared(wordings.sparkSession, clusters)
 
+    @F.arrow_udf("double")
+    def likeness(hashed: pa.Array) -> pa.Array:
+        return pa.array(current.value.likeness(hashed), pa.float64())
+
+    rated = wordings.select("buckets", likeness("buckets").alias("likeness"), F.xxhash64("terms").alias("rank"))
+    worst = rated.orderBy("likeness", "rank").limit(_CANDIDATES_AT_ONCE).toArrow()
+    current.destroy()
+    return worst
+
+
+def _seeded(clusters: CosineClusters, wordings: DataFrame) -> CosineClusters:
+    """Start each empty topic from the wording of the whole table that is least like the centres before it."""
+    while len(clusters.empty):
+        worst = _worst_fitting(clusters, wordings)
+        if not worst.num_rows or worst["likeness"][0].as_py() >= 1:
+            break
+        complete = worst.num_rows < _CANDIDATES_AT_ONCE
+        clusters = clusters.seeded_from(worst["buckets"].combine_chunks(), worst["rank"].to_numpy(), complete)
+    return clusters
+
+
+def _refined(clusters: CosineClusters, earlier: CosineClusters, wordings: DataFrame) -> tuple[CosineClusters, int]:
+    """One pass of k-means over all wordings, and how many of them had another topic by the ``earlier`` centres.
+
+    Tasks send on only sums per topic and bucket, and that count in one more cell.
+    """
+    both, size = shared(wordings.sparkSession, (clusters, earlier)), clusters.centres.size
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.ravel(sum(current.value.sums(batch["buckets"]) for batch in batches)).astype(float)
+        (now, before), sums = both.value, np.zeros(size + 1)
+        for batch in batches:
+            nearest = now.nearest(batch["buckets"])
+            sums[:size] += now.sums(batch["buckets"], nearest)
+            sums[size] += np.count_nonzero(nearest != before.nearest(batch["buckets"]))
         yield pa.record_batch({"cell": np.flatnonzero(sums), "part": sums[sums != 0]})
 
     parts = wordings.select("buckets").mapInArrow(add_up, "cell long, part double")
     cells, sums = parts.groupBy("cell").sum("part").toArrow().columns
-    return clusters.moved_to(np.bincount(cells.to_numpy(), sums.to_numpy(), clusters.centres.size))
+    both.destroy()
+    totals = np.bincount(cells.to_numpy(), sums.to_numpy(), size + 1)
+    return clusters.moved_to(totals[:size]), int(totals[size])
+
+
+def _settled(clusters: CosineClusters, wordings: DataFrame, total: int) -> CosineClusters:
+    """Repeat passes over all wordings until few of them change topic and no topic loses its last one."""
+    earlier = clusters
+    for passes_done in count():
+        seeded = _seeded(clusters, wordings)
+        clusters, changed = _refined(seeded, earlier, wordings)
+        if passes_done and changed <= total * _SETTLED_SHARE and len(clusters.empty) == len(seeded.empty):
+            return clusters
+        earlier = seeded
 
 
 def _topic_names(assigned: DataFrame, total: int, min_wordings: int) -> DataFrame:
@@ -76,11 +124,7 @@ def with_topics(articles: DataFrame, topics: int = TOPICS, min_wordings: int = 3
         frequencies = wordings.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
         used, counts = frequencies.where(F.col("count").between(min_wordings, total // 2)).toArrow().columns
         rarity = np.bincount(used.to_numpy(), np.log(total / counts.to_numpy()), HASH_WIDTH)
-        drawn = wordings.orderBy(F.xxhash64("terms")).limit(_START_WORDINGS).select("buckets").toArrow()
-        clusters = CosineClusters.started_from(drawn["buckets"].combine_chunks(), rarity, topics)
-        for _ in range(_PASSES):
-            clusters = _refined(clusters, wordings)
-        fitted = shared(spark, clusters)
+        fitted = shared(spark, _settled(CosineClusters(rarity, np.zeros((topics, HASH_WIDTH))), wordings, total))
 
         @F.arrow_udf("int")
         def topic_of(hashed: pa.Array) -> pa.Array:

@@ -12,8 +12,6 @@ from pyspark import cloudpickle
 # This code travels with the tasks that use it, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_START_ITERATIONS = 15
-
 # Rounding keeps the order of summation from deciding between equally near centres.
 _DECIMALS = 9
 
@@ -25,35 +23,54 @@ class CosineClusters:
     weights: np.ndarray
     centres: np.ndarray
 
-    @classmethod
-    def started_from(cls, rows: pa.ListArray, weights: np.ndarray, k: int) -> CosineClusters:
-        """Cluster a bounded set of rows, starting from the first that are least like the starts before them."""
-        clusters = cls(weights, np.zeros((k, len(weights))))
-        owners, buckets, values = clusters._unit_vectors(rows)
-        likeness = np.where(np.bincount(owners, minlength=len(rows)) > 0, 0.0, np.inf)
-        for centre in clusters.centres if len(owners) else ():
-            own = owners == likeness.argmin()
+    @property
+    def empty(self) -> np.ndarray:
+        """The numbers of the clusters without a centre."""
+        return np.flatnonzero(~self.centres.any(axis=1))
+
+    def seeded_from(self, rows: pa.ListArray, ranks: np.ndarray, complete: bool) -> CosineClusters:
+        """Start each empty cluster from the row that is least like the centres so far, of the least rank on a tie.
+
+        The rows are the first of a table in that order. Unless they are the ``complete`` table, seeding stops where
+        a row beyond them might be next. A row that equals a centre starts no other.
+        """
+        owners, buckets, values = self._unit_vectors(rows)
+        centres, likeness = self.centres.copy(), self.likeness(rows)
+        last = likeness[-1], ranks[-1]
+        for number in self.empty:
+            row, centre = np.lexsort([ranks, likeness])[0], centres[number]
+            if likeness[row] >= 1 or not complete and (likeness[row], ranks[row]) > last:
+                break
+            own = owners == row
             centre[buckets[own]] = values[own]
             likeness = np.maximum(likeness, np.bincount(owners, values * centre[buckets], len(rows)).round(_DECIMALS))
-        for _ in range(_START_ITERATIONS):
-            clusters = clusters.moved_to(clusters.sums(rows))
-        return clusters
+        return CosineClusters(self.weights, centres)
+
+    def likeness(self, rows: pa.ListArray) -> np.ndarray:
+        """The cosine of each row with its nearest centre, or infinity if none of its buckets has weight."""
+        weighted, cosines = self._cosines(rows)
+        return np.where(weighted, cosines.max(axis=0), np.inf)
 
     def nearest(self, rows: pa.ListArray) -> np.ndarray:
         """The cluster of each row, or -1 if none of its buckets has weight."""
-        owners, buckets, values = self._unit_vectors(rows)
-        cosines = np.stack([np.bincount(owners, values * centre[buckets], len(rows)) for centre in self.centres])
-        return np.where(np.bincount(owners, minlength=len(rows)) > 0, cosines.round(_DECIMALS).argmax(axis=0), -1)
+        weighted, cosines = self._cosines(rows)
+        return np.where(weighted, cosines.argmax(axis=0), -1)
 
-    def sums(self, rows: pa.ListArray) -> np.ndarray:
-        """The rows added up by their nearest cluster, as a flat array like that of the centres."""
+    def sums(self, rows: pa.ListArray, nearest: np.ndarray) -> np.ndarray:
+        """The rows added up by their ``nearest`` cluster, as a flat array like that of the centres."""
         owners, buckets, values = self._unit_vectors(rows)
-        return np.bincount(self.nearest(rows)[owners] * len(self.weights) + buckets, values, self.centres.size)
+        return np.bincount(nearest[owners] * len(self.weights) + buckets, values, self.centres.size)
 
     def moved_to(self, sums: np.ndarray) -> CosineClusters:
         totals = sums.reshape(self.centres.shape)
         return CosineClusters(self.weights, totals / np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), 1e-300))
 
+    def _cosines(self, rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows have weight, and the cosine of every centre with every row."""
+        owners, buckets, values = self._unit_vectors(rows)
+        cosines = np.stack([np.bincount(owners, values * centre[buckets], len(rows)) for centre in self.centres])
+        return np.bincount(owners, minlength=len(rows)) > 0, cosines.round(_DECIMALS)
+
     def _unit_vectors(self, rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, bucket and value of every entry that has weight."""
         owners, buckets = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy()), rows.flatten().to_numpy()
