@@ -43,6 +43,13 @@ def scanned_plainly(text: str | None) -> list[tuple]:
     return sorted(((rule.kind, *span) for rule in RULES for span in rule.spans(text or "")), key=lambda found: found[1])
 
 
+def reported_plainly(text: str | None) -> list[tuple]:
+    pattern = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    assignments = [("assign", *match.span()) for match in re.finditer(pattern, text or "") if len(match[2]) >= 8]
+    others = [found for found in scanned_plainly(text) if found[0] != "assign"]
+    return sorted(assignments + others, key=lambda found: found[1])
+
+
 def test_the_index_loses_nothing_that_a_full_scan_finds(spark):
     found = find_secrets(documents(spark, ROWS))
     actual = [(row.doc_id, [tuple(secret) for secret in row.secrets]) for row in found.collect()]
@@ -109,12 +116,30 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_command_line_writes_a_report(spark, tmp_path):
     documents(spark, ROWS[:1]).write.parquet(f"{tmp_path}/documents.parquet")
     main(["secret_report", str(tmp_path), f"{tmp_path}/report"])
-    assert spark.read.parquet(f"{tmp_path}/report").first().spans == "assign:12:44,hex:12:44,assign:58:71"
+    assert spark.read.parquet(f"{tmp_path}/report").first().spans == "assign:3:44,hex:12:44,assign:50:71"
+
+
+def test_the_report_places_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test. Each case has a text, its counts, its base spans and all its spans.
+    cases = [
+        ("password=12345678", (1, 0, 0), "assign:0:17", "assign:0:17"),
+        ("password = 1234567", (0, 0, 0), "", ""),
+        (f'😀 "ApiKey" : "{HEX}"', (1, 0, 1), "assign:3:46,hex:14:46", "assign:3:46,hex:14:46"),
+        ("AKIAXXXXXXXTOKEN=made-up-value", (1, 1, 0), "access:0:16,assign:11:30", "access:0:16,assign:11:30"),
+        ("token=ghp_" + "x" * 36, (1, 0, 0), "assign:0:46", "assign:0:46,github:6:46"),
+        ("db://someone:madeup@example.org", (0, 0, 0), "", "url_password:13:19"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, list(enumerate(text for text, *_ in cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert in_order(secret_report(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, base, spans) in enumerate(cases)
+    ]
 
 
 def test_the_report_on_the_given_documents(spark):
     def expected(doc_id: int, text: str) -> tuple:
-        secrets, kinds = scanned_plainly(text), ("assign", "access", "hex")
+        secrets, kinds = reported_plainly(text), ("assign", "access", "hex")
         base = ",".join("%s:%d:%d" % secret for secret in secrets if secret[0] in kinds)
         counts = [sum(secret[0] == kind for secret in secrets) for kind in kinds]
         return doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), ",".join("%s:%d:%d" % s for s in secrets)

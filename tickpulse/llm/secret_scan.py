@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +29,22 @@ SEGMENT_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class Rule:
-    """The secret is ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters."""
+    """The secret is ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters.
+
+    Its span is that of the group, or with ``whole_match`` that of everything the pattern matched.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        matched = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in matched if end - start >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if self.whole_match else (start, end)
 
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
@@ -66,6 +72,9 @@ RULES = (
     Rule("google", r"\bAIza[\w-]{35}"),
 )
 
+# A report shows an assignment from its name on, whereas redaction masks only the value.
+REPORT_RULES = tuple(replace(rule, whole_match=True) if rule in BASE_RULES else rule for rule in RULES)
+
 _SECRETS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -148,7 +157,10 @@ def find_indexed_secrets(documents: DataFrame, index: DataFrame, rules: Sequence
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many secrets each base rule finds, a digest of their places, and the places of all."""
+    """Per document, how many secrets each base rule finds, a digest of their places, and the places of all.
+
+    The place of an assignment runs from the start of its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -157,7 +169,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_documents(spark, data_dir)).select(
+    return find_secrets(read_documents(spark, data_dir), REPORT_RULES).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
