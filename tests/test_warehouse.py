@@ -24,6 +24,7 @@ from tests.support import (
     values,
 )
 from tickpulse.jobs import JOBS
+from tickpulse.plans import drills
 from tickpulse.plans.dictionary import publish_data_dictionary
 from tickpulse.plans.drills import CONTROL_COLUMNS, rebuild_after_failure, run_on_named_tables
 from tickpulse.plans.refresh import refresh_end_to_end
@@ -153,6 +154,22 @@ def test_named_tables_take_appends_that_views_show_at_once_and_marts_after_a_reb
     assert [spark.read.parquet(f"{folder}/{name}_report").count() for name in ("data_test", "freshness")] == [13, 2]
 
 
+def test_named_tables_are_counted_while_a_build_still_holds_its_bars(spark, data, folder, monkeypatch):
+    read_now, from_cache = drills._read_now, []
+
+    def noting_plans(session, tables, summed):
+        from_cache.append("InMemoryTableScan" in plan_of(session.table(tables["stg_prices"]).groupBy().count()))
+        return read_now(session, tables, summed)
+
+    monkeypatch.setattr(drills, "_read_now", noting_plans)
+    trades = [trade(), trade(), trade(ticker=None), trade(None), trade(price=None)]
+    data.add(raw_trades=trades, trade_messages=[message(0, payload("11:00:00"))])
+    bars = run_on_named_tables(spark, data.path, folder).where("relation = 'stg_prices'")
+    assert values(bars, "stage", "row_count") == [(1, 3), (2, 4), (3, 4)]
+    assert from_cache == [True, False, True]
+    assert not spark.catalog.isCached("staging.stg_prices")
+
+
 def test_the_dictionary_describes_every_column_of_every_model(spark, odd_dir):
     entries = {(row["model"], row["column_name"]): row for row in records(publish_data_dictionary(spark, odd_dir))}
     models = {model: run_sql(portable_sql(model), odd_dir) for model in MODELS}

@@ -123,15 +123,17 @@ def run_on_named_tables(
         rewrite_table(run_tests(views), folder, "data_test_report")
         rewrite_table(check_source_freshness(spark, named, now=None), folder, "freshness_report")
 
-    def append_and_rebuild() -> None:
-        append()
-        warehouse.build(meanwhile=keep_reports)
-
     relations = {source.name: f"{schema}.{source.table}" for source in SOURCES}
     relations |= {model: qualified_name(model) for model in MODELS}
     report = []
+
+    def count_rows(stage: int) -> None:
+        report.extend((stage, relation, count) for relation, count, _ in _read_now(spark, relations, {}))
+
     with BUILD_LOCK:
-        for number, stage in enumerate([warehouse.build, append, append_and_rebuild], 1):
-            stage()
-            report += [(number, relation, count) for relation, count, _ in _read_now(spark, relations, {})]
+        warehouse.build(afterwards=partial(count_rows, 1))
+        append()
+        count_rows(2)
+        append()
+        warehouse.build(meanwhile=keep_reports, afterwards=partial(count_rows, 3))
     return _report(spark, report, "stage int, relation string, row_count long")

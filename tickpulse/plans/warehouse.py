@@ -115,12 +115,16 @@ class Warehouse:
         return cls(spark, sources, job_folder(spark, folder))
 
     def build(
-        self, select: Iterable[str] = MODELS, meanwhile: Callable[[Mapping[str, DataFrame]], object] | None = None
+        self,
+        select: Iterable[str] = MODELS,
+        meanwhile: Callable[[Mapping[str, DataFrame]], object] | None = None,
+        afterwards: Callable[[], object] | None = None,
     ) -> dict[str, DataFrame]:
         """Build the selected models after those that they read, and return all that were built, by name.
 
         A mart is replaced whole or not at all, and a failure stops only what depends on it; :class:`BuildError` is
         raised once the rest is done. ``meanwhile`` gets the views while the marts are built, and shares their cache.
+        ``afterwards`` is called if all were built, before that cache is released, so what it reads by name shares it.
         """
         selected = set(select)
         if unknown := selected - set(MODELS):
@@ -149,6 +153,8 @@ class Warehouse:
             if meanwhile and not errors:
                 steps.append(partial(meanwhile, {name: self.model(name) for name in views}))
             in_parallel(self.spark, *steps)
+            if afterwards and not errors:
+                afterwards()
         in_order = {name: built[name] for name in MODELS if name in built}
         if errors:
             raise BuildError(in_order, errors) from next(iter(errors.values()))
