trader_profit_and_loss: shuffle each lot once instead of four times

Symptom: For 0.06 GB of trades the job wrote 852 MB of shuffle and read 1055 MB.
Evidence: Lots were shuffled to slice them (151 MB), total them (151), add what earlier slices carry (77) and join the day ends (63); choosing the slices read the 204 MB of deduplication a second time.
Fix: Lots are totalled within their account, side and date, which is also the join's key, and earlier dates' totals come from the daily sums; totals_before slices only the keys that are found crowded.
Effect: at 1 GB of input CPU 1185 -> 957 s, shuffle 8.57 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 5.07 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4808 -> 3219 s, shuffle 51.71 -> 36.56 GB, spill 0.00 -> 0.00 GB, read 14.31 -> 31.06 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 1216 -> 952 s, shuffle 8.10 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 4.82 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickpulse.maintenance.trades import latest_trades
 from tickpulse.operators.running import totals_before
+from tickpulse.operators.skew import CrowdedKeys
 from tickpulse.plans.staging import on_timeline, priced_trades
 from tickpulse.sources.tables import read_table
 from tickpulse.workspace import stored
@@ -23,58 +24,80 @@ _MONEY = "decimal(26, 10)"
 
 
 def _lots(trades: DataFrame) -> DataFrame:
-    """Buys as ``side`` 1 and sells as -1, each with the volume and value of its account's side before it."""
+    """Buys as ``side`` 1 and sells as -1, each with its volume and value."""
     side = F.when(F.col("action") == "buy", 1).when(F.col("action") == "sell", -1)
     price = F.col("price").cast(_MONEY)
     valued = trades.withColumns({"side": side, "price": price, "value": price * F.col("volume")})
-    lots = valued.select(*_ACCOUNT, "side", "event_timestamp", "trade_id", "trade_date", "price", "volume", "value")
-    numbered = totals_before(lots.dropna(), [*_ACCOUNT, "side"], ["event_timestamp", "trade_id"], ["volume", "value"])
-    return stored(numbered.drop("event_timestamp", "trade_id"))
+    lots = valued.select(*_ACCOUNT, "side", "event_timestamp", "trade_id", "trade_date", "volume", "value")
+    return stored(lots.dropna())
+
+
+def _numbered_by_day(lots: DataFrame) -> DataFrame:
+    """Each lot with the volume and value of its account's side before it on the same date."""
+    day = [*_ACCOUNT, "side", "trade_date"]
+    return totals_before(lots, day, ["event_timestamp", "trade_id"], ["volume", "value"], CrowdedKeys.find(lots, day))
 
 
 def _day_ends(lots: DataFrame) -> DataFrame:
-    """Per account and date: the ``closed`` shares so far, and the ``side``, number and first date of the open ones."""
+    """Per account and date: the ``closed`` shares and the ``cash`` flow so far, and the open ``position``.
+
+    The open shares are on ``side``, whose lots so far are worth ``side_value``. The oldest dates from ``lot_date``,
+    before which that side had ``earlier_volume`` and ``earlier_value``.
+    """
 
     def of_side(side: int, measure: str) -> Column:
         return F.sum(F.when(F.col("side") == side, F.col(measure)).otherwise(0))
 
     so_far = Window.partitionBy(*_ACCOUNT).orderBy("trade_date")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
     sums = {"bought": (1, "volume"), "sold": (-1, "volume"), "paid": (1, "value"), "received": (-1, "value")}
     days = lots.groupBy(*_ACCOUNT, "trade_date").agg(*(of_side(*what).alias(name) for name, what in sums.items()))
-    days = days.withColumns({name: F.sum(name).over(so_far) for name in sums})
-    side = F.when(F.col("bought") >= F.col("sold"), 1).otherwise(-1)
-    days = days.withColumns({"closed": F.least("bought", "sold"), "side": side})
+    days = days.withColumns(
+        {name: F.sum(name).over(so_far) for name in sums}
+        | {f"{name}_earlier": F.zeroifnull(F.sum(name).over(earlier)) for name in sums}
+    )
 
     # The oldest open share dates from the first day by whose end its side had more shares than are closed.
-    mark = "stack(3, 1, bought, false, -1, sold, false, side, closed + 1, true) AS (of_side, shares, asks)"
-    reached = Window.partitionBy(*_ACCOUNT, "of_side").orderBy(F.desc("shares"))
-    oldest = F.min(F.when(~F.col("asks"), F.col("trade_date"))).over(reached)
-    return days.selectExpr("*", mark).withColumn("lot_date", oldest).where("asks").select(*days.columns, "lot_date")
+    # So each day marks how far its buys and its sells reach, and in a third row asks for that first day.
+    mark = """stack(3,
+        1, bought, trade_date, bought_earlier, paid_earlier, null, null, null,
+        -1, sold, trade_date, sold_earlier, received_earlier, null, null, null,
+        if(bought >= sold, 1, -1), least(bought, sold) + 1, null, null, null,
+        bought - sold, received - paid, if(bought >= sold, paid, received)
+    ) AS (side, shares, lot_date, earlier_volume, earlier_value, position, cash, side_value)"""
+    asks = F.isnotnull("position")
+    marks = days.selectExpr(*_ACCOUNT, "trade_date", mark).where(asks | (F.col("shares") > F.col("earlier_volume")))
+    reached = Window.partitionBy(*_ACCOUNT, "side").orderBy(F.desc("shares"))
+    oldest = {name: F.min(name).over(reached) for name in ("lot_date", "earlier_volume", "earlier_value")}
+    return marks.withColumns(oldest).where(asks).withColumn("closed", F.col("shares") - 1).drop("shares")
 
 
 def daily_positions(trades: DataFrame) -> DataFrame:
     """For priced trades with unique ids: per trader, ticker and date, what was closed and realised and what is open."""
     lots = _lots(trades)
-    ends, oldest = _day_ends(lots).alias("day"), lots.withColumnRenamed("trade_date", "lot_date").alias("lot")
+    ends = _day_ends(lots).alias("day")
+    oldest = _numbered_by_day(lots).withColumnRenamed("trade_date", "lot_date").alias("lot")
     same_day = [F.col(f"day.{name}") == F.col(f"lot.{name}") for name in (*_ACCOUNT, "side", "lot_date")]
-    closed_of_lot = F.col("closed") - F.col("volume_before")
+    closed_of_lot = F.col("closed") - F.col("earlier_volume") - F.col("volume_before")
     located = ends.join(oldest, [*same_day, closed_of_lot.between(0, F.col("volume") - 1)], "left")
 
-    side_total = F.when(F.col("day.side") == 1, F.col("paid")).otherwise(F.col("received"))
-    open_cost = F.zeroifnull(side_total - F.col("value_before") - closed_of_lot.cast("int") * F.col("price"))
+    value_before = F.col("earlier_value") + F.col("value_before")
+    price = (F.col("value") / F.col("volume")).cast(_MONEY)
+    open_cost = F.zeroifnull(F.col("side_value") - value_before - closed_of_lot.cast("int") * price)
     costed = located.select("day.*", open_cost.alias("open_cost"))
     held = F.when(F.col("side") == 1, F.col("open_cost")).otherwise(-F.col("open_cost"))
+    totals = costed.withColumns({"realized": F.col("cash") + held, "open_cost": F.col("open_cost").cast("double")})
 
-    def of_the_day(total: Column) -> Column:
-        return total - F.zeroifnull(F.lag(total).over(Window.partitionBy(*_ACCOUNT).orderBy("trade_date")))
+    def of_the_day(total: str) -> Column:
+        return F.col(total) - F.zeroifnull(F.lag(total).over(Window.partitionBy(*_ACCOUNT).orderBy("trade_date")))
 
-    return costed.select(
+    return totals.select(
         *_ACCOUNT,
         "trade_date",
-        of_the_day(F.col("closed")).alias("closed_volume"),
-        F.round(of_the_day(F.col("received") - F.col("paid") + held), 4).cast("double").alias("realized_profit"),
-        (F.col("bought") - F.col("sold")).alias("position"),
-        F.col("open_cost").cast("double"),
+        of_the_day("closed").alias("closed_volume"),
+        F.round(of_the_day("realized"), 4).cast("double").alias("realized_profit"),
+        "position",
+        "open_cost",
     )
 
 

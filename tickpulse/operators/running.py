@@ -15,6 +15,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from tickpulse.functions.clock import DAY, HOUR, floor_time
 from tickpulse.operators.joins import join_on_groups
@@ -88,23 +89,51 @@ def accumulate_before(
     return local.join(carried, [*keys, block]).withColumns(before).select(*rows.columns, *before)
 
 
-def totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def totals_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Sequence[str],
+    crowded: CrowdedKeys | None = None,
+) -> DataFrame:
     """Add ``<measure>_before``, summed over the key's earlier rows and 0 if there are none. Keys may be null.
 
     Rows are unique by keys and order, which may be of any type. Blocks are even slices of all rows in sorted order,
-    so they stay small wherever rows bunch up.
+    so they stay small wherever rows bunch up. Slicing takes three shuffles. Given the ``crowded`` keys, only those
+    are sliced and the others are shuffled once; the rows should then be stored, as each kind reads them.
     """
 
     def over_earlier(window: WindowSpec, suffix: str) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name + suffix: F.zeroifnull(F.sum(name).over(earlier)) for name in measures}
 
-    sliced = stored(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
-    sums = sliced.groupBy(*keys, "slice").agg(*(F.sum(name).alias(name) for name in measures))
-    carried = sums.withColumns(over_earlier(Window.partitionBy(*keys).orderBy("slice"), "_carried")).drop(*measures)
-    local = sliced.withColumns(over_earlier(Window.partitionBy(*keys, "slice").orderBy(*order), "_before"))
-    before = [(F.col(f"{name}_before") + F.col(f"{name}_carried")).alias(f"{name}_before") for name in measures]
-    return join_on_groups(local, carried, [*keys, "slice"]).select(*rows.columns, *before)
+    def in_slices(part: DataFrame) -> DataFrame:
+        sliced = part.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+        # If no key turned out crowded, Spark drops this empty part from the plan, unless it is stored.
+        if crowded is None or crowded:
+            sliced = stored(sliced)
+        sums = sliced.groupBy(*keys, "slice").agg(*(F.sum(name).alias(name) for name in measures))
+        carried = sums.withColumns(over_earlier(Window.partitionBy(*keys).orderBy("slice"), "_carried")).drop(*measures)
+        local = sliced.withColumns(over_earlier(Window.partitionBy(*keys, "slice").orderBy(*order), "_before"))
+        before = [
+            _add_exactly(f"{name}_before", f"{name}_carried", sums.schema[name].dataType).alias(f"{name}_before")
+            for name in measures
+        ]
+        return join_on_groups(local, carried, [*keys, "slice"]).select(*rows.columns, *before)
+
+    if crowded is None:
+        return in_slices(rows)
+    marked = crowded.with_pieces(rows)
+    small, large = (marked.where(size).select(*rows.columns) for size in ("pieces = 1", "pieces > 1"))
+    whole = small.withColumns(over_earlier(Window.partitionBy(*keys).orderBy(*order), "_before"))
+    return whole.unionByName(in_slices(large))
+
+
+def _add_exactly(one: str, other: str, kind: DataType) -> Column:
+    """Spark would give up a decimal place to add two decimals of all 38 digits, so one digit is left free."""
+    if isinstance(kind, DecimalType):
+        kind = DecimalType(37, kind.scale)
+    return F.col(one).cast(kind) + F.col(other).cast(kind)
 
 
 def accumulate_over_time(
