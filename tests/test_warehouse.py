@@ -28,7 +28,7 @@ from tickpulse.plans import drills
 from tickpulse.plans.dictionary import publish_data_dictionary
 from tickpulse.plans.drills import CONTROL_COLUMNS, rebuild_after_failure, run_on_named_tables
 from tickpulse.plans.refresh import refresh_end_to_end
-from tickpulse.plans.warehouse import MARTS, MODELS, BuildError, Warehouse
+from tickpulse.plans.warehouse import MARTS, MODELS, VIEWS, BuildError, Warehouse
 from tickpulse.portable_sql import portable_sql
 from tickpulse.sources.append_table import AppendTable
 from tickpulse.streaming.ingest import quarantine_table
@@ -70,6 +70,28 @@ def test_a_second_run_replaces_the_stored_table(spark, odd_dir, folder, job, tab
     assert_matches_sql(spark.sql(f"SELECT * FROM {table.format(folder)}"), job, odd_dir)
 
 
+def test_shared_views_are_cached_by_one_mart_before_the_others_read_them(spark, odd_dir, folder, monkeypatch):
+    build_mart, done, seen = Warehouse._build_mart, set(), {}
+
+    def note(reader: str) -> None:
+        kept = {view for view in VIEWS if spark.catalog.isCached(f"staging.{view}")}
+        seen[reader] = kept, "mart_stock_sentiment" in done
+
+    def noting_starts(warehouse, name):
+        note(name)
+        mart = build_mart(warehouse, name)
+        done.add(name)
+        return mart
+
+    monkeypatch.setattr(Warehouse, "_build_mart", noting_starts)
+    built = Warehouse.over(spark, odd_dir, folder).build(meanwhile=lambda _: note("tests"))
+    for reader in ("mart_ticker_health", "mart_ai_sector_pulse", "tests"):
+        assert seen[reader] == ({"stg_news", "stg_prices"}, True)
+    assert not any(spark.catalog.isCached(f"staging.{view}") for view in VIEWS)
+    for mart in MARTS:
+        assert_matches_sql(built[mart], mart, odd_dir)
+
+
 def test_an_unknown_model_is_refused(spark, data):
     with pytest.raises(ValueError, match="mart_typo"):
         Warehouse.over(spark, data.path).build(["stg_news", "mart_typo"])

@@ -8,6 +8,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,14 +146,23 @@ class Warehouse:
         with BUILD_LOCK, ExitStack() as caches:
             for name in views:
                 attempt(name, self._publish_view)
-            for name in built:
-                # An aggregated view is small and costly, so marts that share it compute it once.
-                if VIEWS[name].group_by and reads.count(name) > 1:
-                    caches.enter_context(cached(self.model(name)))
-            steps = [partial(attempt, name, self._build_mart, MARTS[name].reads) for name in tables]
+            # Marts that share a view compute it once. An aggregated one is small; any other grows with the events,
+            # so it is kept on disk and takes no memory from tasks.
+            for name in [name for name in built if reads.count(name) > 1]:
+                view = self.model(name)
+                if VIEWS[name].group_by:
+                    caches.enter_context(cached(view))
+                else:
+                    view.persist(StorageLevel.DISK_ONLY)
+                    caches.callback(view.unpersist)
+            steps = {name: partial(attempt, name, self._build_mart, MARTS[name].reads) for name in tables}
+            # Readers that start together each compute what is not cached yet, so a view's first reader goes ahead.
+            first = {next(name for name in tables if view in MARTS[name].reads) for view in reads}
+            later = [step for name, step in steps.items() if name not in first]
             if meanwhile and not errors:
-                steps.append(partial(meanwhile, {name: self.model(name) for name in views}))
-            in_parallel(self.spark, *steps)
+                later.append(partial(meanwhile, {name: self.model(name) for name in views}))
+            in_parallel(self.spark, *(steps[name] for name in first))
+            in_parallel(self.spark, *later)
             if afterwards and not errors:
                 afterwards()
         in_order = {name: built[name] for name in MODELS if name in built}
